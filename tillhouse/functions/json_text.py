@@ -21,8 +21,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def quote_bare_date(text: Column, field: str) -> Column:
     """Put quotes around a ``yyyy-MM-dd`` value that follows ``"field": `` without any."""
-    pattern = rf'("{re.escape(field)}": )(\d{{4}}-\d{{2}}-\d{{2}})'
-    return F.regexp_replace(text, pattern, '$1"$2"')
+    # Java searches several times faster for a pattern that starts with plain text, not a group.
+    pattern = rf'"{re.escape(field)}": (\d{{4}}-\d{{2}}-\d{{2}})'
+    return F.regexp_replace(text, pattern, f'"{field}": "$1"')
 
 
 def text_fields(text: Column, names: Sequence[str]) -> Column:

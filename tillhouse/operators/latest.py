@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_null, named
+from tillhouse.functions.columns import any_null, quote_name
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
@@ -22,30 +22,30 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str
     A row with a null in its key is a version of nothing: all of these are kept, repeats too.
     """
     ranked = [*newest_by, *(name for name in rows.columns if name not in (*keys, *newest_by))]
-    values = F.struct(*map(named, ranked))
+    values = F.struct(*map(quote_name, ranked))
     keyless = any_null(keys)
     # Keyless rows are grouped by content and input partition, which spreads them over the
     # cluster and bounds the copies that one task has to write out again.
     chosen = (
         rows.select(
-            *map(named, keys),
+            *map(quote_name, keys),
             F.when(~keyless, values).alias("_version"),
             F.when(keyless, values).alias("_keyless"),
             F.when(keyless, F.spark_partition_id()).alias("_lane"),
         )
-        .groupBy(*map(named, keys), "_lane", "_keyless")
+        .groupBy(*map(quote_name, keys), "_lane", "_keyless")
         .agg(F.max("_version").alias("_version"), F.count("_lane").alias("_copies"))
     )
     copies = F.greatest(F.col("_copies").cast("int"), F.lit(1))
     restored = chosen.select(
-        *map(named, keys),
+        *map(quote_name, keys),
         F.coalesce("_version", "_keyless").alias("_row"),
         F.explode(F.array_repeat(F.lit(True), copies)),
     )
-    return restored.select(*map(named, keys), "_row.*").select(*map(named, rows.columns))
+    return restored.select(*map(quote_name, keys), "_row.*").select(*map(quote_name, rows.columns))
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, null being a key too, with the greatest value of each column on its own."""
     others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max(named(name)).alias(name) for name in others))
+    return rows.groupBy(*keys).agg(*(F.max(quote_name(name)).alias(name) for name in others))

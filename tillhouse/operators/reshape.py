@@ -3,44 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tillhouse.functions.casts import from_text
-from tillhouse.functions.columns import named
+from tillhouse.functions.columns import named, quote_name
 
 
 def as_schema(schema: StructType | str) -> StructType:
     """A schema given either as such or as DDL text, which may be empty."""
-    if isinstance(schema, StructType):
-        return schema
-    return StructType.fromDDL(schema) if schema else StructType()
+    return schema if isinstance(schema, StructType) else StructType(list(_parse_ddl(schema)))
+
+
+@cache
+def _parse_ddl(ddl: str) -> tuple[StructField, ...]:
+    return tuple(StructType.fromDDL(ddl)) if ddl else ()
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Exactly the columns of ``schema``. Absent columns and unconvertible values are null."""
     present = {field.name.lower(): field for field in rows.schema}
 
-    def conformed(wanted: StructField) -> Column:
+    def conformed(wanted: StructField) -> Column | str:
         found = present.get(wanted.name.lower())
         if found is None:
-            return F.lit(None).cast(wanted.dataType)
+            return F.expr(_null(wanted))
         if found.dataType == wanted.dataType:
-            return named(found.name)
+            return quote_name(wanted.name)
         if isinstance(found.dataType, (StringType, TimestampNTZType)):
-            return from_text(named(found.name).cast("string"), wanted.dataType)
-        return named(found.name).try_cast(wanted.dataType)
+            return from_text(named(found.name).cast("string"), wanted.dataType).alias(wanted.name)
+        return named(found.name).try_cast(wanted.dataType).alias(wanted.name)
 
-    return rows.select(*(conformed(field).alias(field.name) for field in as_schema(schema)))
+    return rows.select(*map(conformed, as_schema(schema)))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema))
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(0).selectExpr(*map(_null, as_schema(schema))).limit(0)
+
+
+def _null(field: StructField) -> str:
+    return f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote_name(field.name)}"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

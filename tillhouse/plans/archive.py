@@ -22,6 +22,21 @@ from tillhouse.sources.landing import write_blobs, write_lines
 from tillhouse.sources.lineage import DELIVERY_PREFIX
 from tillhouse.streaming.formats import Delimited, JsonLines
 
+# Each feed's table, and the columns that it has after the feed's own fields.
+_DELIVERY = "source_file string, landed_on date"
+_TABLES = {
+    "customers": ("raw_customers", f"extra_fields string, {_DELIVERY}"),
+    "addresses": ("raw_addresses", _DELIVERY),
+    "orders": ("raw_orders", _DELIVERY),
+    "payments": ("raw_payments", _DELIVERY),
+    "refunds": ("raw_refunds", _DELIVERY),
+    "memberships": ("membership_cards", "landed_on date"),
+}
+_BASKET_FIELDS = "order_id bigint, items array<struct<name string, price int>>"
+
+_BYTES_WORTH_A_TASK = 128 * 1024
+_SPLIT_BYTES = 4 * 1024 * 1024
+
 _CARD_FOLDER = "memberships/"
 # The cards that the loader takes: one folder deep, not hidden, and with a lower-case suffix.
 _LOADED_CARD = rf"^{_CARD_FOLDER}[^/]+/[^/._][^/]*\.png\z"
@@ -42,23 +57,35 @@ class Archive(Layers):
 
     def rows(self, feed: str) -> DataFrame:
         """The archived rows of a feed, as they are kept."""
-        rows = self._table("membership_cards" if feed == "memberships" else f"raw_{feed}")
+        name, added = _TABLES[feed]
+        rows = self._table(name, f"{FEEDS[feed].fields}, {added}")
         if self.since:
             rows = rows.where(F.col("landed_on") >= self.since)
         if self.before:
             rows = rows.where(F.col("landed_on") < self.before)
         return rows
 
+    def order_lines(self) -> DataFrame:
+        """The archived order lines, laid out for parsing.
+
+        Parsing costs far more than reading. A table too small to give every core a split of its
+        own is therefore dealt out first; a larger one is parsed where it is read.
+        """
+        lines, cores = self.rows("orders"), self.spark.sparkContext.defaultParallelism
+        size = storage.stored_bytes(self.spark, self._path(_TABLES["orders"][0]))
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return lines.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else lines
+
     def fields(self, feed: str) -> DataFrame:
         """The feed's own fields, without lineage or extra fields."""
         return self.rows(feed).select(*FEEDS[feed].field_names)
 
     def baskets(self) -> DataFrame:
         """The orders taken by telephone, each with its list of priced ``items``."""
-        return self._table("priced_baskets")
+        return self._table("priced_baskets", _BASKET_FIELDS)
 
     def bronze(self, feed: str) -> DataFrame:
-        rows = self.rows(feed)
+        rows = self.order_lines() if feed == "orders" else self.rows(feed)
         if feed == "memberships":
             rows = rows.where(F.col("path").rlike(_LOADED_CARD) & (F.length("content") > 0))
         else:
@@ -69,8 +96,11 @@ class Archive(Layers):
         """Write the feed's deliveries as files below ``landing_folder``; return their number."""
         return replay_rows(self.rows(feed), feed, landing_folder)
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+    def _table(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(storage.literal_path(self._path(name)))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
 def replay_rows(rows: DataFrame, feed: str, landing_folder: str) -> int:

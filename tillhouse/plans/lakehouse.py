@@ -95,7 +95,7 @@ class Lakehouse(Layers):
     def declare_silver(self, feed: str) -> KeyedTable:
         """A feed's Silver table, which is readable from now on even if no batch ever comes."""
         table = self.silver_table(feed)
-        table.create(SILVER[feed].to_store(no_rows(self.spark, FEEDS[feed].fields)).schema)
+        table.create(SILVER[feed].candidates(no_rows(self.spark, FEEDS[feed].fields)).schema)
         return table
 
     def bronze(self, feed: str) -> DataFrame:

@@ -7,23 +7,21 @@ same Silver tables as the nightly job, so run one or the other at a time.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.joins import look_up
 from tillhouse.operators.reshape import stack
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.refund_matches import refresh_refund_matches
 from tillhouse.plans.running_sales import refresh_running_sales
 from tillhouse.plans.silver import SILVER
-from tillhouse.sources.scratch import cached
-from tillhouse.sources.tables import KeyedTable
-from tillhouse.sources.upsert import upsert
+from tillhouse.plans.tasks import Task, run_tasks
 from tillhouse.streaming.ingest import FILES_PER_BATCH, for_each_batch
 
-_BILLING_FEEDS = ("payments", "refunds")
-
 
 def start_customer_stream(
     lakehouse: Lakehouse, files_per_batch: int = FILES_PER_BATCH, poll_every: str | None = None
@@ -53,59 +51,28 @@ def start_sales_stream(
     return for_each_batch(files, lakehouse.checkpoint("live_sales"), store, poll_every)
 
 
-def refund_match_table(lakehouse: Lakehouse) -> KeyedTable:
-    """The stored table of refunds with their payments."""
-    return lakehouse.keyed_table("gold", "refund_matches", ["refund_id"])
-
-
-def match_refunds(refunds: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each Silver refund that has an id, with its payment's customer, status and age."""
-    paid = payments.select(
-        "payment_id", "customer_id", "payment_status", "payment_date", F.lit(True).alias("found")
-    )
-    identified = refunds.where(F.col("refund_id").isNotNull())
-    return look_up(identified, paid, ["payment_id"]).select(
-        "refund_id",
-        "payment_id",
-        "refund_amount",
-        F.col("found").isNotNull().alias("matched"),
-        "customer_id",
-        "payment_status",
-        F.datediff("refund_date", "payment_date").alias("days_to_refund"),
-    )
-
-
 def start_refund_match_stream(
     lakehouse: Lakehouse, files_per_batch: int = FILES_PER_BATCH, poll_every: str | None = None
 ) -> StreamingQuery:
-    """Match landing refunds with landing payments, whichever comes first.
+    """Upsert landing payments and refunds into Silver, and refresh their matches each time.
 
-    A batch is upserted into both Silver tables. Then only those refunds are matched again that
-    were in the batch themselves, or whose payment was.
+    Both file streams feed one query, so the table of matches has a single writer.
     """
-    silver = {feed: lakehouse.declare_silver(feed) for feed in _BILLING_FEEDS}
-    matches = refund_match_table(lakehouse)
-    matches.create(match_refunds(silver["refunds"].read(), silver["payments"].read()).schema)
+    tables = {feed: lakehouse.declare_silver(feed) for feed in ("payments", "refunds")}
+    refresh_refund_matches(lakehouse)
 
-    def store(batch: DataFrame, tag: str) -> None:
-        arrived = {}
-        for feed in _BILLING_FEEDS:
-            arrived[feed] = FEEDS[feed].parse_expected(batch.where(F.col("feed") == feed))
-            SILVER[feed].upsert(silver[feed], arrived[feed], tag)
-        with cached(_affected_refunds(silver["refunds"].read(), arrived)) as refunds:
-            payments = silver["payments"].read_partitions(silver["payments"].partitions_of(refunds))
-            upsert(matches, match_refunds(refunds, payments), tag=tag)
-
-    def labelled(feed: str) -> DataFrame:
+    def open_labelled(feed: str) -> DataFrame:
         files = lakehouse.source(feed, files_per_batch).open(lakehouse.spark)
         return files.withColumn("feed", F.lit(feed))
 
-    both = stack(map(labelled, _BILLING_FEEDS))
-    return for_each_batch(both, lakehouse.checkpoint("live_refund_matches"), store, poll_every)
+    def upsert(feed: str, batch: DataFrame, tag: str) -> None:
+        rows = FEEDS[feed].parse_expected(batch.where(F.col("feed") == feed))
+        SILVER[feed].upsert(tables[feed], rows, tag)
 
+    def store(batch: DataFrame, tag: str) -> None:
+        upserts = [Task(feed, partial(upsert, feed, batch, tag)) for feed in tables]
+        run_tasks(batch.sparkSession, upserts)
+        refresh_refund_matches(lakehouse)
 
-def _affected_refunds(refunds: DataFrame, arrived: dict[str, DataFrame]) -> DataFrame:
-    for feed, key in (("payments", "payment_id"), ("refunds", "refund_id")):
-        ids = arrived[feed].select(key, F.lit(True).alias(f"in_{feed}")).distinct()
-        refunds = look_up(refunds, ids, [key])
-    return refunds.where(F.col("in_payments") | F.col("in_refunds"))
+    both = stack(map(open_labelled, tables))
+    return for_each_batch(both, lakehouse.checkpoint("live_refund_matches"), store, poll_every)

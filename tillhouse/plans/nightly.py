@@ -23,6 +23,7 @@ from tillhouse.plans.gold import CUSTOMER_MART, SALES_MART
 from tillhouse.plans.lakehouse import AUDIT_LOG, Lakehouse
 from tillhouse.plans.silver import SILVER
 from tillhouse.plans.tasks import Task, run_tasks
+from tillhouse.sources.tables import progress_tag
 from tillhouse.streaming.ingest import FILES_PER_BATCH, load_new_files
 
 SETUP, CHECKS = "setup", "quality_checks"
@@ -100,7 +101,8 @@ def update_silver(lakehouse: Lakehouse, feed: str) -> None:
     bronze, silver = lakehouse.bronze_table(feed), lakehouse.silver_table(feed)
     taken = silver.progress("bronze")
     if waiting := [batch for batch in bronze.versions() if batch.number > taken]:
-        SILVER[feed].upsert(silver, bronze.read_batches(waiting), f"bronze-{waiting[-1].number}")
+        tag = progress_tag(bronze=waiting[-1].number)
+        SILVER[feed].upsert(silver, bronze.read_batches(waiting), tag)
     else:
         lakehouse.declare_silver(feed)
 

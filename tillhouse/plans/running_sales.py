@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import sum_or_zero
 from tillhouse.plans.gold import SALES_KEY, sold_items
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.sources.tables import KeyedTable, Partitioning
-
-_SOURCE = "silver"
+from tillhouse.sources.tables import KeyedTable, Partitioning, progress_tag
 
 _TOTALS = ("total_orders", "total_items", "total_amount")
 # Sums that can be added to and taken from. The counts of rows tell an empty sum from a zero.
@@ -40,14 +38,13 @@ def read_running_sales(lakehouse: Lakehouse) -> DataFrame:
 def refresh_running_sales(lakehouse: Lakehouse) -> None:
     """Apply what has changed in Silver orders since the last refresh."""
     silver, mart = lakehouse.silver_table("orders"), running_sales_table(lakehouse)
-    applied = mart.progress(_SOURCE)
-    current = max((version.number for version in silver.versions()), default=0)
+    applied, current = mart.progress("silver"), silver.current_version()
     changed = silver.partitions_changed_since(applied)
     now = silver.read_partitions(changed, current).withColumn("sign", F.lit(1))
     before = silver.read_partitions(changed, applied).withColumn("sign", F.lit(-1))
     differences = _differences(now.unionByName(before))
     if changed:
-        mart.merge(differences, _add, tag=f"{_SOURCE}-{current}")
+        mart.merge(differences, _add, progress_tag(silver=current))
     else:
         mart.create(differences.schema)
 

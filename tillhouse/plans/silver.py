@@ -47,21 +47,22 @@ class SilverRule:
 
     def clean(self, bronze: DataFrame) -> DataFrame:
         """The Silver rows that these Bronze rows give."""
-        return without_bookkeeping(self._current(self._prepared(bronze).drop("file_path")))
+        rows = self.prepare(FEEDS[self.feed].expected(bronze))
+        return without_bookkeeping(self._current(rows.drop("file_path")))
 
-    def to_store(self, bronze: DataFrame) -> DataFrame:
-        """The same rows, with the bookkeeping columns of the stored table."""
-        rows = self._prepared(bronze)
-        if "file_path" in rows.columns:
-            rows = rows.withColumn("file_path", F.when(any_null(self.keys), F.col("file_path")))
-        return self._current(rows)
+    def candidates(self, bronze: DataFrame) -> DataFrame:
+        """All versions that these Bronze rows hold, with the columns of the stored table."""
+        rows = self.prepare(FEEDS[self.feed].expected(bronze))
+        if "file_path" not in rows.columns:
+            return rows
+        return rows.withColumn("file_path", F.when(any_null(self.keys), F.col("file_path")))
 
     def upsert(self, table: KeyedTable, bronze: DataFrame, tag: str | None = None) -> None:
-        """Merge whole files of Bronze rows into the table, deleting nothing."""
-        table.merge(self.to_store(bronze), self._combine, tag)
-
-    def _prepared(self, bronze: DataFrame) -> DataFrame:
-        return self.prepare(FEEDS[self.feed].expected(bronze))
+        """Merge whole files of Bronze rows into the table, or create it. Nothing is deleted."""
+        if table.versions():
+            table.merge(self.candidates(bronze), self._combine, tag)
+        else:
+            table.replace_partitions([], self._current(self.candidates(bronze)), tag)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.newest_by:

@@ -18,7 +18,7 @@ def orders_parsed(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each line as a typed order, its list of items shown by its length and first entry."""
     first_item = F.get("order.items", 0)
     return (
-        orders.parse_lines(Archive(spark, archive_dir).fields("orders"))
+        orders.parse_lines(Archive(spark, archive_dir).order_lines())
         .select(
             F.col("order").isNotNull().alias("readable"),
             "order.*",
@@ -32,13 +32,13 @@ def orders_parsed(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def order_items(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every delivered version of every order item, with its file: the history behind Silver."""
-    return orders.line_items(Archive(spark, archive_dir).rows("orders"))
+    return orders.line_items(Archive(spark, archive_dir).order_lines())
 
 
 def orders_rejected(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Put the lines that give no item into a quarantine table, each with the reason."""
     quarantine = Lakehouse.scratch(spark).audit_table("rejected_orders")
-    quarantine.append(orders.rejected_lines(Archive(spark, archive_dir).rows("orders")))
+    quarantine.append(orders.rejected_lines(Archive(spark, archive_dir).order_lines()))
     return quarantine.read()
 
 
@@ -49,13 +49,13 @@ def json_order_fields(
 ) -> DataFrame:
     """Top-level fields of each line by name, as text, whether or not any schema knows them."""
     fields = once(json_text.text_fields(orders.repaired_line(), names)).alias("fields")
-    lines = Archive(spark, archive_dir).rows("orders")
+    lines = Archive(spark, archive_dir).order_lines()
     return lines.select("source_file", fields).select("source_file", "fields.*")
 
 
 def json_item_paths(spark: SparkSession, archive_dir: str) -> DataFrame:
     """List elements and nested values of each line by path, from one parse without a schema."""
-    lines = Archive(spark, archive_dir).rows("orders")
+    lines = Archive(spark, archive_dir).order_lines()
     parsed = lines.select(once(json_text.parse_untyped(orders.repaired_line())).alias("order"))
     order = F.col("order")
     return parsed.select(

@@ -14,6 +14,7 @@ from tillhouse.plans import live
 from tillhouse.plans.archive import Archive
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.nightly import load_bronze
+from tillhouse.plans.refund_matches import refund_match_table
 from tillhouse.plans.running_sales import read_running_sales
 from tillhouse.queries.rehearsal import NEW_YEAR, land, rehearsal
 from tillhouse.streaming.columns import RESCUED, ColumnPolicy, NewFields
@@ -93,7 +94,7 @@ def stream_refund_payment_match(
     with rehearsal(spark) as lakehouse:
         files = land(Archive(spark, archive_dir), lakehouse, ["payments", "refunds"])
         live.start_refund_match_stream(lakehouse, _per_batch(files, batches)).awaitTermination()
-    return live.refund_match_table(lakehouse).read()
+    return refund_match_table(lakehouse).read()
 
 
 def _per_batch(files: dict[str, int], batches: int) -> int:

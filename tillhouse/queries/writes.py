@@ -12,12 +12,7 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.queries.rehearsal import NEW_YEAR
 from tillhouse.sources.export import export_csv, read_export
 from tillhouse.sources.scratch import new_scratch_path
-from tillhouse.sources.upsert import (
-    AmbiguousUpsertError,
-    ambiguous_keys,
-    upsert,
-    upsert_with_outcomes,
-)
+from tillhouse.sources.upsert import AmbiguousUpsertError, ambiguous_keys, read_outcomes, upsert
 
 
 def upsert_payments_batch(
@@ -63,4 +58,5 @@ def _upsert_later_into_earlier(archive: Archive, feed: str, since: date) -> Data
     earlier, later = archive.split_at(since)
     table = Lakehouse.scratch(archive.spark).silver_table(feed)
     upsert(table, earlier.silver(feed))
-    return upsert_with_outcomes(table, later.silver(feed))
+    upsert(table, later.silver(feed), record_outcomes=True)
+    return read_outcomes(table)

@@ -8,6 +8,7 @@ match by name: new ones widen the table and are null in older rows.
 from __future__ import annotations
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,14 @@ from tillhouse.sources.versions import (
 _SCHEMA_FILE = "_schema.json"
 
 
+def progress_tag(**versions: int) -> str:
+    """A tag that says up to which version of each source a write is complete.
+
+    It is stored in one step with the rows, so the two can never disagree after a stop.
+    """
+    return ".".join(f"{source}-{number}" for source, number in versions.items())
+
+
 class Table(ABC):
     """What the three kinds of table share. All state is in storage; the catalog mirrors it."""
 
@@ -61,10 +70,14 @@ class Table(ABC):
         versions = self.versions()
         return self._scan(self._folders(versions).values(), self._schema_of(versions))
 
+    def current_version(self) -> int:
+        """The number of the last finished write, or 0."""
+        return max((version.number for version in self.versions()), default=0)
+
     def progress(self, source: str) -> int:
-        """The greatest N among the tags ``<source>-N`` written so far, or 0."""
-        tags = (version.tag.rpartition("-") for version in self.versions() if version.tag)
-        return max((int(number) for name, _, number in tags if name == source), default=0)
+        """The last version of ``source`` that a write has named in its ``progress_tag``, or 0."""
+        tags = ".".join(version.tag or "" for version in self.versions())
+        return max(map(int, re.findall(rf"(?:^|\.){source}-(\d+)", tags)), default=0)
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The folders that none of the last ``keep`` versions needs, for a retention job."""
@@ -217,15 +230,29 @@ class KeyedTable(Table):
 
         The first batch is stored as it is. A batch whose tag is known is skipped.
         """
-        if self._earlier_write(tag):
-            return
         if not self.versions():
-            self._write(incoming, tag, self._save_partitions)
-            return
-        with cached(incoming):
-            touched = self.partitions_of(incoming)
-            merged = combine(self.read_partitions(touched), incoming)
-            self._write(merged, tag, lambda rows, path: self._save_partitions(rows, path, touched))
+            self.replace_partitions([], incoming, tag)
+        elif not self._earlier_write(tag):
+            with cached(incoming):
+                touched = self.partitions_of(incoming)
+                merged = combine(self.read_partitions(touched), incoming)
+                self.replace_partitions(touched, merged, tag)
+
+    def replace_partitions(
+        self, partitions: Collection[int], rows: DataFrame, tag: str | None = None
+    ) -> None:
+        """Put ``rows`` in the place of these partitions, and of any other that they fall into."""
+        column = self.partitioning.column
+        writer = F.pmod(F.hash(named(self.keys[0])), F.lit(self._WRITERS_PER_PARTITION))
+
+        def save(aligned: DataFrame, path: str) -> None:
+            # A partition that has lost all its rows still needs a folder, to hide the older one.
+            for partition in partitions:
+                storage.make_folder(self.spark, f"{path}/{column}={partition}")
+            placed = aligned.withColumns({column: self.partitioning.value, "_writer": writer})
+            _save(placed.hint("rebalance", column, "_writer").drop("_writer"), path, column)
+
+        self._write(rows, tag, save)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that the keys of ``rows`` belong to."""
@@ -254,22 +281,9 @@ class KeyedTable(Table):
                 folders[int(value)] = folder
         return folders
 
-    def _save_partitions(self, rows: DataFrame, path: str, touched: Sequence[int] = ()) -> None:
-        column = self.partitioning.column
-        # A partition that has lost all its rows still needs a folder, to hide the older one.
-        for partition in touched:
-            storage.make_folder(self.spark, f"{path}/{column}={partition}")
-        writer = F.pmod(F.hash(named(self.keys[0])), F.lit(self._WRITERS_PER_PARTITION))
-        laid_out = (
-            rows.withColumns({column: self.partitioning.value, "_writer": writer})
-            .hint("rebalance", column, "_writer")
-            .drop("_writer")
-        )
-        laid_out.write.mode("append").options(**MARK_SUCCESS).partitionBy(column).parquet(path)
-
 
-def _save(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").options(**MARK_SUCCESS).parquet(path)
+def _save(rows: DataFrame, path: str, partition_column: str | None = None) -> None:
+    rows.write.options(**MARK_SUCCESS).parquet(path, mode="append", partitionBy=partition_column)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -14,6 +14,8 @@ from tillhouse.operators.reshape import stack
 from tillhouse.sources.scratch import materialize, temporary_folder
 from tillhouse.sources.tables import KeyedTable
 
+OUTCOME = "outcome"
+
 
 class AmbiguousUpsertError(ValueError):
     """Several incoming rows match one stored row. ``conflicts`` lists all such keys."""
@@ -29,32 +31,44 @@ def upsert(
     *,
     newest_by: Sequence[str] | None = None,
     tag: str | None = None,
+    record_outcomes: bool = False,
 ) -> None:
     """Create the table from the first batch, and merge every later batch in on the table's keys.
 
-    A batch row replaces all columns of the stored rows with its key. Other stored rows stay. A key
-    with a null matches nothing, so only a repeated ``tag`` keeps such rows from being added twice.
+    A batch row takes the place of the stored rows with its key. Other stored rows stay. A key with
+    a null matches nothing, so only a repeated ``tag`` keeps such rows from being added twice.
 
     If several batch rows match one stored key, nothing is written and ``AmbiguousUpsertError`` is
     raised; ``newest_by`` avoids that by naming the columns that choose among them.
+    ``record_outcomes`` stores what ``read_outcomes`` needs.
     """
     keys = table.keys
     if newest_by is not None:
         batch = latest_per_key(batch, keys, newest_by)
+    if record_outcomes:
+        batch = batch.withColumn(OUTCOME, F.lit("inserted"))
+
+    def replace_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        matched = materialize(_matched_keys(stored, incoming, keys), scratch)
+        if example := matched.where(F.col("_matches") > 1).select(*keys).first():
+            conflicts = ambiguous_keys(stored, incoming, keys)
+            raise AmbiguousUpsertError(table.name, example.asDict(), conflicts)
+        kept = look_up(stored, matched, keys, "left_anti")
+        if record_outcomes:
+            outcome = F.when(F.col("_matches").isNull(), "inserted").otherwise("updated")
+            incoming = look_up(incoming, matched, keys).withColumn(OUTCOME, outcome)
+            kept = kept.withColumn(OUTCOME, F.lit("kept"))
+        return stack([kept, incoming.drop("_matches")])
 
     with temporary_folder(table.spark) as scratch:
+        table.merge(batch, replace_matches, tag)
 
-        def replace_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            counted = incoming.groupBy(*keys).agg(F.count("*").alias("_rows"))
-            stored_keys = stored.select(*keys).distinct()
-            matched = materialize(counted.join(stored_keys, keys, "left_semi"), scratch)
-            if example := matched.where(F.col("_rows") > 1).select(*keys).first():
-                conflicts = ambiguous_keys(stored, incoming, keys)
-                raise AmbiguousUpsertError(table.name, example.asDict(), conflicts)
-            kept = look_up(stored, matched, keys, "left_anti")
-            return stack([kept, incoming])
 
-        table.merge(batch, replace_matches, tag)
+def read_outcomes(table: KeyedTable) -> DataFrame:
+    """The stored rows, each with the ``outcome`` of the last upsert: updated, inserted or kept."""
+    rewritten = set(table.partitions_changed_since(table.current_version() - 1))
+    untouched = table.read_partitions(set(table.partitions_changed_since(0)) - rewritten)
+    return stack([table.read_partitions(rewritten), untouched.withColumn(OUTCOME, F.lit("kept"))])
 
 
 def ambiguous_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,24 +83,14 @@ def ambiguous_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def upsert_with_outcomes(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """Upsert, and return the stored rows with their ``outcome``: updated, inserted or kept."""
-    keys = table.keys
-    batch = materialize(batch)
-    before = table.read() if table.versions() else batch.limit(0)
-    upsert(table, batch)
-
-    sides = stack(
-        [before.withColumn("outcome", F.lit("kept")), batch.withColumn("outcome", F.lit("inserted"))]
-    )
-    on_both_sides = F.bool_or(F.col("outcome") == "kept") & F.bool_or(F.col("outcome") != "kept")
-    outcomes = sides.groupBy(*keys).agg(
-        F.when(on_both_sides, "updated")
-        .when(F.bool_or(F.col("outcome") == "kept"), "kept")
-        .otherwise("inserted")
-        .alias("outcome")
+def _matched_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys on both sides, with the number of batch rows that carry them in ``_matches``."""
+    sides = (rows.select(*keys, F.lit(n).alias("_new")) for n, rows in enumerate((stored, batch)))
+    return (
+        stack(sides)
+        .where(~any_null(keys))
+        .groupBy(*keys)
+        .agg(F.sum("_new").alias("_matches"), (F.min("_new") == 0).alias("_stored"))
+        .where(F.col("_stored") & (F.col("_matches") > 0))
+        .drop("_stored")
     )
-    after = table.read()
-    keyed = look_up(after.where(~any_null(keys)), outcomes, keys)
-    # Keyless rows are stored as they came, and only the side they came from tells them apart.
-    return stack([keyed, sides.where(any_null(keys))]).select(*map(named, after.columns), "outcome")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_archive import TABLES, write_archive
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.session import build_session
 
@@ -18,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Tiny jobs end before the optimizing compiler could pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
@@ -32,3 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def lakehouse(spark: SparkSession) -> Lakehouse:
     return Lakehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_archive(tmp_path_factory.mktemp("odd archive"), TABLES)

@@ -7,7 +7,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import archive_folder, assert_matches_sql, connect
+from tests.support import archive_folder, assert_matches_sql, connect, settings
 from tillhouse import queries
 from tillhouse.queries.expected import expected_sql, stated_results
 
@@ -25,3 +25,10 @@ def query_named(name: str):
 def test_query_matches_its_sql_on_the_sample_archive(spark, name):
     folder = archive_folder("sf0.01")
     assert_matches_sql(query_named(name)(spark, folder), connect(folder), expected_sql(name))
+
+
+@pytest.mark.parametrize("name", stated_results())
+def test_query_matches_its_sql_on_odd_rows_in_another_time_zone(spark, odd_archive, name):
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        result = query_named(name)(spark, odd_archive)
+        assert_matches_sql(result, connect(odd_archive), expected_sql(name))

@@ -55,39 +55,30 @@ def parse_object(text: Column, schema: StructType) -> Column:
     )
 
 
-def parse_untyped(text: Column) -> Column:
-    """The text as a variant for the ``*_at`` functions; null unless it is one JSON object."""
-    return let(
-        F.try_parse_json(_envelope(text)),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$.closed", "boolean") & text.rlike(r"^\s*\{"),
-            F.try_variant_get(parsed, "$.document", "variant"),
-        ),
-    )
-
+def text_at(text: Column, path: str) -> Column:
+    """The value at a path such as ``$.items[0].name`` as text, strings without their quotes.
 
-def text_at(document: Column, path: str) -> Column:
-    """The value at a path such as ``$.items[0].name`` as text, strings without their quotes."""
-    return F.try_variant_get(document, path, "string")
+    Like the other ``*_at`` functions, it is for text that is known to be sound.
+    """
+    return F.get_json_object(text, path)
 
 
-def json_at(document: Column, path: str) -> Column:
+def json_at(text: Column, path: str) -> Column:
     """The value at a path as JSON text; null if it is absent or JSON null."""
-    return F.nullif(F.to_json(F.try_variant_get(document, path, "variant")), F.lit("null"))
+    # Spark keeps the quotes of a string only below a wildcard, so the text goes into a list.
+    found = F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), f"$[*]{path[1:]}")
+    return let(found, lambda value: F.when(value != "null", value))
 
 
-def value_at(document: Column, path: str, data_type: str) -> Column:
+def value_at(text: Column, path: str, data_type: str) -> Column:
     """The value at a path, quoted or not, as ``data_type``; null if it does not fit."""
-    return text_at(document, path).try_cast(data_type)
-
-
-def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+    return text_at(text, path).try_cast(data_type)
 
 
 def _parse_envelope(text: Column, document: DataType) -> Column:
     schema = StructType().add("document", document).add("closed", "boolean").add("fault", "string")
-    return F.from_json(_envelope(text), schema, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
+    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+    return F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
 
 
 def _is_sound(envelope: Column) -> Column:

@@ -11,7 +11,9 @@ _MINUTE = r"[T ]\d{2}:\d{2}"
 _SECOND = r":\d{2}(?:\.\d+)?"
 _OFFSET = r" ?(?:Z|[+-]\d{2}(?::?\d{2})?)"
 _ISO = rf"^\s*({_DAY})(?:({_MINUTE})({_SECOND})?({_OFFSET})?)?\s*$"
-_USUAL_ISO = rf"^{_DAY}{_MINUTE}{_SECOND}\z"
+# The two usual forms, which need not be taken apart.
+_WITHOUT_ZONE = rf"^{_DAY}{_MINUTE}{_SECOND}\z"
+_WITH_ZONE = rf"^{_DAY}{_MINUTE}{_SECOND}{_OFFSET}\z"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -24,8 +26,12 @@ def parse_instant(text: Column) -> Column:
         return F.when(found == "", default).otherwise(found)
 
     completed = F.concat(part(1, ""), part(2, "T00:00"), part(3, ":00"), part(4, "Z"))
-    zoned = F.when(text.rlike(_USUAL_ISO), F.concat(text, F.lit("Z")))
-    return zoned.when(text.rlike(_ISO), completed).try_cast("timestamp")
+    return (
+        F.when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_WITH_ZONE), text)
+        .when(text.rlike(_ISO), completed)
+        .try_cast("timestamp")
+    )
 
 
 def parse_day(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,4 +23,16 @@ def decode(code: Column, labels: Mapping[str, str]) -> Column:
 
 def upper(text: Column) -> Column:
     """Upper case by Unicode's own rules, which do not follow the JVM's locale."""
-    return F.upper(F.collate(text, "UNICODE")).cast("string")
+    return _recased(text, F.upper)
+
+
+def lower(text: Column) -> Column:
+    """Lower case by the same rules."""
+    return _recased(text, F.lower)
+
+
+def _recased(text: Column, recase: Callable[[Column], Column]) -> Column:
+    """Spark consults the locale only beyond ASCII, so only such text needs the slow collation."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    collated = recase(F.collate(text, "UNICODE")).cast("string")
+    return F.when(is_ascii, recase(text)).otherwise(collated)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named, sum_or_zero
+from tillhouse.functions.columns import named, quote_text
 from tillhouse.operators.reshape import stack
 
 PASS, FAIL = "PASS", "FAIL"
@@ -20,33 +20,38 @@ class Check:
     """One rule for a table. It counts offending rows, repeated keys or an upstream's rows."""
 
     name: str
-    column_name: str
+    columns: tuple[str, ...]
     offending: Column | None = None
-    unique_key: tuple[str, ...] = ()
+    unique: bool = False
     upstream: DataFrame | None = None
 
 
 def not_null(column: str) -> Check:
     """Counts the rows in which ``column`` is null, and passes at 0."""
-    return Check("not_null", column, offending=named(column).isNull())
+    return Check("not_null", (column,), offending=named(column).isNull())
 
 
 def valid_values(column: str, allowed: Sequence[str]) -> Check:
     """Counts the rows with a non-null value outside ``allowed``, and passes at 0."""
     value = named(column)
-    return Check("valid_values", column, offending=value.isNotNull() & ~value.isin(*allowed))
+    return Check("valid_values", (column,), offending=value.isNotNull() & ~value.isin(*allowed))
 
 
 def no_duplicates(*key: str) -> Check:
     """Counts the key values that occur more than once, null equal to null, and passes at 0."""
     if not key:
         raise ValueError("A duplicate check needs at least one key column")
-    return Check("no_duplicates", ",".join(key), unique_key=key)
+    return Check("no_duplicates", key, unique=True)
 
 
 def reconciles_with(upstream: DataFrame) -> Check:
     """Counts the difference in rows from ``upstream``, and fails if the table is the larger."""
-    return Check("row_count_reconciliation", "*", upstream=upstream)
+    return Check("row_count_reconciliation", (), upstream=upstream)
+
+
+def checked_columns(checks: Sequence[Check]) -> list[str]:
+    """The columns that the checks look at."""
+    return list(dict.fromkeys(name for check in checks for name in check.columns))
 
 
 def evaluate_checks(
@@ -55,16 +60,16 @@ def evaluate_checks(
     """One row of ``RESULT_COLUMNS`` per check. Nothing runs until the result is used."""
     numbered = {f"_count_{number}": check for number, check in enumerate(checks)}
 
-    def result(tally: str, check: Check) -> Column:
-        count, passed = F.col(tally), F.col(tally) == 0
+    def result(tally: str, check: Check) -> str:
+        count, passed = tally, f"{tally} = 0"
         if check.upstream is not None:
-            count, passed = F.abs(count - F.col("_rows")), F.col("_rows") <= count
-        labels = map(F.lit, (check.name, layer, table_name, check.column_name))
-        values = (*labels, F.when(passed, PASS).otherwise(FAIL), count)
-        return F.struct(*(value.alias(name) for name, value in zip(RESULT_COLUMNS, values)))
+            count, passed = f"abs({tally} - _rows)", f"_rows <= {tally}"
+        labels = map(quote_text, (check.name, layer, table_name, ",".join(check.columns) or "*"))
+        return ", ".join([*labels, f"IF({passed}, '{PASS}', '{FAIL}')", count])
 
-    results = F.array(*(result(tally, check) for tally, check in numbered.items()))
-    return _tally(rows, numbered).select(F.inline(results))
+    results = ", ".join(result(tally, check) for tally, check in numbered.items())
+    unpivoted = f"stack({len(checks)}, {results}) AS ({', '.join(RESULT_COLUMNS)})"
+    return _tally(rows, numbered).selectExpr(unpivoted)
 
 
 def _tally(rows: DataFrame, checks: dict[str, Check]) -> DataFrame:
@@ -76,14 +81,15 @@ def _tally(rows: DataFrame, checks: dict[str, Check]) -> DataFrame:
     }
     parts = []
     for tally, check in checks.items():
-        if check.unique_key:
-            parts.append(_count_repeated_keys(rows, check.unique_key, tally, row_counts))
+        if check.unique:
+            parts.append(_count_repeated_keys(rows, check.columns, tally, row_counts))
             row_counts = {}
         elif check.upstream is not None:
             parts.append(check.upstream.agg(F.count("*").alias(tally)))
     if row_counts:
         parts.append(rows.agg(*(count.alias(name) for name, count in row_counts.items())))
-    return stack(parts).agg(*(sum_or_zero(name).alias(name) for name in ("_rows", *checks)))
+    totals = (f"coalesce(sum({name}), 0) AS {name}" for name in ("_rows", *checks))
+    return stack(parts).selectExpr(*totals)
 
 
 def _count_repeated_keys(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_null, quote_name
+from tillhouse.functions.columns import quote_name
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
@@ -21,31 +21,32 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str
     Ties go to the greatest values in column order, so the result never depends on row order.
     A row with a null in its key is a version of nothing: all of these are kept, repeats too.
     """
-    ranked = [*newest_by, *(name for name in rows.columns if name not in (*keys, *newest_by))]
-    values = F.struct(*map(quote_name, ranked))
-    keyless = any_null(keys)
+    names = rows.columns
+    ranked = [*newest_by, *(name for name in names if name not in (*keys, *newest_by))]
+    key_columns = [quote_name(name) for name in keys]
+    values = f"struct({', '.join(map(quote_name, ranked))})"
+    keyless = " OR ".join(f"{name} IS NULL" for name in key_columns)
     # Keyless rows are grouped by content and input partition, which spreads them over the
     # cluster and bounds the copies that one task has to write out again.
-    chosen = (
-        rows.select(
-            *map(quote_name, keys),
-            F.when(~keyless, values).alias("_version"),
-            F.when(keyless, values).alias("_keyless"),
-            F.when(keyless, F.spark_partition_id()).alias("_lane"),
+    return (
+        rows.selectExpr(
+            *key_columns,
+            f"IF({keyless}, NULL, {values}) AS _version",
+            f"IF({keyless}, {values}, NULL) AS _keyless",
+            f"IF({keyless}, spark_partition_id(), NULL) AS _lane",
         )
-        .groupBy(*map(quote_name, keys), "_lane", "_keyless")
+        .groupBy(*key_columns, "_lane", "_keyless")
         .agg(F.max("_version").alias("_version"), F.count("_lane").alias("_copies"))
+        .selectExpr(
+            *key_columns,
+            "coalesce(_version, _keyless) AS _row",
+            "explode(array_repeat(true, greatest(int(_copies), 1))) AS _copy",
+        )
+        .selectExpr(*(("" if name in keys else "_row.") + quote_name(name) for name in names))
     )
-    copies = F.greatest(F.col("_copies").cast("int"), F.lit(1))
-    restored = chosen.select(
-        *map(quote_name, keys),
-        F.coalesce("_version", "_keyless").alias("_row"),
-        F.explode(F.array_repeat(F.lit(True), copies)),
-    )
-    return restored.select(*map(quote_name, keys), "_row.*").select(*map(quote_name, rows.columns))
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, null being a key too, with the greatest value of each column on its own."""
-    others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max(quote_name(name)).alias(name) for name in others))
+    greatest = [F.max(quote_name(name)).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*greatest) if greatest else rows.distinct()

@@ -20,7 +20,8 @@ from tillhouse.sources import storage
 from tillhouse.sources.export import CSV_WRITE_OPTIONS
 from tillhouse.sources.landing import write_blobs, write_lines
 from tillhouse.sources.lineage import DELIVERY_PREFIX
-from tillhouse.streaming.formats import Delimited, JsonLines
+from tillhouse.streaming.delimited import Delimited
+from tillhouse.streaming.formats import JsonLines
 
 # Each feed's table, and the columns that it has after the feed's own fields.
 _DELIVERY = "source_file string, landed_on date"
@@ -35,7 +36,8 @@ _TABLES = {
 _BASKET_FIELDS = "order_id bigint, items array<struct<name string, price int>>"
 
 _BYTES_WORTH_A_TASK = 128 * 1024
-_SPLIT_BYTES = 4 * 1024 * 1024
+# The sizes between which Spark, as it comes, cuts a table into one split per core.
+_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * 1024**2, 128 * 1024**2
 
 _CARD_FOLDER = "memberships/"
 # The cards that the loader takes: one folder deep, not hidden, and with a lower-case suffix.
@@ -65,27 +67,12 @@ class Archive(Layers):
             rows = rows.where(F.col("landed_on") < self.before)
         return rows
 
-    def order_lines(self) -> DataFrame:
-        """The archived order lines, laid out for parsing.
-
-        Parsing costs far more than reading. A table too small to give every core a split of its
-        own is therefore dealt out first; a larger one is parsed where it is read.
-        """
-        lines, cores = self.rows("orders"), self.spark.sparkContext.defaultParallelism
-        size = storage.stored_bytes(self.spark, self._path(_TABLES["orders"][0]))
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return lines.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else lines
-
-    def fields(self, feed: str) -> DataFrame:
-        """The feed's own fields, without lineage or extra fields."""
-        return self.rows(feed).select(*FEEDS[feed].field_names)
-
     def baskets(self) -> DataFrame:
         """The orders taken by telephone, each with its list of priced ``items``."""
         return self._table("priced_baskets", _BASKET_FIELDS)
 
     def bronze(self, feed: str) -> DataFrame:
-        rows = self.order_lines() if feed == "orders" else self.rows(feed)
+        rows = self._order_lines() if feed == "orders" else self.rows(feed)
         if feed == "memberships":
             rows = rows.where(F.col("path").rlike(_LOADED_CARD) & (F.length("content") > 0))
         else:
@@ -96,6 +83,18 @@ class Archive(Layers):
         """Write the feed's deliveries as files below ``landing_folder``; return their number."""
         return replay_rows(self.rows(feed), feed, landing_folder)
 
+    def _order_lines(self) -> DataFrame:
+        """The archived order lines, laid out for parsing, which costs far more than reading.
+
+        A table that gives the cores too few splits is dealt out first. That happens sooner under
+        a range of days, which empties most splits. A larger one is parsed where it is read.
+        """
+        lines, cores = self.rows("orders"), self.spark.sparkContext.defaultParallelism
+        size = storage.stored_bytes(self.spark, self._path(_TABLES["orders"][0]))
+        enough = cores * (_LARGEST_SPLIT if self.since or self.before else _SMALLEST_SPLIT)
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        return lines.repartition(tasks) if tasks > 1 and size < enough else lines
+
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(storage.literal_path(self._path(name)))
 
@@ -127,8 +126,7 @@ def replay_rows(rows: DataFrame, feed: str, landing_folder: str) -> int:
 
 def _delivery_folder(spark: SparkSession, landing_folder: str) -> Column:
     folder = F.concat(F.lit(DELIVERY_PREFIX), F.col("landed_on").cast("string"))
-    present = storage.matching(spark, landing_folder, f"{DELIVERY_PREFIX}*")
-    landed = folder.isin([path.rpartition("/")[2] for path in present])
+    landed = folder.isin(storage.names_in(spark, landing_folder))
     refusal = F.raise_error(F.concat(F.lit("This delivery has landed already: "), folder))
     return F.when(landed, refusal).otherwise(folder)
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.reshape import as_schema, conform
 from tillhouse.sources.lineage import LINEAGE_SCHEMA
 from tillhouse.streaming.columns import ColumnPolicy
-from tillhouse.streaming.formats import BinaryFiles, Delimited, FileFormat, JsonLines, TextLines
+from tillhouse.streaming.delimited import Delimited
+from tillhouse.streaming.formats import BinaryFiles, FileFormat, JsonLines, TextLines
 
 
 @dataclass(frozen=True)

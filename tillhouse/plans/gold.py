@@ -10,6 +10,15 @@ from tillhouse.functions.temporal import month_of, utc_day
 CUSTOMER_MART = "customer_address"
 SALES_MART = "order_summary_monthly"
 SALES_KEY = ("customer_id", "transaction_month")
+# The columns of Silver orders that revenue follows from.
+SALE_COLUMNS = (
+    "order_id",
+    "order_status",
+    "transaction_timestamp",
+    "customer_id",
+    "price",
+    "quantity",
+)
 
 # Order statuses that bring no revenue. They are matched exactly; any other text is a sale.
 NO_SALE_STATUSES = ("Cancelled", "Pending")
@@ -48,13 +57,15 @@ def sales_mart(order_items: DataFrame) -> DataFrame:
     Items are first added up per order. That spreads even the largest account over the cluster,
     and makes the number of orders a plain count.
     """
+    first_day = F.trunc(utc_day(F.col("transaction_timestamp")), "month")
     orders = (
         sold_items(order_items)
-        .groupBy(*SALES_KEY, "order_id")
+        .groupBy("customer_id", first_day.alias("transaction_month"), "order_id")
         .agg(F.sum("quantity").alias("items"), F.sum("amount").alias("amount"))
     )
-    return orders.groupBy(*SALES_KEY).agg(
+    months = orders.groupBy(*SALES_KEY).agg(
         F.count("order_id").alias("total_orders"),
         F.sum("items").alias("total_items"),
         F.sum("amount").alias("total_amount"),
     )
+    return months.withColumn("transaction_month", month_of(F.col("transaction_month")))

@@ -14,8 +14,9 @@ from tillhouse.plans.gold import CUSTOMER_MART, SALES_MART
 from tillhouse.plans.layers import Layers
 from tillhouse.plans.silver import SILVER, without_bookkeeping
 from tillhouse.sources.catalog import create_schema
+from tillhouse.sources.keyed import KeyedTable, Partitioning
 from tillhouse.sources.scratch import new_scratch_path
-from tillhouse.sources.tables import AppendTable, KeyedTable, Partitioning, SnapshotTable
+from tillhouse.sources.tables import AppendTable, SnapshotTable, Table
 from tillhouse.streaming.ingest import FILES_PER_BATCH, FileSource
 
 LAYERS = ("bronze", "silver", "gold", "audit")
@@ -86,6 +87,10 @@ class Lakehouse(Layers):
         """A log, by default that of the quality checks."""
         return AppendTable(*self._place("audit", name))
 
+    def quarantine_table(self) -> SnapshotTable:
+        """The order lines that give Silver nothing."""
+        return SnapshotTable(*self._place("audit", "rejected_orders"))
+
     def keyed_table(
         self, layer: str, name: str, keys: Sequence[str], partitioning: Partitioning | None = None
     ) -> KeyedTable:
@@ -95,14 +100,26 @@ class Lakehouse(Layers):
     def declare_silver(self, feed: str) -> KeyedTable:
         """A feed's Silver table, which is readable from now on even if no batch ever comes."""
         table = self.silver_table(feed)
-        table.create(SILVER[feed].candidates(no_rows(self.spark, FEEDS[feed].fields)).schema)
+        if table.contents().version:
+            table.attach()
+        else:
+            table.create(SILVER[feed].candidates(no_rows(self.spark, FEEDS[feed].fields)).schema)
         return table
 
+    def nightly_tables(self) -> dict[tuple[str, str], Table]:
+        """The fifteen tables of the nightly job, by layer and name."""
+        return {
+            **{("bronze", feed): self.bronze_table(feed) for feed in FEEDS},
+            **{("silver", feed): self.silver_table(feed) for feed in FEEDS},
+            **{("gold", mart): self.gold_table(mart) for mart in (CUSTOMER_MART, SALES_MART)},
+            ("audit", AUDIT_LOG): self.audit_table(),
+        }
+
     def bronze(self, feed: str) -> DataFrame:
         return FEEDS[feed].expected(self.bronze_table(feed).read())
 
-    def silver(self, feed: str) -> DataFrame:
-        return without_bookkeeping(self.silver_table(feed).read())
+    def silver(self, feed: str, columns: Sequence[str] = ()) -> DataFrame:
+        return without_bookkeeping(self.silver_table(feed).read()).select(*columns or "*")
 
     def customer_mart(self) -> DataFrame:
         return self.gold_table(CUSTOMER_MART).read()

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import gold
+from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.silver import SILVER
 
 
@@ -17,9 +19,13 @@ class Layers(ABC):
     def bronze(self, feed: str) -> DataFrame:
         """The rows of a feed as they were sent, with their lineage."""
 
-    def silver(self, feed: str) -> DataFrame:
-        """The cleaned, current rows of a feed."""
-        return SILVER[feed].clean(self.bronze(feed))
+    def fields(self, feed: str) -> DataFrame:
+        """The same rows with the feed's own fields alone."""
+        return self.bronze(feed).select(*FEEDS[feed].field_names)
+
+    def silver(self, feed: str, columns: Sequence[str] = ()) -> DataFrame:
+        """The cleaned, current rows of a feed, with all columns or just the named ones."""
+        return SILVER[feed].clean(self.bronze(feed), columns)
 
     def customer_mart(self) -> DataFrame:
         """One row per customer with an address."""
@@ -27,4 +33,4 @@ class Layers(ABC):
 
     def sales_mart(self) -> DataFrame:
         """One row per customer and month with sales."""
-        return gold.sales_mart(self.silver("orders"))
+        return gold.sales_mart(self.silver("orders", gold.SALE_COLUMNS))

@@ -20,6 +20,7 @@ from tillhouse.plans.refund_matches import refresh_refund_matches
 from tillhouse.plans.running_sales import refresh_running_sales
 from tillhouse.plans.silver import SILVER
 from tillhouse.plans.tasks import Task, run_tasks
+from tillhouse.sources.tables import Progress
 from tillhouse.streaming.ingest import FILES_PER_BATCH, for_each_batch
 
 
@@ -29,8 +30,8 @@ def start_customer_stream(
     """Upsert landing customer files into Silver. An older profile never replaces a newer one."""
     table = lakehouse.declare_silver("customers")
 
-    def store(batch: DataFrame, tag: str) -> None:
-        SILVER["customers"].upsert(table, FEEDS["customers"].parse_expected(batch), tag)
+    def store(batch: DataFrame, progress: Progress) -> None:
+        SILVER["customers"].upsert(table, FEEDS["customers"].parse_expected(batch), progress)
 
     files = lakehouse.source("customers", files_per_batch).open(lakehouse.spark)
     return for_each_batch(files, lakehouse.checkpoint("live_customers"), store, poll_every)
@@ -43,8 +44,8 @@ def start_sales_stream(
     table = lakehouse.declare_silver("orders")
     refresh_running_sales(lakehouse)
 
-    def store(batch: DataFrame, tag: str) -> None:
-        SILVER["orders"].upsert(table, batch, tag)
+    def store(batch: DataFrame, progress: Progress) -> None:
+        SILVER["orders"].upsert(table, batch, progress)
         refresh_running_sales(lakehouse)
 
     files = lakehouse.source("orders", files_per_batch).open(lakehouse.spark)
@@ -65,12 +66,12 @@ def start_refund_match_stream(
         files = lakehouse.source(feed, files_per_batch).open(lakehouse.spark)
         return files.withColumn("feed", F.lit(feed))
 
-    def upsert(feed: str, batch: DataFrame, tag: str) -> None:
+    def upsert(feed: str, batch: DataFrame, progress: Progress) -> None:
         rows = FEEDS[feed].parse_expected(batch.where(F.col("feed") == feed))
-        SILVER[feed].upsert(tables[feed], rows, tag)
+        SILVER[feed].upsert(tables[feed], rows, progress)
 
-    def store(batch: DataFrame, tag: str) -> None:
-        upserts = [Task(feed, partial(upsert, feed, batch, tag)) for feed in tables]
+    def store(batch: DataFrame, progress: Progress) -> None:
+        upserts = [Task(feed, partial(upsert, feed, batch, progress)) for feed in tables]
         run_tasks(batch.sparkSession, upserts)
         refresh_refund_matches(lakehouse)
 

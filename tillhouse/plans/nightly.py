@@ -20,19 +20,13 @@ from tillhouse.operators.reshape import stack
 from tillhouse.plans import gold, quality
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.gold import CUSTOMER_MART, SALES_MART
-from tillhouse.plans.lakehouse import AUDIT_LOG, Lakehouse
+from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.silver import SILVER
 from tillhouse.plans.tasks import Task, run_tasks
-from tillhouse.sources.tables import progress_tag
+from tillhouse.sources.storage import make_folder
 from tillhouse.streaming.ingest import FILES_PER_BATCH, load_new_files
 
 SETUP, CHECKS = "setup", "quality_checks"
-TABLES = {
-    "bronze": tuple(FEEDS),
-    "silver": tuple(FEEDS),
-    "gold": (CUSTOMER_MART, SALES_MART),
-    "audit": (AUDIT_LOG,),
-}
 
 
 def run_nightly(
@@ -81,9 +75,10 @@ def nightly_tasks(lakehouse: Lakehouse, run_time: datetime | None = None) -> lis
 
 
 def create_tables(lakehouse: Lakehouse) -> None:
-    """Create the layers' schemas and the Bronze tables, where they are missing."""
+    """Create the layers' schemas, the landing folders and the Bronze tables, where missing."""
     lakehouse.create_schemas()
     for name, feed in FEEDS.items():
+        make_folder(lakehouse.spark, lakehouse.landing_folder(name))
         lakehouse.bronze_table(name).create(feed.file_format.declared_schema())
 
 
@@ -99,10 +94,9 @@ def load_bronze(lakehouse: Lakehouse, feed: str, files_per_batch: int = FILES_PE
 def update_silver(lakehouse: Lakehouse, feed: str) -> None:
     """Upsert the Bronze batches that Silver has not taken yet. Older ones are not read again."""
     bronze, silver = lakehouse.bronze_table(feed), lakehouse.silver_table(feed)
-    taken = silver.progress("bronze")
-    if waiting := [batch for batch in bronze.versions() if batch.number > taken]:
-        tag = progress_tag(bronze=waiting[-1].number)
-        SILVER[feed].upsert(silver, bronze.read_batches(waiting), tag)
+    loaded = bronze.contents()
+    if waiting := loaded.changed_since(silver.progress("bronze")):
+        SILVER[feed].upsert(silver, bronze.read(waiting, loaded), {"bronze": loaded.version})
     else:
         lakehouse.declare_silver(feed)
 
@@ -140,4 +134,4 @@ def table_report(lakehouse: Lakehouse) -> DataFrame:
             failed.alias("failed_checks"),
         )
 
-    return stack(describe(layer, name) for layer, names in TABLES.items() for name in names)
+    return stack(describe(layer, name) for layer, name in lakehouse.nightly_tables())

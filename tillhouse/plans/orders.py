@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_null, once
+from tillhouse.functions.columns import any_null, once, quote_name
 from tillhouse.functions.json_text import parse_object, quote_bare_date
 from tillhouse.functions.temporal import parse_instant
 from tillhouse.operators.reshape import as_schema
@@ -15,6 +17,7 @@ _ITEM = (
     "struct<item_id bigint, name string, price bigint, quantity bigint, category string, "
     "details struct<brand string, color string>>"
 )
+_PLAIN_ITEM_FIELDS = ("item_id", "name", "price", "quantity", "category")
 ORDER_FIELDS = (
     "order_id bigint, customer_id bigint, total_amount bigint, order_date string, "
     "order_status string, payment_method string, transaction_timestamp string, "
@@ -31,8 +34,12 @@ def repaired_line() -> Column:
 
 def parse_lines(lines: DataFrame, fields: str = ORDER_FIELDS) -> DataFrame:
     """Add the typed, nested ``order`` to each line; it is null where the line is unreadable."""
-    order = parse_object(repaired_line(), as_schema(fields))
-    return lines.select("*", once(order).alias("order"))
+    return lines.withColumn("order", _parsed_order(fields))
+
+
+@cache
+def _parsed_order(fields: str) -> Column:
+    return once(parse_object(repaired_line(), as_schema(fields)))
 
 
 def line_items(lines: DataFrame) -> DataFrame:
@@ -41,35 +48,35 @@ def line_items(lines: DataFrame) -> DataFrame:
     An item that a line lists twice counts once. The order's ``total_amount`` is on each of its
     rows, so it must not be summed.
     """
-    carried = [name for name in lines.columns if name != "value"]
-    orders = parse_lines(lines).select(
-        "order.order_id",
-        "order.order_status",
-        "order.payment_method",
-        "order.total_amount",
-        parse_instant(F.col("order.transaction_timestamp")).alias("transaction_timestamp"),
-        "order.customer_id",
-        "order.items",
-        *carried,
-    )
-    return orders.withColumn("item", F.explode(_distinct_items(F.col("items")))).select(
-        *orders.drop("items", *carried).columns,
-        *(f"item.{name}" for name in ("item_id", "name", "price", "quantity", "category")),
-        "item.details.*",
-        *carried,
+    return (
+        parse_lines(lines)
+        .withColumn("transaction_timestamp", parse_instant(F.col("order.transaction_timestamp")))
+        .withColumn("item", F.explode(_distinct_items(F.col("order.items"))))
+        .selectExpr(
+            "order.order_id",
+            "order.order_status",
+            "order.payment_method",
+            "order.total_amount",
+            "transaction_timestamp",
+            "order.customer_id",
+            *(f"item.{name}" for name in _PLAIN_ITEM_FIELDS),
+            "item.details.*",
+            *(quote_name(name) for name in lines.columns if name != "value"),
+        )
     )
 
 
 def _distinct_items(items: Column) -> Column:
-    """Comparing whole items takes quadratic time, so it is done only where an id repeats."""
-
-    def spelled_out(item: Column) -> Column:
-        plain = (item[name] for name in ("item_id", "name", "price", "quantity", "category"))
-        details = F.struct(item["details"]["brand"], item["details"]["color"])
-        return F.struct(*plain, details).cast(_ITEM)
+    """Comparing whole items takes quadratic time, so it is done only where an id repeats.
 
-    ids_differ = F.size(F.array_distinct(items["item_id"])) == F.size(items)
-    return F.when(ids_differ, items).otherwise(F.array_distinct(F.transform(items, spelled_out)))
+    They are compared field by field, which makes absent details equal to empty ones.
+    """
+    details = F.arrays_zip(items["details"]["brand"], items["details"]["color"])
+    spelled_out = F.arrays_zip(*(items[name] for name in _PLAIN_ITEM_FIELDS), details)
+    count = F.size(items)
+    ids_differ = (count < 2) | (F.size(F.array_distinct(items["item_id"])) == count)
+    distinct = F.array_distinct(spelled_out).cast(f"array<{_ITEM}>")
+    return F.when(ids_differ, items).otherwise(distinct)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

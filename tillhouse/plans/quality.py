@@ -12,6 +12,7 @@ from tillhouse.operators.checks import (
     FAIL,
     PASS,
     Check,
+    checked_columns,
     evaluate_checks,
     no_duplicates,
     not_null,
@@ -20,7 +21,7 @@ from tillhouse.operators.checks import (
 )
 from tillhouse.operators.joins import unknown_keys
 from tillhouse.operators.reshape import stack
-from tillhouse.plans.gold import CUSTOMER_MART, SALES_KEY, SALES_MART
+from tillhouse.plans.gold import CUSTOMER_MART, SALE_COLUMNS, SALES_KEY, SALES_MART
 from tillhouse.plans.layers import Layers
 from tillhouse.plans.orders import ITEM_KEY, ORDER_STATUSES, parse_lines
 from tillhouse.plans.silver import ADDRESS_TYPES, PAYMENT_STATUSES
@@ -73,16 +74,18 @@ def check_silver(layers: Layers) -> DataFrame:
             reconciles_with(layers.bronze("refunds")),
         ],
     }
-    return _evaluate("silver", {feed: (layers.silver(feed), checks[feed]) for feed in checks})
+    tables = {feed: layers.silver(feed, checked_columns(checks[feed])) for feed in checks}
+    return _evaluate("silver", {feed: (tables[feed], checks[feed]) for feed in checks})
 
 
 def check_gold(layers: Layers) -> DataFrame:
     """Keys of both marts, and that neither has more rows than the Silver table behind it."""
-    customer_checks = [*_key_checks("customer_id"), reconciles_with(layers.silver("customers"))]
+    customers = layers.silver("customers", ["customer_id"])
+    customer_checks = [*_key_checks("customer_id"), reconciles_with(customers)]
     sales_checks = [
         *_key_checks(*SALES_KEY),
         not_null("transaction_month"),
-        reconciles_with(layers.silver("orders")),
+        reconciles_with(layers.silver("orders", SALE_COLUMNS)),
     ]
     tables = {
         CUSTOMER_MART: (layers.customer_mart(), customer_checks),
@@ -104,17 +107,22 @@ def _evaluate(layer: str, tables: Mapping[str, tuple[DataFrame, Sequence[Check]]
 
 
 def log_results(
-    log: AppendTable, results: DataFrame, run_time: datetime | None = None, tag: str | None = None
+    log: AppendTable,
+    results: DataFrame,
+    run_time: datetime | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Append the results to the log under one ``run_timestamp``, and return the stored rows.
 
-    The time is now unless it is given; one without a zone is taken as UTC. With a ``tag``, a
-    repeated call logs nothing more.
+    The time is now unless it is given; one without a zone is taken as UTC. A retry with the same
+    ``run_id`` logs nothing more.
     """
     run_time = run_time or datetime.now(timezone.utc)
     stamp = F.lit(run_time if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc))
+    # A run has one row per check, so one file holds them all.
     stamped = results.withColumn("run_timestamp", stamp).repartition(1)
-    return log.read_batches([log.append(stamped, tag)])
+    log.append(stamped, {f"run {run_id}": 1} if run_id else None)
+    return log.last_batch()
 
 
 def enforce(results: DataFrame) -> None:
@@ -158,12 +166,12 @@ def orphan_keys(layers: Layers) -> DataFrame:
 
     def orphans(key: str, parent: str, children: Sequence[str]) -> DataFrame:
         used = stack(
-            layers.silver(feed).select(
+            layers.silver(feed, [key]).select(
                 F.lit(feed).alias("table_name"), F.col(key).try_cast("bigint").alias(key)
             )
             for feed in children
         )
-        missing = unknown_keys(used, layers.silver(parent), key, by=["table_name"])
+        missing = unknown_keys(used, layers.silver(parent, [key]), key, by=["table_name"])
         return missing.select("table_name", F.col(key).alias("missing_id"), "row_count")
 
     of_customers = ("orders", "payments", "addresses", "memberships")

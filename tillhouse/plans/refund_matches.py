@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import look_up
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.sources.tables import KeyedTable, progress_tag
+from tillhouse.sources.keyed import KeyedTable
 
 
 def refund_match_table(lakehouse: Lakehouse) -> KeyedTable:
@@ -41,17 +41,18 @@ def refresh_refund_matches(lakehouse: Lakehouse) -> None:
     """Apply what has changed in Silver payments and refunds since the last refresh."""
     payments, refunds = lakehouse.silver_table("payments"), lakehouse.silver_table("refunds")
     matches = refund_match_table(lakehouse)
-    tag = progress_tag(payments=payments.current_version(), refunds=refunds.current_version())
+    paid, refunded = payments.contents(), refunds.contents()
 
-    stale = set(refunds.partitions_changed_since(matches.progress("refunds")))
-    if others := set(refunds.partitions_changed_since(0)) - stale:
-        rewritten = payments.partitions_changed_since(matches.progress("payments"))
+    stale = set(refunded.changed_since(matches.progress("refunds")))
+    if others := refunded.partitions.keys() - stale:
+        rewritten = paid.changed_since(matches.progress("payments"))
         payment_changed = payments.partitioning.value.isin(rewritten)
-        stale.update(refunds.partitions_of(refunds.read_partitions(others).where(payment_changed)))
+        stale.update(refunds.partitions_of(refunds.read(others, refunded).where(payment_changed)))
 
-    to_match = refunds.read_partitions(stale)
-    matched = match_refunds(to_match, payments.read_partitions(payments.partitions_of(to_match)))
+    to_match = refunds.read(stale, refunded)
+    matched = match_refunds(to_match, payments.read(payments.partitions_of(to_match), paid))
     if stale:
-        matches.replace_partitions(stale, matched, tag)
+        progress = {"payments": paid.version, "refunds": refunded.version}
+        matches.replace_partitions(stale, matched, progress)
     else:
         matches.create(matched.schema)

@@ -16,18 +16,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import sum_or_zero
 from tillhouse.plans.gold import SALES_KEY, sold_items
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.sources.tables import KeyedTable, Partitioning, progress_tag
+from tillhouse.sources.keyed import KeyedTable, Partitioning
 
 _TOTALS = ("total_orders", "total_items", "total_amount")
 # Sums that can be added to and taken from. The counts of rows tell an empty sum from a zero.
 _TALLIES = (*_TOTALS, "item_rows", "rows_with_quantity", "rows_with_amount")
+_SCHEMA = "customer_id bigint, transaction_month string, " + ", ".join(
+    f"{name} bigint" for name in _TALLIES
+)
+_BY_MONTH = Partitioning("month", "nvl(try_cast(replace(transaction_month, '-') AS INT), -1)")
 
 
 def running_sales_table(lakehouse: Lakehouse) -> KeyedTable:
     """The stored tallies per customer and month, partitioned by month."""
-    month = F.translate("transaction_month", "-", "").try_cast("int")
-    by_month = Partitioning("month", F.coalesce(month, F.lit(-1)))
-    return lakehouse.keyed_table("gold", "order_summary_running", SALES_KEY, by_month)
+    return lakehouse.keyed_table("gold", "order_summary_running", SALES_KEY, _BY_MONTH)
 
 
 def read_running_sales(lakehouse: Lakehouse) -> DataFrame:
@@ -38,18 +40,22 @@ def read_running_sales(lakehouse: Lakehouse) -> DataFrame:
 def refresh_running_sales(lakehouse: Lakehouse) -> None:
     """Apply what has changed in Silver orders since the last refresh."""
     silver, mart = lakehouse.silver_table("orders"), running_sales_table(lakehouse)
-    applied, current = mart.progress("silver"), silver.current_version()
-    changed = silver.partitions_changed_since(applied)
-    now = silver.read_partitions(changed, current).withColumn("sign", F.lit(1))
-    before = silver.read_partitions(changed, applied).withColumn("sign", F.lit(-1))
-    differences = _differences(now.unionByName(before))
-    if changed:
-        mart.merge(differences, _add, progress_tag(silver=current))
+    now, applied = silver.contents(), mart.progress("silver")
+    changed, progress = now.changed_since(applied), {"silver": now.version}
+    if not changed:
+        mart.create(_SCHEMA)
+    elif applied == 0 or 2 * len(changed) >= len(now.partitions):
+        # Reading these partitions in both their states would cost more than reading all once.
+        tallies = _tallies(silver.read(at=now).withColumn("sign", F.lit(1)))
+        mart.replace_partitions(mart.contents().partitions, tallies, progress)
     else:
-        mart.create(differences.schema)
+        added = silver.read(changed, now).withColumn("sign", F.lit(1))
+        removed = silver.read(changed, silver.contents(applied)).withColumn("sign", F.lit(-1))
+        mart.merge(_tallies(added.unionByName(removed)), _add, progress)
 
 
-def _differences(signed_items: DataFrame) -> DataFrame:
+def _tallies(signed_items: DataFrame) -> DataFrame:
+    """What items add to each group, or with the ``sign`` -1 take from it, where that is not 0."""
     sign = F.col("sign")
 
     def signed_sum(term: Column) -> Column:

@@ -6,8 +6,9 @@ can take Bronze all at once, night by night or twice over, and ends up with the
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from tillhouse.operators.latest import greatest_per_key, latest_per_key
 from tillhouse.operators.reshape import conform, pivot_greatest
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.orders import ITEM_KEY, line_items
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import Progress
 
 # The billing system's status codes.
 PAYMENT_STATUSES = {"1": "Success", "2": "Pending", "3": "Cancelled", "4": "Failed"}
@@ -31,6 +33,9 @@ ADDRESS_PARTS = ("address_line_1", "city", "state", "postcode")
 # Columns that a stored table keeps beside the data, to weigh later batches against it.
 _BOOKKEEPING = ("landed_on", "file_path", "path")
 
+# So many file paths take some 20 MB. More of them are joined with a shuffle.
+_BROADCAST_PATHS = 100_000
+
 
 @dataclass(frozen=True)
 class SilverRule:
@@ -45,10 +50,16 @@ class SilverRule:
     prepare: Callable[[DataFrame], DataFrame]
     newest_by: tuple[str, ...] = ()
 
-    def clean(self, bronze: DataFrame) -> DataFrame:
-        """The Silver rows that these Bronze rows give."""
-        rows = self.prepare(FEEDS[self.feed].expected(bronze))
-        return without_bookkeeping(self._current(rows.drop("file_path")))
+    def clean(self, bronze: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+        """The Silver rows that these Bronze rows give, with all columns or just the named ones."""
+        rows = self.prepare(FEEDS[self.feed].expected(bronze)).drop("file_path")
+        if not columns:
+            return without_bookkeeping(self._current(rows))
+        # Ties are broken in column order, so what comes after the last wanted column cannot
+        # change any wanted value. Catalyst cannot know that, and would shuffle it all.
+        tie_breakers = [name for name in rows.columns if name not in (*self.keys, *self.newest_by)]
+        idle = takewhile(lambda name: name not in columns, reversed(tie_breakers))
+        return self._current(rows.drop(*idle)).select(*columns)
 
     def candidates(self, bronze: DataFrame) -> DataFrame:
         """All versions that these Bronze rows hold, with the columns of the stored table."""
@@ -57,12 +68,14 @@ class SilverRule:
             return rows
         return rows.withColumn("file_path", F.when(any_null(self.keys), F.col("file_path")))
 
-    def upsert(self, table: KeyedTable, bronze: DataFrame, tag: str | None = None) -> None:
+    def upsert(
+        self, table: KeyedTable, bronze: DataFrame, progress: Progress | None = None
+    ) -> None:
         """Merge whole files of Bronze rows into the table, or create it. Nothing is deleted."""
-        if table.versions():
-            table.merge(self.candidates(bronze), self._combine, tag)
+        if table.contents().partitions:
+            table.merge(self.candidates(bronze), self._combine, progress)
         else:
-            table.replace_partitions([], self._current(self.candidates(bronze)), tag)
+            table.replace_partitions([], self._current(self.candidates(bronze)), progress)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.newest_by:
@@ -73,10 +86,11 @@ class SilverRule:
         if "file_path" not in incoming.columns:
             return self._current(stored.unionByName(incoming))
         # A row without a key can be recognised only by its file: those of a known file are stored.
-        keyless = F.col("file_path").isNotNull()
-        known_files = stored.where(keyless).select("file_path").distinct()
-        unseen = look_up(incoming.where(keyless), known_files, ["file_path"], "left_anti")
-        return self._current(stored.unionByName(incoming.where(~keyless)).unionByName(unseen))
+        known_files = stored.where(F.col("file_path").isNotNull()).select("file_path").distinct()
+        if known_files.count() <= _BROADCAST_PATHS:
+            known_files = F.broadcast(known_files)
+        unseen = look_up(incoming, known_files, ["file_path"], "left_anti")
+        return self._current(stored.unionByName(unseen))
 
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Ready-made jobs and reports over a feed archive.
+"""Ready-made reports and jobs. Each takes a session and what to read, and returns a DataFrame.
 
-Each takes a session and the archive's folder, and returns a DataFrame. Those that store tables
-work in a new scratch lakehouse, so they never touch a live environment unless they are given one.
-The folder ``sql`` states most results a second time in DuckDB's SQL, for the tests to compare.
+A report reads a ``source``: a lakehouse, or the folder of a feed archive. A job that loads or
+stores tables replays an archive into a new scratch lakehouse, so it never touches a live
+environment unless it is given one. The folder ``sql`` states most results a second time in DuckDB's
+SQL, for the tests to compare.
 """

@@ -6,70 +6,70 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.archive import Archive
+from tillhouse.queries.source import Source, layers_of
 from tillhouse.reports import dashboard
 
 
-def dashboard_sales_model(spark: SparkSession, archive_dir: str) -> DataFrame:
+def dashboard_sales_model(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly sales with a real date and their customer's name, email and billing state."""
-    archive = Archive(spark, archive_dir)
-    return dashboard.sales_model(archive.sales_mart(), archive.customer_mart())
+    layers = layers_of(spark, source)
+    return dashboard.sales_model(layers.sales_mart(), layers.customer_mart())
 
 
-def kpi_totals(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The six base measures over all sales."""
-    return dashboard.measure(Archive(spark, archive_dir).sales_mart())
+    return dashboard.measure(layers_of(spark, source).sales_mart())
 
 
 def kpi_cards(
-    spark: SparkSession, archive_dir: str, months: tuple[str, str] = ("2024-07", "2024-12")
+    spark: SparkSession, source: Source, months: tuple[str, str] = ("2024-07", "2024-12")
 ) -> DataFrame:
     """The four headline cards for a range of months."""
-    sales = dashboard.sliced(Archive(spark, archive_dir).sales_mart(), months)
+    sales = dashboard.sliced(layers_of(spark, source).sales_mart(), months)
     return dashboard.measure(sales, dashboard.CARDS)
 
 
 def kpi_sliced(
     spark: SparkSession,
-    archive_dir: str,
+    source: Source,
     months: tuple[str, str] = ("2024-10", "2025-03"),
     states: Sequence[str] = ("Valdrenn", "Osmerra", "Tirhollow"),
 ) -> DataFrame:
     """The six base measures for a range of months and some billing states."""
-    model = dashboard_sales_model(spark, archive_dir)
+    model = dashboard_sales_model(spark, source)
     return dashboard.measure(dashboard.sliced(model, months, states))
 
 
-def kpi_month_state_grid(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_month_state_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The six base measures for every month and billing state, with subtotals."""
-    return dashboard.month_state_grid(dashboard_sales_model(spark, archive_dir))
+    return dashboard.month_state_grid(dashboard_sales_model(spark, source))
 
 
-def revenue_by_month(spark: SparkSession, archive_dir: str) -> DataFrame:
+def revenue_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue trend by calendar month."""
-    return dashboard.monthly_revenue(Archive(spark, archive_dir).sales_mart())
+    return dashboard.monthly_revenue(layers_of(spark, source).sales_mart())
 
 
-def kpi_revenue_mom(spark: SparkSession, archive_dir: str) -> DataFrame:
+def kpi_revenue_mom(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's change in revenue against the calendar month before, as a fraction."""
-    return dashboard.month_over_month(Archive(spark, archive_dir).sales_mart())
+    return dashboard.month_over_month(layers_of(spark, source).sales_mart())
 
 
-def revenue_by_state(spark: SparkSession, archive_dir: str) -> DataFrame:
+def revenue_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by the customer's billing state; null collects the sales without one."""
-    model = dashboard_sales_model(spark, archive_dir)
+    model = dashboard_sales_model(spark, source)
     return dashboard.measure(model, ["total_revenue"], by=["billing_state"])
 
 
-def top_customers(spark: SparkSession, archive_dir: str, count: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The customer names with the most revenue."""
-    return dashboard.best_customers(dashboard_sales_model(spark, archive_dir), count)
+    return dashboard.best_customers(dashboard_sales_model(spark, source), count)
 
 
-def customer_detail(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_detail(spark: SparkSession, source: Source) -> DataFrame:
     """The drill-down table: orders and revenue by customer name and email."""
     return dashboard.measure(
-        dashboard_sales_model(spark, archive_dir),
+        dashboard_sales_model(spark, source),
         ["total_orders", "total_revenue", "revenue_per_customer"],
         by=["customer_name", "email"],
     )

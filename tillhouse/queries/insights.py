@@ -4,69 +4,85 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.archive import Archive
+from tillhouse.plans.gold import SALE_COLUMNS
 from tillhouse.queries.dashboard import dashboard_sales_model
-from tillhouse.reports import billing, customers, sales
+from tillhouse.queries.source import Source, layers_of
+from tillhouse.reports import billing, customers, history, sales
 from tillhouse.reports.repeat_purchase import score_repeat_purchase
 from tillhouse.reports.segments import segment_customers
 
 
-def customer_360(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_360(spark: SparkSession, source: Source) -> DataFrame:
     """One row per customer: billing state, membership, spend, payments and refunds."""
-    return customers.customer_overview(Archive(spark, archive_dir))
+    return customers.customer_overview(layers_of(spark, source))
 
 
-def customer_identity_clusters(spark: SparkSession, archive_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """The accounts of one person, linked by any chain of shared emails or telephone numbers."""
-    return customers.identity_clusters(Archive(spark, archive_dir).bronze("customers"))
+    return customers.identity_clusters(layers_of(spark, source).bronze("customers"))
 
 
-def customer_segments(spark: SparkSession, archive_dir: str, segments: int = 5) -> DataFrame:
+def customer_profile_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Each version of each customer's profile, with the period in which it was the current one."""
+    return history.profile_periods(layers_of(spark, source).bronze("customers"))
+
+
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of each month's new customers that bought in each later month, and for how much."""
+    return sales.retention_by_cohort(layers_of(spark, source).sales_mart())
+
+
+def order_status_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Which changes of status re-sent orders bring, and so how long a month's revenue can move."""
+    return history.status_changes(layers_of(spark, source).bronze("orders"))
+
+
+def customer_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Segments learned from how recently, how often and how much each customer buys."""
-    return segment_customers(Archive(spark, archive_dir).sales_mart(), segments)
+    return segment_customers(layers_of(spark, source).sales_mart(), segments)
 
 
 def repeat_purchase_scores(
-    spark: SparkSession, archive_dir: str, history_until: str = "2025-03"
+    spark: SparkSession, source: Source, history_until: str = "2025-03"
 ) -> DataFrame:
     """Each customer's chance of buying in the quarter after ``history_until``."""
-    return score_repeat_purchase(Archive(spark, archive_dir).sales_mart(), history_until)
+    return score_repeat_purchase(layers_of(spark, source).sales_mart(), history_until)
 
 
-def net_revenue_monthly(spark: SparkSession, archive_dir: str) -> DataFrame:
+def net_revenue_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue less refunds per customer and month."""
-    archive = Archive(spark, archive_dir)
-    return billing.net_revenue(
-        archive.sales_mart(), archive.silver("payments"), archive.silver("refunds")
-    )
+    layers = layers_of(spark, source)
+    payers = layers.silver("payments", ["payment_id", "customer_id"])
+    return billing.net_revenue(layers.sales_mart(), payers, layers.silver("refunds"))
 
 
-def refund_reasons_monthly(spark: SparkSession, archive_dir: str) -> DataFrame:
+def refund_reasons_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Refund counts and amounts by month, reason and responsible side."""
-    return billing.refund_reasons(Archive(spark, archive_dir).silver("refunds"))
+    return billing.refund_reasons(layers_of(spark, source).silver("refunds"))
 
 
-def payment_status_mix(spark: SparkSession, archive_dir: str) -> DataFrame:
+def payment_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How often payments succeed, stay open, fail or are refunded, by month and method."""
-    archive = Archive(spark, archive_dir)
-    return billing.payment_outcomes(archive.silver("payments"), archive.silver("refunds"))
+    layers = layers_of(spark, source)
+    refunded = layers.silver("refunds", ["payment_id", "refund_amount"])
+    return billing.payment_outcomes(layers.silver("payments"), refunded)
 
 
-def product_sales_monthly(spark: SparkSession, archive_dir: str) -> DataFrame:
+def product_sales_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """What was sold each month and to how many customers, by category and brand."""
-    return sales.product_sales(Archive(spark, archive_dir).silver("orders"))
+    return sales.product_sales(layers_of(spark, source).silver("orders"))
 
 
-def approx_active_customers(spark: SparkSession, archive_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated active customers per month, per trailing quarter and to date."""
-    return sales.estimated_active_customers(Archive(spark, archive_dir).sales_mart())
+    return sales.estimated_active_customers(layers_of(spark, source).sales_mart())
 
 
-def approx_order_value_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and the high order values of each month, which the average hides."""
-    return sales.order_value_quantiles(Archive(spark, archive_dir).silver("orders"))
+    return sales.order_value_quantiles(layers_of(spark, source).silver("orders", SALE_COLUMNS))
 
 
-def revenue_trend_forecast(spark: SparkSession, archive_dir: str, months: int = 3) -> DataFrame:
+def revenue_trend_forecast(spark: SparkSession, source: Source, months: int = 3) -> DataFrame:
     """Each billing state's revenue trend, projected over the coming months."""
-    return sales.trend_forecast(dashboard_sales_model(spark, archive_dir), months)
+    return sales.trend_forecast(dashboard_sales_model(spark, source), months)

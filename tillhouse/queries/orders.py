@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_text
 from tillhouse.functions.columns import once
 from tillhouse.plans import orders
-from tillhouse.plans.archive import Archive
-from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.queries.source import Source, lakehouse_for, layers_of
 
 
-def orders_parsed(spark: SparkSession, archive_dir: str) -> DataFrame:
+def orders_parsed(spark: SparkSession, source: Source) -> DataFrame:
     """Each line as a typed order, its list of items shown by its length and first entry."""
     first_item = F.get("order.items", 0)
     return (
-        orders.parse_lines(Archive(spark, archive_dir).order_lines())
+        orders.parse_lines(_lines(spark, source))
         .select(
             F.col("order").isNotNull().alias("readable"),
             "order.*",
@@ -30,52 +29,67 @@ def orders_parsed(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
-def order_items(spark: SparkSession, archive_dir: str) -> DataFrame:
+def order_items(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivered version of every order item, with its file: the history behind Silver."""
-    return orders.line_items(Archive(spark, archive_dir).order_lines())
+    return orders.line_items(_lines(spark, source))
 
 
-def orders_rejected(spark: SparkSession, archive_dir: str) -> DataFrame:
+def orders_rejected(spark: SparkSession, source: Source) -> DataFrame:
     """Put the lines that give no item into a quarantine table, each with the reason."""
-    quarantine = Lakehouse.scratch(spark).audit_table("rejected_orders")
-    quarantine.append(orders.rejected_lines(Archive(spark, archive_dir).order_lines()))
+    quarantine = lakehouse_for(spark, source).quarantine_table()
+    quarantine.replace(orders.rejected_lines(_lines(spark, source)))
     return quarantine.read()
 
 
 def json_order_fields(
     spark: SparkSession,
-    archive_dir: str,
+    source: Source,
     names: Sequence[str] = ("order_id", "order_status", "gift_note"),
 ) -> DataFrame:
     """Top-level fields of each line by name, as text, whether or not any schema knows them."""
     fields = once(json_text.text_fields(orders.repaired_line(), names)).alias("fields")
-    lines = Archive(spark, archive_dir).order_lines()
+    lines = _lines(spark, source)
     return lines.select("source_file", fields).select("source_file", "fields.*")
 
 
-def json_item_paths(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """List elements and nested values of each line by path, from one parse without a schema."""
-    lines = Archive(spark, archive_dir).order_lines()
-    parsed = lines.select(once(json_text.parse_untyped(orders.repaired_line())).alias("order"))
-    order = F.col("order")
-    return parsed.select(
-        json_text.text_at(order, "$.order_id").alias("order_id"),
-        json_text.json_at(order, "$.items[0]").alias("item_1"),
-        json_text.json_at(order, "$.items[1]").alias("item_2"),
-        json_text.json_at(order, "$.items").alias("all_items"),
-        json_text.value_at(order, "$.items[0].item_id", "int").alias("item_1_item_id"),
-        json_text.value_at(order, "$.items[1].item_id", "int").alias("item_2_item_id"),
-        json_text.text_at(order, "$.items[0].details.brand").alias("item_1_brand"),
+def json_item_paths(spark: SparkSession, source: Source) -> DataFrame:
+    """List elements and nested values of each line by path, without a schema.
+
+    Each step searches only what the step before has cut out, not the whole line again.
+    """
+    line, fields, items = F.col("line"), F.col("fields"), F.col("all_items")
+    return (
+        _lines(spark, source)
+        .select(orders.repaired_line().alias("line"))
+        .withColumn("fields", json_text.text_fields(line, ["order_id"]))
+        .withColumn("all_items", F.when(fields.isNotNull(), json_text.json_at(line, "$.items")))
+        .select(
+            "fields.order_id",
+            json_text.json_at(items, "$[0]").alias("item_1"),
+            json_text.json_at(items, "$[1]").alias("item_2"),
+            items,
+        )
+        .select(
+            "*",
+            json_text.value_at(F.col("item_1"), "$.item_id", "int").alias("item_1_item_id"),
+            json_text.value_at(F.col("item_2"), "$.item_id", "int").alias("item_2_item_id"),
+            json_text.text_at(F.col("item_1"), "$.details.brand").alias("item_1_brand"),
+        )
     )
 
 
-def nest_order_items(spark: SparkSession, archive_dir: str) -> DataFrame:
+def nest_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """Each Silver order rebuilt with a list of items and a price map, both written out as text."""
     priced = F.map_entries(F.map_filter("prices", lambda _, price: price.isNotNull()))
     entries = F.transform(priced, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
-    return orders.nest_items(Archive(spark, archive_dir).silver("orders")).select(
+    items = layers_of(spark, source).silver("orders", ["order_id", "item_id", "name", "price"])
+    return orders.nest_items(items).select(
         "order_id",
         F.array_size("items").alias("item_count"),
         F.array_join("items.name", "|").alias("item_names"),
         F.array_join(entries, "|").alias("item_prices"),
     )
+
+
+def _lines(spark: SparkSession, source: Source) -> DataFrame:
+    return layers_of(spark, source).bronze("orders").drop("file_path")

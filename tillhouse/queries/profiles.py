@@ -8,58 +8,58 @@ from pyspark.sql import functions as F
 from tillhouse.operators import profile
 from tillhouse.operators.ranking import first_rows
 from tillhouse.operators.reshape import stack
-from tillhouse.plans.archive import Archive
 from tillhouse.plans.sql_functions import FULL_NAME, PAYMENT_STATUS
+from tillhouse.queries.source import Source, layers_of
 
 
-def preview_customers(spark: SparkSession, archive_dir: str, count: int = 5) -> DataFrame:
+def preview_customers(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """The first customer records by all their fields, so that a preview is the same each time."""
-    records = Archive(spark, archive_dir).fields("customers")
+    records = layers_of(spark, source).fields("customers")
     order = [F.asc_nulls_last(name) for name in records.columns]
     return first_rows(records, count, order, "row_position")
 
 
-def profile_summary(spark: SparkSession, archive_dir: str) -> DataFrame:
+def profile_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summary statistics of each customer field and of the refund amount."""
-    archive = Archive(spark, archive_dir)
-    tables = (archive.fields("customers"), archive.fields("refunds").select("refund_amount"))
+    layers = layers_of(spark, source)
+    tables = (layers.fields("customers"), layers.fields("refunds").select("refund_amount"))
     return stack(map(profile.summary_statistics, tables))
 
 
-def profile_columns(spark: SparkSession, archive_dir: str) -> DataFrame:
+def profile_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Type, nulls, distinct values, range and top value of each customer and address field."""
-    archive = Archive(spark, archive_dir)
+    layers = layers_of(spark, source)
     return stack(
-        profile.column_profiles(archive.fields(feed)).select(
+        profile.column_profiles(layers.fields(feed)).select(
             F.lit(f"raw_{feed}").alias("table_name"), "*"
         )
         for feed in ("customers", "addresses")
     )
 
 
-def profile_null_counts(spark: SparkSession, archive_dir: str) -> DataFrame:
+def profile_null_counts(spark: SparkSession, source: Source) -> DataFrame:
     """How many customer records lack an id, an email or a telephone number."""
     labels = {name: f"null_{name}s" for name in ("customer_id", "email", "telephone")}
-    return profile.null_counts(Archive(spark, archive_dir).fields("customers"), labels)
+    return profile.null_counts(layers_of(spark, source).fields("customers"), labels)
 
 
-def profile_key_uniqueness(spark: SparkSession, archive_dir: str) -> DataFrame:
+def profile_key_uniqueness(spark: SparkSession, source: Source) -> DataFrame:
     """Customer records against distinct customer ids, as a measure of duplication."""
-    counts = profile.key_uniqueness(Archive(spark, archive_dir).fields("customers"), "customer_id")
+    counts = profile.key_uniqueness(layers_of(spark, source).fields("customers"), "customer_id")
     return counts.withColumnRenamed("unique_keys", "unique_customer_ids")
 
 
-def udf_full_name(spark: SparkSession, archive_dir: str) -> DataFrame:
+def udf_full_name(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's name, cut at its first space and passed to ``get_full_name``."""
     parts = F.split(F.trim("customer_name"), " ", 2)
     full_name = F.call_function(FULL_NAME.register(spark), F.get(parts, 0), F.get(parts, 1))
-    records = Archive(spark, archive_dir).fields("customers")
+    records = layers_of(spark, source).fields("customers")
     return records.select("customer_id", "customer_name", full_name.alias("full_name"))
 
 
-def udf_payment_status(spark: SparkSession, archive_dir: str) -> DataFrame:
+def udf_payment_status(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw payment's status, read as an integer and passed to ``get_payment_status``."""
     code = F.col("payment_status").try_cast("int")
     status = F.call_function(PAYMENT_STATUS.register(spark), code)
-    payments = Archive(spark, archive_dir).fields("payments")
+    payments = layers_of(spark, source).fields("payments")
     return payments.select("payment_id", "customer_id", status.alias("payment_status"))

@@ -1,9 +1,9 @@
-"""Quality checks and reconciliations on the layers that the archive gives."""
+"""Quality checks and reconciliations."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.checks import RESULT_COLUMNS
 from tillhouse.plans import quality
 from tillhouse.plans.archive import Archive
+from tillhouse.plans.gold import SALE_COLUMNS
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.reports import reconciliation
+from tillhouse.plans.layers import Layers
+from tillhouse.queries.source import Source, lakehouse_for, layers_of
+from tillhouse.reports import losses, reconciliation
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +26,9 @@ _AUDIT_TIMES = (
 )
 
 
-def dq_suite(
-    spark: SparkSession, archive_dir: str, lakehouse: Lakehouse | None = None, strict: bool = False
-) -> DataFrame:
+def dq_suite(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Log the sixteen Silver checks. Failures are then a warning, or an error if ``strict``."""
-    results = _logged(quality.check_silver(Archive(spark, archive_dir)), lakehouse)
+    results = _logged(spark, source, quality.check_silver)
     try:
         quality.enforce(results)
     except quality.ChecksFailedError as error:
@@ -37,25 +38,19 @@ def dq_suite(
     return results
 
 
-def dq_bronze_checks(
-    spark: SparkSession, archive_dir: str, lakehouse: Lakehouse | None = None
-) -> DataFrame:
+def dq_bronze_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Log the checks of keys and codes on the raw feeds."""
-    return _logged(quality.check_bronze(Archive(spark, archive_dir)), lakehouse)
+    return _logged(spark, source, quality.check_bronze)
 
 
-def dq_gold_checks(
-    spark: SparkSession, archive_dir: str, lakehouse: Lakehouse | None = None
-) -> DataFrame:
+def dq_gold_checks(spark: SparkSession, source: Source) -> DataFrame:
     """Log the checks of keys and row counts on both marts."""
-    return _logged(quality.check_gold(Archive(spark, archive_dir)), lakehouse)
+    return _logged(spark, source, quality.check_gold)
 
 
-def dq_gate(
-    spark: SparkSession, archive_dir: str, lakehouse: Lakehouse | None = None, strict: bool = False
-) -> DataFrame:
+def dq_gate(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Log the Silver checks, then say per table which failed and whether the run did."""
-    return quality.gate_report(dq_suite(spark, archive_dir, lakehouse, strict))
+    return quality.gate_report(dq_suite(spark, source, strict))
 
 
 def dq_audit_history(
@@ -73,34 +68,40 @@ def dq_audit_history(
     return quality.history(audit.read())
 
 
-def dq_orphan_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
+def dq_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids in Silver that point to no customer or no payment."""
-    return quality.orphan_keys(Archive(spark, archive_dir))
+    return quality.orphan_keys(layers_of(spark, source))
+
+
+def dq_conversion_losses(spark: SparkSession, source: Source) -> DataFrame:
+    """The dates, times, codes and numbers that were sent but become null in Silver."""
+    return losses.conversion_losses(layers_of(spark, source))
 
 
-def address_blends(spark: SparkSession, archive_dir: str) -> DataFrame:
+def address_blends(spark: SparkSession, source: Source) -> DataFrame:
     """The Silver addresses that mix several rows into one that was never sent."""
-    return reconciliation.blended_addresses(Archive(spark, archive_dir).bronze("addresses"))
+    return reconciliation.blended_addresses(layers_of(spark, source).bronze("addresses"))
 
 
-def revenue_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:
+def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's revenue, followed from Silver through Gold to the dashboard's customers."""
-    archive = Archive(spark, archive_dir)
+    layers = layers_of(spark, source)
     return reconciliation.revenue_by_layer(
-        archive.silver("orders"), archive.sales_mart(), archive.customer_mart()
+        layers.silver("orders", SALE_COLUMNS), layers.sales_mart(), layers.customer_mart()
     )
 
 
-def order_total_reconciliation(spark: SparkSession, archive_dir: str) -> DataFrame:
+def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The orders whose stated total does not agree with their items."""
-    return reconciliation.disputed_totals(Archive(spark, archive_dir).silver("orders"))
+    columns = ["order_id", "total_amount", "price", "quantity"]
+    return reconciliation.disputed_totals(layers_of(spark, source).silver("orders", columns))
 
 
-def late_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
+def late_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """How late the rows of each delivery of orders, payments and refunds were."""
-    return reconciliation.delivery_delays(reconciliation.event_times(Archive(spark, archive_dir)))
+    return reconciliation.delivery_delays(reconciliation.event_times(layers_of(spark, source)))
 
 
-def _logged(results: DataFrame, lakehouse: Lakehouse | None) -> DataFrame:
-    audit = (lakehouse or Lakehouse.scratch(results.sparkSession)).audit_table()
-    return quality.log_results(audit, results).select(*RESULT_COLUMNS)
+def _logged(spark: SparkSession, source: Source, check: Callable[[Layers], DataFrame]) -> DataFrame:
+    audit = lakehouse_for(spark, source).audit_table()
+    return quality.log_results(audit, check(layers_of(spark, source))).select(*RESULT_COLUMNS)

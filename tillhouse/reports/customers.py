@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import lower
 from tillhouse.operators.components import connected_components, links_by_shared_value
 from tillhouse.operators.joins import look_up
 from tillhouse.plans.layers import Layers
@@ -17,9 +18,9 @@ def customer_overview(layers: Layers) -> DataFrame:
     Every source is reduced to one row per customer first. So nothing counts twice, the largest
     account is one row like any other, and all joins share one partitioning.
     """
-    states = layers.silver("addresses").select("customer_id", "billing_state")
+    states = layers.silver("addresses", ["customer_id", "billing_state"])
     members = (
-        layers.silver("memberships")
+        layers.silver("memberships", ["customer_id"])
         .groupBy(F.col("customer_id").try_cast("bigint").alias("customer_id"))
         .agg(F.lit(True).alias("has_membership"))
     )
@@ -32,16 +33,17 @@ def customer_overview(layers: Layers) -> DataFrame:
             F.max("transaction_month").alias("last_order_month"),
         )
     )
-    refunded = refunds_per_payment(layers.silver("refunds"))
+    refunded = refunds_per_payment(layers.silver("refunds", ["payment_id", "refund_amount"]))
+    payments = layers.silver("payments", ["payment_id", "customer_id", "payment_status"])
     billing = (
-        look_up(layers.silver("payments"), refunded, ["payment_id"])
+        look_up(payments, refunded, ["payment_id"])
         .groupBy("customer_id")
         .agg(
             F.count_if(F.col("payment_status") == "Success").alias("successful_payments"),
             F.sum("refunded_amount").cast(MONEY).alias("refunded_amount"),
         )
     )
-    overview = layers.silver("customers").select("customer_id", "customer_name")
+    overview = layers.silver("customers", ["customer_id", "customer_name"])
     for facts in (states, members, spend, billing):
         overview = overview.join(facts, "customer_id", "left")
     sums = ["total_orders", "total_revenue", "successful_payments", "refunded_amount"]
@@ -54,7 +56,7 @@ def identity_clusters(profiles: DataFrame) -> DataFrame:
     Old versions of a profile count too. ``cluster_id`` is the cluster's least customer id.
     """
     identified = profiles.where(F.col("customer_id").isNotNull())
-    email = F.lower(F.collate(F.trim("email"), "UNICODE")).cast("string")
+    email = lower(F.trim("email"))
     digits = F.regexp_replace("telephone", "[^0-9]+", "")
     # Placeholders link nobody. An email has an "@" and a number has none, so the two never meet.
     contact = F.array(

@@ -52,6 +52,26 @@ def estimated_active_customers(sales: DataFrame) -> DataFrame:
     return monthly.select("transaction_month", *estimates)
 
 
+def retention_by_cohort(sales: DataFrame) -> DataFrame:
+    """Per month of first purchase: how many of its customers bought in each month since.
+
+    Both windows are small, since a customer and a cohort each have one row per month at most.
+    """
+    first_month = F.min("transaction_month").over(Window.partitionBy("customer_id"))
+    months_since = month_number(F.col("transaction_month")) - month_number(F.col("cohort_month"))
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        sales.where(~any_null(SALES_KEY))
+        .withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(
+            F.count("*").alias("active_customers"),
+            sum_or_zero("total_amount").alias("total_revenue"),
+        )
+        .withColumn("retention", F.col("active_customers") / cohort_size)
+    )
+
+
 def order_value_quantiles(order_items: DataFrame) -> DataFrame:
     """Per month: the orders, their approximate median, 90% and 99% values, and the greatest."""
     values = (

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.functions.columns import quote_name, quote_text
 
-_PUBLISHED = "tillhouse.published"
+_SHOWN = "tillhouse.version"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -27,23 +27,18 @@ class CatalogEntry:
     location: str
     partition_column: str | None
 
-    def published_version(self) -> int | None:
-        """The number of the version shown: 0 for a table without data, None for no table."""
+    def shown_version(self) -> int | None:
+        """The number of the version shown: 0 while the entry is being made, None for no entry."""
         if not self.spark.catalog.tableExists(self.name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        location, _, number = properties.get(_PUBLISHED, "").rpartition("#")
+        location, _, number = properties.get(_SHOWN, "").rpartition("#")
         if location != self.location:
             raise ValueError(f"{self.name} exists, but is not the table at {self.location}")
         return int(number)
 
-    def schema(self) -> StructType:
-        """The columns that the catalog lists, without the partition column."""
-        listed = self.spark.table(self.name).schema
-        return StructType([field for field in listed if field.name != self.partition_column])
-
-    def create(self, schema: StructType) -> None:
-        """Add the entry, showing no data yet, and the schema that its name lies in."""
+    def create(self, schema: StructType, folder: str) -> None:
+        """Add the entry, without any partitions, and the schema that its name lies in."""
         if parent := self.name.rpartition(".")[0]:
             create_schema(self.spark, parent, self.location.rpartition("/")[0])
         fields, partitioned = list(schema), ""
@@ -52,17 +47,12 @@ class CatalogEntry:
             partitioned = f"PARTITIONED BY ({self.partition_column})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(fields)}) USING parquet {partitioned} "
-            f"LOCATION {quote_text(self.empty_folder)} TBLPROPERTIES ({self._shows(0)})"
+            f"LOCATION {quote_text(folder)} TBLPROPERTIES ({self._shows(0)})"
         )
 
-    @property
-    def empty_folder(self) -> str:
-        """Where the entry points while it shows no data."""
-        return f"{self.location}/empty"
-
     def add_columns(self, schema: StructType) -> None:
         """List those columns of ``schema`` that the entry lacks."""
-        listed = self.schema().names
+        listed = self.spark.table(self.name).columns
         if missing := [field for field in schema if field.name not in listed]:
             self._alter(f"ADD COLUMNS ({_ddl(missing)})")
 
@@ -72,6 +62,8 @@ class CatalogEntry:
 
     def point_partitions_at(self, folders: Mapping[int, str]) -> None:
         """Show each folder as the partition with its value, adding or moving the partition."""
+        if not folders:
+            return
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         added = []
         for value, folder in folders.items():
@@ -83,13 +75,13 @@ class CatalogEntry:
         if added:
             self._alter("ADD " + " ".join(added))
 
-    def mark_published(self, number: int) -> None:
+    def mark_shown(self, number: int) -> None:
         """Record that the entry shows this version. It comes last, so a stop before is made up."""
         self._alter(f"SET TBLPROPERTIES ({self._shows(number)})")
         self.spark.catalog.refreshTable(self.name)
 
     def _shows(self, number: int) -> str:
-        return f"{quote_text(_PUBLISHED)} = {quote_text(f'{self.location}#{number}')}"
+        return f"{quote_text(_SHOWN)} = {quote_text(f'{self.location}#{number}')}"
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.storage import literal_path
-from tillhouse.sources.versions import MARK_SUCCESS, finished_versions, next_version
+from tillhouse.sources.versions import last_finished_version, next_version, version_folder
 
 # RFC 4180 quoting, with outer spaces kept. Spark would escape with backslashes and trim.
 CSV_DIALECT = {
@@ -17,6 +17,9 @@ CSV_DIALECT = {
 }
 CSV_WRITE_OPTIONS = {**CSV_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# An export is complete once it has Spark's marker, which some clusters turn off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def export_csv(rows: DataFrame, location: str, *, single_file: bool = False) -> str:
     """Write the rows as CSV with a header, and return the folder that holds the files.
@@ -25,18 +28,18 @@ def export_csv(rows: DataFrame, location: str, *, single_file: bool = False) ->
     keep the previous one. ``single_file`` has one task do all the writing, so it suits small
     extracts only.
     """
-    folder = next_version(rows.sparkSession, location).path
+    folder = version_folder(location, next_version(rows.sparkSession, location))
     laid_out = rows.repartition(1) if single_file else rows
-    laid_out.write.options(**CSV_WRITE_OPTIONS, **MARK_SUCCESS).csv(folder, header=True)
+    laid_out.write.options(**CSV_WRITE_OPTIONS, **_MARK_SUCCESS).csv(folder, header=True)
     return folder
 
 
 def current_export(spark: SparkSession, location: str) -> str:
     """The folder of the last complete export at ``location``."""
-    versions = finished_versions(spark, location)
-    if not versions:
+    version = last_finished_version(spark, location, "_SUCCESS")
+    if not version:
         raise FileNotFoundError(f"No complete export at {location}")
-    return versions[-1].path
+    return version_folder(location, version)
 
 
 def read_export(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:

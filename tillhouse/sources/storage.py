@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it expects it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,10 +24,22 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below ``folder`` that match a glob pattern; none if it does not exist."""
-    file_system, location = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders in ``folder``; none if it does not exist."""
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
+    entries = file_system.listStatus(location)
+    # The paths cross from the JVM as one text, since fetching each would take a call of its own.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -43,13 +55,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file; an existing one is an error."""
+    """Write a small new file, which gets its name only once it is complete."""
     file_system, location = hadoop_path(spark, path)
-    stream = file_system.create(location, False)
+    unfinished = location.suffix(".unfinished")
+    stream = file_system.create(unfinished, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -60,3 +75,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -1,48 +1,63 @@
-"""Named Parquet tables that are appended to, replaced or merged into.
+"""Named Parquet tables that are replaced or appended to.
 
-A write puts its rows in a new folder and then points the catalog at it. Stored files are never
-changed, so a stopped write loses nothing and a DataFrame from ``read`` keeps its rows. Columns
-match by name: new ones widen the table and are null in older rows.
+A write puts its rows in a new folder, notes there what the table now consists of, and points the
+catalog at it. Stored files are never changed, so a stopped write loses nothing and a DataFrame from
+``read`` keeps its rows. Columns match by name: new ones widen the table and are null in older rows.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.functions.columns import named
-from tillhouse.operators.reshape import as_schema, no_rows
+from tillhouse.operators.reshape import no_rows
 from tillhouse.sources import storage
 from tillhouse.sources.catalog import CatalogEntry
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.versions import (
-    MARK_SUCCESS,
-    Version,
-    finished_versions,
+    last_finished_version,
     next_version,
     started_versions,
+    version_folder,
 )
 
-_SCHEMA_FILE = "_schema.json"
+# How far a write takes the table in each of its named sources, such as ``{"bronze": 12}``.
+Progress = Mapping[str, int]
 
+_CONTENTS_FILE = "_contents.json"
 
-def progress_tag(**versions: int) -> str:
-    """A tag that says up to which version of each source a write is complete.
 
-    It is stored in one step with the rows, so the two can never disagree after a stop.
+class ConcurrentWriteError(RuntimeError):
+    """Another job finished a write to the table while this one was under way."""
+
+
+@dataclass(frozen=True)
+class Contents:
+    """A table after one write. ``partitions`` gives the version that wrote each partition.
+
+    ``progress`` takes effect in one step with the rows, so the two never disagree after a stop.
     """
-    return ".".join(f"{source}-{number}" for source, number in versions.items())
 
+    version: int = 0
+    schema: StructType = field(default_factory=StructType)
+    partitions: Mapping[int, int] = field(default_factory=dict)
+    progress: Progress = field(default_factory=dict)
+
+    def changed_since(self, version: int) -> list[int]:
+        """The partitions that were written after the given version."""
+        return [partition for partition, written in self.partitions.items() if written > version]
+
+    def has_reached(self, progress: Progress | None) -> bool:
+        """Whether a write with this progress would only repeat an earlier one."""
+        return bool(progress) and all(self.progress.get(s, 0) >= n for s, n in progress.items())
 
-class Table(ABC):
-    """What the three kinds of table share. All state is in storage; the catalog mirrors it."""
+
+class Table:
+    """What all kinds of table share. Their state is in storage; the catalog mirrors it for SQL."""
 
     def __init__(
         self, spark: SparkSession, name: str, location: str, partition_column: str | None = None
@@ -54,99 +69,108 @@ class Table(ABC):
 
     def create(self, schema: StructType | str) -> None:
         """Declare the table if it is absent, and bring its catalog entry up to date."""
-        versions = self.versions()
-        self._publish(versions, self._schema_of(versions) if versions else as_schema(schema))
-
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        return finished_versions(self.spark, self.location)
-
-    def schema(self) -> StructType:
-        """All columns written or declared so far; none for an unknown table."""
-        return self._schema_of(self.versions())
-
-    def read(self) -> DataFrame:
-        """The rows stored now."""
-        versions = self.versions()
-        return self._scan(self._folders(versions).values(), self._schema_of(versions))
-
-    def current_version(self) -> int:
-        """The number of the last finished write, or 0."""
-        return max((version.number for version in self.versions()), default=0)
+        contents = self.contents()
+        if contents.version:
+            self._publish(contents)
+        else:
+            self._write(contents, no_rows(self.spark, schema), lambda *_: ())
+
+    def attach(self) -> None:
+        """Enter the stored table, if there is one, into a catalog that lacks it or lags behind."""
+        if (contents := self.contents()).version:
+            self._publish(contents)
+
+    def contents(self, version: int | None = None) -> Contents:
+        """What the table consists of, now or at an earlier version. Version 0 is no table yet."""
+        if version is None:
+            version = last_finished_version(self.spark, self.location, _CONTENTS_FILE)
+        if version == 0:
+            return Contents()
+        noted = json.loads(storage.read_text(self.spark, self._contents_file(version)))
+        partitions = {int(value): written for value, written in noted["partitions"].items()}
+        schema = StructType.fromJson(noted["schema"])
+        return Contents(version, schema, partitions, noted["progress"])
 
     def progress(self, source: str) -> int:
-        """The last version of ``source`` that a write has named in its ``progress_tag``, or 0."""
-        tags = ".".join(version.tag or "" for version in self.versions())
-        return max(map(int, re.findall(rf"(?:^|\.){source}-(\d+)", tags)), default=0)
-
-    def unused_folders(self, keep: int = 2) -> list[str]:
+        """How far the table has got in the named source; 0 before the first write from it."""
+        return self.contents().progress.get(source, 0)
+
+    def read(
+        self, partitions: Collection[int] | None = None, at: Contents | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, now or ``at`` an earlier state of the table."""
+        contents = at or self.contents()
+        if contents.version == 0:
+            raise FileNotFoundError(f"{self.name} has not been created at {self.location}")
+        folders = self._folders(contents, contents.partitions if partitions is None else partitions)
+        if not folders:
+            return no_rows(self.spark, contents.schema)
+        paths = map(storage.literal_path, folders.values())
+        return self.spark.read.schema(contents.schema).parquet(*paths)
+
+    def unused_folders(self, keep: int = 7) -> list[str]:
         """The folders that none of the last ``keep`` versions needs, for a retention job."""
         if keep < 1:
             raise ValueError("The current version has to be kept")
-        versions = self.versions()
-        if not versions:
-            return []
-        up_to_oldest_kept = versions[: max(1, len(versions) - keep + 1)]
-        needed = set(self._folders(up_to_oldest_kept).values())
+        started = started_versions(self.spark, self.location)
+        finished = [v for v in started if storage.exists(self.spark, self._contents_file(v))]
+        oldest_kept = self.contents(min(finished[-keep:], default=0))
+        needed = set(self._folders(oldest_kept, oldest_kept.partitions).values())
         return [
             folder
-            for version in started_versions(self.spark, self.location)
-            if version < up_to_oldest_kept[-1]
-            for folder in self._folders([version]).values()
+            for version in started
+            if version < oldest_kept.version
+            for folder in self._folders_written_by(version)
             if folder not in needed
         ]
 
-    @abstractmethod
-    def _folders(self, versions: Sequence[Version]) -> dict[int, str]:
-        """The data folders that these versions leave in use, by partition value."""
-
-    def _schema_of(self, versions: Sequence[Version]) -> StructType:
-        if versions:
-            stored = storage.read_text(self.spark, f"{versions[-1].path}/{_SCHEMA_FILE}")
-            return StructType.fromJson(json.loads(stored))
-        return StructType() if self._entry.published_version() is None else self._entry.schema()
-
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [storage.literal_path(folder) for folder in folders]
-        if not paths:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _earlier_write(self, tag: str | None) -> Version | None:
-        """The finished write with this tag, if any. It is published now if it was not then."""
-        versions = self.versions() if tag else []
-        earlier = next((version for version in versions if version.tag == tag), None)
-        if earlier:
-            self._publish(versions, self._schema_of(versions))
-        return earlier
-
     def _write(
-        self, rows: DataFrame, tag: str | None, save: Callable[[DataFrame, str], None]
-    ) -> Version:
-        versions = self.versions()
-        schema = _widened(self._schema_of(versions), rows.schema)
-        aligned = rows.to(schema)
-        version = next_version(self.spark, self.location, tag)
-        storage.write_text(self.spark, f"{version.path}/{_SCHEMA_FILE}", schema.json())
-        save(aligned, version.path)
-        self._publish([*versions, version], schema)
-        return version
-
-    def _publish(self, versions: Sequence[Version], schema: StructType) -> None:
-        published = self._entry.published_version()
-        if published is None:
-            storage.make_folder(self.spark, self._entry.empty_folder)
-            self._entry.create(schema)
-        pending = [version for version in versions if version.number > (published or 0)]
-        if not pending:
+        self,
+        before: Contents,
+        rows: DataFrame,
+        save: Callable[[DataFrame, int], Iterable[int]],
+        progress: Progress | None = None,
+    ) -> None:
+        """Have ``save(rows, version)`` write and name some partitions; then put them in use."""
+        schema = _widened(before.schema, rows.schema)
+        version = next_version(self.spark, self.location)
+        partitions = {**before.partitions, **dict.fromkeys(save(rows.to(schema), version), version)}
+        progress = {**before.progress, **(progress or {})}
+        if last_finished_version(self.spark, self.location, _CONTENTS_FILE) != before.version:
+            raise ConcurrentWriteError(f"{self.name} was written by another job meanwhile")
+        noted = {"schema": schema.jsonValue(), "partitions": partitions, "progress": progress}
+        storage.write_text(self.spark, self._contents_file(version), json.dumps(noted))
+        self._publish(Contents(version, schema, partitions, progress))
+
+    def _publish(self, contents: Contents) -> None:
+        shown = self._entry.shown_version()
+        if shown == contents.version:
             return
-        if published is not None:
-            self._entry.add_columns(schema)
-        if self._entry.partition_column:
-            self._entry.point_partitions_at(self._folders(pending))
+        folder = version_folder(self.location, contents.version)
+        if shown is None:
+            self._entry.create(contents.schema, folder)
         else:
-            self._entry.point_at(pending[-1].path)
-        self._entry.mark_published(pending[-1].number)
+            self._entry.add_columns(contents.schema)
+        if self._entry.partition_column:
+            changed = self._folders(contents, contents.changed_since(shown or 0))
+            self._entry.point_partitions_at(changed)
+        elif shown is not None:
+            self._entry.point_at(folder)
+        self._entry.mark_shown(contents.version)
+
+    def _contents_file(self, version: int) -> str:
+        return f"{version_folder(self.location, version)}/{_CONTENTS_FILE}"
+
+    def _folders(self, contents: Contents, partitions: Iterable[int]) -> dict[int, str]:
+        stored = sorted(contents.partitions.keys() & set(partitions))
+        return {value: self._folder(value, contents.partitions[value]) for value in stored}
+
+    def _folder(self, partition: int, version: int) -> str:
+        """Where a version has put the files of a partition."""
+        return version_folder(self.location, version)
+
+    def _folders_written_by(self, version: int) -> list[str]:
+        return [version_folder(self.location, version)]
 
 
 class SnapshotTable(Table):
@@ -154,10 +178,12 @@ class SnapshotTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new are complete."""
-        self._write(rows, None, _save)
 
-    def _folders(self, versions: Sequence[Version]) -> dict[int, str]:
-        return {0: version.path for version in versions[-1:]}
+        def save(aligned: DataFrame, version: int) -> list[int]:
+            aligned.write.parquet(version_folder(self.location, version))
+            return [0]
+
+        self._write(self.contents(), rows, save)
 
 
 class AppendTable(Table):
@@ -168,122 +194,23 @@ class AppendTable(Table):
     def __init__(self, spark: SparkSession, name: str, location: str):
         super().__init__(spark, name, location, self.PARTITION_COLUMN)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> Version:
-        """Add the rows, unless a batch with this tag is stored already, and return the batch."""
-        return self._earlier_write(tag) or self._write(rows, tag, _save)
-
-    def read_batches(self, batches: Sequence[Version]) -> DataFrame:
-        """The rows that the given writes added."""
-        return self._scan(self._folders(batches).values(), self.schema())
-
-    def _folders(self, versions: Sequence[Version]) -> dict[int, str]:
-        return {version.number: version.path for version in versions}
-
-
-@dataclass(frozen=True, eq=False)
-class Partitioning:
-    """A table's partition column, and how its non-null integer value follows from the key."""
-
-    column: str
-    value: Column
-
-
-def id_ranges(key: str, width: int = 2**25, count: int = 4096) -> Partitioning:
-    """Partition by ranges of an id; keys that are no number share the partition -1.
-
-    Ids are handed out over time, so a night's rows fall into few ranges, where hash buckets
-    would all be touched. The ranges wrap after ``count``, which bounds the partitions even for
-    scattered ids.
-    """
-    number = F.call_function("div", named(key).try_cast("bigint"), F.lit(width))
-    value = F.coalesce(F.pmod(number, F.lit(count)).cast("int"), F.lit(-1))
-    return Partitioning(f"{key}_range_{width}x{count}", value)
-
-
-class KeyedTable(Table):
-    """A table that is merged into by key. A merge rewrites only the partitions that it touches."""
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add the rows as one batch, unless the table has made this ``progress`` already."""
 
-    # Tasks that share the writing of one partition. Adaptive execution splits and joins them.
-    _WRITERS_PER_PARTITION = 16
+        def save(aligned: DataFrame, version: int) -> list[int]:
+            aligned.write.parquet(version_folder(self.location, version))
+            return [version]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        location: str,
-        keys: Sequence[str],
-        partitioning: Partitioning | None = None,
-    ):
-        if not keys:
-            raise ValueError(f"{name} needs at least one key column to be merged into")
-        self.keys = list(keys)
-        self.partitioning = partitioning or id_ranges(keys[0])
-        super().__init__(spark, name, location, self.partitioning.column)
+        contents = self.contents()
+        if contents.has_reached(progress):
+            self._publish(contents)
+        else:
+            self._write(contents, rows, save, progress)
 
-    def merge(
-        self,
-        incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        tag: str | None = None,
-    ) -> None:
-        """Replace the partitions that ``incoming`` touches with ``combine(stored, incoming)``.
-
-        The first batch is stored as it is. A batch whose tag is known is skipped.
-        """
-        if not self.versions():
-            self.replace_partitions([], incoming, tag)
-        elif not self._earlier_write(tag):
-            with cached(incoming):
-                touched = self.partitions_of(incoming)
-                merged = combine(self.read_partitions(touched), incoming)
-                self.replace_partitions(touched, merged, tag)
-
-    def replace_partitions(
-        self, partitions: Collection[int], rows: DataFrame, tag: str | None = None
-    ) -> None:
-        """Put ``rows`` in the place of these partitions, and of any other that they fall into."""
-        column = self.partitioning.column
-        writer = F.pmod(F.hash(named(self.keys[0])), F.lit(self._WRITERS_PER_PARTITION))
-
-        def save(aligned: DataFrame, path: str) -> None:
-            # A partition that has lost all its rows still needs a folder, to hide the older one.
-            for partition in partitions:
-                storage.make_folder(self.spark, f"{path}/{column}={partition}")
-            placed = aligned.withColumns({column: self.partitioning.value, "_writer": writer})
-            _save(placed.hint("rebalance", column, "_writer").drop("_writer"), path, column)
-
-        self._write(rows, tag, save)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that the keys of ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
-
-    def partitions_changed_since(self, version: int) -> list[int]:
-        """The partitions that were rewritten after the given version."""
-        return list(self._folders([later for later in self.versions() if later.number > version]))
-
-    def read_partitions(self, partitions: Collection[int], version: int | None = None) -> DataFrame:
-        """The rows of some partitions, now or as they were at an earlier version."""
-        versions = self.versions()
-        folders = self._folders([v for v in versions if version is None or v.number <= version])
-        wanted = [folders[partition] for partition in partitions if partition in folders]
-        return self._scan(wanted, self._schema_of(versions))
-
-    def _folders(self, versions: Sequence[Version]) -> dict[int, str]:
-        folders = {}
-        for version in versions:
-            for folder in storage.matching(self.spark, version.path, "*=*"):
-                column, _, value = folder.rpartition("/")[2].partition("=")
-                if column != self.partitioning.column:
-                    raise ValueError(
-                        f"{self.name} is partitioned by {column}, not by {self.partitioning.column}"
-                    )
-                folders[int(value)] = folder
-        return folders
-
-
-def _save(rows: DataFrame, path: str, partition_column: str | None = None) -> None:
-    rows.write.options(**MARK_SUCCESS).parquet(path, mode="append", partitionBy=partition_column)
+    def last_batch(self) -> DataFrame:
+        """The rows that the last write added."""
+        contents = self.contents()
+        return self.read([contents.version], contents)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

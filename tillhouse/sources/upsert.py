@@ -11,8 +11,9 @@ from tillhouse.functions.columns import any_null, named
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.reshape import stack
-from tillhouse.sources.scratch import materialize, temporary_folder
-from tillhouse.sources.tables import KeyedTable
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.scratch import cached, materialize, temporary_folder
+from tillhouse.sources.tables import Progress
 
 OUTCOME = "outcome"
 
@@ -30,13 +31,13 @@ def upsert(
     batch: DataFrame,
     *,
     newest_by: Sequence[str] | None = None,
-    tag: str | None = None,
+    progress: Progress | None = None,
     record_outcomes: bool = False,
 ) -> None:
     """Create the table from the first batch, and merge every later batch in on the table's keys.
 
     A batch row takes the place of the stored rows with its key. Other stored rows stay. A key with
-    a null matches nothing, so only a repeated ``tag`` keeps such rows from being added twice.
+    a null matches nothing, so only ``progress`` keeps a repeated batch from adding such rows twice.
 
     If several batch rows match one stored key, nothing is written and ``AmbiguousUpsertError`` is
     raised; ``newest_by`` avoids that by naming the columns that choose among them.
@@ -60,15 +61,19 @@ def upsert(
             kept = kept.withColumn(OUTCOME, F.lit("kept"))
         return stack([kept, incoming.drop("_matches")])
 
-    with temporary_folder(table.spark) as scratch:
-        table.merge(batch, replace_matches, tag)
+    if table.contents().partitions:
+        with temporary_folder(table.spark) as scratch, cached(batch):
+            table.merge(batch, replace_matches, progress)
+    else:
+        table.replace_partitions([], batch, progress)
 
 
 def read_outcomes(table: KeyedTable) -> DataFrame:
     """The stored rows, each with the ``outcome`` of the last upsert: updated, inserted or kept."""
-    rewritten = set(table.partitions_changed_since(table.current_version() - 1))
-    untouched = table.read_partitions(set(table.partitions_changed_since(0)) - rewritten)
-    return stack([table.read_partitions(rewritten), untouched.withColumn(OUTCOME, F.lit("kept"))])
+    contents = table.contents()
+    rewritten = contents.changed_since(contents.version - 1)
+    untouched = table.read(contents.partitions.keys() - rewritten, contents)
+    return stack([table.read(rewritten, contents), untouched.withColumn(OUTCOME, F.lit("kept"))])
 
 
 def ambiguous_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,55 +1,35 @@
-"""Numbered output folders, which make writes safe to stop and to repeat.
+"""Numbered output folders, which make a write safe to stop.
 
 Overwriting files in place loses them if the job stops half way. So every write goes to a new
-folder, ``<number>`` or ``<number>-<tag>``, and counts only once Spark has put its ``_SUCCESS``
-marker there. The tag names the input that was written, so that a retry can recognise it. There is
-one writer per location at a time.
+folder, and counts only once a marker file is in it. The folder of a stopped write is never read
+and never used again.
 """
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
-
 from pyspark.sql import SparkSession
 
 from tillhouse.sources import storage
 
-# Writer options that keep the marker on clusters which have turned it off.
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-_FOLDER_NAME = re.compile(r"(\d+)(?:-([\w.-]+))?")
-
 
-@dataclass(frozen=True, order=True)
-class Version:
+def version_folder(location: str, version: int) -> str:
     """The output folder of one write."""
-
-    number: int
-    path: str
-    tag: str | None
-
-
-def finished_versions(spark: SparkSession, location: str) -> list[Version]:
-    """The writes to ``location`` that ran to their end, oldest first."""
-    markers = storage.matching(spark, location, "*/_SUCCESS")
-    return _versions_among([marker.removesuffix("/_SUCCESS") for marker in markers])
+    return f"{location}/{version:06d}"
 
 
-def started_versions(spark: SparkSession, location: str) -> list[Version]:
-    """All writes to ``location``, finished or not, oldest first."""
-    return _versions_among(storage.matching(spark, location, "*"))
+def started_versions(spark: SparkSession, location: str) -> list[int]:
+    """The numbers of all writes to ``location``, finished or not, oldest first."""
+    return sorted(int(name) for name in storage.names_in(spark, location) if name.isdecimal())
 
 
-def next_version(spark: SparkSession, location: str, tag: str | None = None) -> Version:
-    """The folder for the next write. That of a stopped write is never used again."""
-    number = 1 + max((version.number for version in started_versions(spark, location)), default=0)
-    name = f"{number:06d}-{tag}" if tag else f"{number:06d}"
-    if not _FOLDER_NAME.fullmatch(name):
-        raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-    return Version(number, storage.qualified(spark, f"{location}/{name}"), tag)
+def next_version(spark: SparkSession, location: str) -> int:
+    """The number for the next write."""
+    return max(started_versions(spark, location), default=0) + 1
 
 
-def _versions_among(folders: list[str]) -> list[Version]:
-    names = ((folder, _FOLDER_NAME.fullmatch(folder.rpartition("/")[2])) for folder in folders)
-    return sorted(Version(int(name[1]), folder, name[2]) for folder, name in names if name)
+def last_finished_version(spark: SparkSession, location: str, marker: str) -> int:
+    """The number of the last write whose folder holds the file ``marker``, or 0."""
+    for version in reversed(started_versions(spark, location)):
+        if storage.exists(spark, f"{version_folder(location, version)}/{marker}"):
+            return version
+    return 0

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.functions.casts import from_text
 from tillhouse.functions.columns import let
 from tillhouse.operators.reshape import as_schema
+from tillhouse.sources.lineage import LINEAGE_SCHEMA
 from tillhouse.sources.tables import AppendTable
 
 RESCUED = "_rescued_data"
@@ -51,6 +54,11 @@ class ColumnPolicy:
     new_fields: NewFields = NewFields.ADD
     max_columns: int = 1000
 
+    def declared_schema(self) -> StructType:
+        """The declared columns, followed by those that the loader adds."""
+        added = as_schema(f"{RESCUED} string, {LINEAGE_SCHEMA}")
+        return StructType([*as_schema(self.declared), *added])
+
     def columns(self, stored: StructType, find_fields: Callable[[], Iterable[str]]) -> StructType:
         """The feed's columns for a batch. ``find_fields`` is called only if they depend on it."""
         known = {}
@@ -74,15 +82,23 @@ class ColumnPolicy:
         ``text_of`` gives a field's text by name, ``others`` is a map of the fields without a
         column, and ``corrupt`` is the record itself where it could not be taken apart.
         """
-        values, misfits = [], [F.lit(CORRUPT), corrupt]
+        values, misfits = [], {CORRUPT: corrupt}
         for field in columns:
             value = text = text_of(field.name)
             if field.dataType != StringType():
                 value = from_text(text, field.dataType)
-                misfits += [F.lit(field.name), F.when(value.isNull(), text)]
+                misfits[field.name] = F.when(value.isNull(), text)
             values.append(value.alias(field.name))
-        rescued = F.map_filter(F.create_map(*misfits), lambda _, text: text.isNotNull())
+        pairs = (part for name, text in misfits.items() for part in (F.lit(name), text))
+        rescued = F.map_filter(F.create_map(*pairs), lambda _, text: text.isNotNull())
+        needed = reduce(or_, (text.isNotNull() for text in misfits.values()))
         if self.new_fields is not NewFields.IGNORE:
-            rescued = F.map_concat(rescued, others)
-        as_json = let(rescued, lambda fields: F.when(F.size(fields) > 0, F.to_json(fields)))
-        return [*values, as_json.alias(RESCUED)]
+            rescued = F.map_concat(rescued, let(others, _without_repeats))
+            needed |= F.size(others) > 0
+        return [*values, F.when(needed, F.to_json(rescued)).alias(RESCUED)]
+
+
+def _without_repeats(fields: Column) -> Column:
+    """A record may name a field twice, which would fail the job once its map is combined."""
+    names = F.array_distinct(F.map_keys(fields))
+    return F.map_from_arrays(names, F.transform(names, lambda name: fields[name]))

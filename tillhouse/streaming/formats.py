@@ -7,24 +7,20 @@ restart, and only new files are searched for one.
 
 from __future__ import annotations
 
-import csv
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from urllib.parse import unquote
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import once
 from tillhouse.functions.json_text import text_map
-from tillhouse.operators.reshape import as_schema, no_rows, stack
-from tillhouse.sources.export import CSV_DIALECT
+from tillhouse.operators.reshape import as_schema
 from tillhouse.sources.lineage import DELIVERY_PREFIX, LINEAGE_SCHEMA, lineage_columns
 from tillhouse.sources.storage import literal_path
-from tillhouse.streaming.columns import CORRUPT, RESCUED, ColumnPolicy
+from tillhouse.streaming.columns import ColumnPolicy
 
 
 class FileFormat(ABC):
@@ -86,7 +82,7 @@ class JsonLines(FileFormat):
     policy: ColumnPolicy = ColumnPolicy()
 
     def declared_schema(self) -> StructType:
-        return _with_loader_columns(self.policy)
+        return self.policy.declared_schema()
 
     def parse(self, batch: DataFrame, stored: StructType) -> DataFrame:
         lines = batch.where(F.trim("value") != "")
@@ -97,7 +93,7 @@ class JsonLines(FileFormat):
             *self.policy.fill(
                 columns,
                 text_of=fields.getItem,
-                others=_without_repeats(others),
+                others=others,
                 corrupt=F.when(fields.isNull(), F.col("value")),
             ),
             *lineage_columns(),
@@ -111,80 +107,15 @@ class JsonLines(FileFormat):
 
 
 @dataclass(frozen=True)
-class Delimited(FileFormat):
-    """CSV or the like. Values are matched to columns by the header of their own file.
+class TypedFiles(FileFormat):
+    """Files in any other format that Spark reads, such as Parquet or ORC, with fixed ``fields``."""
 
-    Quoted values may span lines, so each file is read by one task. For a feed of very large files
-    without such values, pass ``options={"multiLine": "false"}`` to have Spark split them.
-    """
-
-    separator: str = ","
-    policy: ColumnPolicy = ColumnPolicy()
-    options: Mapping[str, str] = field(default_factory=dict)
+    format_name: str
+    fields: str
 
     def declared_schema(self) -> StructType:
-        return _with_loader_columns(self.policy)
+        return as_schema(f"{self.fields}, {LINEAGE_SCHEMA}")
 
     def open(self, reader: DataStreamReader, folder: str) -> DataFrame:
-        lines = reader.text(literal_path(folder))
-        first_blocks = lines.where(F.col("_metadata.file_block_start") == 0)
-        return first_blocks.select("_metadata.file_path", "value")
-
-    def parse(self, batch: DataFrame, stored: StructType) -> DataFrame:
-        layouts = self._files_by_header(batch)
-        if not layouts:
-            return no_rows(batch.sparkSession, self.declared_schema())
-        columns = self.policy.columns(stored, lambda: [name for h in layouts for name in h])
-        return stack(
-            self._read(batch.sparkSession, files, header, columns)
-            for header, files in layouts.items()
-        )
-
-    def _files_by_header(self, lines: DataFrame) -> dict[tuple[str, ...], list[str]]:
-        """Fetch one line per file; the stream bounds the files in a batch."""
-        headers = (
-            lines.where(F.trim("value") != "")
-            .withColumn("position", F.monotonically_increasing_id())
-            .groupBy("file_path")
-            .agg(F.min_by("value", "position"))
-        )
-        layouts = {}
-        for uri, line in sorted(headers.collect()):
-            header = tuple(next(csv.reader([line], delimiter=self.separator)))
-            layouts.setdefault(header, []).append(literal_path(unquote(uri)))
-        return layouts
-
-    def _read(
-        self, spark: SparkSession, files: list[str], header: Sequence[str], columns: StructType
-    ) -> DataFrame:
-        slots = [f"_{position}" for position in range(len(header))]
-        schema = StructType([StructField(name, StringType()) for name in (*slots, CORRUPT)])
-        options = {**CSV_DIALECT, "multiLine": "true", **self.options}
-        records = spark.read.options(**options).csv(
-            files, schema, self.separator, header=True, columnNameOfCorruptRecord=CORRUPT
-        )
-        texts = {}
-        for name, slot in zip(header, slots):
-            texts[name + slot if name in (*texts, CORRUPT) else name] = F.col(slot)
-        others = [name for name in texts if name not in columns.names]
-        return records.select(
-            *self.policy.fill(
-                columns,
-                text_of=lambda name: texts.get(name, F.lit(None).cast("string")),
-                others=F.create_map(*(c for name in others for c in (F.lit(name), texts[name]))),
-                corrupt=F.col(CORRUPT),
-            ),
-            *(value.alias(name) for name, value in lineage_columns().items()),
-        )
-
-
-def _with_loader_columns(policy: ColumnPolicy) -> StructType:
-    added = as_schema(f"{RESCUED} string, {LINEAGE_SCHEMA}")
-    return StructType([*as_schema(policy.declared), *added])
-
-
-def _without_repeats(fields: Column) -> Column:
-    """A record may name a field twice, which would fail the job once its map is combined."""
-    names = F.array_distinct(F.map_keys(fields))
-    unique = F.map_from_arrays(names, F.transform(names, lambda name: fields[name]))
-    return F.when(F.size(fields) > 0, unique).otherwise(F.create_map())
+        rows = reader.load(literal_path(folder), format=self.format_name, schema=self.fields)
+        return rows.withColumns(lineage_columns())

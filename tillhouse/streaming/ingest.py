@@ -1,8 +1,8 @@
 """Loading each landed file exactly once.
 
-The stream's checkpoint remembers which files make up which batch, and each batch is stored under
-a tag of its own. A batch that Spark repeats after a stop is therefore stored once. Keep a table
-and its checkpoint together: a new checkpoint loads every file again.
+The stream's checkpoint remembers which files make up which batch, and the table how many batches
+it has taken. A batch that Spark repeats after a stop is therefore stored once. Keep a table and its
+checkpoint together: a new checkpoint loads every file again.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.session import expect_small_files
 from tillhouse.sources import storage
-from tillhouse.sources.tables import AppendTable
+from tillhouse.sources.tables import AppendTable, Progress
 from tillhouse.streaming.formats import FileFormat
 
 FILES_PER_BATCH = 50_000
@@ -54,24 +54,24 @@ class FileSource:
 def for_each_batch(
     stream: DataFrame,
     checkpoint: str,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame, Progress], None],
     poll_every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``store(batch, tag)``, with the same tag whenever a batch is repeated.
+    """Start calling ``store(batch, progress)``, with the same progress whenever a batch is repeated.
 
     The stream takes what is waiting and ends. With ``poll_every``, such as ``"1 minute"``, it
     keeps looking for more until it is stopped.
     """
 
-    def store_tagged(batch: DataFrame, batch_id: int) -> None:
+    def store_numbered(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("Streams need PySpark's pinned thread mode (PYSPARK_PIN_THREAD)")
-        store(batch, f"{stream_id[:13]}-{batch_id}")
+        store(batch, {f"stream {stream_id}": batch_id + 1})
 
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     with _STARTING:
-        writer = stream.writeStream.foreachBatch(store_tagged)
+        writer = stream.writeStream.foreachBatch(store_numbered)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -86,9 +86,10 @@ def start_load(
     """Start appending new files to the table, with lineage, load time and ``extra_columns``."""
     added = {"ingested_at": F.current_timestamp(), **(extra_columns or {})}
 
-    def append(batch: DataFrame, tag: str) -> None:
-        stored = StructType([column for column in table.schema() if column.name not in added])
-        table.append(source.file_format.parse(batch, stored).withColumns(added), tag)
+    def append(batch: DataFrame, progress: Progress) -> None:
+        stored = [column for column in table.contents().schema if column.name not in added]
+        rows = source.file_format.parse(batch, StructType(stored))
+        table.append(rows.withColumns(added), progress)
 
     table.create(source.file_format.declared_schema())
     return for_each_batch(source.open(table.spark), checkpoint, append, poll_every)

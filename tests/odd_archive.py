@@ -71,7 +71,7 @@ TABLES = {
         *delivered(
             "customers_2024_03.json",
             SPRING,
-            (1, "ann lee", "1990-01-31", "a@x.test", "2020-01-01", "1-2", "2024-03-01 10:00:00", None),
+            (1, "ann lee", "1990-01-31", "a@x.test", "2020-01-01", "1-2", "2024-03-01 10:00", None),
             (2, "Bo", "1990-02-30", " A@X.test ", "01/02/2020", "000", "yesterday", "{}"),
             (3, " élo  DE-la ", "0000-00-00", "", None, "none", "2024-03-01", '{"store_code": 7}'),
             (None, "No Id", None, "a@x.test", None, None, None, "[1]"),

@@ -8,13 +8,15 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def archive_folder(scale: str) -> str:
@@ -22,14 +24,24 @@ def archive_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
-def connect(archive_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB, with a view for each table of the archive."""
+def connect(archive_dir: str, before: date | None = None) -> duckdb.DuckDBPyConnection:
+    """DuckDB, with a view for each table of the archive, or for what landed ``before`` a day."""
     connection = duckdb.connect()
     for table in Path(archive_dir).glob("*.parquet"):
-        connection.read_parquet(str(table)).create_view(table.stem)
+        rows = connection.read_parquet(str(table))
+        if before and "landed_on" in rows.columns:
+            rows = rows.filter(f"landed_on < DATE '{before}'")
+        rows.create_view(table.stem)
     return connection
 
 
+def frame_of(spark: SparkSession, fields: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of these rows, whose timestamps are taken as UTC."""
+    schema = StructType.fromDDL(fields)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, with timestamps in UTC and without a zone."""
     return _tuples((frame.select(*columns) if columns else frame).toArrow())

@@ -93,7 +93,7 @@ class JsonLines(FileFormat):
             *self.policy.fill(
                 columns,
                 text_of=fields.getItem,
-                others=others,
+                others=F.coalesce(others, F.create_map()),
                 corrupt=F.when(fields.isNull(), F.col("value")),
             ),
             *lineage_columns(),

@@ -10,6 +10,11 @@ WITH cells AS (
     SELECT *, CASE column_name WHEN 'customer_id' THEN text::BIGINT END AS number, count(*) AS copies
     FROM cells
     GROUP BY ALL
+    UNION ALL
+    SELECT table_name, column_name, NULL, NULL, 0
+    FROM information_schema.columns
+    WHERE table_name IN ('raw_customers', 'raw_addresses')
+      AND column_name NOT IN ('extra_fields', 'source_file', 'landed_on')
 )
 SELECT table_name, column_name,
        CASE column_name WHEN 'customer_id' THEN 'bigint' ELSE 'string' END AS data_type,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import any_null, sum_or_zero
 from tillhouse.functions.temporal import month_number
 from tillhouse.plans.gold import SALES_KEY
+from tillhouse.plans.tasks import Task, run_tasks
 from tillhouse.sources.scratch import materialize
 
 # The edge of a grid cell, in standard deviations.
@@ -63,10 +65,9 @@ def _centres(customers: DataFrame, point: Sequence[Column], count: int) -> list[
         .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("customers"))
         .select("mean", "customers")
     ).select(array_to_vector(F.col("mean")).alias("features"), "customers")
-    fits = (
-        KMeans(k=count, weightCol="customers", seed=seed, maxIter=50, tol=0.01).fit(cells)
-        for seed in _SEEDS
-    )
+    k_means = partial(KMeans, k=count, weightCol="customers", maxIter=50, tol=0.01)
+    starts = [Task(f"k-means {seed}", partial(k_means(seed=seed).fit, cells)) for seed in _SEEDS]
+    fits = run_tasks(customers.sparkSession, starts).values()
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

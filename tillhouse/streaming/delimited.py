@@ -65,24 +65,44 @@ class Delimited(FileFormat):
         )
 
     def _files_by_layout(self, lines: DataFrame) -> dict[_Layout, list[str]]:
-        """Fetch one row per file; the stream bounds the files in a batch."""
+        """Fetch one short row per file; the stream bounds the files in a batch."""
+        headers, layouts = {}, {}
+        for uri, header_hash, split in sorted(self._skim(lines).collect()):
+            path = literal_path(unquote(uri))
+            if header_hash not in headers:
+                headers[header_hash] = self._header_of(lines.sparkSession, path)
+            layouts.setdefault(_Layout(headers[header_hash], split), []).append(path)
+        return layouts
+
+    def _skim(self, lines: DataFrame) -> DataFrame:
+        """Per file: a hash of its first line, and whether it should be split.
+
+        Keeping the line itself would make Spark sort all lines instead of hashing their paths.
+        """
         line = F.col("value")
-        quote, separator = F.lit(self.options.get("quote", '"')), F.lit(self.separator)
+        quote, separator = F.lit(self._quote), F.lit(self.separator)
         quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
         # Splitting would also lose a record of tabs alone, which Spark takes for a blank line.
         splittable = (quotes % 2 == 0) & (F.btrim(line, F.concat(separator, F.lit(" "))) != "")
         position = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
-        files = (
-            lines.where(F.trim(line) != "")
+        return (
+            _without_blanks(lines)
             .withColumn("position", position)
             .groupBy("file_path")
-            .agg(F.min_by(line, "position"), F.every(F.col("in_large_file") & splittable))
+            .agg(
+                F.min_by(F.xxhash64(line), "position"),
+                F.every(F.col("in_large_file") & splittable),
+            )
         )
-        layouts = {}
-        for uri, first_line, split in sorted(files.collect()):
-            header = tuple(next(csv.reader([first_line], delimiter=self.separator)))
-            layouts.setdefault(_Layout(header, split), []).append(literal_path(unquote(uri)))
-        return layouts
+
+    def _header_of(self, spark: SparkSession, path: str) -> tuple[str, ...]:
+        first_line = _without_blanks(spark.read.text(path)).first()["value"]
+        names = csv.reader([first_line], delimiter=self.separator, quotechar=self._quote)
+        return tuple(next(names))
+
+    @property
+    def _quote(self) -> str:
+        return self.options.get("quote", '"')
 
     def _read(
         self, spark: SparkSession, files: list[str], layout: _Layout, columns: StructType
@@ -106,3 +126,7 @@ class Delimited(FileFormat):
             ),
             *(value.alias(name) for name, value in lineage_columns().items()),
         )
+
+
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where("trim(value) != ''")

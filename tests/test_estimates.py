@@ -8,9 +8,15 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import archive_folder, assert_matches_sql, assert_rows, connect, frame_of, rows_of
+from tests.support import (
+    archive_folder,
+    assert_matches_sql,
+    assert_rows,
+    connect,
+    frame_of,
+    rows_of,
+)
 from tillhouse.queries import files, insights, profiles
 from tillhouse.queries.expected import standalone
 from tillhouse.reports.repeat_purchase import score_repeat_purchase

@@ -92,7 +92,7 @@ def test_a_feed_that_fails_on_new_fields_resumes_once_they_are_declared(load, tm
 
 
 def test_each_csv_file_is_read_by_its_own_header(load, tmp_path):
-    put(tmp_path, "1.csv", '﻿id,name\r\n1," a,""b""\nc"\r\n')
+    put(tmp_path, "1.csv", '\ufeffid,name\r\n1," a,""b""\nc"\r\n')
     put(tmp_path, "2.csv", 'zip,"name",id\n007,d,2\n008,,x\n')
     put(tmp_path, "3.csv", "id,name\n3,e,surplus\n")
     put(tmp_path, "header only.csv", "id,name\n")
@@ -108,6 +108,12 @@ def test_each_csv_file_is_read_by_its_own_header(load, tmp_path):
     )
 
 
+def test_awkward_header_names_lose_no_value(load, tmp_path):
+    put(tmp_path, "1.csv", "id,ID,,a.b c,source_file\n1,2,3,4,5\n")
+    rows = load(Delimited(), "id", "ID_1", "_2", "`a.b c`", "source_file", RESCUED)
+    assert_rows(rows, [("1", "2", "3", "4", "1.csv", '{"source_file":"5"}')])
+
+
 def test_a_large_csv_file_is_split_unless_that_would_damage_a_record(spark, load, tmp_path):
     body = "id\tnote\n" + "".join(f'{number}\t"a\t""b"""\n' for number in range(2_000))
     put(tmp_path, "plain.tsv", body + "last\trow\n")

@@ -55,7 +55,7 @@ def test_versions_are_reduced_before_the_shuffle_and_keyless_copies_stay_spread(
 
 def test_a_file_with_most_rows_is_landed_in_pieces(spark, skewed, tmp_path):
     name = F.when(F.col("key") > 0, "other.csv").otherwise("hot.csv")
-    write_lines(skewed, str(tmp_path), folder=F.lit("a"), name=name, line=F.col("value"), header="v")
+    write_lines(skewed, str(tmp_path), folder=F.lit("a"), name=name, line=skewed.value, header="v")
     assert len(list(tmp_path.rglob("hot.csv"))) > 2
     landed = spark.read.csv(f"{tmp_path}/a/*/*", "v string", header=True)
     assert rows_of(landed.agg(F.count("*"), F.count_distinct("v"))) == [(ROWS, ROWS)]

@@ -72,6 +72,9 @@ def test_deliveries_may_be_upserted_out_of_order_and_again(spark, lakehouse, odd
         SILVER[feed].upsert(lakehouse.silver_table(feed), deliveries.bronze(feed))
     stored = lakehouse.silver(feed)
     if feed == "memberships":
-        card = ("bigint(length(membership_card)) byte_count", "sha2(membership_card, 0) card_sha256")
-        stored = stored.selectExpr("customer_id", *card)
+        stored = stored.selectExpr(
+            "customer_id",
+            "bigint(length(membership_card)) AS byte_count",
+            "sha2(membership_card, 256) AS card_sha256",
+        )
     assert_matches_sql(stored, connect(odd_archive), expected_sql(f"silver_{feed}"))

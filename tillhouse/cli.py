@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from tillhouse.plans import live
 from tillhouse.plans.archive import Archive
-from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.quality import ChecksFailedError

@@ -2,7 +2,8 @@
 
 Spark's JSON functions stop at the end of the first value and forgive single quotes, so two
 records run together, or a record followed by junk, would pass for a sound one. Here the text is
-parsed inside an envelope whose last field is reached only if the text was exactly one value.
+parsed as the content of a list inside an envelope. It counts as sound if the list has one element
+and the envelope's last field is reached.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def parse_object(text: Column, schema: StructType) -> Column:
     """
     return let(
         _parse_envelope(text, schema),
-        lambda parsed: F.when(_is_sound(parsed), parsed["document"]).when(
+        lambda parsed: F.when(_is_sound(parsed), parsed["documents"][0]).when(
             is_object(text), _parse_by_element(text, schema)
         ),
     )
@@ -76,19 +77,20 @@ def value_at(text: Column, path: str, data_type: str) -> Column:
 
 
 def _parse_envelope(text: Column, document: DataType) -> Column:
-    schema = StructType().add("document", document).add("closed", "boolean").add("fault", "string")
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, schema, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
+    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
+    schema = StructType().add("documents", ArrayType(document)).add("closed", "boolean")
+    options = {**_STRICT, "columnNameOfCorruptRecord": "fault"}
+    return F.from_json(envelope, schema.add("fault", "string"), options)
 
 
 def _is_sound(envelope: Column) -> Column:
-    return envelope["fault"].isNull() & envelope["closed"]
+    return envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["documents"]) == 1)
 
 
 def _sound_document(text: Column, document: DataType) -> Column:
     return let(
         _parse_envelope(text, document),
-        lambda parsed: F.when(_is_sound(parsed), parsed["document"]),
+        lambda parsed: F.when(_is_sound(parsed), parsed["documents"][0]),
     )
 
 

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.checks import FAIL
-from tillhouse.operators.reshape import stack
 from tillhouse.plans import gold, quality
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.gold import CUSTOMER_MART, SALES_MART
@@ -120,18 +119,15 @@ def log_checks(lakehouse: Lakehouse, run_time: datetime | None, run_id: str) ->
 
 def table_report(lakehouse: Lakehouse) -> DataFrame:
     """A row per table of the job, read by its catalog name: rows, revenue and failed checks."""
-    revenue = {("silver", "orders"): gold.item_amount(), ("gold", SALES_MART): "total_amount"}
-    nothing = F.lit(None).cast("bigint")
-
-    def describe(layer: str, name: str) -> DataFrame:
-        amount = revenue.get((layer, name))
-        failed = F.count_if(F.col("status") == FAIL) if layer == "audit" else nothing
-        return lakehouse.spark.table(lakehouse.table_name(layer, name)).agg(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (nothing if amount is None else F.sum(amount)).alias("revenue"),
-            failed.alias("failed_checks"),
+    amounts = {("silver", "orders"): "price * quantity", ("gold", SALES_MART): "total_amount"}
+
+    def describe(layer: str, name: str) -> str:
+        amount = amounts.get((layer, name), "bigint(NULL)")
+        failed = f"count_if(status = '{FAIL}')" if layer == "audit" else "bigint(NULL)"
+        return (
+            f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count, "
+            f"sum({amount}) AS revenue, {failed} AS failed_checks "
+            f"FROM {lakehouse.table_name(layer, name)}"
         )
 
-    return stack(describe(layer, name) for layer, name in lakehouse.nightly_tables())
+    return lakehouse.spark.sql(" UNION ALL ".join(starmap(describe, lakehouse.nightly_tables())))

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Noting the Python line of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of the nightly job generates far more classes than the 100 that Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

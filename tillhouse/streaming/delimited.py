@@ -7,7 +7,7 @@ costs little, for each file's header. Files with the same header are then read t
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.functions.columns import named
 from tillhouse.operators.reshape import no_rows, stack
 from tillhouse.sources.export import CSV_DIALECT
 from tillhouse.sources.lineage import lineage_columns
@@ -98,7 +99,7 @@ class Delimited(FileFormat):
     def _header_of(self, spark: SparkSession, path: str) -> tuple[str, ...]:
         first_line = _without_blanks(spark.read.text(path)).first()["value"]
         names = csv.reader([first_line], delimiter=self.separator, quotechar=self._quote)
-        return tuple(next(names))
+        return _distinct(next(names))
 
     @property
     def _quote(self) -> str:
@@ -107,15 +108,12 @@ class Delimited(FileFormat):
     def _read(
         self, spark: SparkSession, files: list[str], layout: _Layout, columns: StructType
     ) -> DataFrame:
-        slots = [f"_{position}" for position in range(len(layout.header))]
-        schema = StructType([StructField(name, StringType()) for name in (*slots, CORRUPT)])
+        schema = StructType([StructField(name, StringType()) for name in (*layout.header, CORRUPT)])
         options = {**CSV_DIALECT, "multiLine": not layout.split, **self.options}
         records = spark.read.options(**options).csv(
             files, schema, self.separator, header=True, columnNameOfCorruptRecord=CORRUPT
         )
-        texts = {}
-        for name, slot in zip(layout.header, slots):
-            texts[name + slot if name in (*texts, CORRUPT) else name] = F.col(slot)
+        texts = {name: named(name) for name in layout.header}
         others = [name for name in texts if name not in columns.names]
         return records.select(
             *self.policy.fill(
@@ -130,3 +128,14 @@ class Delimited(FileFormat):
 
 def _without_blanks(lines: DataFrame) -> DataFrame:
     return lines.where("trim(value) != ''")
+
+
+def _distinct(header: Sequence[str]) -> tuple[str, ...]:
+    """The names, each with its position appended if it is empty, repeated or Spark's own."""
+    names, taken = [], {"", CORRUPT, "_metadata"}
+    for position, name in enumerate(header):
+        while name.lower() in taken:
+            name += f"_{position}"
+        taken.add(name.lower())
+        names.append(name)
+    return tuple(names)

@@ -57,7 +57,7 @@ def for_each_batch(
     store: Callable[[DataFrame, Progress], None],
     poll_every: str | None = None,
 ) -> StreamingQuery:
-    """Start calling ``store(batch, progress)``, with the same progress whenever a batch is repeated.
+    """Start calling ``store(batch, progress)``; a repeated batch comes with the same progress.
 
     The stream takes what is waiting and ends. With ``poll_every``, such as ``"1 minute"``, it
     keeps looking for more until it is stopped.

@@ -50,8 +50,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    landing_folders = dict(options.landing)
-    lakehouse = Lakehouse(build_session(), options.namespace, options.root, landing_folders)
+    lakehouse = Lakehouse(
+        build_session(),
+        options.namespace,
+        options.root,
+        landing_folders=dict(options.landing),
+        stream_options={"maxFileAge": options.max_file_age} if options.max_file_age else {},
+    )
     try:
         options.command(lakehouse, options)
     except ChecksFailedError as error:
@@ -122,6 +127,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("FEED", "FOLDER"),
         help="where a feed's files land, if not in ROOT/landing/FEED",
     )
+    parser.add_argument(
+        "--max-file-age",
+        metavar="AGE",
+        help="such as 90d: forget and skip files that much older than a feed's newest",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *parents: argparse.ArgumentParser):

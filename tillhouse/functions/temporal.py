@@ -10,22 +10,21 @@ _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _MINUTE = r"[T ]\d{2}:\d{2}"
 _SECOND = r":\d{2}(?:\.\d+)?"
 _OFFSET = r" ?(?:Z|[+-]\d{2}(?::?\d{2})?)"
-_ISO = rf"^\s*({_DAY})(?:({_MINUTE})({_SECOND})?({_OFFSET})?)?\s*$"
+_ISO = rf"^\s*(({_DAY})(?:{_MINUTE}(?:{_SECOND})?(?:{_OFFSET})?)?)\s*$"
 # The two usual forms, which need not be taken apart.
 _WITHOUT_ZONE = rf"^{_DAY}{_MINUTE}{_SECOND}\z"
 _WITH_ZONE = rf"^{_DAY}{_MINUTE}{_SECOND}{_OFFSET}\z"
+# What completes shorter ISO text, by the length at which it stops: midnight, seconds, the zone.
+_COMPLETIONS = {r"^.{10}$": "T00:00", r"^.{16}(?!:)": ":00", r"^.{19}[.\d]*$": "Z"}
 
 _SECONDS_PER_DAY = 86_400
 
 
 def parse_instant(text: Column) -> Column:
     """ISO text as a timestamp: UTC unless it names an offset, null if unreadable or impossible."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ISO, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.concat(part(1, ""), part(2, "T00:00"), part(3, ":00"), part(4, "Z"))
+    completed = F.regexp_extract(text, _ISO, 1)
+    for too_short, rest in _COMPLETIONS.items():
+        completed = F.regexp_replace(completed, too_short, f"$0{rest}")
     return (
         F.when(text.rlike(_WITHOUT_ZONE), F.concat(text, F.lit("Z")))
         .when(text.rlike(_WITH_ZONE), text)
@@ -36,7 +35,7 @@ def parse_instant(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """The date that ISO text names, null if unreadable or impossible."""
-    return F.regexp_extract(text, _ISO, 1).try_cast("date")
+    return F.regexp_extract(text, _ISO, 2).try_cast("date")
 
 
 def utc_day(instant: Column) -> Column:

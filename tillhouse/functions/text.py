@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +16,7 @@ def piece(text: Column, separator: str, index: int) -> Column:
 
 def decode(code: Column, labels: Mapping[str, str]) -> Column:
     """The label of a code, compared exactly; null for any other code."""
-    decoded = F.lit(None).cast("string")
-    for value, label in labels.items():
-        decoded = F.when(code == value, label).otherwise(decoded)
-    return decoded
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*labels.items()))), code)
 
 
 def upper(text: Column) -> Column:

@@ -28,13 +28,14 @@ class Lakehouse(Layers):
     """The table ``<namespace>_<layer>.<name>`` is stored at ``<root>/<layer>/<name>``.
 
     A feed's files land in ``<root>/landing/<feed>``, unless ``landing_folders`` names another
-    folder for it.
+    folder for it. ``stream_options`` are passed on to Spark's file streams.
     """
 
     spark: SparkSession
     namespace: str
     root: str
     landing_folders: Mapping[str, str] = field(default_factory=dict)
+    stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*", self.namespace, re.ASCII):
@@ -56,7 +57,8 @@ class Lakehouse(Layers):
 
     def source(self, feed: str, files_per_batch: int = FILES_PER_BATCH) -> FileSource:
         """The feed's landed files, to be read as a stream."""
-        return FileSource(self.landing_folder(feed), FEEDS[feed].file_format, files_per_batch)
+        folder, file_format = self.landing_folder(feed), FEEDS[feed].file_format
+        return FileSource(folder, file_format, files_per_batch, self.stream_options)
 
     def checkpoint(self, stream: str) -> str:
         """Where the named stream remembers the files that it has seen."""

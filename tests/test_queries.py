@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import archive_folder, assert_matches_sql, connect, settings
+from tests.support import archive_folder, assert_matches_sql, connect
 from tillhouse import queries
 from tillhouse.queries.expected import expected_sql, stated_results
 
@@ -21,14 +22,27 @@ def query_named(name: str):
     return next(getattr(module, name) for module in MODULES if hasattr(module, name))
 
 
-@pytest.mark.parametrize("name", stated_results())
-def test_query_matches_its_sql_on_the_sample_archive(spark, name):
-    folder = archive_folder("sf0.01")
-    assert_matches_sql(query_named(name)(spark, folder), connect(folder), expected_sql(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_archive):
+    """Starts the selected comparisons side by side, since each alone leaves most cores idle.
+
+    The odd rows are read in a session far from UTC, which must make no difference.
+    """
+    abroad = spark.newSession()
+    abroad.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    archives = {"sample": (spark, archive_folder("sf0.01")), "odd": (abroad, odd_archive)}
+
+    def compare(name: str, archive: str) -> None:
+        session, folder = archives[archive]
+        assert_matches_sql(query_named(name)(session, folder), connect(folder), expected_sql(name))
+
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", stated_results())
-def test_query_matches_its_sql_on_odd_rows_in_another_time_zone(spark, odd_archive, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        result = query_named(name)(spark, odd_archive)
-        assert_matches_sql(result, connect(odd_archive), expected_sql(name))
+@pytest.mark.parametrize("archive", ["sample", "odd"])
+def test_query_matches_its_sql(request, comparisons, name, archive):
+    comparisons[request.node].result()

@@ -95,11 +95,13 @@ def test_the_command_line_from_replay_to_report(spark, tmp_path, capsys):
     assert tillhouse("replay", write_archive(tmp_path, {"raw_orders": lines})) == 0
     assert tillhouse("run", "--run-time", "2024-03-12T03:00:00", "--retry-wait", "0") == 0
     revenue = "SELECT total_amount FROM cli_gold.order_summary_monthly"
-    for command in (("report", "kpi_totals"), ("sql", revenue)):
+    march = ("--set", "months", '["2024-03", "2024-03"]')
+    for command in (("report", "kpi_cards", *march), ("sql", revenue)):
         assert tillhouse(*command) == 0
         assert "|1234 " in capsys.readouterr().out
 
     put(tmp_path, "lake/landing/refunds/r.csv", "refund_id,refund_reason\n1,no source\n")
+    assert tillhouse("stream", "bronze-refunds") == 0
     tasks = ("--only", "bronze_refunds", "silver_refunds", "quality_checks")
     timing = ("--run-time", "2024-03-13T05:00+02:00", "--retry-wait", "0")
     assert tillhouse("run", *timing, *tasks) == cli.CHECKS_FAILED

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import live
 from tillhouse.plans.archive import Archive
+from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.quality import ChecksFailedError
@@ -39,6 +42,7 @@ REPORTS = {
     and "source" in inspect.signature(query).parameters
 }
 STREAMS = {
+    **{f"bronze-{feed}": partial(live.start_bronze_stream, feed=feed) for feed in FEEDS},
     "customers": live.start_customer_stream,
     "sales": live.start_sales_stream,
     "refund-matches": live.start_refund_match_stream,
@@ -73,7 +77,7 @@ def _run(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
 
 
 def _stream(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
-    """Keep a Silver table, and what follows from it, current between the nightly runs."""
+    """Keep a table, and what follows from it, current between the nightly runs."""
     STREAMS[options.name](lakehouse, poll_every=options.every).awaitTermination()
 
 
@@ -85,7 +89,8 @@ def _replay(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
 
 def _report(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
     """Show or export a report on the stored tables."""
-    _deliver(REPORTS[options.name](lakehouse.spark, lakehouse), options)
+    parameters = {name: json.loads(value) for name, value in options.set}
+    _deliver(REPORTS[options.name](lakehouse.spark, lakehouse, **parameters), options)
 
 
 def _sql(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
@@ -158,7 +163,17 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--since", type=date.fromisoformat, help="the first day to land")
     replay.add_argument("--before", type=date.fromisoformat, help="the first day not to land")
 
-    add("report", _report, output).add_argument("name", choices=sorted(REPORTS))
+    report = add("report", _report, output)
+    report.add_argument("name", choices=sorted(REPORTS))
+    report.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "JSON"),
+        help="a parameter of the report's function, such as: count 25",
+    )
+
     add("sql", _sql, output).add_argument("statement")
     unused = add("unused-folders", _unused_folders)
     unused.add_argument("--keep", type=int, default=7, help="the versions to keep of each table")

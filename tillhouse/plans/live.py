@@ -1,8 +1,8 @@
-"""Streams that keep Silver and Gold current between the nightly runs.
+"""Streams that keep the tables current between the nightly runs.
 
 Their state is the stored tables and not Spark's state store, since a correction may come at any
 time and no watermark could bound it. Every step of a batch is safe to repeat. A stream writes the
-same Silver tables as the nightly job, so run one or the other at a time.
+same tables as the nightly job, so run one or the other at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +21,18 @@ from tillhouse.plans.running_sales import refresh_running_sales
 from tillhouse.plans.silver import SILVER
 from tillhouse.plans.tasks import Task, run_tasks
 from tillhouse.sources.tables import Progress
-from tillhouse.streaming.ingest import FILES_PER_BATCH, for_each_batch
+from tillhouse.streaming.ingest import FILES_PER_BATCH, for_each_batch, start_load
+
+
+def start_bronze_stream(
+    lakehouse: Lakehouse,
+    feed: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    poll_every: str | None = None,
+) -> StreamingQuery:
+    """Append a feed's landing files to Bronze. It shares its checkpoint with the nightly load."""
+    source, table = lakehouse.source(feed, files_per_batch), lakehouse.bronze_table(feed)
+    return start_load(source, table, lakehouse.checkpoint(f"bronze_{feed}"), poll_every=poll_every)
 
 
 def start_customer_stream(

@@ -20,10 +20,11 @@ from tillhouse.plans import gold, quality
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.gold import CUSTOMER_MART, SALES_MART
 from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.live import start_bronze_stream
 from tillhouse.plans.silver import SILVER
 from tillhouse.plans.tasks import Task, run_tasks
 from tillhouse.sources.storage import make_folder
-from tillhouse.streaming.ingest import FILES_PER_BATCH, load_new_files
+from tillhouse.streaming.ingest import FILES_PER_BATCH
 
 SETUP, CHECKS = "setup", "quality_checks"
 
@@ -83,11 +84,7 @@ def create_tables(lakehouse: Lakehouse) -> None:
 
 def load_bronze(lakehouse: Lakehouse, feed: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append the feed's newly landed files to its Bronze table."""
-    load_new_files(
-        lakehouse.source(feed, files_per_batch),
-        lakehouse.bronze_table(feed),
-        lakehouse.checkpoint(f"bronze_{feed}"),
-    )
+    start_bronze_stream(lakehouse, feed, files_per_batch).awaitTermination()
 
 
 def update_silver(lakehouse: Lakehouse, feed: str) -> None:

@@ -19,7 +19,7 @@ from tillhouse.plans.running_sales import read_running_sales
 from tillhouse.queries.rehearsal import NEW_YEAR, land, rehearsal
 from tillhouse.streaming.columns import RESCUED, ColumnPolicy, NewFields
 from tillhouse.streaming.formats import JsonLines
-from tillhouse.streaming.ingest import FileSource, catch_up, load_new_files, start_load
+from tillhouse.streaming.ingest import FileSource, catch_up, load_new_files
 
 
 def stream_schema_evolution(
@@ -51,17 +51,16 @@ def stream_rescued_data(spark: SparkSession, archive_dir: str) -> DataFrame:
 def stream_continuous_ingest(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Keep one load running while order files land in two waves; count what each file brought."""
     with rehearsal(spark) as lakehouse:
-        source, table = lakehouse.source("orders"), lakehouse.bronze_table("orders")
-        checkpoint = lakehouse.checkpoint("bronze_orders")
-        stream = start_load(source, table, checkpoint, poll_every="250 milliseconds")
+        stream = live.start_bronze_stream(lakehouse, "orders", poll_every="250 milliseconds")
         try:
             for deliveries in Archive(spark, archive_dir).split_at(NEW_YEAR):
-                deliveries.replay("orders", source.folder)
+                deliveries.replay("orders", lakehouse.landing_folder("orders"))
                 catch_up(stream)
         finally:
             stream.stop()
     file = ("source_file", "landed_on")
-    lines = table.read().groupBy(*file, "value").agg(F.count("*").alias("copies"))
+    stored = lakehouse.bronze("orders")
+    lines = stored.groupBy(*file, "value").agg(F.count("*").alias("copies"))
     return lines.groupBy(*file).agg(
         F.sum("copies").alias("line_count"),
         F.count("*").alias("distinct_lines"),

@@ -97,7 +97,8 @@ class Delimited(FileFormat):
         )
 
     def _header_of(self, spark: SparkSession, path: str) -> tuple[str, ...]:
-        first_line = _without_blanks(spark.read.text(path)).first()["value"]
+        first_block = spark.read.text(path).where("_metadata.file_block_start = 0")
+        first_line = _without_blanks(first_block).first()["value"]
         names = csv.reader([first_line], delimiter=self.separator, quotechar=self._quote)
         return _distinct(next(names))
 

@@ -177,6 +177,17 @@ def test_later_months_do_not_influence_a_repeat_score(spark, archive):
     assert_rows(score_repeat_purchase(sales, "2025-03").select("customer_id", "score"), blind)
 
 
+def test_repeat_scores_hold_when_every_kind_of_customer_is_common(spark):
+    sales = frame_of(spark, SALES, sales_of(archive_folder("sf0.01")))
+    copies = sales.selectExpr("*", "explode(sequence(0, 199)) AS copy")
+    crowd = copies.selectExpr("customer_id + copy * 1000000000L AS customer_id", *sales.columns[1:])
+    alone, among_many = (
+        dict(rows_of(score_repeat_purchase(rows, "2025-03"), "customer_id", "score"))
+        for rows in (sales, crowd)
+    )
+    assert statistics.mean(abs(score - among_many[c]) for c, score in alone.items()) < 0.05
+
+
 @pytest.mark.parametrize("customers", [0, 3])
 def test_the_models_cope_with_nothing_to_learn(spark, customers):
     sales = frame_of(spark, SALES, [(n, "2025-03", 1, None) for n in range(customers)])

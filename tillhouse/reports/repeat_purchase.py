@@ -6,8 +6,8 @@ quarter before its end, when the outcome is known, and then scores them as they
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +75,6 @@ def _fit(examples: DataFrame) -> Column:
     returned, total = weighted.agg(returners, sum_or_zero("count")).first()
     if returned in (0, total):
         return F.lit((returned + 1) / (total + 2))
-    model = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=5 / total, tol=1e-4
-    ).fit(weighted)
+    model = LogisticRegression(weightCol="count", regParam=5 / total).fit(weighted)
     log_odds = sum(x * weight for x, weight in zip(_features(), model.coefficients.tolist()))
     return 1 / (1 + F.exp(-(log_odds + model.intercept)))

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_null, named
 
+_HOT_KEYS = 1024
+_ROWS_PER_LANE = 200
+_MAX_LANES = 4096
+
 
 def look_up(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
@@ -25,6 +29,29 @@ def look_up(
     return rows.withColumn("_lane", lane).join(keyed, [*keys, "_lane"], how).drop("_lane")
 
 
+def salted_join(
+    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to a ``dimension`` with few rows per key, without help from adaptive execution.
+
+    The 1,024 most frequent keys are broadcast. Their rows are dealt over lanes by the hash of the
+    column ``spread_by``, and their dimension rows are copied to each lane. Any other key has less
+    than a thousandth of the rows. ``rows`` is read twice, so it should be stored.
+    """
+    lanes = F.least(F.ceil(F.count("*") / _ROWS_PER_LANE), F.lit(_MAX_LANES))
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), lanes.alias("_lanes"))
+    frequent = counted.where("_lanes > 1").orderBy(F.desc("_rows"), *keys).limit(_HOT_KEYS)
+    hot = F.broadcast(frequent.drop("_rows"))
+    width = F.coalesce("_lanes", F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn(
+        "_lane", F.pmod(F.xxhash64(named(spread_by)), width)
+    )
+    copied = dimension.join(hot, list(keys), "left").withColumn(
+        "_lane", F.explode(F.sequence(F.lit(0), width - 1))
+    )
+    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
+
+
 def unknown_keys(rows: DataFrame, known: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """The non-null values of ``key`` that ``known`` lacks, each with its ``row_count``."""
     used = rows.where(named(key).isNotNull()).groupBy(*by, key).agg(F.count("*").alias("row_count"))

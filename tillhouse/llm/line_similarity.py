@@ -24,7 +24,7 @@ def normalised_lines(text: bytes) -> list[bytes]:
 
 
 def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The signed SimHash of each non-empty line, over the 4-grams that start at each of its bytes."""
+    """The signed SimHash of each non-empty line, over the 4-grams that start at its bytes."""
     sizes = np.array([len(line) for line in lines], np.int64)
     fingerprints = np.empty(len(lines), np.int64)
     for first, end in runs_of_size(sizes, _BYTES_AT_ONCE):

@@ -236,10 +236,10 @@ def _first_rejecting_steps() -> Column:
 
 
 def _tuned_steps(labelled: DataFrame) -> DataFrame:
-    """Per stratum, the step of each rule that gains most: the middle one of ties, 0 if none gains."""
+    """Per stratum, each rule's step that gains most: the middle one of ties, 0 if none gains."""
     gain = F.when(F.col("good"), -_FALSE_REJECTION_COST).otherwise(1)
-    ladder = [F.sum(F.when(F.col("first") <= step, gain).otherwise(0)) for step in range(_STEPS + 1)]
-    per_rule = labelled.select("stratum", "good", F.posexplode("rejected_from").alias("rule", "first"))
+    ladder = [F.sum(F.when(F.col("first") <= at, gain).otherwise(0)) for at in range(_STEPS + 1)]
+    per_rule = labelled.select("*", F.posexplode("rejected_from").alias("rule", "first"))
     gains = per_rule.groupBy("stratum", "rule").agg(F.array(*ladder).alias("gains"))
     most = F.array_max("gains")
     best = F.filter(F.sequence(F.lit(0), F.lit(_STEPS)), lambda step: F.col("gains")[step] == most)
@@ -252,15 +252,14 @@ def _holdout_tests(good: DataFrame, tuned: DataFrame, risk: float) -> DataFrame:
     """For each stratum and loosening, the p-value of a false rejection rate above ``risk``."""
     alike = look_up(good.groupBy("stratum", "rejected_from").count(), tuned, ["stratum"], "inner")
     excess = F.array_max(F.zip_with("steps", "rejected_from", lambda step, first: step - first))
-    by_excess = alike.groupBy("stratum", "steps", excess.alias("excess")).agg(F.sum("count").alias("n"))
     loosening = F.col("loosening")
+    rejected = F.when(F.col("excess") >= loosening, F.col("n")).otherwise(0)
     tallies = (
-        by_excess.withColumn("loosening", F.explode(F.sequence(F.lit(0), F.lit(_STEPS - 1))))
+        alike.groupBy("stratum", "steps", excess.alias("excess"))
+        .agg(F.sum("count").alias("n"))
+        .withColumn("loosening", F.explode(F.sequence(F.lit(0), F.lit(_STEPS - 1))))
         .groupBy("stratum", "steps", "loosening")
-        .agg(
-            F.sum("n").alias("n_holdout"),
-            F.sum(F.when(F.col("excess") >= loosening, F.col("n")).otherwise(0)).alias("n_rejected"),
-        )
+        .agg(F.sum("n").alias("n_holdout"), F.sum(rejected).alias("n_rejected"))
     )
     return tallies.withColumns(
         {

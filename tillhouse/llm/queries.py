@@ -10,12 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import quality_rules
+from tillhouse.llm import pii, quality_rules, sentence_pieces
 from tillhouse.llm.decontamination import find_contamination
+from tillhouse.llm.html_extraction import extract_main_text
+from tillhouse.llm.language_model import score_corpus
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.near_duplicates import near_duplicate_groups
+from tillhouse.llm.pii_examples import example_sentences
 from tillhouse.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from tillhouse.llm.spans import listed
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.sources.storage import literal_path
 
 
@@ -24,6 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{folder}/{name}.parquet"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its article as plain text, without menus, adverts, comments and other clutter."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words inside 10-word windows of benchmark items, and those items."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -48,6 +57,39 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, and where. A fifth of the labels is held out."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    model = fit_toxicity(docs, labels.where(~_held_out(5)))
+    sentences = F.transform("offending", lambda one: F.concat_ws(":", one.start, one.end))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _held_out(5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(sentences, ",").alias("offending_sentences"),
+    )
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its SentencePiece ids, and whether they decode to its text."""
+    docs = read_table(spark, folder, "documents")
+    return sentence_pieces.encode(docs, sentence_pieces.read_model())
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the spans of its personal data."""
+    model = pii.fit_span_model(example_sentences(spark))
+    found = pii.find_personal_data(read_table(spark, folder, "documents"), model)
+    kinds = [generator.kind for generator in pii.BASE_GENERATORS]
+    return found.select("doc_id", *_span_digest(F.col("spans"), kinds))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under a model of nine tenths of the corpus."""
+    return score_corpus(read_table(spark, folder, "documents"), _held_out(10))
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the SimHash of its 3-word shingles, and its group at 2 differing bits."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
@@ -71,6 +113,10 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
 def _count(spans: Column, field: str, value: str) -> Column:
     chosen = F.filter(spans, lambda span: span[field] == value)
     return F.size(chosen).cast("long").alias(f"n_{value}")

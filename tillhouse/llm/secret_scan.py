@@ -62,7 +62,7 @@ WIDER_DETECTORS = (
 )
 _LEAST_LENGTH = 6
 _LEAST_BITS_PER_CHARACTER = 3.0
-_PLACEHOLDERS = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|x{5}|123456|[<{]"
+_PLACEHOLDERS = r"(?i)example|sample|dummy|change_?me|placeholder|your[_-]|x{5}|123456|[<{]"
 
 
 def scan_secrets(

@@ -81,14 +81,12 @@ def redacted(text: Column, spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(letters, start + 1, end - start), "")
 
-        pieces = F.transform(
-            spans,
-            lambda span, i: F.when(
-                span.start >= reached[i],
-                F.concat(between(reached[i], span.start), F.lit("["), F.upper(span.kind), F.lit("]")),
-            ),
-        )
-        return F.concat(F.array_join(pieces, ""), between(F.array_max(reached), F.size(letters)))
+        def up_to(span: Column, i: Column) -> Column:
+            mark = F.format_string("[%s]", F.upper(span.kind))
+            return F.when(span.start >= reached[i], F.concat(between(reached[i], span.start), mark))
+
+        rest = between(F.array_max(reached), F.size(letters))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     ends = running(F.array_prepend(F.transform(spans, lambda span: span.end), 0), F.greatest)
     changed = let(F.split(text, ""), lambda letters: let(ends, lambda at: rebuilt(letters, at)))

@@ -8,6 +8,8 @@ components cost nothing more. Neighbours are only ever aggregated, never listed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +31,21 @@ def links_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     return linked.select(F.col(node).alias("a"), "b").where(F.col("a") != F.col("b"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, choose_parents: Callable[[DataFrame, int], DataFrame] | None = None
+) -> DataFrame:
     """For each ``node`` linked to another by edges ``(a, b)``: its ``component`` and its ``size``.
 
     A component is named by its least node. Every pass is written to shared storage, so losing
-    an executor costs part of one pass at most.
+    an executor costs part of one pass at most. ``choose_parents(edges, seed)`` may replace the
+    step that gives each ``node`` a connected ``parent`` to merge into.
     """
+    choose_parents = choose_parents or _least_neighbours
     with temporary_folder(edges.sparkSession) as scratch:
         remaining = materialize(_simplified(edges), scratch)
         merges = []
         while not merges or not remaining.isEmpty():
-            merges.append(materialize(_choose_parents(remaining, seed=len(merges)), scratch))
+            merges.append(materialize(choose_parents(remaining, len(merges)), scratch))
             remaining = materialize(_contracted(remaining, merges[-1]), scratch)
         roots = merges.pop()
         for earlier in reversed(merges):
@@ -56,7 +62,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     a_hash, b_hash = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
@@ -67,11 +73,12 @@ def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    moved = edges.join(parents.toDF("a", "new_a"), "a").join(parents.toDF("b", "new_b"), "b")
-    return _simplified(moved.select("new_a", "new_b").toDF("a", "b"))
+    for end in ("a", "b"):
+        edges = look_up(edges, parents.toDF(end, f"new_{end}"), [end], "inner")
+    return _simplified(edges.select("new_a", "new_b").toDF("a", "b"))
 
 
 def _follow(parents: DataFrame, roots: DataFrame) -> DataFrame:
     """Replace each parent by what it was merged into later, if anything."""
-    joined = parents.join(roots.toDF("parent", "root"), "parent", "left")
+    joined = look_up(parents, roots.toDF("parent", "root"), ["parent"])
     return joined.select("node", F.coalesce("root", "parent").alias("parent"))

@@ -12,6 +12,8 @@ from tillhouse.functions.columns import any_null, named
 _HOT_KEYS = 1024
 _ROWS_PER_LANE = 200
 _MAX_LANES = 4096
+# So many keys take some 50 MB in a hash table. More of them are joined with a shuffle.
+_BROADCAST_KEYS = 500_000
 
 
 def look_up(
@@ -36,22 +38,37 @@ def salted_join(
 
     The 1,024 most frequent keys are broadcast. Their rows are dealt over lanes by the hash of the
     column ``spread_by``, and their dimension rows are copied to each lane. Any other key has less
-    than a thousandth of the rows. ``rows`` is read twice, so it should be stored.
+    than a thousandth of the rows. Rows without a key match nothing and use all lanes. ``rows`` is
+    read twice, so it should be stored.
     """
     lanes = F.least(F.ceil(F.count("*") / _ROWS_PER_LANE), F.lit(_MAX_LANES))
     counted = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), lanes.alias("_lanes"))
     frequent = counted.where("_lanes > 1").orderBy(F.desc("_rows"), *keys).limit(_HOT_KEYS)
     hot = F.broadcast(frequent.drop("_rows"))
     width = F.coalesce("_lanes", F.lit(1))
-    dealt = rows.join(hot, list(keys), "left").withColumn(
-        "_lane", F.pmod(F.xxhash64(named(spread_by)), width)
-    )
+    lane = F.pmod(F.xxhash64(named(spread_by)), F.when(any_null(keys), _MAX_LANES).otherwise(width))
+    dealt = rows.join(hot, list(keys), "left").withColumn("_lane", lane)
     copied = dimension.join(hot, list(keys), "left").withColumn(
         "_lane", F.explode(F.sequence(F.lit(0), width - 1))
     )
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*keys, "_lane"], how).drop("_lane")
 
 
+def split_by_keys(
+    rows: DataFrame, batch: DataFrame, keys: Sequence[str], batch_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are in ``batch``, null being equal to null, and the other rows.
+
+    If the batch's counted size is small, its keys are broadcast and ``rows`` is not shuffled.
+    """
+    key = F.struct(*(named(name).cast(rows.schema[name].dataType).alias(name) for name in keys))
+    wanted = batch.select(key.alias("_key")).distinct()
+    if batch_size <= _BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    keyed = rows.withColumn("_key", key)
+    return tuple(look_up(keyed, wanted, ["_key"], how).drop("_key") for how in ("semi", "anti"))
+
+
 def unknown_keys(rows: DataFrame, known: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """The non-null values of ``key`` that ``known`` lacks, each with its ``row_count``."""
     used = rows.where(named(key).isNotNull()).groupBy(*by, key).agg(F.count("*").alias("row_count"))

@@ -12,17 +12,15 @@ A line is known by its ``place``, the document and the line's number, which also
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import let, named
 from tillhouse.llm.hamming import close_groups
-from tillhouse.llm.line_similarity import group_similar, line_fingerprints, normalised_lines
+from tillhouse.llm.line_similarity import group_similar, hash_lines
 from tillhouse.llm.texts import (
-    as_lists,
+    CACHE_SIZED,
     document_key,
     map_chunks,
     map_texts,
@@ -102,16 +100,10 @@ def _cut(docs: DataFrame, removed: str, settings: dict) -> DataFrame:
 
 
 def _hashed_lines(keyed: DataFrame) -> DataFrame:
-    def hashed(texts: pa.Array) -> list:
-        texts = [normalised_lines(text) for text in texts.to_pylist()]
-        numbers = [[number for number, line in enumerate(text) if line] for text in texts]
-        lines = [line for text in texts for line in text if line]
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64)
-        sizes = [len(text) for text in numbers]
-        return [numbers, as_lists(line_fingerprints(lines), sizes), as_lists(digests, sizes)]
-
     schema = "number array<int>, fingerprint array<long>, digest array<long>"
-    lists = map_texts(keyed, hashed, schema, ["document"])
+    lists = map_texts(
+        keyed, lambda texts: hash_lines(texts.to_pylist()), schema, ["document"], CACHE_SIZED
+    )
     lines = lists.select("document", F.inline(F.arrays_zip("number", *_LINE)))
     return lines.select(_place(), *_LINE)
 

@@ -3,59 +3,77 @@
 from __future__ import annotations
 
 import re
+from math import inf
 
 import numpy as np
+import pyarrow as pa
 
-from tillhouse.llm.texts import mixed, offsets_of, ranges, runs_of_size
+from tillhouse.llm.texts import as_lists, mixed, offsets_of, ranges, stretch_hashes
 
 _ASCII_MARKS = re.sub(rb"[^\n0-9a-z\x80-\xff]", b" ", bytes(range(256)))
 # Spaces and punctuation beyond ASCII: from Latin-1, General Punctuation and the CJK blocks.
 _OTHER_MARKS = re.compile("[\x85\xa0¡«·»¿\u2000-\u206f\u3000-\u3002！，：；？]")
-_GRAM = 4
-_BYTES_AT_ONCE = 1 << 15
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _ANCHOR = 12
 
 
-def normalised_lines(text: bytes) -> list[bytes]:
-    """Each line with its case folded, and with one space for each run of spaces and punctuation."""
-    folded = _OTHER_MARKS.sub(" ", text.decode(errors="replace").casefold()).encode()
-    return [b" ".join(line.split()) for line in folded.translate(_ASCII_MARKS).split(b"\n")]
+def normal_form(line: bytes) -> str:
+    """The line's words without case and punctuation, joined by single spaces."""
+    return b" ".join(_folded(line).split()).decode()
 
 
-def line_fingerprints(lines: list[bytes]) -> np.ndarray:
-    """The signed SimHash of each non-empty line, over the 4-grams that start at its bytes."""
-    sizes = np.array([len(line) for line in lines], np.int64)
-    fingerprints = np.empty(len(lines), np.int64)
-    for first, end in runs_of_size(sizes, _BYTES_AT_ONCE):
-        votes = _votes(lines[first:end], sizes[first:end])
-        fingerprints[first:end] = np.packbits(2 * votes > sizes[first:end, None]).view(np.int64)
-    return fingerprints
+def hash_lines(texts: list[bytes]) -> list[pa.ListArray]:
+    """Per text, for its lines that have words: their numbers, SimHashes and digests.
 
+    Equal digests mean equal normal forms. In the SimHash a word votes once however often it occurs,
+    or else the frequent words would give all long lines of a language nearly the same one.
+    """
+    folded = [_folded(text) + b"\n" for text in texts]
+    letters = np.frombuffer(b"".join(folded), np.uint8)
+    starts, ends = np.flatnonzero(np.diff(letters > ord(" "), prepend=False)).reshape(-1, 2).T
+    words = stretch_hashes(letters, starts, ends)
+    breaks = np.flatnonzero(letters == ord("\n"))
+    sizes = np.diff(np.searchsorted(starts, breaks), prepend=0)
+    lines, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
 
-def _votes(lines: list[bytes], sizes: np.ndarray) -> np.ndarray:
-    """For each line and bit, how many of the line's grams have that bit in their hash."""
-    padded = bytes(_GRAM - 1).join([*lines, bytes(_GRAM - 1)])
-    starts = offsets_of(sizes + _GRAM - 1)
-    grams = np.ndarray(starts[-1], "<u4", padded, strides=1)
-    hashes = mixed(grams.astype(np.uint64))
-    hashes[starts[1:, None] - np.arange(1, _GRAM)] = 0
-    # Eight counts share a word, one byte each, so lines are summed in stretches of 255 grams.
+    placed = mixed(words + ranges(np.zeros_like(sizes), sizes).astype(np.uint64))
+    digests = np.add.reduceat(placed, offsets_of(sizes)[:-1]).view(np.int64)
+    first_lines = np.searchsorted(breaks, offsets_of([len(text) for text in folded]))
+    per_text = np.diff(np.searchsorted(lines, first_lines))
+    numbers = lines - np.repeat(first_lines[:-1], per_text)
+    return [as_lists(values, per_text) for values in (numbers, _simhashes(words, sizes), digests)]
+
+
+def _folded(text: bytes) -> bytes:
+    spaced = _OTHER_MARKS.sub(" ", text.decode(errors="replace").casefold())
+    return spaced.encode().translate(_ASCII_MARKS)
+
+
+def _simhashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The SimHashes of lines with so many of these hashed words each."""
+    half = np.uint64(32)
+    lines = np.arange(len(sizes) + 1, dtype=np.uint64) << half
+    keys = np.sort(np.repeat(lines[:-1], sizes) | words >> half)
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    bounds = np.searchsorted(keys, lines)
+    hashes, sizes = mixed(keys << half), np.diff(bounds)
+    # Eight counts share a number, one byte each, so lines are summed in stretches of 255 words.
     stretches = -(-sizes // 255)
-    firsts = np.repeat(starts[:-1], stretches) + 255 * ranges(np.zeros_like(sizes), stretches)
+    firsts = np.repeat(bounds[:-1], stretches) + 255 * ranges(np.zeros_like(sizes), stretches)
     sums = [
         np.add.reduceat((hashes >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE, firsts)
         for bit in range(8)
     ]
     counts = np.stack(sums, axis=1).view(np.uint8)
-    return np.add.reduceat(counts, offsets_of(stretches)[:-1], dtype=np.int64)
+    votes = np.add.reduceat(counts, offsets_of(stretches)[:-1], dtype=np.int64)
+    return np.packbits(2 * votes > sizes[:, None]).view(np.int64)
 
 
 def group_similar(
     lines: list[bytes], fingerprints: np.ndarray, similarity: float, radius: int
 ) -> np.ndarray:
     """For each raw line, the index of the first one that a chain of similar lines leads to."""
-    texts = [normalised_lines(line)[0].decode() for line in lines]
+    texts = list(map(normal_form, lines))
     bits = fingerprints.view(np.uint64)
     roots = np.arange(len(lines), dtype=np.int32)
     for line in range(1, len(lines)):
@@ -74,7 +92,7 @@ def are_similar(a: str, b: str, similarity: float) -> bool:
     allowed = (1 - similarity) * max(len(a), len(b)) + 1e-9
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _edits_at_most(a, b) <= allowed or edit_distance(a, b) <= allowed
+    return _edits_at_most(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed
 
 
 def _edits_at_most(a: str, b: str) -> int:
@@ -91,8 +109,12 @@ def _edits_at_most(a: str, b: str) -> int:
     return max(len(a), len(b))
 
 
-def edit_distance(a: str, b: str) -> int:
-    """The Levenshtein distance, by Myers' bit-vector algorithm (1999)."""
+def edit_distance(a: str, b: str, limit: float = inf) -> int:
+    """The Levenshtein distance, by Myers' bit-vector algorithm (1999).
+
+    Once the distance is sure to exceed ``limit``, some smaller number that does is returned.
+    """
+    b, a = sorted((a, b), key=len)
     points = np.frombuffer(a.encode("utf-32-le"), np.uint32)
     places = {
         letter: int.from_bytes(np.packbits(points == ord(letter), bitorder="little"), "little")
@@ -100,7 +122,12 @@ def edit_distance(a: str, b: str) -> int:
     }
     column = (1 << len(a)) - 1
     rises, falls = column, 0
-    for letter in b:
+    for done, letter in enumerate(b):
+        if done % 32 == 0:
+            # Values never fall along the diagonal that ends in the result.
+            above = (1 << done + len(a) - len(b)) - 1
+            if (least := done + (rises & above).bit_count() - (falls & above).bit_count()) > limit:
+                return least
         equal = places.get(letter, 0)
         level = (((equal & rises) + rises) ^ rises) | equal | falls
         gains = (falls | ~(level | rises)) << 1 | 1

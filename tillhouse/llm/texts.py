@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import named
 
+# A chunk size at which arrays with a number per letter stay in the processor's cache.
+CACHE_SIZED = 1 << 18
+_HASH_BASE = 0x100000001B3
+
 
 def whole_text(name: str = "text") -> Column:
     """The column as text, with null read as empty."""
@@ -121,5 +125,14 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def stretch_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch of letters, from the running sums of a polynomial hash."""
+    factors = (_HASH_BASE, pow(_HASH_BASE, -1, 2**64))
+    powers, inverses = (np.full(len(letters), factor, np.uint64).cumprod() for factor in factors)
+    sums = np.zeros(len(letters) + 1, np.uint64)
+    np.cumsum(letters * powers, out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def _as_array(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

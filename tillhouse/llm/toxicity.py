@@ -15,12 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.texts import as_lists, map_texts, mixed, offsets_of, runs_of_size, whole_text
+from tillhouse.llm.texts import (
+    CACHE_SIZED,
+    as_lists,
+    map_texts,
+    offsets_of,
+    runs_of_size,
+    stretch_hashes,
+    whole_text,
+)
 from tillhouse.sources.scratch import materialize, temporary_folder
 
 _FEATURE_BITS = 22
 _STEM = 4
-_BASE = 0x100000001B3
 _MAX_DOCUMENTS_PER_LABEL = 50_000
 _START_BIAS = -6.0
 _EPOCHS = 12
@@ -119,7 +126,7 @@ def score_toxicity(
 
     letters = _letter_table()
     schema = "score double, offending array<struct<start: int, end: int, score: double>>"
-    return map_texts(docs, score, schema, keep)
+    return map_texts(docs, score, schema, keep, CACHE_SIZED)
 
 
 def _letter_table() -> np.ndarray:
@@ -139,13 +146,7 @@ def _split(texts: list[bytes], letters: np.ndarray) -> _Sentences:
     first_word, last_word = bounds[:-1], bounds[1:] - 1
     text_starts = offsets_of([len(text) for text in decoded])
     text = np.searchsorted(text_starts, starts[first_word], "right") - 1
-
-    # With running sums of a polynomial hash, any stretch is hashed by one subtraction.
-    factors = (_BASE, pow(_BASE, -1, 2**64))
-    powers, inverses = (np.full(len(points), factor, np.uint64).cumprod() for factor in factors)
-    sums = np.concatenate([np.zeros(1, np.uint64), (folded * powers).cumsum()])
-    stretches = np.stack([ends, np.minimum(ends, starts + _STEM)])
-    hashes = (sums[stretches] - sums[starts]) * inverses[starts]
+    hashes = stretch_hashes(folded, starts, np.stack([ends, np.minimum(ends, starts + _STEM)]))
     hashes[1] = ~hashes[1]
     return _Sentences(
         texts=len(texts),
@@ -153,7 +154,7 @@ def _split(texts: list[bytes], letters: np.ndarray) -> _Sentences:
         first_word=first_word,
         start=starts[first_word] - text_starts[text],
         end=ends[last_word] - text_starts[text],
-        features=(mixed(hashes) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32),
+        features=(hashes >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32),
     )
 
 

@@ -23,9 +23,10 @@ from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize
 
 _ALL = np.uint64(2**64 - 1)
-_BUCKET = ["mask", "bits"]
+# The bits come first, so that sorting by bucket is mostly decided by one number.
+_BUCKET = ["bits", "mask"]
 _MEMBERS_AT_ONCE = 1 << 15
-_BLOCKS_AT_ONCE = 1 << 13
+_BLOCKS_AT_ONCE = 1 << 15
 
 
 def close_groups(

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.links import unite
 from tillhouse.llm.texts import chunks, mixed, ranges, runs_of_size
 from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize
@@ -91,7 +92,7 @@ def _compare(rows: DataFrame, radius: int) -> DataFrame:
             sizes = chunk.column(0).value_lengths().to_numpy()
             roots = np.arange(len(members))
             for left, right in close_pairs(members, np.repeat(np.cumsum(sizes), sizes), radius):
-                roots = _unite(roots, left, right)
+                roots = unite(roots, left, right)
             cells = np.zeros(len(members), np.int64)
             np.add.at(cells, roots, mixed(members.view(np.uint64)).view(np.int64))
             linked = np.bincount(roots)[roots] > 1
@@ -163,13 +164,3 @@ def _lanes_in_range(
             if not len(alive):
                 break
     return left, lanes
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Join the sets of each pair. Every index points straight at the least one of its set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots[roots], roots):
-            roots = roots[roots]
-    return roots

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import let, named
 from tillhouse.llm.hamming import close_groups
 from tillhouse.llm.line_similarity import group_similar, hash_lines
+from tillhouse.llm.links import linked_groups
 from tillhouse.llm.texts import (
     CACHE_SIZED,
     document_key,
@@ -28,7 +29,6 @@ from tillhouse.llm.texts import (
     spare_name,
     whole_text,
 )
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize, temporary_folder
 
@@ -56,7 +56,7 @@ def duplicate_lines(
         distinct = materialize(distinct, scratch)
         candidates = materialize(_candidates(distinct, radius, scratch), scratch)
         members = materialize(_with_text(candidates, keyed), scratch)
-        groups = connected_components(_links(members, similarity, radius, slice_bytes, scratch))
+        groups = linked_groups(_links(members, similarity, radius, slice_bytes, scratch))
 
         repeated = salted_join(lines, distinct.where("n > 1"), _LINE, "place", "inner")
         copies = repeated.where("place != first").select("place.*")

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.hamming import close_groups
+from tillhouse.llm.links import linked_groups
 from tillhouse.llm.texts import document_key, map_texts, spare_name
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize, temporary_folder
 
@@ -82,7 +82,7 @@ def _grouped(docs: DataFrame, shingle: int, radius: int, bucket_limit: int) -> D
             printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), scratch
         )
         cells = close_groups(distinct, radius, scratch, bucket_limit=bucket_limit)
-        components = connected_components(cells.select("root", "fingerprint").toDF("a", "b"))
+        components = linked_groups(cells.select("root", "fingerprint").toDF("a", "b"))
         members = components.select(F.col("node").alias("fingerprint"), "component")
         placed = distinct.join(members, "fingerprint", "left").withColumn(
             "component", F.coalesce("component", "fingerprint")

@@ -94,7 +94,11 @@ def baum_welch(
     ``iterations`` passes over all rows. Only sums of the model's own size leave the executors.
     """
     noise = np.random.default_rng(0).lognormal(size=(1 + states + len(frequencies), states))
-    moves = 1 + states * np.eye(states) / 2
+    # Most states start out lasting, as languages and topics are, and a quarter take turns in
+    # pairs, as roles in a sentence do. From even odds, either would take many passes to emerge.
+    favourite = np.arange(states)
+    favourite[: 2 * ((states + 6) // 8)] ^= 1
+    moves = 1 + states * np.eye(states)[favourite]
     model = HiddenMarkovModel.from_counts(
         noise * np.vstack([np.ones(states), moves, np.outer(frequencies, np.ones(states))])
     )

@@ -54,6 +54,8 @@ def items_of(order: dict | None) -> list | None:
 def lines():
     draw = random.Random(5)
     run_on = ['{"order_id": 1}, "more": 2', '{"order_id": 1}, {"order_id": 2}']
+    endings = ('],"x":[1', '],"closed":true} junk', ',{"closed":""}]} junk', '],"documents":[{}')
+    run_on += [order_line(1, item(1)) + ending for ending in endings]
     return [*run_on, *(random_line(draw) for _ in range(20_000))]
 
 

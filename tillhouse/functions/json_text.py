@@ -3,13 +3,14 @@
 Spark's JSON functions stop at the end of the first value and forgive single quotes, so two
 records run together, or a record followed by junk, would pass for a sound one. Here the text is
 parsed as the content of a list inside an envelope. It counts as sound if the list has one element
-and the envelope's last field is reached.
+before an end marker. The list and the marker have a random name, so no text can forge them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import secrets
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from tillhouse.functions.columns import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowsinglequotes": "false", "allownonnumericnumbers": "false"}
+_MARK = f"m{secrets.token_hex(8)}"
 
 
 def quote_bare_date(text: Column, field: str) -> Column:
@@ -32,9 +34,9 @@ def text_fields(text: Column, names: Sequence[str]) -> Column:
     return _sound_document(text, StructType([StructField(name, StringType()) for name in names]))
 
 
-def text_map(text: Column) -> Column:
+def text_map(text: Column, options: Mapping[str, str] | None = None) -> Column:
     """A map of all top-level fields as text; null unless ``text`` is one JSON object."""
-    return _sound_document(text, MapType(StringType(), StringType()))
+    return _sound_document(text, MapType(StringType(), StringType()), options)
 
 
 def is_object(text: Column) -> Column:
@@ -48,12 +50,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
     A value of the wrong type becomes null and its siblings survive. Only texts with such a value
     or with broken syntax are parsed more than once.
     """
-    return let(
-        _parse_envelope(text, schema),
-        lambda parsed: F.when(_is_sound(parsed), parsed["documents"][0]).when(
-            is_object(text), _parse_by_element(text, schema)
-        ),
-    )
+    by_element = F.when(is_object(text), _parse_by_element(text, schema))
+    return F.coalesce(_sound_document(text, schema), by_element)
 
 
 def text_at(text: Column, path: str) -> Column:
@@ -76,22 +74,23 @@ def value_at(text: Column, path: str, data_type: str) -> Column:
     return text_at(text, path).try_cast(data_type)
 
 
-def _parse_envelope(text: Column, document: DataType) -> Column:
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    schema = StructType().add("documents", ArrayType(document)).add("closed", "boolean")
-    options = {**_STRICT, "columnNameOfCorruptRecord": "fault"}
-    return F.from_json(envelope, schema.add("fault", "string"), options)
-
+def _sound_document(
+    text: Column, document: StructType | MapType, options: Mapping[str, str] | None = None
+) -> Column:
+    comment_end = "\n" if options and "allowcomments" in options else ""
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f'{comment_end},{{"{_MARK}":""}}]}}'))
+    is_struct = isinstance(document, StructType)
+    element = StructType([*document, StructField(_MARK, StringType())]) if is_struct else document
+    schema = StructType().add(_MARK, ArrayType(element)).add("fault", "string")
+    options = {**_STRICT, **(options or {}), "columnnameofcorruptrecord": "fault"}
 
-def _is_sound(envelope: Column) -> Column:
-    return envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["documents"]) == 1)
+    def first_if_sound(parsed: Column) -> Column:
+        listed = parsed[_MARK]
+        closed = (F.size(listed) == 2) & F.get(listed, 1)[_MARK].isNotNull()
+        first = listed[0].dropFields(_MARK) if is_struct else listed[0]
+        return F.when(parsed["fault"].isNull() & closed, first)
 
-
-def _sound_document(text: Column, document: DataType) -> Column:
-    return let(
-        _parse_envelope(text, document),
-        lambda parsed: F.when(_is_sound(parsed), parsed["documents"][0]),
-    )
+    return let(F.from_json(envelope, schema, options), first_if_sound)
 
 
 def _parse_by_element(text: Column, schema: StructType) -> Column:

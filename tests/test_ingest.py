@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from tests.support import assert_rows, put, rows_of, settings
 from tillhouse.streaming.columns import RESCUED, ColumnPolicy, NewFields
 from tillhouse.streaming.delimited import Delimited
 from tillhouse.streaming.formats import JsonLines, TextLines, TypedFiles
-from tillhouse.streaming.ingest import FileSource, for_each_batch, load_new_files
+from tillhouse.streaming.ingest import FileSource, file_format, for_each_batch, load_new_files
 
 
 @pytest.fixture
@@ -74,7 +75,6 @@ def test_new_json_fields_become_text_columns_and_nothing_is_lost(load, tmp_path)
     ("policy", "rescued"),
     [
         (ColumnPolicy("id int", NewFields.RESCUE), '{"id":"one","new":"true"}'),
-        (ColumnPolicy("id int", NewFields.ADD, max_columns=1), '{"id":"one","new":"true"}'),
         (ColumnPolicy("id int", NewFields.IGNORE), '{"id":"one"}'),
     ],
 )
@@ -126,7 +126,7 @@ def test_a_large_csv_file_is_split_unless_that_would_damage_a_record(spark, load
         F.count("*"), F.count_if(F.col("note") == 'a\t"b"'), F.count_distinct("task") > 1
     )
     assert sorted(rows_of(per_file)) == [
-        ("nulls.tsv", 2_001, 2_000, False),
+        ("nulls.tsv", 2_001, 2_000, True),
         ("plain.tsv", 2_001, 2_000, True),
         ("spanning.tsv", 2_001, 2_000, False),
     ]
@@ -136,3 +136,69 @@ def test_parquet_files_load_like_any_others(spark, load, tmp_path):
     spark.range(2, numPartitions=1).write.parquet(f"{tmp_path}/landed_on=2024-05-06")
     rows = load(TypedFiles("parquet", "id bigint"), "id", "landed_on")
     assert_rows(rows, [(0, date(2024, 5, 6)), (1, date(2024, 5, 6))])
+
+
+@pytest.mark.parametrize("split_size", ["128m", "8k"])
+def test_damage_to_a_csv_file_costs_no_row_at_any_size(spark, load, tmp_path, split_size):
+    def body(damaged):
+        return "".join(damaged.get(n, f"{n},fine") + "\n" for n in range(2_000))
+
+    put(tmp_path, "ends.csv", "ID,Note\r\n" + body({}))
+    put(tmp_path, "stray.csv", "id,note\n" + body({3: '3,"a" "b', 4: '4,5" nail', 5: '5,"a"b'}))
+    put(tmp_path, "unclosed.csv", "id,note\n" + body({0: '0,"cut'}))
+    put(tmp_path, "twice.csv", "id,note\n" + body({1: '1,"cut', 1_500: '1500,"cut'}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+        typed, task = file_format("csv", {}, "id int, note string"), F.spark_partition_id()
+        rows = load(typed, "*", extra_columns={"task": task})
+    per_file = rows.groupBy("source_file").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert {row[1:] for row in rows_of(per_file)} == {(2_000, split_size == "8k")}
+    broken = ['3,"a" "b', '5,"a"b', '0,"cut', '1,"cut', '1500,"cut']
+    rescued = rows_of(rows.where("id IS NULL OR note IS NULL"), RESCUED)
+    assert sorted(json.loads(text)["_corrupt_record"] for (text,) in rescued) == sorted(broken)
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "content"),
+    [
+        ("csv", {"sep": "||", "header": False, "quote": "'"}, "1||'é,'||2024-03-05T10:00\r"),
+        ("csv", {"encoding": "UTF-16"}, 'id,name,at\r\n1,"é,",2024-03-05T10:00'.encode("utf-16")),
+        (
+            "csv",
+            {"delimiter": ";", "comment": "#", "timestampFormat": "dd.MM.yyyy HH"},
+            "# note\nid;name;at\n1;é,;05.03.2024 10\n",
+        ),
+        ("json", {"multiLine": True}, '[{"id": 1,\n"name": "é,", "at": "2024-03-05T10:00"}\n]'),
+        (
+            "json",
+            {"allowSingleQuotes": True, "encoding": "ISO-8859-1"},
+            "{'id': 1, 'name': 'é,', 'at': '2024-03-05T10:00'}".encode("latin-1"),
+        ),
+    ],
+)
+def test_reader_options_reach_headers_and_records(load, tmp_path, name, options, content):
+    put(tmp_path, "file", content)
+    dialect = file_format(name, options, "id int, name string, at timestamp")
+    rows = load(dialect, "id", "name", "at", RESCUED)
+    assert_rows(rows, [(1, "é,", datetime(2024, 3, 5, 10), None)])
+
+
+def test_a_wide_record_crowds_out_no_field_and_too_many_are_an_error(load, tmp_path):
+    put(tmp_path, "1.json", json.dumps({f"field_{n}": n for n in range(1_000)}))
+    with pytest.raises(StreamingQueryException, match="Over 10 fields, such as"):
+        load(JsonLines(ColumnPolicy(max_columns=10)))
+    put(tmp_path, "2.json", '{"loyalty_tier": "gold"}')
+    assert_rows(load(JsonLines(), "field_999", "loyalty_tier"), [("999", None), (None, "gold")])
+
+
+def test_loaded_files_can_be_moved_away_but_none_can_be_skipped(spark, lakehouse, tmp_path):
+    inbox, table = f"{tmp_path}/inbox", lakehouse.bronze_table("feed")
+    with pytest.raises(ValueError, match="would skip late files"):
+        FileSource(inbox, TextLines(), stream_options={"maxFileAge": "1d"}).open(spark)
+    moving = {"cleanSource": "archive", "sourceArchiveDir": f"{tmp_path}/loaded"}
+    with settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": "0"}):
+        for name in "abc":
+            put(inbox, f"landed_on=2024-05-06/{name}", name)
+            files = FileSource(inbox, TextLines(), stream_options=moving)
+            load_new_files(files, table, lakehouse.checkpoint("feed"))
+    assert "a" not in os.listdir(f"{inbox}/landed_on=2024-05-06")
+    assert_rows(table.read().select("value"), zip("abc"))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from tests.support import assert_rows, item, order_line, put, rows_of
-from tillhouse.plans import gold, live
+from tillhouse.plans import gold, live, running_sales
 from tillhouse.plans.refund_matches import refund_match_table
-from tillhouse.plans.running_sales import read_running_sales, running_sales_table
+from tillhouse.queries.dashboard import kpi_totals
 
 FAR = 2**30
 PAYMENT_HEADER = "payment_id,customer_id,payment_date,payment_status\n"
 REFUND_HEADER = "refund_id,payment_id,refund_timestamp\n"
 
 
-def test_the_running_mart_equals_a_rebuilt_one_after_every_correction(lakehouse):
+def test_the_mart_equals_a_rebuilt_one_after_every_correction(lakehouse, monkeypatch):
+    running_sales.align_sales_mart(lakehouse)
+    monkeypatch.delattr(running_sales, "rebuild_sales_mart")
     january = {"transaction_timestamp": "2024-01-15T00:00:00"}
     waves = [
         [
@@ -36,9 +38,24 @@ def test_the_running_mart_equals_a_rebuilt_one_after_every_correction(lakehouse)
         put(local(lakehouse, "orders"), f"landed_on=2024-04-0{day}/orders.json", "\n".join(lines))
         live.start_sales_stream(lakehouse).awaitTermination()
         rebuilt = gold.sales_mart(lakehouse.silver("orders"))
-        assert_rows(read_running_sales(lakehouse), rows_of(rebuilt))
-    contents = running_sales_table(lakehouse).contents()
-    assert sorted(contents.changed_since(contents.version - 1)) == [-1, 202403]
+        assert_rows(lakehouse.sales_mart(), rows_of(rebuilt))
+    marker = lakehouse.sales_table().marker()
+    rewritten = [name[7:] for name in marker.folders if int(name[:6]) == marker.batch]
+    assert rewritten == ["month=-1", "month=202403"]
+
+
+def test_a_streamed_sale_reaches_bronze_and_the_reports_despite_a_stop(spark, lakehouse):
+    put(local(lakehouse, "orders"), "a.json", order_line(1, item(1, 60)))
+    live.start_sales_stream(lakehouse).awaitTermination()
+    put(local(lakehouse, "orders"), "b.json", order_line(2, item(1, 40), customer_id=2))
+    live.start_bronze_stream(lakehouse, "orders").awaitTermination()
+    live.update_silver(lakehouse, "orders")
+    put(local(lakehouse, "orders"), "c.json", order_line(3, item(1, 50)))
+    live.start_sales_stream(lakehouse).awaitTermination()
+    mart = lakehouse.table_name("gold", gold.SALES_MART)
+    assert rows_of(kpi_totals(spark, lakehouse), "total_revenue") == [(150,)]
+    assert rows_of(spark.sql(f"SELECT sum(total_amount) FROM {mart}")) == [(150,)]
+    assert lakehouse.bronze("orders").count() == 3
 
 
 def test_a_refund_is_matched_when_its_payment_lands_later_or_is_corrected(lakehouse):

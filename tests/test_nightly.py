@@ -94,6 +94,8 @@ def test_the_command_line_from_replay_to_report(spark, tmp_path, capsys):
     lines = delivered("orders.json", SPRING, order_line(1, item(1, 617, 2)))
     assert tillhouse("replay", write_archive(tmp_path, {"raw_orders": lines})) == 0
     assert tillhouse("run", "--run-time", "2024-03-12T03:00:00", "--retry-wait", "0") == 0
+    label = spark.newSession().sql("SELECT cli_silver.get_payment_status(1)")
+    assert_rows(label, [("Success",)])
     revenue = "SELECT total_amount FROM cli_gold.order_summary_monthly"
     march = ("--set", "months", '["2024-03", "2024-03"]')
     for command in (("report", "kpi_cards", *march), ("sql", revenue)):
@@ -110,4 +112,4 @@ def test_the_command_line_from_replay_to_report(spark, tmp_path, capsys):
         runs.agg(F.count("*"), F.count_if(F.col("status") == "FAIL")),
         [(datetime(2024, 3, 12, 3), 16, 0), (datetime(2024, 3, 13, 3), 16, 1)],
     )
-    assert tillhouse("unused-folders", "--keep", "1") == 0
+    assert tillhouse("unused-folders") == 0

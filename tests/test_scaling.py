@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, rows_of, settings
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.as_of import join_as_of
+from tillhouse.operators.components import connected_components
+from tillhouse.operators.joins import look_up, salted_join
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.plans.archive import Archive
 from tillhouse.queries import baskets, dashboard, insights, quality
@@ -46,6 +48,29 @@ def test_a_look_up_spreads_a_hot_key_and_null_keys(spark, skewed):
     assert busiest_task(look_up(skewed, names, ["key"])) < ROWS / 6
 
 
+def test_a_salted_join_spreads_them_even_without_adaptive_execution(spark, skewed):
+    names = spark.range(ROWS).selectExpr("id AS key", "-id AS name")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(skewed, names, ["key"], "value")
+        assert busiest_task(joined) < ROWS / 12
+        assert joined.where("name <=> -key").count() == ROWS
+
+
+def test_a_hub_and_its_giant_component_fill_no_task(spark, skewed):
+    star = skewed.select(F.lit(0).cast("long").alias("a"), F.xxhash64("value").alias("b"))
+    components = connected_components(star)
+    assert busiest_task(components) < ROWS / 3
+    assert rows_of(components.select("size").distinct()) == [(ROWS + 1,)]
+
+
+def test_an_as_of_join_spreads_one_key_and_finds_the_latest_row_in_reach(spark, skewed):
+    rows = spark.range(ROWS).selectExpr("0 AS key", "id AS time")
+    earlier = rows.where("time % 13 = 0").selectExpr("*", "explode(array(time, -1))")
+    joined = join_as_of(rows, earlier, ["key"], "time", tolerance=9)
+    assert busiest_task(joined) < ROWS / 6
+    assert joined.where("col <=> IF(time % 13 <= 9, time - time % 13, NULL)").count() == ROWS
+
+
 def test_versions_are_reduced_before_the_shuffle_and_keyless_copies_stay_spread(skewed):
     latest = latest_per_key(skewed.withColumn("value", F.lit("same")), ["key"], ["value"])
     assert re.search(r"Exchange hashpartitioning.*partial_max", executed_plan(latest), re.DOTALL)
@@ -73,6 +98,8 @@ def test_order_lines_are_read_and_parsed_once_and_in_the_jvm(spark, odd_archive,
 def test_a_range_of_days_and_the_wanted_columns_reach_the_scan(spark, odd_archive):
     payers = Archive(spark, odd_archive, since=NEW_YEAR).silver("payments", ["customer_id"])
     plan = executed_plan(payers)
+    one_payment = Archive(spark, odd_archive).silver("payments").where("payment_id = 7")
+    assert "EqualTo(payment_id,7)" in one_payment._jdf.queryExecution().sparkPlan().toString()
     assert "GreaterThanOrEqual(landed_on,2025-01-01)" in plan
     assert "ReadSchema: struct<payment_id:bigint,customer_id:bigint,landed_on:date>" in plan
 

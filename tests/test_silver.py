@@ -11,6 +11,8 @@ from tests.odd_archive import WINTER
 from tests.support import assert_matches_sql, assert_rows, connect, frame_of, item, order_line
 from tillhouse.plans import gold
 from tillhouse.plans.archive import Archive
+from tillhouse.plans.live import update_silver
+from tillhouse.plans.nightly import load_bronze
 from tillhouse.plans.silver import SILVER
 from tillhouse.queries.expected import expected_sql
 
@@ -78,3 +80,23 @@ def test_deliveries_may_be_upserted_out_of_order_and_again(spark, lakehouse, odd
             "sha2(membership_card, 256) AS card_sha256",
         )
     assert_matches_sql(stored, connect(odd_archive), expected_sql(f"silver_{feed}"))
+
+
+def test_a_backfill_after_a_load_of_the_same_files_changes_nothing(spark, lakehouse, odd_archive):
+    archive = Archive(spark, odd_archive)
+    archive.replay("orders", lakehouse.landing_folder("orders"))
+    load_bronze(lakehouse, "orders")
+    update_silver(lakehouse, "orders")
+    SILVER["orders"].upsert(lakehouse.silver_table("orders"), archive.bronze("orders"))
+    expected = expected_sql("silver_orders")
+    assert_matches_sql(lakehouse.silver("orders"), connect(odd_archive), expected)
+
+
+@pytest.mark.parametrize("routes", [(None, "one", "two", "two"), ("one", None, "two")])
+def test_rows_without_a_key_count_once_however_their_file_comes(spark, lakehouse, routes):
+    fields = "payment_method string, source_file string, landed_on date, file_path string"
+    copies = {None: 3, "one": 1, "two": 2}
+    for piece in routes:
+        bronze = frame_of(spark, fields, [("card", "p.csv", WINTER, piece)] * copies[piece])
+        SILVER["payments"].upsert(lakehouse.silver_table("payments"), bronze)
+    assert lakehouse.silver("payments").count() == 3

@@ -6,11 +6,20 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, dying, frame_of
+from tests.support import archive_folder, assert_rows, dying, frame_of, put
+from tillhouse.plans.archive import Archive
+from tillhouse.plans.silver import SILVER
+from tillhouse.sources import storage
 from tillhouse.sources.export import export_csv, read_export
 from tillhouse.sources.keyed import id_ranges
-from tillhouse.sources.tables import ConcurrentWriteError, SnapshotTable
-from tillhouse.sources.upsert import AmbiguousUpsertError, read_outcomes, upsert
+from tillhouse.sources.tables import SnapshotTable
+from tillhouse.sources.upsert import (
+    AmbiguousUpsertError,
+    upsert,
+    upsert_by_name,
+    upsert_with_outcomes,
+)
+from tillhouse.streaming.ingest import FileSource, file_format, load_new_files
 
 FIELDS = "id bigint, name string"
 
@@ -63,20 +72,65 @@ def test_appending_widens_the_table_and_skips_a_repeated_batch(spark, lakehouse,
 
 def test_an_upsert_replaces_inserts_and_keeps(keyed, people):
     upsert(keyed, people((1, "old"), (2, "same"), (15, "far"), (25, "farther"), (None, "x")))
-    upsert(keyed, people((1, None), (3, "new"), (None, "x")), record_outcomes=True)
+    outcomes = upsert_with_outcomes(keyed, people((1, None), (3, "new"), (None, "x")))
     kept = [(2, "same"), (15, "far"), (25, "farther"), (None, "x")]
     changed = [(1, None, "updated"), (3, "new", "inserted"), (None, "x", "inserted")]
-    assert_rows(read_outcomes(keyed), [*changed, *((*row, "kept") for row in kept)])
+    assert_rows(outcomes, [*changed, *((*row, "kept") for row in kept)])
+    assert_stored(keyed, [*kept, *(row[:2] for row in changed)])
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(keyed, people):
     upsert(keyed, people((1, "a"), (15, "b"), (25, "c")))
     for _ in range(2):
         upsert(keyed, people((15, "B"), (35, "d")))
-    assert keyed.contents().partitions == {0: 1, 1: 3, 2: 1, 3: 3}
+    written_by = {int(name[-1]): int(name[:6]) for name in keyed.marker().folders}
+    assert written_by == {0: 1, 1: 3, 2: 1, 3: 3}
     assert_stored(keyed, [(1, "a"), (15, "B"), (25, "c"), (35, "d")])
-    unused = [folder.split("/")[-2:] for folder in keyed.unused_folders(keep=2)]
-    assert unused == [["000001", f"{keyed.partitioning.column}=1"]]
+    unused = [folder.split("/")[-2:] for folder in keyed.unused_folders()]
+    assert unused == [["000002", f"{keyed.partitioning.column}={value}"] for value in (1, 3)]
+
+
+def test_one_corrected_payment_rewrites_a_small_part_of_the_sample(spark, lakehouse):
+    table = lakehouse.silver_table("payments")
+    payments = Archive(spark, archive_folder("sf0.1")).bronze("payments")
+    SILVER["payments"].upsert(table, payments)
+    size, rows = storage.stored_bytes(spark, table.location), table.read().count()
+    one = payments.where("payment_id IS NOT NULL").orderBy("payment_id").offset(40_000).limit(1)
+    for most in (1.15, 1.3, 1.3):
+        SILVER["payments"].upsert(table, one)
+        assert storage.stored_bytes(spark, table.location) < most * size
+    assert table.read().count() == rows
+
+
+def test_text_keys_are_spread_over_partitions(spark, lakehouse):
+    table = lakehouse.keyed_table("silver", "products", ["sku"])
+    upsert(table, spark.range(200).selectExpr("concat('sku-', id) AS sku"))
+    assert len(table.marker().folders) > 8
+
+
+@pytest.mark.parametrize("layout", ["USING parquet", "USING orc PARTITIONED BY (name)"])
+def test_an_ordinary_table_is_upserted_by_its_name(spark, lakehouse, people, layout):
+    lakehouse.create_schemas()
+    name = lakehouse.table_name("silver", "theirs")
+    spark.sql(f"CREATE TABLE {name} ({FIELDS}) {layout}")
+    people((1, "a"), (1, "b"), (2, "c/d"), (None, None)).write.insertInto(name)
+    with pytest.raises(AmbiguousUpsertError):
+        upsert_by_name(name, people((2, "x"), (2, "y")), ["id"])
+    upsert_by_name(name, people((1, "e"), (None, None)).select("name", "id"), ["id"])
+    upsert_by_name(name, people((3, "f"), (3, "g")), ["id"], newest_by=["name"])
+    assert_rows(spark.table(name), [(1, "e"), (1, "e"), (2, "c/d"), (3, "g"), *[(None, None)] * 2])
+
+
+def test_an_append_lists_nothing_and_a_stopped_one_stays_unseen(lakehouse, people, monkeypatch):
+    table = lakehouse.bronze_table("people")
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(storage, "write_text", lambda *_: 1 / 0)
+        table.append(people((0, "written but not marked")))
+    monkeypatch.delattr(storage, "names_in")
+    for number in range(1, 5):
+        assert_rows(table.append(people((number, "a"))), [(number, "a")])
+    assert_stored(table, [(number, "a") for number in range(1, 5)])
+    assert_rows(table.read_after(4, table.marker()), [(4, "a")])
 
 
 def test_an_ambiguous_upsert_is_refused_unless_a_column_chooses(keyed, people):
@@ -107,27 +161,16 @@ def test_a_stopped_merge_loses_nothing_and_its_retry_counts_once(keyed, people):
     assert_stored(keyed, [(1, "a"), (None, "b")])
 
 
-def test_a_write_that_another_has_overtaken_is_refused(keyed, people):
-    upsert(keyed, people((1, "a")))
-
-    def combine_slowly(stored, incoming):
-        keyed.replace_partitions([], people((1, "other job")))
-        return stored.union(incoming)
-
-    with pytest.raises(ConcurrentWriteError):
-        keyed.merge(people((2, "b")), combine_slowly)
-    assert_rows(keyed.read(), [(1, "other job")])
-
-
 def test_a_table_cannot_change_its_partitioning(lakehouse, keyed, people):
     upsert(keyed, people((1, "a")))
     with pytest.raises(ValueError, match="another partitioning"):
-        lakehouse.keyed_table("silver", "people", ["id"]).replace_partitions([], people((2, "b")))
+        upsert(lakehouse.keyed_table("silver", "people", ["id"]), people((2, "b")))
 
 
 def test_a_new_catalog_finds_the_table_in_storage(spark, keyed, people):
     upsert(keyed, people((1, "a"), (15, "b")))
-    keyed.replace_partitions([0], people())
+    keyed.merge(people((1, "gone")), lambda stored, _: stored.limit(0))
+    assert_stored(keyed, [(15, "b")])
     spark.sql(f"DROP TABLE {keyed.name}")
     keyed.attach()
     assert_stored(keyed, [(15, "b")])
@@ -140,11 +183,18 @@ def test_a_name_that_belongs_to_another_table_is_not_taken_over(spark, lakehouse
         SnapshotTable(spark, table.name, f"{lakehouse.root}/elsewhere").create(FIELDS)
 
 
-def test_an_export_replaces_the_last_one_only_once_it_is_complete(spark, tmp_path, people):
-    location, rows = str(tmp_path), [(1, ' a, "b"\n\\'), (2, "é"), (None, None)]
-    export_csv(people((9, "earlier")), location)
-    folder = export_csv(people(*rows).repartition(3), location, single_file=True)
+def test_an_export_replaces_the_last_one_once_it_is_complete(spark, lakehouse, tmp_path, people):
+    folder, rows = str(tmp_path), [(1, ' a, "b"\n\\'), (2, "é"), (None, None)]
+    put(tmp_path, "_notes", "somebody else's file")
+    export_csv(people(*((n, "earlier") for n in range(9))).repartition(3), folder)
+    export_csv(people(*rows).repartition(3), folder, single_file=True)
     with pytest.raises(Exception, match="lost executor"):
-        export_csv(dying(spark.range(3)), location)
-    assert len(list(Path(folder).glob("*.csv"))) == 1
-    assert_rows(read_export(spark, location, FIELDS), rows)
+        export_csv(dying(spark.range(1, numPartitions=1)), folder)
+    assert sum(path.read_text() != "id,name\n" for path in Path(folder).glob("*.csv")) == 1
+    assert (tmp_path / "_notes").exists()
+    assert_rows(read_export(spark, folder, FIELDS), rows)
+    assert spark.read.csv(folder, header=True, multiLine=True, escape='"').count() == 3
+    table = lakehouse.bronze_table("people")
+    files = FileSource(folder, file_format("csv", {}, FIELDS))
+    load_new_files(files, table, lakehouse.checkpoint("people"))
+    assert_rows(table.read().select("id", "name"), rows)

@@ -19,7 +19,6 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.quality import ChecksFailedError
 from tillhouse.plans.refund_matches import refund_match_table
-from tillhouse.plans.running_sales import running_sales_table
 from tillhouse.plans.sql_functions import register_functions
 from tillhouse.queries import dashboard, insights, orders, profiles, quality
 from tillhouse.queries.rehearsal import land
@@ -54,12 +53,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
+    moving = {"cleanSource": "archive", "sourceArchiveDir": options.move_loaded_to}
     lakehouse = Lakehouse(
         build_session(),
         options.namespace,
         options.root,
         landing_folders=dict(options.landing),
-        stream_options={"maxFileAge": options.max_file_age} if options.max_file_age else {},
+        stream_options=moving if options.move_loaded_to else {},
+        range_widths={feed: int(width) for feed, width in options.range_width},
     )
     try:
         options.command(lakehouse, options)
@@ -95,27 +96,29 @@ def _report(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
 
 def _sql(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
     """Show or export the result of a statement, which may use the tables and SQL functions."""
+    lakehouse.create_schemas()
     for table in _all_tables(lakehouse):
         table.attach()
-    register_functions(lakehouse.spark)
+    for schema in (lakehouse.schema_name("silver"), None):
+        register_functions(lakehouse.spark, schema)
     _deliver(lakehouse.spark.sql(options.statement), options)
 
 
 def _unused_folders(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
-    """List the folders that only old versions of the tables need. Nothing is deleted."""
+    """List the folders of rows that earlier runs have replaced. Nothing is deleted."""
     for table in _all_tables(lakehouse):
-        for folder in table.unused_folders(options.keep):
+        for folder in table.unused_folders():
             print(folder)
 
 
 def _all_tables(lakehouse: Lakehouse) -> list[Table]:
-    kept_live = (running_sales_table(lakehouse), refund_match_table(lakehouse))
-    return [*lakehouse.nightly_tables().values(), lakehouse.quarantine_table(), *kept_live]
+    others = (lakehouse.quarantine_table(), refund_match_table(lakehouse))
+    return [*lakehouse.nightly_tables().values(), *others]
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.csv:
-        print(export_csv(rows, options.csv, single_file=options.single_file))
+        export_csv(rows, options.csv, single_file=options.single_file)
     else:
         rows.show(options.rows, truncate=False)
 
@@ -133,9 +136,17 @@ def _parser() -> argparse.ArgumentParser:
         help="where a feed's files land, if not in ROOT/landing/FEED",
     )
     parser.add_argument(
-        "--max-file-age",
-        metavar="AGE",
-        help="such as 90d: forget and skip files that much older than a feed's newest",
+        "--move-loaded-to",
+        metavar="FOLDER",
+        help="have Spark move loaded files there, so that later loads need not list them",
+    )
+    parser.add_argument(
+        "--range-width",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FEED", "IDS"),
+        help="the ids per partition of a feed's Silver table; the same in every run",
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -175,6 +186,5 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     add("sql", _sql, output).add_argument("statement")
-    unused = add("unused-folders", _unused_folders)
-    unused.add_argument("--keep", type=int, default=7, help="the versions to keep of each table")
+    add("unused-folders", _unused_folders)
     return parser

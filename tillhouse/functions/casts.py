@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, TimestampType
 
-from tillhouse.functions.temporal import parse_day, parse_instant
+from tillhouse.functions.temporal import parse_day, parse_instant, utc_day
 
 
-def from_text(text: Column, data_type: DataType) -> Column:
-    """Text as ``data_type``. Dates and times must be ISO, and are UTC unless they say otherwise."""
+def from_text(text: Column, data_type: DataType, pattern: str | None = None) -> Column:
+    """Text as ``data_type``. Dates and times are ISO or follow ``pattern``, and default to UTC."""
+    if pattern:
+        if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+            text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+        instant = F.try_to_timestamp(text, F.lit(pattern))
+        return utc_day(instant) if isinstance(data_type, DateType) else instant
     if isinstance(data_type, TimestampType):
         return parse_instant(text)
     if isinstance(data_type, DateType):

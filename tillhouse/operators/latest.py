@@ -15,25 +15,28 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import quote_name
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str], spread: bool = True
+) -> DataFrame:
     """One whole row per key: that with the greatest ``newest_by``, nulls lowest.
 
     Ties go to the greatest values in column order, so the result never depends on row order.
     A row with a null in its key is a version of nothing: all of these are kept, repeats too.
+    ``spread`` keeps masses of equal such rows apart by their input partition. That stops later
+    filters from reaching the scan, so turn it off where a delivery day already keeps them apart.
     """
     names = rows.columns
     ranked = [*newest_by, *(name for name in names if name not in (*keys, *newest_by))]
     key_columns = [quote_name(name) for name in keys]
     values = f"struct({', '.join(map(quote_name, ranked))})"
     keyless = " OR ".join(f"{name} IS NULL" for name in key_columns)
-    # Keyless rows are grouped by content and input partition, which spreads them over the
-    # cluster and bounds the copies that one task has to write out again.
+    lane = "spark_partition_id()" if spread else "0"
     return (
         rows.selectExpr(
             *key_columns,
             f"IF({keyless}, NULL, {values}) AS _version",
             f"IF({keyless}, {values}, NULL) AS _keyless",
-            f"IF({keyless}, spark_partition_id(), NULL) AS _lane",
+            f"IF({keyless}, {lane}, NULL) AS _lane",
         )
         .groupBy(*key_columns, "_lane", "_keyless")
         .agg(F.max("_version").alias("_version"), F.count("_lane").alias("_copies"))

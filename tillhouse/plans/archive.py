@@ -35,10 +35,6 @@ _TABLES = {
 }
 _BASKET_FIELDS = "order_id bigint, items array<struct<name string, price int>>"
 
-_BYTES_WORTH_A_TASK = 128 * 1024
-# The sizes between which Spark, as it comes, cuts a table into one split per core.
-_SMALLEST_SPLIT, _LARGEST_SPLIT = 4 * 1024**2, 128 * 1024**2
-
 _CARD_FOLDER = "memberships/"
 # The cards that the loader takes: one folder deep, not hidden, and with a lower-case suffix.
 _LOADED_CARD = rf"^{_CARD_FOLDER}[^/]+/[^/._][^/]*\.png\z"
@@ -72,34 +68,18 @@ class Archive(Layers):
         return self._table("priced_baskets", _BASKET_FIELDS)
 
     def bronze(self, feed: str) -> DataFrame:
-        rows = self._order_lines() if feed == "orders" else self.rows(feed)
+        rows = self.rows(feed)
         if feed == "memberships":
             rows = rows.where(F.col("path").rlike(_LOADED_CARD) & (F.length("content") > 0))
-        else:
-            rows = rows.withColumn("file_path", F.concat_ws("/", "landed_on", "source_file"))
         return FEEDS[feed].expected(rows)
 
     def replay(self, feed: str, landing_folder: str) -> int:
         """Write the feed's deliveries as files below ``landing_folder``; return their number."""
         return replay_rows(self.rows(feed), feed, landing_folder)
 
-    def _order_lines(self) -> DataFrame:
-        """The archived order lines, laid out for parsing, which costs far more than reading.
-
-        A table that gives the cores too few splits is dealt out first. That happens sooner under
-        a range of days, which empties most splits. A larger one is parsed where it is read.
-        """
-        lines, cores = self.rows("orders"), self.spark.sparkContext.defaultParallelism
-        size = storage.stored_bytes(self.spark, self._path(_TABLES["orders"][0]))
-        enough = cores * (_LARGEST_SPLIT if self.since or self.before else _SMALLEST_SPLIT)
-        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-        return lines.repartition(tasks) if tasks > 1 and size < enough else lines
-
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(storage.literal_path(self._path(name)))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        path = storage.literal_path(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def replay_rows(rows: DataFrame, feed: str, landing_folder: str) -> int:

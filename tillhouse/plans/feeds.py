@@ -29,10 +29,6 @@ class Feed:
         """The expected fields and the lineage of Bronze rows, whatever else the files held."""
         return conform(bronze, f"{self.fields}, {LINEAGE_SCHEMA}")
 
-    def parse_expected(self, batch: DataFrame) -> DataFrame:
-        """The same for one batch of the feed's file stream."""
-        return self.expected(self.file_format.parse(batch, as_schema(self.fields)))
-
 
 # The columns of the billing system's two extracts. Bronze stores them with these types.
 _PAYMENT_FIELDS = (

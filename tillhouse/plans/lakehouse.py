@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.reshape import no_rows
 from tillhouse.plans.feeds import FEEDS
-from tillhouse.plans.gold import CUSTOMER_MART, SALES_MART
+from tillhouse.plans.gold import CUSTOMER_MART, SALES_KEY, SALES_MART
 from tillhouse.plans.layers import Layers
 from tillhouse.plans.silver import SILVER, without_bookkeeping
 from tillhouse.sources.catalog import create_schema
-from tillhouse.sources.keyed import KeyedTable, Partitioning
+from tillhouse.sources.keyed import KeyedTable, Partitioning, id_ranges
 from tillhouse.sources.scratch import new_scratch_path
 from tillhouse.sources.tables import AppendTable, SnapshotTable, Table
 from tillhouse.streaming.ingest import FILES_PER_BATCH, FileSource
@@ -22,13 +22,25 @@ from tillhouse.streaming.ingest import FILES_PER_BATCH, FileSource
 LAYERS = ("bronze", "silver", "gold", "audit")
 AUDIT_LOG = "dq_results"
 
+# The ids per Silver partition. They suit a small shop; a large one sets its own.
+RANGE_WIDTHS = {
+    "customers": 2**12,
+    "addresses": 2**12,
+    "memberships": 2**12,
+    "orders": 2**14,
+    "payments": 2**14,
+    "refunds": 2**11,
+}
+_BY_MONTH = Partitioning("month", "nvl(try_cast(replace(transaction_month, '-') AS INT), -1)")
+
 
 @dataclass(frozen=True)
 class Lakehouse(Layers):
     """The table ``<namespace>_<layer>.<name>`` is stored at ``<root>/<layer>/<name>``.
 
     A feed's files land in ``<root>/landing/<feed>``, unless ``landing_folders`` names another
-    folder for it. ``stream_options`` are passed on to Spark's file streams.
+    folder for it. ``stream_options`` are passed on to Spark's file streams. ``range_widths`` gives
+    feeds other widths than ``RANGE_WIDTHS``: some weeks' ids, fixed once the table has rows.
     """
 
     spark: SparkSession
@@ -36,14 +48,15 @@ class Lakehouse(Layers):
     root: str
     landing_folders: Mapping[str, str] = field(default_factory=dict)
     stream_options: Mapping[str, str] = field(default_factory=dict)
+    range_widths: Mapping[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z]\w*", self.namespace, re.ASCII):
             raise ValueError(f"The namespace must be a plain SQL name, not {self.namespace!r}")
         if not self.root:
             raise ValueError("The storage root must be given")
-        if unknown := set(self.landing_folders) - set(FEEDS):
-            raise ValueError(f"Landing folders were given for unknown feeds: {sorted(unknown)}")
+        if unknown := {*self.landing_folders, *self.range_widths} - set(FEEDS):
+            raise ValueError(f"Settings were given for unknown feeds: {sorted(unknown)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -67,11 +80,15 @@ class Lakehouse(Layers):
     def create_schemas(self) -> None:
         """Create the catalog schemas of the layers, where they are missing."""
         for layer in LAYERS:
-            create_schema(self.spark, f"{self.namespace}_{layer}", f"{self.root}/{layer}")
+            create_schema(self.spark, self.schema_name(layer), f"{self.root}/{layer}")
+
+    def schema_name(self, layer: str) -> str:
+        """The name by which SQL finds a layer."""
+        return f"{self.namespace}_{layer}"
 
     def table_name(self, layer: str, name: str) -> str:
         """The name by which SQL finds a table."""
-        return f"{self.namespace}_{layer}.{name}"
+        return f"{self.schema_name(layer)}.{name}"
 
     def bronze_table(self, name: str) -> AppendTable:
         """A Bronze table."""
@@ -79,7 +96,12 @@ class Lakehouse(Layers):
 
     def silver_table(self, feed: str) -> KeyedTable:
         """A feed's Silver table."""
-        return self.keyed_table("silver", feed, SILVER[feed].keys)
+        keys, width = SILVER[feed].keys, self.range_widths.get(feed, RANGE_WIDTHS[feed])
+        return self.keyed_table("silver", feed, keys, id_ranges(keys[0], width))
+
+    def sales_table(self) -> KeyedTable:
+        """The sales mart, partitioned by month so that a refresh can leave the other months."""
+        return self.keyed_table("gold", SALES_MART, SALES_KEY, _BY_MONTH)
 
     def gold_table(self, name: str) -> SnapshotTable:
         """A mart that is replaced in full."""
@@ -102,7 +124,7 @@ class Lakehouse(Layers):
     def declare_silver(self, feed: str) -> KeyedTable:
         """A feed's Silver table, which is readable from now on even if no batch ever comes."""
         table = self.silver_table(feed)
-        if table.contents().version:
+        if table.marker().batch:
             table.attach()
         else:
             table.create(SILVER[feed].candidates(no_rows(self.spark, FEEDS[feed].fields)).schema)
@@ -113,7 +135,8 @@ class Lakehouse(Layers):
         return {
             **{("bronze", feed): self.bronze_table(feed) for feed in FEEDS},
             **{("silver", feed): self.silver_table(feed) for feed in FEEDS},
-            **{("gold", mart): self.gold_table(mart) for mart in (CUSTOMER_MART, SALES_MART)},
+            ("gold", CUSTOMER_MART): self.gold_table(CUSTOMER_MART),
+            ("gold", SALES_MART): self.sales_table(),
             ("audit", AUDIT_LOG): self.audit_table(),
         }
 
@@ -127,7 +150,7 @@ class Lakehouse(Layers):
         return self.gold_table(CUSTOMER_MART).read()
 
     def sales_mart(self) -> DataFrame:
-        return self.gold_table(SALES_MART).read()
+        return self.sales_table().read()
 
     def _place(self, layer: str, name: str) -> tuple[SparkSession, str, str]:
         return self.spark, self.table_name(layer, name), f"{self.root}/{layer}/{name}"

@@ -1,27 +1,60 @@
 """Streams that keep the tables current between the nightly runs.
 
-Their state is the stored tables and not Spark's state store, since a correction may come at any
-time and no watermark could bound it. Every step of a batch is safe to repeat. A stream writes the
-same tables as the nightly job, so run one or the other at a time.
+Each loads its files into Bronze, with the checkpoint of the nightly job, and then takes what Bronze
+holds on to Silver and Gold. Their state is the stored tables and not Spark's state store, since a
+correction may come at any time and no watermark could bound it. Every step of a batch is safe to
+repeat. A stream writes the same tables as the nightly job, so run one or the other at a time.
 """
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.reshape import stack
-from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.plans.refund_matches import refresh_refund_matches
-from tillhouse.plans.running_sales import refresh_running_sales
+from tillhouse.plans.refund_matches import align_refund_matches, apply_billing
+from tillhouse.plans.running_sales import align_sales_mart, apply_orders
 from tillhouse.plans.silver import SILVER
-from tillhouse.plans.tasks import Task, run_tasks
 from tillhouse.sources.tables import Progress
-from tillhouse.streaming.ingest import FILES_PER_BATCH, for_each_batch, start_load
+from tillhouse.streaming.ingest import FILES_PER_BATCH, start_load
+
+
+@dataclass(frozen=True)
+class StreamGroup:
+    """Streams that are awaited and stopped like one."""
+
+    streams: Sequence[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, the others are stopped."""
+        try:
+            while False in [stream.awaitTermination(1) for stream in self.streams]:
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop them all."""
+        for stream in self.streams:
+            stream.stop()
+
+
+def update_silver(
+    lakehouse: Lakehouse, feed: str, apply: Callable[[DataFrame, Progress], None] | None = None
+) -> None:
+    """Upsert the Bronze batches that Silver has not taken yet, or have ``apply`` do that."""
+    bronze, silver = lakehouse.bronze_table(feed), lakehouse.silver_table(feed)
+    apply = apply or partial(SILVER[feed].upsert, silver)
+    loaded, taken = bronze.marker(), silver.progress("bronze")
+    if loaded.batch > taken:
+        apply(bronze.read_after(taken, loaded), {"bronze": loaded.batch})
+    else:
+        lakehouse.declare_silver(feed)
 
 
 def start_bronze_stream(
@@ -29,62 +62,46 @@ def start_bronze_stream(
     feed: str,
     files_per_batch: int = FILES_PER_BATCH,
     poll_every: str | None = None,
+    follow_up: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Append a feed's landing files to Bronze. It shares its checkpoint with the nightly load."""
+    """Append a feed's landing files to Bronze. ``follow_up`` also sees what was loaded before."""
     source, table = lakehouse.source(feed, files_per_batch), lakehouse.bronze_table(feed)
-    return start_load(source, table, lakehouse.checkpoint(f"bronze_{feed}"), poll_every=poll_every)
+    if follow_up and table.marker().batch:
+        follow_up()
+    checkpoint = lakehouse.checkpoint(f"bronze_{feed}")
+    return start_load(source, table, checkpoint, poll_every=poll_every, after_batch=follow_up)
 
 
 def start_customer_stream(
     lakehouse: Lakehouse, files_per_batch: int = FILES_PER_BATCH, poll_every: str | None = None
 ) -> StreamingQuery:
-    """Upsert landing customer files into Silver. An older profile never replaces a newer one."""
-    table = lakehouse.declare_silver("customers")
-
-    def store(batch: DataFrame, progress: Progress) -> None:
-        SILVER["customers"].upsert(table, FEEDS["customers"].parse_expected(batch), progress)
-
-    files = lakehouse.source("customers", files_per_batch).open(lakehouse.spark)
-    return for_each_batch(files, lakehouse.checkpoint("live_customers"), store, poll_every)
+    """Take landing customer files to Silver. An older profile never replaces a newer one."""
+    lakehouse.declare_silver("customers")
+    follow_up = partial(update_silver, lakehouse, "customers")
+    return start_bronze_stream(lakehouse, "customers", files_per_batch, poll_every, follow_up)
 
 
 def start_sales_stream(
     lakehouse: Lakehouse, files_per_batch: int = FILES_PER_BATCH, poll_every: str | None = None
 ) -> StreamingQuery:
-    """Upsert landing order files into Silver, and refresh the running sales mart each time."""
-    table = lakehouse.declare_silver("orders")
-    refresh_running_sales(lakehouse)
-
-    def store(batch: DataFrame, progress: Progress) -> None:
-        SILVER["orders"].upsert(table, batch, progress)
-        refresh_running_sales(lakehouse)
-
-    files = lakehouse.source("orders", files_per_batch).open(lakehouse.spark)
-    return for_each_batch(files, lakehouse.checkpoint("live_sales"), store, poll_every)
+    """Take landing order files to Silver and to the sales mart that the reports read."""
+    align_sales_mart(lakehouse)
+    follow_up = partial(update_silver, lakehouse, "orders", partial(apply_orders, lakehouse))
+    return start_bronze_stream(lakehouse, "orders", files_per_batch, poll_every, follow_up)
 
 
 def start_refund_match_stream(
     lakehouse: Lakehouse, files_per_batch: int = FILES_PER_BATCH, poll_every: str | None = None
-) -> StreamingQuery:
-    """Upsert landing payments and refunds into Silver, and refresh their matches each time.
-
-    Both file streams feed one query, so the table of matches has a single writer.
-    """
-    tables = {feed: lakehouse.declare_silver(feed) for feed in ("payments", "refunds")}
-    refresh_refund_matches(lakehouse)
-
-    def open_labelled(feed: str) -> DataFrame:
-        files = lakehouse.source(feed, files_per_batch).open(lakehouse.spark)
-        return files.withColumn("feed", F.lit(feed))
+) -> StreamGroup:
+    """Take landing payments and refunds to Silver and to the table of their matches."""
+    align_refund_matches(lakehouse)
+    one_writer = threading.Lock()
 
-    def upsert(feed: str, batch: DataFrame, progress: Progress) -> None:
-        rows = FEEDS[feed].parse_expected(batch.where(F.col("feed") == feed))
-        SILVER[feed].upsert(tables[feed], rows, progress)
+    def start(feed: str) -> StreamingQuery:
+        def follow_up() -> None:
+            with one_writer:
+                update_silver(lakehouse, feed, partial(apply_billing, lakehouse, feed))
 
-    def store(batch: DataFrame, progress: Progress) -> None:
-        upserts = [Task(feed, partial(upsert, feed, batch, progress)) for feed in tables]
-        run_tasks(batch.sparkSession, upserts)
-        refresh_refund_matches(lakehouse)
+        return start_bronze_stream(lakehouse, feed, files_per_batch, poll_every, follow_up)
 
-    both = stack(map(open_labelled, tables))
-    return for_each_batch(both, lakehouse.checkpoint("live_refund_matches"), store, poll_every)
+    return StreamGroup([start("payments"), start("refunds")])

@@ -6,7 +6,7 @@ again at any time and after any failure.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -20,8 +20,9 @@ from tillhouse.plans import gold, quality
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.gold import CUSTOMER_MART, SALES_MART
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.plans.live import start_bronze_stream
-from tillhouse.plans.silver import SILVER
+from tillhouse.plans.live import start_bronze_stream, update_silver
+from tillhouse.plans.running_sales import rebuild_sales_mart
+from tillhouse.plans.sql_functions import register_functions
 from tillhouse.plans.tasks import Task, run_tasks
 from tillhouse.sources.storage import make_folder
 from tillhouse.streaming.ingest import FILES_PER_BATCH
@@ -69,14 +70,15 @@ def nightly_tasks(lakehouse: Lakehouse, run_time: datetime | None = None) -> lis
         tasks += [bronze, silver]
     profiles = ["silver_customers", "silver_addresses"]
     tasks.append(task(f"gold_{CUSTOMER_MART}", publish_customer_mart, needs=profiles))
-    tasks.append(task(f"gold_{SALES_MART}", publish_sales_mart, needs=["silver_orders"]))
-    run_id, everything = uuid.uuid4().hex[:12], [earlier.name for earlier in tasks]
+    tasks.append(task(f"gold_{SALES_MART}", rebuild_sales_mart, needs=["silver_orders"]))
+    run_id, everything = time.time_ns(), [earlier.name for earlier in tasks]
     return [*tasks, task(CHECKS, log_checks, run_time, run_id, needs=everything)]
 
 
 def create_tables(lakehouse: Lakehouse) -> None:
-    """Create the layers' schemas, the landing folders and the Bronze tables, where missing."""
+    """Create the schemas, the SQL functions, the landing folders and the Bronze tables."""
     lakehouse.create_schemas()
+    register_functions(lakehouse.spark, lakehouse.schema_name("silver"))
     for name, feed in FEEDS.items():
         make_folder(lakehouse.spark, lakehouse.landing_folder(name))
         lakehouse.bronze_table(name).create(feed.file_format.declared_schema())
@@ -87,28 +89,13 @@ def load_bronze(lakehouse: Lakehouse, feed: str, files_per_batch: int = FILES_PE
     start_bronze_stream(lakehouse, feed, files_per_batch).awaitTermination()
 
 
-def update_silver(lakehouse: Lakehouse, feed: str) -> None:
-    """Upsert the Bronze batches that Silver has not taken yet. Older ones are not read again."""
-    bronze, silver = lakehouse.bronze_table(feed), lakehouse.silver_table(feed)
-    loaded = bronze.contents()
-    if waiting := loaded.changed_since(silver.progress("bronze")):
-        SILVER[feed].upsert(silver, bronze.read(waiting, loaded), {"bronze": loaded.version})
-    else:
-        lakehouse.declare_silver(feed)
-
-
 def publish_customer_mart(lakehouse: Lakehouse) -> None:
     """Replace the customer mart from stored Silver."""
     mart = gold.customer_mart(lakehouse.silver("customers"), lakehouse.silver("addresses"))
     lakehouse.gold_table(CUSTOMER_MART).replace(mart)
 
 
-def publish_sales_mart(lakehouse: Lakehouse) -> None:
-    """Replace the sales mart from stored Silver."""
-    lakehouse.gold_table(SALES_MART).replace(gold.sales_mart(lakehouse.silver("orders")))
-
-
-def log_checks(lakehouse: Lakehouse, run_time: datetime | None, run_id: str) -> DataFrame:
+def log_checks(lakehouse: Lakehouse, run_time: datetime | None, run_id: int) -> DataFrame:
     """Check stored Silver and log the results, once per ``run_id``."""
     results = quality.check_silver(lakehouse)
     return quality.log_results(lakehouse.audit_table(), results, run_time, run_id)

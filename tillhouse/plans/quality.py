@@ -110,19 +110,18 @@ def log_results(
     log: AppendTable,
     results: DataFrame,
     run_time: datetime | None = None,
-    run_id: str | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Append the results to the log under one ``run_timestamp``, and return the stored rows.
+    """Append the results to the log under one ``run_timestamp``, and return this run's rows.
 
-    The time is now unless it is given; one without a zone is taken as UTC. A retry with the same
-    ``run_id`` logs nothing more.
+    The time is now unless it is given; one without a zone is taken as UTC. ``run_id`` grows from
+    run to run, and a retry with the same one logs nothing more.
     """
     run_time = run_time or datetime.now(timezone.utc)
     stamp = F.lit(run_time if run_time.tzinfo else run_time.replace(tzinfo=timezone.utc))
     # A run has one row per check, so one file holds them all.
     stamped = results.withColumn("run_timestamp", stamp).repartition(1)
-    log.append(stamped, {f"run {run_id}": 1} if run_id else None)
-    return log.last_batch()
+    return log.append(stamped, {"run": run_id} if run_id else None)
 
 
 def enforce(results: DataFrame) -> None:

@@ -1,7 +1,8 @@
 """A stored table of each refund with its payment, kept current from changes to Silver.
 
-A refund may land before its payment, and either may be corrected later. So refunds are matched
-again whenever their own partition of Silver, or that of their payment, has been rewritten.
+A refund may land before its payment, and either may be corrected later. So a refund is matched
+again whenever it or its payment lands. The table notes the Silver batches that it shows, and is
+rebuilt if it has missed one.
 """
 
 from __future__ import annotations
@@ -9,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, split_by_keys
 from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.silver import SILVER
 from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.tables import Progress
+
+_FEEDS = ("payments", "refunds")
 
 
 def refund_match_table(lakehouse: Lakehouse) -> KeyedTable:
@@ -37,22 +42,31 @@ def match_refunds(refunds: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def refresh_refund_matches(lakehouse: Lakehouse) -> None:
-    """Apply what has changed in Silver payments and refunds since the last refresh."""
-    payments, refunds = lakehouse.silver_table("payments"), lakehouse.silver_table("refunds")
-    matches = refund_match_table(lakehouse)
-    paid, refunded = payments.contents(), refunds.contents()
+def align_refund_matches(lakehouse: Lakehouse) -> None:
+    """Create the tables where they are missing, and make the matches show Silver."""
+    payments, refunds = map(lakehouse.declare_silver, _FEEDS)
+    matches, shown = refund_match_table(lakehouse), _silver_batches(lakehouse)
+    if not matches.marker().has_reached(shown):
+        matches.replace(match_refunds(refunds.read(), payments.read()), shown)
 
-    stale = set(refunded.changed_since(matches.progress("refunds")))
-    if others := refunded.partitions.keys() - stale:
-        rewritten = paid.changed_since(matches.progress("payments"))
-        payment_changed = payments.partitioning.value.isin(rewritten)
-        stale.update(refunds.partitions_of(refunds.read(others, refunded).where(payment_changed)))
 
-    to_match = refunds.read(stale, refunded)
-    matched = match_refunds(to_match, payments.read(payments.partitions_of(to_match), paid))
-    if stale:
-        progress = {"payments": paid.version, "refunds": refunded.version}
-        matches.replace_partitions(stale, matched, progress)
+def apply_billing(
+    lakehouse: Lakehouse, feed: str, bronze: DataFrame, progress: Progress | None = None
+) -> None:
+    """Upsert Bronze payments or refunds into Silver, and match the refunds that they bear on."""
+    align_refund_matches(lakehouse)
+    payments, refunds = map(lakehouse.silver_table, _FEEDS)
+    SILVER[feed].upsert(lakehouse.silver_table(feed), bronze, progress)
+    if feed == "refunds":
+        affected = refunds.rows_matching(bronze)
     else:
-        matches.create(matched.schema)
+        affected, _ = split_by_keys(refunds.read(), bronze, payments.keys, bronze.count())
+    refund_match_table(lakehouse).merge(
+        affected,
+        lambda _stale, rows: match_refunds(rows, payments.rows_matching(rows)),
+        _silver_batches(lakehouse),
+    )
+
+
+def _silver_batches(lakehouse: Lakehouse) -> Progress:
+    return {feed: lakehouse.silver_table(feed).marker().batch for feed in _FEEDS}

@@ -1,94 +1,47 @@
-"""The sales mart kept current from changes, where rebuilding it after each batch costs too much.
+"""Keeping the sales mart current from changes, where rebuilding it after each batch costs too much.
 
-All items of an order lie in one partition of Silver. So the mart changes by what the rewritten
-partitions add now, less what they added before, and that holds for the count of orders too. A
-refresh reads those partitions alone and rewrites only the months that change.
+The customers and months that a batch's items had before and have now are computed again from
+Silver, and only their months of the mart are rewritten. The mart notes the Silver batch that it
+shows. If it has missed one, as after a stop between the two writes, it is rebuilt first.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.functions.columns import sum_or_zero
-from tillhouse.plans.gold import SALES_KEY, sold_items
+from tillhouse.operators.joins import split_by_keys
+from tillhouse.plans import gold
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.sources.keyed import KeyedTable, Partitioning
-
-_TOTALS = ("total_orders", "total_items", "total_amount")
-# Sums that can be added to and taken from. The counts of rows tell an empty sum from a zero.
-_TALLIES = (*_TOTALS, "item_rows", "rows_with_quantity", "rows_with_amount")
-_SCHEMA = "customer_id bigint, transaction_month string, " + ", ".join(
-    f"{name} bigint" for name in _TALLIES
-)
-_BY_MONTH = Partitioning("month", "nvl(try_cast(replace(transaction_month, '-') AS INT), -1)")
-
-
-def running_sales_table(lakehouse: Lakehouse) -> KeyedTable:
-    """The stored tallies per customer and month, partitioned by month."""
-    return lakehouse.keyed_table("gold", "order_summary_running", SALES_KEY, _BY_MONTH)
-
-
-def read_running_sales(lakehouse: Lakehouse) -> DataFrame:
-    """The running mart, with the rows and columns of the rebuilt one."""
-    return running_sales_table(lakehouse).read().select(*SALES_KEY, *_TOTALS)
-
-
-def refresh_running_sales(lakehouse: Lakehouse) -> None:
-    """Apply what has changed in Silver orders since the last refresh."""
-    silver, mart = lakehouse.silver_table("orders"), running_sales_table(lakehouse)
-    now, applied = silver.contents(), mart.progress("silver")
-    changed, progress = now.changed_since(applied), {"silver": now.version}
-    if not changed:
-        mart.create(_SCHEMA)
-    elif applied == 0 or 2 * len(changed) >= len(now.partitions):
-        # Reading these partitions in both their states would cost more than reading all once.
-        tallies = _tallies(silver.read(at=now).withColumn("sign", F.lit(1)))
-        mart.replace_partitions(mart.contents().partitions, tallies, progress)
-    else:
-        added = silver.read(changed, now).withColumn("sign", F.lit(1))
-        removed = silver.read(changed, silver.contents(applied)).withColumn("sign", F.lit(-1))
-        mart.merge(_tallies(added.unionByName(removed)), _add, progress)
-
+from tillhouse.plans.silver import SILVER
+from tillhouse.sources.scratch import cached
+from tillhouse.sources.tables import Progress
 
-def _tallies(signed_items: DataFrame) -> DataFrame:
-    """What items add to each group, or with the ``sign`` -1 take from it, where that is not 0."""
-    sign = F.col("sign")
 
-    def signed_sum(term: Column) -> Column:
-        return sum_or_zero(sign * term.cast("bigint"))
+def rebuild_sales_mart(lakehouse: Lakehouse) -> None:
+    """Replace the sales mart from stored Silver."""
+    shown = {"silver": lakehouse.silver_table("orders").marker().batch}
+    lakehouse.sales_table().replace(gold.sales_mart(lakehouse.silver("orders")), shown)
 
-    # 1 for an order that has appeared in the group, -1 for one that has left, otherwise 0.
-    presence = F.signum(F.max(sign) + F.min(sign)).cast("bigint")
-    per_order = (
-        sold_items(signed_items)
-        .groupBy(*SALES_KEY, "order_id")
-        .agg(
-            F.when(F.col("order_id").isNull(), 0).otherwise(presence).alias("total_orders"),
-            signed_sum(F.col("quantity")).alias("total_items"),
-            signed_sum(F.col("amount")).alias("total_amount"),
-            F.sum(sign).alias("item_rows"),
-            signed_sum(F.col("quantity").isNotNull()).alias("rows_with_quantity"),
-            signed_sum(F.col("amount").isNotNull()).alias("rows_with_amount"),
-        )
-    )
-    return _summed(per_order.where(reduce(or_, (F.col(name) != 0 for name in _TALLIES))))
 
+def align_sales_mart(lakehouse: Lakehouse) -> None:
+    """Create Silver orders and the mart where they are missing, and make the mart show Silver."""
+    silver = lakehouse.declare_silver("orders")
+    if lakehouse.sales_table().progress("silver") != silver.marker().batch:
+        rebuild_sales_mart(lakehouse)
 
-def _add(stored: DataFrame, differences: DataFrame) -> DataFrame:
-    return _summed(stored.unionByName(differences)).where(F.col("item_rows") > 0)
 
+def apply_orders(lakehouse: Lakehouse, lines: DataFrame, progress: Progress | None = None) -> None:
+    """Upsert Bronze order lines into Silver, and bring the sales mart up to date."""
+    align_sales_mart(lakehouse)
+    rule, silver = SILVER["orders"], lakehouse.silver_table("orders")
 
-def _summed(tallies: DataFrame) -> DataFrame:
-    def null_if_empty(total: str, terms: str) -> Column:
-        return F.when((F.col(terms) != 0) | (F.col(total) != 0), F.col(total))
+    def recomputed(_stale: DataFrame, groups: DataFrame) -> DataFrame:
+        dated = lakehouse.silver("orders").select("*", gold.transaction_month())
+        return gold.sales_mart(split_by_keys(dated, groups, gold.SALES_KEY, groups.count())[0])
 
-    return (
-        tallies.groupBy(*SALES_KEY)
-        .agg(*(sum_or_zero(name).alias(name) for name in _TALLIES))
-        .withColumn("total_items", null_if_empty("total_items", "rows_with_quantity"))
-        .withColumn("total_amount", null_if_empty("total_amount", "rows_with_amount"))
-    )
+    with cached(rule.candidates(lines)) as versions:
+        replaced = silver.rows_matching(versions)
+        rule.store(silver, versions, progress)
+        sold = gold.sold_items(replaced.unionByName(versions))
+        groups = sold.select(*gold.SALES_KEY).distinct()
+        lakehouse.sales_table().merge(groups, recomputed, {"silver": silver.marker().batch})

@@ -10,15 +10,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_null
 from tillhouse.functions.temporal import utc_clock, utc_day
 from tillhouse.functions.text import decode, piece
-from tillhouse.operators.joins import look_up
 from tillhouse.operators.latest import greatest_per_key, latest_per_key
-from tillhouse.operators.reshape import conform, pivot_greatest
+from tillhouse.operators.reshape import conform, pivot_greatest, stack
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.orders import ITEM_KEY, line_items
 from tillhouse.sources.keyed import KeyedTable
@@ -31,10 +30,8 @@ ADDRESS_TYPES = ("shipping", "billing")
 ADDRESS_PARTS = ("address_line_1", "city", "state", "postcode")
 
 # Columns that a stored table keeps beside the data, to weigh later batches against it.
-_BOOKKEEPING = ("landed_on", "file_path", "path")
-
-# So many file paths take some 20 MB. More of them are joined with a shuffle.
-_BROADCAST_PATHS = 100_000
+_ORIGIN = ("source_file", "file_path")
+_BOOKKEEPING = ("landed_on", "path", *_ORIGIN)
 
 
 @dataclass(frozen=True)
@@ -52,7 +49,7 @@ class SilverRule:
 
     def clean(self, bronze: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The Silver rows that these Bronze rows give, with all columns or just the named ones."""
-        rows = self.prepare(FEEDS[self.feed].expected(bronze)).drop("file_path")
+        rows = self.prepare(FEEDS[self.feed].expected(bronze)).drop(*_ORIGIN)
         if not columns:
             return without_bookkeeping(self._current(rows))
         # Ties are broken in column order, so what comes after the last wanted column cannot
@@ -64,33 +61,57 @@ class SilverRule:
     def candidates(self, bronze: DataFrame) -> DataFrame:
         """All versions that these Bronze rows hold, with the columns of the stored table."""
         rows = self.prepare(FEEDS[self.feed].expected(bronze))
-        if "file_path" not in rows.columns:
-            return rows
-        return rows.withColumn("file_path", F.when(any_null(self.keys), F.col("file_path")))
+        origin = (name for name in _ORIGIN if name in rows.columns)
+        return rows.withColumns({name: F.when(any_null(self.keys), F.col(name)) for name in origin})
 
     def upsert(
         self, table: KeyedTable, bronze: DataFrame, progress: Progress | None = None
     ) -> None:
         """Merge whole files of Bronze rows into the table, or create it. Nothing is deleted."""
-        if table.contents().partitions:
-            table.merge(self.candidates(bronze), self._combine, progress)
+        self.store(table, self.candidates(bronze), progress)
+
+    def store(self, table: KeyedTable, candidates: DataFrame, progress: Progress | None) -> None:
+        """The same for rows that have been through ``candidates``."""
+        if table.marker().folders:
+            table.merge(candidates, self._resolve, progress)
         else:
-            table.replace_partitions([], self._current(self.candidates(bronze)), progress)
+            table.replace(self._current(candidates), progress)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.newest_by:
-            return latest_per_key(rows, self.keys, self.newest_by)
+            return latest_per_key(rows, self.keys, self.newest_by, spread=False)
         return greatest_per_key(rows, self.keys)
 
-    def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def _resolve(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        both, keyless = stored.unionByName(incoming), any_null(self.keys)
         if "file_path" not in incoming.columns:
-            return self._current(stored.unionByName(incoming))
-        # A row without a key can be recognised only by its file: those of a known file are stored.
-        known_files = stored.where(F.col("file_path").isNotNull()).select("file_path").distinct()
-        if known_files.count() <= _BROADCAST_PATHS:
-            known_files = F.broadcast(known_files)
-        unseen = look_up(incoming, known_files, ["file_path"], "left_anti")
-        return self._current(stored.unionByName(unseen))
+            return self._current(both)
+        unkeyed = _each_file_once(stored.where(keyless), incoming.where(keyless))
+        return self._current(both.where(~keyless)).unionByName(unkeyed)
+
+
+def _each_file_once(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Rows without a key, each as often as its file holds it, however often the file has come.
+
+    A file is known by its day and name. It comes whole from the archive, without a ``file_path``,
+    or from Bronze in pieces that each have one and may be in different batches. Rows from the
+    archive stand in for the pieces that are still to come.
+    """
+    content = [name for name in stored.columns if name != "file_path"]
+    sides = (rows.withColumn("_new", F.lit(new)) for new, rows in enumerate((stored, incoming)))
+    counts = (F.sum(1 - F.col("_new")).alias("_stored"), F.sum("_new").alias("_incoming"))
+    in_file, archived = Window.partitionBy(*content), F.col("file_path").isNull()
+    seen = F.greatest("_stored", "_incoming")
+    in_pieces = F.sum(F.when(archived, 0).otherwise(seen)).over(in_file)
+    whole = F.greatest(F.sum("_stored").over(in_file), "_incoming")
+    return (
+        stack(sides)
+        .groupBy(*stored.columns)
+        .agg(*counts)
+        .withColumn("_copies", F.when(archived, whole - in_pieces).otherwise(seen).cast("int"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies"))))
+        .select(*stored.columns)
+    )
 
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:
@@ -121,10 +142,6 @@ def _cards_by_file_name(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _order_items(bronze: DataFrame) -> DataFrame:
-    return line_items(bronze.drop("source_file"))
-
-
 def _decoded_payments(bronze: DataFrame) -> DataFrame:
     paid_at = F.col("payment_date")
     return bronze.select(
@@ -135,7 +152,7 @@ def _decoded_payments(bronze: DataFrame) -> DataFrame:
         decode(F.col("payment_status"), PAYMENT_STATUSES).alias("payment_status"),
         "payment_method",
         "landed_on",
-        "file_path",
+        *_ORIGIN,
     )
 
 
@@ -151,7 +168,7 @@ def _unpacked_refunds(bronze: DataFrame) -> DataFrame:
         piece(packed, ":", 0).alias("refund_reason"),
         piece(packed, ":", 1).alias("refund_source"),
         "landed_on",
-        "file_path",
+        *_ORIGIN,
     )
 
 
@@ -161,7 +178,7 @@ SILVER = {
         SilverRule("customers", ("customer_id",), _typed_profiles, ("created_timestamp",)),
         SilverRule("addresses", ("customer_id",), _wide_addresses),
         SilverRule("memberships", ("customer_id",), _cards_by_file_name, ("landed_on", "path")),
-        SilverRule("orders", ITEM_KEY, _order_items, ("landed_on",)),
+        SilverRule("orders", ITEM_KEY, line_items, ("landed_on",)),
         SilverRule("payments", ("payment_id",), _decoded_payments, ("landed_on",)),
         SilverRule("refunds", ("refund_id",), _unpacked_refunds, ("landed_on",)),
     )

@@ -1,75 +1,119 @@
-"""The numbers behind each visual of the revenue dashboard."""
+"""The numbers behind each visual of the revenue dashboard.
 
-from __future__ import annotations
+Every visual takes the two slicers: ``months``, a range of ``yyyy-MM`` with both ends included, and
+billing ``states``. A slicer that is None filters nothing.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.source import Source, layers_of
+from tillhouse.plans.gold import CUSTOMER_MART
+from tillhouse.queries.source import Source, lakehouse_for, layers_of
 from tillhouse.reports import dashboard
+from tillhouse.reports.dashboard import Months, States
+
+_WINTER = ("2024-10", "2025-03")
+_HOME_STATES = ("Valdrenn", "Osmerra", "Tirhollow")
 
 
-def dashboard_sales_model(spark: SparkSession, source: Source) -> DataFrame:
+def dashboard_sales_model(
+    spark: SparkSession, source: Source, months: Months = None, states: States = None
+) -> DataFrame:
     """Monthly sales with a real date and their customer's name, email and billing state."""
     layers = layers_of(spark, source)
-    return dashboard.sales_model(layers.sales_mart(), layers.customer_mart())
+    model = dashboard.sales_model(layers.sales_mart(), layers.customer_mart())
+    return dashboard.sliced(model, months, states)
 
 
-def kpi_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """The six base measures over all sales."""
-    return dashboard.measure(layers_of(spark, source).sales_mart())
+def dashboard_refresh(
+    spark: SparkSession, source: Source, months: Months = _WINTER, states: States = _HOME_STATES
+) -> DataFrame:
+    """All visuals at once from the two stored marts. An archive's marts are stored first."""
+    layers, lakehouse = layers_of(spark, source), lakehouse_for(spark, source)
+    if lakehouse is not layers:
+        lakehouse.gold_table(CUSTOMER_MART).replace(layers.customer_mart())
+        lakehouse.sales_table().replace(layers.sales_mart())
+    return dashboard.all_visuals(dashboard_sales_model(spark, lakehouse, states=states), months)
 
 
-def kpi_cards(
-    spark: SparkSession, source: Source, months: tuple[str, str] = ("2024-07", "2024-12")
+def kpi_totals(
+    spark: SparkSession, source: Source, months: Months = None, states: States = None
 ) -> DataFrame:
-    """The four headline cards for a range of months."""
-    sales = dashboard.sliced(layers_of(spark, source).sales_mart(), months)
-    return dashboard.measure(sales, dashboard.CARDS)
+    """The six base measures."""
+    return dashboard.measure(_sales(spark, source, months, states))
 
 
-def kpi_sliced(
+def kpi_cards(
     spark: SparkSession,
     source: Source,
-    months: tuple[str, str] = ("2024-10", "2025-03"),
-    states: Sequence[str] = ("Valdrenn", "Osmerra", "Tirhollow"),
+    months: Months = ("2024-07", "2024-12"),
+    states: States = None,
+) -> DataFrame:
+    """The four headline cards."""
+    return dashboard.measure(_sales(spark, source, months, states), dashboard.CARDS)
+
+
+def kpi_sliced(
+    spark: SparkSession, source: Source, months: Months = _WINTER, states: States = _HOME_STATES
 ) -> DataFrame:
-    """The six base measures for a range of months and some billing states."""
-    model = dashboard_sales_model(spark, source)
-    return dashboard.measure(dashboard.sliced(model, months, states))
+    """The six base measures, with both slicers set by default."""
+    return kpi_totals(spark, source, months, states)
 
 
-def kpi_month_state_grid(spark: SparkSession, source: Source) -> DataFrame:
+def kpi_month_state_grid(
+    spark: SparkSession, source: Source, months: Months = None, states: States = None
+) -> DataFrame:
     """The six base measures for every month and billing state, with subtotals."""
-    return dashboard.month_state_grid(dashboard_sales_model(spark, source))
+    return dashboard.month_state_grid(dashboard_sales_model(spark, source, months, states))
 
 
-def revenue_by_month(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_by_month(
+    spark: SparkSession, source: Source, months: Months = None, states: States = None
+) -> DataFrame:
     """The revenue trend by calendar month."""
-    return dashboard.monthly_revenue(layers_of(spark, source).sales_mart())
+    return dashboard.monthly_revenue(_sales(spark, source, months, states))
 
 
-def kpi_revenue_mom(spark: SparkSession, source: Source) -> DataFrame:
-    """Each month's change in revenue against the calendar month before, as a fraction."""
-    return dashboard.month_over_month(layers_of(spark, source).sales_mart())
+def kpi_revenue_mom(
+    spark: SparkSession, source: Source, months: Months = None, states: States = None
+) -> DataFrame:
+    """Each month's change in revenue against the month before, even one outside the range."""
+    return dashboard.month_over_month(_sales(spark, source, None, states), months)
 
 
-def revenue_by_state(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_by_state(
+    spark: SparkSession, source: Source, months: Months = None, states: States = None
+) -> DataFrame:
     """Revenue by the customer's billing state; null collects the sales without one."""
-    model = dashboard_sales_model(spark, source)
+    model = dashboard_sales_model(spark, source, months, states)
     return dashboard.measure(model, ["total_revenue"], by=["billing_state"])
 
 
-def top_customers(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def top_customers(
+    spark: SparkSession,
+    source: Source,
+    count: int = 10,
+    months: Months = None,
+    states: States = None,
+) -> DataFrame:
     """The customer names with the most revenue."""
-    return dashboard.best_customers(dashboard_sales_model(spark, source), count)
+    return dashboard.best_customers(dashboard_sales_model(spark, source, months, states), count)
 
 
-def customer_detail(spark: SparkSession, source: Source) -> DataFrame:
+def customer_detail(
+    spark: SparkSession, source: Source, months: Months = None, states: States = None
+) -> DataFrame:
     """The drill-down table: orders and revenue by customer name and email."""
     return dashboard.measure(
-        dashboard_sales_model(spark, source),
+        dashboard_sales_model(spark, source, months, states),
         ["total_orders", "total_revenue", "revenue_per_customer"],
         by=["customer_name", "email"],
     )
+
+
+def _sales(spark: SparkSession, source: Source, months: Months, states: States) -> DataFrame:
+    """The sliced sales. Customers are joined only if a state has to be known."""
+    if states is None:
+        return dashboard.sliced(layers_of(spark, source).sales_mart(), months)
+    return dashboard_sales_model(spark, source, months, states)

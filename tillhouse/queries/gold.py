@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import changed_rows
 from tillhouse.plans.archive import Archive
-from tillhouse.plans.gold import CUSTOMER_MART, SALES_KEY, SALES_MART
+from tillhouse.plans.gold import CUSTOMER_MART, SALES_KEY
 from tillhouse.plans.lakehouse import Lakehouse
-from tillhouse.plans.running_sales import read_running_sales, refresh_running_sales
-from tillhouse.plans.silver import SILVER
+from tillhouse.plans.running_sales import apply_orders
 from tillhouse.queries.rehearsal import NEW_YEAR
 
 
@@ -30,7 +29,7 @@ def gold_order_summary_monthly(
 ) -> DataFrame:
     """Replace the sales mart, the totals per customer and month, and return it as stored."""
     lakehouse = lakehouse or Lakehouse.scratch(spark)
-    lakehouse.gold_table(SALES_MART).replace(Archive(spark, archive_dir).sales_mart())
+    lakehouse.sales_table().replace(Archive(spark, archive_dir).sales_mart())
     return lakehouse.sales_mart()
 
 
@@ -41,9 +40,8 @@ def gold_incremental_refresh(
     lakehouse = Lakehouse.scratch(spark)
     marts = []
     for deliveries in Archive(spark, archive_dir).split_at(since):
-        SILVER["orders"].upsert(lakehouse.silver_table("orders"), deliveries.bronze("orders"))
-        refresh_running_sales(lakehouse)
-        marts.append(read_running_sales(lakehouse))
+        apply_orders(lakehouse, deliveries.bronze("orders"))
+        marts.append(lakehouse.sales_mart())
     totals = (
         F.col(f"{side}.total_{name}").alias(f"{side}_{name}")
         for side in ("old", "new")

@@ -16,6 +16,8 @@ from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.layers import Layers
 from tillhouse.queries.source import Source, lakehouse_for, layers_of
 from tillhouse.reports import losses, reconciliation
+from tillhouse.reports.restatements import restatements
+from tillhouse.reports.settlement import order_payments
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +99,18 @@ def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     return reconciliation.disputed_totals(layers_of(spark, source).silver("orders", columns))
 
 
+def order_payment_reconciliation(
+    spark: SparkSession, source: Source, within_seconds: int = 3600
+) -> DataFrame:
+    """Sales never paid or paid twice, and charges without a sale or without an order."""
+    return order_payments(layers_of(spark, source), within_seconds)
+
+
+def revenue_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """How each delivery of orders changed each month's revenue, which the mart no longer shows."""
+    return restatements(layers_of(spark, source).bronze("orders"))
+
+
 def late_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """How late the rows of each delivery of orders, payments and refunds were."""
     return reconciliation.delivery_delays(reconciliation.event_times(layers_of(spark, source)))

@@ -1,4 +1,4 @@
-"""Upserting batches and exporting extracts."""
+"""Upserting batches, exporting extracts and storing functions."""
 
 from __future__ import annotations
 
@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.plans.archive import Archive
 from tillhouse.plans.feeds import FEEDS
 from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.silver import SILVER
+from tillhouse.plans.sql_functions import register_functions
 from tillhouse.queries.rehearsal import NEW_YEAR
 from tillhouse.sources.export import export_csv, read_export
 from tillhouse.sources.scratch import new_scratch_path
-from tillhouse.sources.upsert import AmbiguousUpsertError, ambiguous_keys, read_outcomes, upsert
+from tillhouse.sources.upsert import (
+    AmbiguousUpsertError,
+    ambiguous_keys,
+    upsert,
+    upsert_by_name,
+    upsert_with_outcomes,
+)
 
 
 def upsert_payments_batch(
@@ -43,6 +51,45 @@ def upsert_conflicts(spark: SparkSession, archive_dir: str, since: date = NEW_YE
     return ambiguous_keys(earlier, later, table.keys).limit(0)
 
 
+def upsert_existing_table(
+    spark: SparkSession, archive_dir: str, since: date = NEW_YEAR
+) -> DataFrame:
+    """Store the earlier addresses as an ordinary table, and upsert the later ones by its name."""
+    parts = Archive(spark, archive_dir).split_at(since)
+    earlier, later = (part.rows("addresses").drop("source_file") for part in parts)
+    lakehouse = Lakehouse.scratch(spark)
+    lakehouse.create_schemas()
+    name = lakehouse.table_name("silver", "address_book")
+    earlier.write.saveAsTable(name, "parquet")
+    upsert_by_name(name, later, ["customer_id", "address_type"], newest_by=["landed_on"])
+    return spark.table(name)
+
+
+def catalog_sql_functions(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Store two tables and the SQL functions; count payments in a session without any set-up."""
+    archive, lakehouse = Archive(spark, archive_dir), Lakehouse.scratch(spark)
+    customers, payments = lakehouse.silver_table("customers"), lakehouse.bronze_table("payments")
+    SILVER["customers"].upsert(customers, archive.bronze("customers"))
+    payments.append(archive.rows("payments"))
+    register_functions(spark, schema := lakehouse.schema_name("silver"))
+    return spark.newSession().sql(
+        f"""
+        WITH counted AS (
+            SELECT customer_id,
+                   {schema}.get_payment_status(try_cast(payment_status AS INT)) AS status,
+                   count(*) AS payment_rows
+            FROM {payments.name}
+            GROUP BY 1, 2
+        ), named AS (
+            SELECT customer_id, split(trim(customer_name), ' ', 2) AS parts FROM {customers.name}
+        )
+        SELECT customer_id, status AS payment_status,
+               {schema}.get_full_name(get(parts, 0), get(parts, 1)) AS full_name, payment_rows
+        FROM counted LEFT JOIN named USING (customer_id)
+        """
+    )
+
+
 def export_refunds_csv(
     spark: SparkSession, archive_dir: str, single_file: bool = False
 ) -> DataFrame:
@@ -58,5 +105,4 @@ def _upsert_later_into_earlier(archive: Archive, feed: str, since: date) -> Data
     earlier, later = archive.split_at(since)
     table = Lakehouse.scratch(archive.spark).silver_table(feed)
     upsert(table, earlier.silver(feed))
-    upsert(table, later.silver(feed), record_outcomes=True)
-    return read_outcomes(table)
+    return upsert_with_outcomes(table, later.silver(feed))

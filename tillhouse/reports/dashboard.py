@@ -11,8 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.temporal import month_start
+from tillhouse.functions.temporal import month_of, month_start
 from tillhouse.operators.ranking import first_rows
+from tillhouse.operators.reshape import stack
+
+Months = tuple[str, str] | None
+States = Sequence[str] | None
 
 MEASURES = (
     "total_revenue",
@@ -50,9 +54,7 @@ def sales_model(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return dated.join(attributes, "customer_id", "left")
 
 
-def sliced(
-    sales: DataFrame, months: tuple[str, str] | None = None, states: Sequence[str] | None = None
-) -> DataFrame:
+def sliced(sales: DataFrame, months: Months = None, states: States = None) -> DataFrame:
     """The rows within a range of ``yyyy-MM`` months, both included, and of some billing states."""
     if months is not None:
         sales = sales.where(F.col("transaction_month").between(*months))
@@ -74,23 +76,43 @@ def monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def month_over_month(sales: DataFrame) -> DataFrame:
+def month_over_month(sales: DataFrame, months: Months = None) -> DataFrame:
     """Each month's revenue against that of the calendar month before; null after a gap."""
     # The window sees one row per month. A frame by value, unlike lag, does not reach over a gap.
     month = F.year("month_date") * 12 + F.month("month_date")
     previous = F.max("total_revenue").over(Window.orderBy(month).rangeBetween(-1, -1))
     change = F.try_divide(F.col("total_revenue") - F.col("previous_revenue"), "previous_revenue")
     compared = monthly_revenue(sales).withColumn("previous_revenue", previous)
+    if months is not None:
+        compared = compared.where(month_of(F.col("month_date")).between(*months))
     return compared.withColumn("revenue_mom", change)
 
 
-def best_customers(model: DataFrame, count: int = 10) -> DataFrame:
+def best_customers(
+    model: DataFrame, count: int = 10, names: Sequence[str] = ("total_revenue",)
+) -> DataFrame:
     """The customer names with the most revenue. Namesakes count as one, as on the chart's axis."""
-    revenue = measure(model, ["total_revenue"], by=["customer_name"])
+    revenue = measure(model, names, by=["customer_name"])
     order = [F.desc_nulls_last("total_revenue"), F.asc_nulls_first("customer_name")]
     return first_rows(revenue, count, order, "revenue_rank")
 
 
+def all_visuals(model: DataFrame, months: Months = None) -> DataFrame:
+    """All measures for each group of each ``visual``: cards, month, state, top and detail."""
+    chosen = sliced(model, months)
+    trend = month_over_month(model, months).select("month_date", "revenue_mom")
+    visuals = {
+        "cards": measure(chosen),
+        "month": measure(chosen, by=["month_date"]).join(trend, "month_date", "left"),
+        "state": measure(chosen, by=["billing_state"]),
+        "top": best_customers(chosen, names=MEASURES),
+        "detail": measure(chosen, by=["customer_name", "email"]),
+    }
+    rows = stack(groups.withColumn("visual", F.lit(name)) for name, groups in visuals.items())
+    dimensions = ("month_date", "billing_state", "customer_name", "email")
+    return rows.select("visual", *dimensions, *MEASURES, "revenue_rank", "revenue_mom")
+
+
 def month_state_grid(model: DataFrame) -> DataFrame:
     """All measures by month, by billing state, by both and in total; ``grain`` says which."""
     grain = F.lit(["month_state", "month", "state", "all"])[F.grouping_id().cast("int")]

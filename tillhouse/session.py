@@ -14,6 +14,9 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run of the nightly job generates far more classes than the 100 that Spark would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark would read 32 small files per task at most, and list each folder in a task of its own.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 
@@ -25,18 +28,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
-
-
-def expect_small_files(spark: SparkSession) -> None:
-    """Tune two settings for landing zones, unless the session has set them itself.
-
-    Out of the box Spark lists each path in a task of its own and reads 32 files per task at
-    most. For thousands of card images that is nearly all overhead.
-    """
-    listing_tasks = max(8, spark.sparkContext.defaultParallelism)
-    for key, value in {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-        "spark.sql.files.openCostInBytes": 256 * 1024,
-    }.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, str(value))

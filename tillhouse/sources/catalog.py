@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.functions.columns import quote_name, quote_text
+from tillhouse.sources import storage
 
-_SHOWN = "tillhouse.version"
+_SHOWN = "tillhouse.batch"
 
 
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
@@ -18,17 +21,48 @@ def create_schema(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quote_text(location)}")
 
 
+def rewrite_table(name: str, rows: DataFrame) -> None:
+    """Make ``rows`` the contents of a table that other software made.
+
+    They are written, in the table's format and layout, to a new folder beside its own, and the
+    catalog is pointed there. So a stopped write loses nothing. The old files are left alone.
+    """
+    spark, unique = rows.sparkSession, uuid.uuid4().hex
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if "Location" not in details or _SHOWN in details.get("Table Properties", ""):
+        raise ValueError(f"{name} is no ordinary table of files; write it through its own class")
+    stem = details["Location"].rstrip("/").partition(".rewritten-")[0]
+    folder, twin = f"{stem}.rewritten-{unique}", f"{quote_name(details['Database'])}.twin_{unique}"
+    spark.sql(f"CREATE TABLE {twin} LIKE {name} LOCATION {quote_text(folder)}")
+    try:
+        rows.write.insertInto(twin)
+        if "# Partition Information" in details:
+            listings = (spark.sql(f"SHOW PARTITIONS {table}").collect() for table in (name, twin))
+            for (path,) in set().union(*listings):
+                partition, place = _partition_clause(path), quote_text(f"{folder}/{path}")
+                storage.make_folder(spark, f"{folder}/{path}")
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {place}")
+                spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {place}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_text(folder)}")
+    finally:
+        spark.sql(f"DROP TABLE {twin}")
+    spark.catalog.refreshTable(name)
+
+
 @dataclass(frozen=True)
 class CatalogEntry:
-    """The DDL for one table. A table property records which version the entry shows."""
+    """The DDL for one table. A table property records which batch the entry shows.
+
+    Folders are named from the table's ``location``.
+    """
 
     spark: SparkSession
     name: str
     location: str
     partition_column: str | None
 
-    def shown_version(self) -> int | None:
-        """The number of the version shown: 0 while the entry is being made, None for no entry."""
+    def shown_batch(self) -> int | None:
+        """The number of the batch shown: 0 while the entry is being made, None for no entry."""
         if not self.spark.catalog.tableExists(self.name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
@@ -47,7 +81,7 @@ class CatalogEntry:
             partitioned = f"PARTITIONED BY ({self.partition_column})"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({_ddl(fields)}) USING parquet {partitioned} "
-            f"LOCATION {quote_text(folder)} TBLPROPERTIES ({self._shows(0)})"
+            f"{self._located(folder)} TBLPROPERTIES ({self._shows(0)})"
         )
 
     def add_columns(self, schema: StructType) -> None:
@@ -58,34 +92,51 @@ class CatalogEntry:
 
     def point_at(self, folder: str) -> None:
         """Show the files of one folder as the whole table."""
-        self._alter(f"SET LOCATION {quote_text(folder)}")
+        self._alter(f"SET {self._located(folder)}")
 
-    def point_partitions_at(self, folders: Mapping[int, str]) -> None:
-        """Show each folder as the partition with its value, adding or moving the partition."""
-        if not folders:
-            return
+    def add_partitions(self, folders: Sequence[str]) -> None:
+        """Show folders, whose names end in ``column=value``, as further partitions."""
+        added = (f"PARTITION ({_partition(folder)}) {self._located(folder)}" for folder in folders)
+        if folders:
+            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
+
+    def show_partitions(self, folders: Sequence[str], new: Sequence[str]) -> None:
+        """Show just these folders as partitions; all but the ``new`` ones are shown already."""
         listed = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        added = []
-        for value, folder in folders.items():
-            partition = f"{self.partition_column}={value}"
-            if partition in listed:
-                self._alter(f"PARTITION ({partition}) SET LOCATION {quote_text(folder)}")
-            else:
-                added.append(f"PARTITION ({partition}) LOCATION {quote_text(folder)}")
-        if added:
-            self._alter("ADD " + " ".join(added))
+        for folder in new:
+            if _partition(folder) in listed:
+                self._alter(f"PARTITION ({_partition(folder)}) SET {self._located(folder)}")
+        self.add_partitions([folder for folder in new if _partition(folder) not in listed])
+        # The table is external, so its partitions' files stay where they are.
+        if emptied := listed - set(map(_partition, folders)):
+            self._alter(f"DROP {', '.join(f'PARTITION ({name})' for name in emptied)}")
 
     def mark_shown(self, number: int) -> None:
-        """Record that the entry shows this version. It comes last, so a stop before is made up."""
+        """Record that the entry shows this batch. It comes last, so a stop before is made up."""
         self._alter(f"SET TBLPROPERTIES ({self._shows(number)})")
         self.spark.catalog.refreshTable(self.name)
 
     def _shows(self, number: int) -> str:
         return f"{quote_text(_SHOWN)} = {quote_text(f'{self.location}#{number}')}"
 
+    def _located(self, folder: str) -> str:
+        return f"LOCATION {quote_text(f'{self.location}/{folder}')}"
+
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} {change}")
 
 
+def _partition(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
+def _partition_clause(path: str) -> str:
+    def literal(value: str) -> str:
+        return "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else quote_text(unquote(value))
+
+    pairs = (part.split("=") for part in path.split("/"))
+    return f"PARTITION ({', '.join(f'{quote_name(unquote(c))} = {literal(v)}' for c, v in pairs)})"
+
+
 def _ddl(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)

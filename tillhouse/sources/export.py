@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.storage import literal_path
-from tillhouse.sources.versions import last_finished_version, next_version, version_folder
+from tillhouse.sources import storage
+from tillhouse.sources.scratch import temporary_folder
 
 # RFC 4180 quoting, with outer spaces kept. Spark would escape with backslashes and trim.
 CSV_DIALECT = {
@@ -17,33 +17,35 @@ CSV_DIALECT = {
 }
 CSV_WRITE_OPTIONS = {**CSV_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# An export is complete once it has Spark's marker, which some clusters turn off by default.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+def export_csv(rows: DataFrame, folder: str, *, single_file: bool = False) -> None:
+    """Write the rows to ``export-00000.csv``, ``export-00001.csv``, ... each with a header.
 
-def export_csv(rows: DataFrame, location: str, *, single_file: bool = False) -> str:
-    """Write the rows as CSV with a header, and return the folder that holds the files.
-
-    Once complete, the export takes the place of earlier ones at ``location``; until then readers
-    keep the previous one. ``single_file`` has one task do all the writing, so it suits small
-    extracts only.
+    The files are staged in a hidden folder, and only once all are complete do they take the place
+    of those of the same names. Where an earlier export had more files, those are left with their
+    header alone. Nothing else in the folder is touched. ``single_file`` has one task do all the
+    writing, so it suits small extracts only.
     """
-    folder = version_folder(location, next_version(rows.sparkSession, location))
-    laid_out = rows.repartition(1) if single_file else rows
-    laid_out.write.options(**CSV_WRITE_OPTIONS, **_MARK_SUCCESS).csv(folder, header=True)
-    return folder
-
-
-def current_export(spark: SparkSession, location: str) -> str:
-    """The folder of the last complete export at ``location``."""
-    version = last_finished_version(spark, location, "_SUCCESS")
-    if not version:
-        raise FileNotFoundError(f"No complete export at {location}")
-    return version_folder(location, version)
-
-
-def read_export(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """The rows of the last complete export. A value or header that does not fit is an error."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    folder = literal_path(current_export(spark, location))
-    return reader.csv(folder, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    spark = rows.sparkSession
+
+    def staged(frame: DataFrame, path: str) -> list[str]:
+        frame.write.options(**CSV_WRITE_OPTIONS).csv(path, header=True, compression="none")
+        return [f"{path}/{name}" for name in storage.names_in(spark, path) if name.endswith(".csv")]
+
+    earlier = set(storage.names_in(spark, folder))
+    with temporary_folder(spark, hidden_in=folder) as staging:
+        parts = staged(rows.repartition(1) if single_file else rows, f"{staging}/rows")
+        files = {f"export-{number:05d}.csv": part for number, part in enumerate(parts)}
+        header = None
+        while (name := f"export-{len(files):05d}.csv") in earlier:
+            header = header or storage.read_text(spark, *staged(rows.limit(0), f"{staging}/none"))
+            files[name] = f"{staging}/{name}"
+            storage.write_text(spark, files[name], header)
+        for name, part in files.items():
+            storage.put_in_place(spark, part, f"{folder}/{name}")
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The rows of an export. A value or header that does not fit is an error."""
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(f"{storage.literal_path(folder)}/export-*.csv", header=True, multiLine=True)

@@ -9,13 +9,11 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quote_name
 from tillhouse.operators.reshape import no_rows
-from tillhouse.session import expect_small_files
 from tillhouse.sources.lineage import lineage_columns
 
 
 def query_files(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
     """Query one file, a name pattern or a folder in SQL. No files give no rows and no columns."""
-    expect_small_files(spark)
     try:
         return spark.sql(f"SELECT * FROM {quote_name(file_format)}.{quote_name(path)}")
     except AnalysisException as error:
@@ -29,7 +27,6 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
     Without a schema, Spark infers one in an extra pass over the files.
     """
-    expect_small_files(spark)
     records = spark.read.json(path, schema=schema, recursiveFileLookup=True)
     return records.withColumns(
         {
@@ -42,7 +39,6 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 def read_json_untyped(spark: SparkSession, path: str) -> DataFrame:
     """All JSON records below ``path`` as the variant column ``record``, with no schema at all."""
-    expect_small_files(spark)
     return spark.read.option("singleVariantColumn", "record").json(path, recursiveFileLookup=True)
 
 

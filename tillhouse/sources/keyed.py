@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named, quote_name
+from tillhouse.operators.joins import split_by_keys
+from tillhouse.operators.reshape import stack
 from tillhouse.sources import storage
 from tillhouse.sources.scratch import cached
-from tillhouse.sources.tables import Contents, Progress, Table
-from tillhouse.sources.versions import version_folder
+from tillhouse.sources.tables import Marker, Progress, Table
 
 # Tasks that share the writing of one partition. Adaptive execution splits and joins them.
 _WRITERS_PER_PARTITION = 64
-
-# Finding the partitions that a batch touches takes a pass over it. That cannot pay for a table
-# that has just one range of ids and the rows without an id.
-_FEW_PARTITIONS = 2
+_TEXT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -36,15 +33,17 @@ class Partitioning:
         return F.expr(self.expression)
 
 
-def id_ranges(key: str, width: int = 2**25, count: int = 4096) -> Partitioning:
-    """Partition by ranges of an id; keys that are no number share the partition -1.
+def id_ranges(key: str, width: int = 2**14, count: int = 4096) -> Partitioning:
+    """Partition by ranges of an id. Keys that are no number are hashed into negative partitions.
 
-    Ids are handed out over time, so a night's rows fall into few ranges, where hash buckets
-    would all be touched. The ranges wrap after ``count``, which bounds the partitions even for
-    scattered ids.
+    Ids are handed out over time, so a night's rows fall into few ranges, where hash buckets would
+    all be touched; choose a ``width`` of some weeks' ids. The ranges wrap after ``count``, which
+    bounds the partitions even for scattered ids.
     """
-    number = f"try_cast({quote_name(key)} AS BIGINT) div {width}"
-    return Partitioning(f"{key}_range_{width}x{count}", f"nvl(int(pmod({number}, {count})), -1)")
+    name = quote_name(key)
+    ranged = f"pmod(try_cast({name} AS BIGINT) div {width}, {count})"
+    hashed = f"-1 - pmod(hash(string({name})), {_TEXT_BUCKETS})"
+    return Partitioning(f"{key}_range_{width}x{count}", f"int(nvl({ranged}, {hashed}))")
 
 
 class KeyedTable(Table):
@@ -64,69 +63,69 @@ class KeyedTable(Table):
         self.partitioning = partitioning or id_ranges(keys[0])
         super().__init__(spark, name, location, self.partitioning.column)
 
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        marker = self.marker()
+        self._replace_folders(marker, marker.folders, self._laid_out(rows), progress)
+
     def merge(
         self,
         incoming: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Replace the partitions that ``incoming`` touches with ``combine(stored, incoming)``.
+        """Put ``resolve(matched, incoming)`` in the place of the stored rows with incoming keys.
 
-        The first batch is stored as it is. One whose ``progress`` the table has made is skipped.
+        Here null equals null. The other rows of the touched partitions are copied as they are, and
+        other partitions are not read. A batch whose ``progress`` the table has made is skipped.
         """
-        contents = self.contents()
-        if contents.has_reached(progress):
-            self._publish(contents)
+        marker = self._created()
+        if marker.has_reached(progress):
+            self._publish(marker)
             return
-        with ExitStack() as until_written:
-            touched = list(contents.partitions)
-            if len(touched) > _FEW_PARTITIONS:
-                touched = self.partitions_of(until_written.enter_context(cached(incoming)))
-            if contents.partitions:
-                incoming = combine(self.read(touched, contents), incoming)
-            self._replace(contents, touched, incoming, progress)
-
-    def replace_partitions(
-        self, partitions: Collection[int], rows: DataFrame, progress: Progress | None = None
-    ) -> None:
-        """Put ``rows`` in the place of these partitions, and of any other that they fall into."""
-        self._replace(self.contents(), partitions, rows, progress)
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that the keys of ``rows`` belong to."""
-        return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
-
-    def _replace(
-        self,
-        contents: Contents,
-        partitions: Collection[int],
-        rows: DataFrame,
-        progress: Progress | None,
-    ) -> None:
+        with cached(incoming):
+            touched, size = self._touched(marker, incoming)
+            stored = self._scan(marker.schema, touched)
+            matched, others = split_by_keys(stored, incoming, self.keys, size)
+            rows = stack([others, self._laid_out(resolve(matched, incoming))])
+            self._replace_folders(marker, touched, rows, progress)
+
+    def rows_matching(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows whose keys are in ``wanted``, read from their partitions alone."""
+        marker = self._created()
+        touched, size = self._touched(marker, wanted)
+        return split_by_keys(self._scan(marker.schema, touched), wanted, self.keys, size)[0]
+
+    def _touched(self, marker: Marker, rows: DataFrame) -> tuple[list[str], int]:
+        """The folders that the keys of ``rows`` belong to, and the number of rows."""
         column = self.partitioning.column
-        if contents.partitions and not self._written_by(max(contents.partitions.values())):
+        if any(f"/{column}=" not in name for name in marker.folders):
             raise ValueError(f"{self.name} is stored with another partitioning than {column}")
-        writer = F.pmod(F.hash(named(self.keys[0])), F.lit(_WRITERS_PER_PARTITION))
-
-        def save(aligned: DataFrame, version: int) -> set[int]:
-            placed = aligned.withColumns({column: self.partitioning.value, "_writer": writer})
-            balanced = placed.hint("rebalance", column, "_writer").drop("_writer")
-            balanced.write.parquet(version_folder(self.location, version), partitionBy=column)
-            written = set(self._written_by(version))
-            # A partition that has lost all its rows still needs a folder, to hide the older one.
-            for emptied in set(partitions) - written:
-                storage.make_folder(self.spark, self._folder(emptied, version))
-            return written.union(partitions)
-
-        self._write(contents, rows, save, progress)
+        sizes = dict(rows.groupBy(self.partitioning.value).count().collect())
+        touched = [name for name in marker.folders if int(name.rpartition("=")[2]) in sizes]
+        return touched, sum(sizes.values())
 
-    def _written_by(self, version: int) -> list[int]:
-        prefix = f"{self.partitioning.column}="
-        names = storage.names_in(self.spark, version_folder(self.location, version))
-        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-
-    def _folder(self, partition: int, version: int) -> str:
-        return f"{version_folder(self.location, version)}/{self.partitioning.column}={partition}"
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        writer = F.pmod(F.hash(named(self.keys[0])), F.lit(_WRITERS_PER_PARTITION))
+        placed = rows.withColumns({"_partition": self.partitioning.value, "_writer": writer})
+        return placed.hint("rebalance", "_partition", "_writer").drop("_partition", "_writer")
 
-    def _folders_written_by(self, version: int) -> list[str]:
-        return [self._folder(partition, version) for partition in self._written_by(version)]
+    def _replace_folders(
+        self, before: Marker, folders: Collection[str], rows: DataFrame, progress: Progress | None
+    ) -> None:
+        def save(marker: Marker) -> Marker:
+            column, folder = self.partitioning.column, self._folder(marker.batch)
+            placed = rows.to(marker.schema).withColumn(column, self.partitioning.value)
+            placed.write.parquet(f"{self.location}/{folder}", partitionBy=column)
+            kept = sorted(set(marker.folders) - set(folders))
+            return replace(marker, folders=[*kept, *self._folders_in(folder)])
+
+        self._write(before, rows.schema, save, progress)
+
+    def _point_catalog(self, marker: Marker, shown: int) -> None:
+        new = [name for name in marker.folders if int(name.partition("/")[0]) > shown]
+        self._entry.show_partitions(marker.folders, new)
+
+    def _folders_in(self, batch_folder: str) -> list[str]:
+        names = storage.names_in(self.spark, f"{self.location}/{batch_folder}")
+        return [f"{batch_folder}/{name}" for name in names if "=" in name]

@@ -23,14 +23,22 @@ from tillhouse.sources.storage import make_folder, qualified
 
 
 def write_lines(
-    rows: DataFrame, root: str, *, folder: Column, name: Column, line: Column, header: str = ""
+    rows: DataFrame,
+    root: str,
+    *,
+    folder: Column,
+    name: Column,
+    line: Column,
+    header: str = "",
+    encoding: str = "UTF-8",
 ) -> int:
     """Write each row's ``line`` to ``root/folder/piece=N/name``; return the number of files.
 
     Lines are rebalanced by file. An ordinary file stays in one piece, but one with a large share
     of the rows is split among tasks, and each piece starts with the header.
     """
-    content = F.concat(line, F.lit("\n")).cast("binary")
+    text = F.concat(line, F.lit("\n"))
+    content = text.cast("binary") if encoding == "UTF-8" else F.encode(text, encoding)
     balanced = (
         rows.select(folder.alias("folder"), name.alias("name"), content.alias("content"))
         .hint("rebalance", "folder", "name")
@@ -38,7 +46,7 @@ def write_lines(
     )
     piece = F.concat(F.lit("piece="), F.spark_partition_id().cast("string"))
     chunks = balanced.select(F.concat_ws("/", "folder", piece, "name").alias("path"), "content")
-    return _write_chunks(chunks, root, f"{header}\n".encode() if header else b"")
+    return _write_chunks(chunks, root, f"{header}\n".encode(encoding) if header else b"")
 
 
 def write_blobs(rows: DataFrame, root: str, *, path: Column, content: Column) -> int:

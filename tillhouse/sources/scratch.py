@@ -18,9 +18,12 @@ def new_scratch_path(spark: SparkSession) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """A new scratch folder, which is made here and removed at the end of the block."""
-    path = new_scratch_path(spark)
+def temporary_folder(spark: SparkSession, hidden_in: str | None = None) -> Iterator[str]:
+    """A new scratch folder, which is made here and removed at the end of the block.
+
+    ``hidden_in`` puts it into that folder, under a name that Spark's readers pass over.
+    """
+    path = f"{hidden_in}/_staging-{uuid.uuid4().hex}" if hidden_in else new_scratch_path(spark)
     file_system, made_here = storage.hadoop_path(spark, path)
     file_system.mkdirs(made_here)
     try:
@@ -43,6 +46,9 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of the block. Lost blocks are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -77,5 +77,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_bytes(spark: SparkSession, path: str, size: int) -> bytes:
+    """The start of a file, after decompressing it if its suffix calls for that."""
+    file_system, location = hadoop_path(spark, path)
+    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
+def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a finished file its final name, as the new content of any file of that name."""
+    file_system, source = hadoop_path(spark, staged)
+    _, target = hadoop_path(spark, path)
+    if not file_system.rename(source, target):
+        copy = _java_class(spark, "org.apache.hadoop.fs.FileUtil").copy
+        copy(file_system, source, file_system, target, False, True, file_system.getConf())
+
+
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)

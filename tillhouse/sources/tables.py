@@ -1,62 +1,53 @@
 """Named Parquet tables that are replaced or appended to.
 
-A write puts its rows in a new folder, notes there what the table now consists of, and points the
-catalog at it. Stored files are never changed, so a stopped write loses nothing and a DataFrame from
-``read`` keeps its rows. Columns match by name: new ones widen the table and are null in older rows.
-A table has one writer at a time.
+A write puts its rows in a new folder, leaves a marker with its batch number, and points the catalog
+at the folder. So a stopped write loses nothing. Columns match by name: new ones widen the table and
+are null in older rows. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from abc import ABC, abstractmethod
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tillhouse.operators.reshape import no_rows
+from tillhouse.operators.reshape import as_schema, no_rows
 from tillhouse.sources import storage
 from tillhouse.sources.catalog import CatalogEntry
-from tillhouse.sources.versions import (
-    last_finished_version,
-    next_version,
-    started_versions,
-    version_folder,
-)
 
 # How far a write takes the table in each of its named sources, such as ``{"bronze": 12}``.
 Progress = Mapping[str, int]
 
-_CONTENTS_FILE = "_contents.json"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job finished a write to the table while this one was under way."""
+# For each table, the folders of rows that this run has written and not yet removed.
+_written_in_this_run: dict[str, set[str]] = {}
 
 
 @dataclass(frozen=True)
-class Contents:
-    """A table after one write. ``partitions`` gives the version that wrote each partition.
+class Marker:
+    """What a finished write leaves. Batch 0 stands for a table that does not exist yet.
 
     ``progress`` takes effect in one step with the rows, so the two never disagree after a stop.
+    A table that is replaced lists its ``folders``, and one that grows its ``stopped`` writes.
     """
 
-    version: int = 0
+    batch: int = 0
     schema: StructType = field(default_factory=StructType)
-    partitions: Mapping[int, int] = field(default_factory=dict)
     progress: Progress = field(default_factory=dict)
-
-    def changed_since(self, version: int) -> list[int]:
-        """The partitions that were written after the given version."""
-        return [partition for partition, written in self.partitions.items() if written > version]
+    folders: Sequence[str] = ()
+    stopped: Sequence[int] = ()
 
     def has_reached(self, progress: Progress | None) -> bool:
         """Whether a write with this progress would only repeat an earlier one."""
         return bool(progress) and all(self.progress.get(s, 0) >= n for s, n in progress.items())
 
 
-class Table:
+class Table(ABC):
     """What all kinds of table share. Their state is in storage; the catalog mirrors it for SQL."""
 
     def __init__(
@@ -69,108 +60,117 @@ class Table:
 
     def create(self, schema: StructType | str) -> None:
         """Declare the table if it is absent, and bring its catalog entry up to date."""
-        contents = self.contents()
-        if contents.version:
-            self._publish(contents)
+
+        def save(marker: Marker) -> Marker:
+            storage.make_folder(self.spark, f"{self.location}/{self._folder(marker.batch)}")
+            return marker
+
+        if (marker := self.marker()).batch:
+            self._publish(marker)
         else:
-            self._write(contents, no_rows(self.spark, schema), lambda *_: ())
+            self._write(marker, as_schema(schema), save)
 
     def attach(self) -> None:
         """Enter the stored table, if there is one, into a catalog that lacks it or lags behind."""
-        if (contents := self.contents()).version:
-            self._publish(contents)
-
-    def contents(self, version: int | None = None) -> Contents:
-        """What the table consists of, now or at an earlier version. Version 0 is no table yet."""
-        if version is None:
-            version = last_finished_version(self.spark, self.location, _CONTENTS_FILE)
-        if version == 0:
-            return Contents()
-        noted = json.loads(storage.read_text(self.spark, self._contents_file(version)))
-        partitions = {int(value): written for value, written in noted["partitions"].items()}
-        schema = StructType.fromJson(noted["schema"])
-        return Contents(version, schema, partitions, noted["progress"])
+        if (marker := self.marker()).batch:
+            self._publish(marker)
+
+    def marker(self) -> Marker:
+        """That of the last finished write. Batches have no gaps, so bisection finds it."""
+
+        def unused(batch: int) -> bool:
+            return not storage.exists(self.spark, self._marker_folder(batch))
+
+        beyond = 4
+        while not unused(beyond):
+            beyond *= 4
+        for batch in range(bisect_left(range(1, beyond), True, key=unused), 0, -1):
+            if storage.exists(self.spark, path := f"{self._marker_folder(batch)}/done.json"):
+                noted = json.loads(storage.read_text(self.spark, path))
+                return Marker(**noted | {"schema": StructType.fromJson(noted["schema"])})
+        return Marker()
 
     def progress(self, source: str) -> int:
         """How far the table has got in the named source; 0 before the first write from it."""
-        return self.contents().progress.get(source, 0)
-
-    def read(
-        self, partitions: Collection[int] | None = None, at: Contents | None = None
-    ) -> DataFrame:
-        """The rows of all or some partitions, now or ``at`` an earlier state of the table."""
-        contents = at or self.contents()
-        if contents.version == 0:
-            raise FileNotFoundError(f"{self.name} has not been created at {self.location}")
-        folders = self._folders(contents, contents.partitions if partitions is None else partitions)
-        if not folders:
-            return no_rows(self.spark, contents.schema)
-        paths = map(storage.literal_path, folders.values())
-        return self.spark.read.schema(contents.schema).parquet(*paths)
-
-    def unused_folders(self, keep: int = 7) -> list[str]:
-        """The folders that none of the last ``keep`` versions needs, for a retention job."""
-        if keep < 1:
-            raise ValueError("The current version has to be kept")
-        started = started_versions(self.spark, self.location)
-        finished = [v for v in started if storage.exists(self.spark, self._contents_file(v))]
-        oldest_kept = self.contents(min(finished[-keep:], default=0))
-        needed = set(self._folders(oldest_kept, oldest_kept.partitions).values())
-        return [
-            folder
-            for version in started
-            if version < oldest_kept.version
-            for folder in self._folders_written_by(version)
-            if folder not in needed
-        ]
+        return self.marker().progress.get(source, 0)
+
+    def read(self) -> DataFrame:
+        """The table's rows. They stay readable through the next write, but no longer."""
+        marker = self._created()
+        return self._scan(marker.schema, marker.folders)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of rows that have been replaced, or whose write was stopped."""
+        marker = self.marker()
+        earlier = (n for n in storage.names_in(self.spark, self.location) if n.isdecimal())
+        written = (f for n in earlier if int(n) < marker.batch for f in self._folders_in(n))
+        return [f"{self.location}/{name}" for name in sorted(set(written) - set(marker.folders))]
 
     def _write(
         self,
-        before: Contents,
-        rows: DataFrame,
-        save: Callable[[DataFrame, int], Iterable[int]],
+        before: Marker,
+        schema: StructType,
+        save: Callable[[Marker], Marker],
         progress: Progress | None = None,
-    ) -> None:
-        """Have ``save(rows, version)`` write and name some partitions; then put them in use."""
-        schema = _widened(before.schema, rows.schema)
-        version = next_version(self.spark, self.location)
-        partitions = {**before.partitions, **dict.fromkeys(save(rows.to(schema), version), version)}
+    ) -> Marker:
+        """Have ``save`` write the rows of the next batch and complete its marker."""
+        batch = before.batch + 1
+        while storage.exists(self.spark, self._marker_folder(batch)):
+            batch += 1
+        storage.make_folder(self.spark, self._marker_folder(batch))
         progress = {**before.progress, **(progress or {})}
-        if last_finished_version(self.spark, self.location, _CONTENTS_FILE) != before.version:
-            raise ConcurrentWriteError(f"{self.name} was written by another job meanwhile")
-        noted = {"schema": schema.jsonValue(), "partitions": partitions, "progress": progress}
-        storage.write_text(self.spark, self._contents_file(version), json.dumps(noted))
-        self._publish(Contents(version, schema, partitions, progress))
-
-    def _publish(self, contents: Contents) -> None:
-        shown = self._entry.shown_version()
-        if shown == contents.version:
+        stopped = [*before.stopped, *range(before.batch + 1, batch)]
+        schema = _widened(before.schema, schema)
+        after = save(Marker(batch, schema, progress, before.folders, stopped))
+        noted = json.dumps(vars(after) | {"schema": schema.jsonValue()})
+        storage.write_text(self.spark, f"{self._marker_folder(batch)}/done.json", noted)
+        self._publish(after)
+        self._remove_own_copies(set(before.folders), set(after.folders))
+        return after
+
+    def _remove_own_copies(self, before: set[str], after: set[str]) -> None:
+        """Remove what this run wrote and has replaced since. Earlier runs' folders are left."""
+        own = _written_in_this_run.setdefault(self.location, set())
+        for name in own - before - after:
+            file_system, folder = storage.hadoop_path(self.spark, f"{self.location}/{name}")
+            file_system.delete(folder, True)
+            own.remove(name)
+        own |= after - before
+
+    def _publish(self, marker: Marker) -> None:
+        shown = self._entry.shown_batch()
+        if shown == marker.batch:
             return
-        folder = version_folder(self.location, contents.version)
         if shown is None:
-            self._entry.create(contents.schema, folder)
+            self._entry.create(marker.schema, self._folder(marker.batch))
         else:
-            self._entry.add_columns(contents.schema)
-        if self._entry.partition_column:
-            changed = self._folders(contents, contents.changed_since(shown or 0))
-            self._entry.point_partitions_at(changed)
-        elif shown is not None:
-            self._entry.point_at(folder)
-        self._entry.mark_shown(contents.version)
+            self._entry.add_columns(marker.schema)
+        self._point_catalog(marker, shown or 0)
+        self._entry.mark_shown(marker.batch)
 
-    def _contents_file(self, version: int) -> str:
-        return f"{version_folder(self.location, version)}/{_CONTENTS_FILE}"
+    @abstractmethod
+    def _point_catalog(self, marker: Marker, shown: int) -> None:
+        """Show the folders that were written after the batch ``shown``."""
 
-    def _folders(self, contents: Contents, partitions: Iterable[int]) -> dict[int, str]:
-        stored = sorted(contents.partitions.keys() & set(partitions))
-        return {value: self._folder(value, contents.partitions[value]) for value in stored}
+    def _created(self) -> Marker:
+        if not (marker := self.marker()).batch:
+            raise FileNotFoundError(f"{self.name} has not been created at {self.location}")
+        return marker
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = [storage.literal_path(f"{self.location}/{name}") for name in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _marker_folder(self, batch: int) -> str:
+        return f"{self.location}/_batches/{batch}"
 
-    def _folder(self, partition: int, version: int) -> str:
-        """Where a version has put the files of a partition."""
-        return version_folder(self.location, version)
+    def _folder(self, batch: int) -> str:
+        return f"{batch:06d}"
 
-    def _folders_written_by(self, version: int) -> list[str]:
-        return [version_folder(self.location, version)]
+    def _folders_in(self, batch_folder: str) -> list[str]:
+        return [batch_folder]
 
 
 class SnapshotTable(Table):
@@ -179,38 +179,66 @@ class SnapshotTable(Table):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new are complete."""
 
-        def save(aligned: DataFrame, version: int) -> list[int]:
-            aligned.write.parquet(version_folder(self.location, version))
-            return [0]
+        def save(marker: Marker) -> Marker:
+            folder = self._folder(marker.batch)
+            rows.to(marker.schema).write.parquet(f"{self.location}/{folder}")
+            return replace(marker, folders=[folder])
 
-        self._write(self.contents(), rows, save)
+        self._write(self.marker(), rows.schema, save)
+
+    def _point_catalog(self, marker: Marker, shown: int) -> None:
+        for name in marker.folders:
+            self._entry.point_at(name)
 
 
 class AppendTable(Table):
-    """A table that only grows. In SQL, the partition column ``load_id`` numbers its batches."""
+    """A table that only grows. It is partitioned by ``load_id``, the number of each batch."""
 
     PARTITION_COLUMN = "load_id"
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         super().__init__(spark, name, location, self.PARTITION_COLUMN)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add the rows as one batch, unless the table has made this ``progress`` already."""
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        """Add the rows as one batch and return them as stored.
 
-        def save(aligned: DataFrame, version: int) -> list[int]:
-            aligned.write.parquet(version_folder(self.location, version))
-            return [version]
+        If the table has made this ``progress`` already, they are returned as they are.
+        """
 
-        contents = self.contents()
-        if contents.has_reached(progress):
-            self._publish(contents)
-        else:
-            self._write(contents, rows, save, progress)
+        def save(marker: Marker) -> Marker:
+            rows.to(marker.schema).write.parquet(f"{self.location}/{self._folder(marker.batch)}")
+            return marker
+
+        before = self.marker()
+        if before.has_reached(progress):
+            self._publish(before)
+            return rows
+        after = self._write(before, rows.schema, save, progress)
+        return self._scan(after.schema, [self._folder(after.batch)])
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far."""
+        marker, load = self._created(), F.col(self.PARTITION_COLUMN)
+        schema = StructType([*marker.schema, StructField(self.PARTITION_COLUMN, IntegerType())])
+        finished = (load <= marker.batch) & ~load.isin(list(marker.stopped))
+        return self._scan(schema, [""]).where(finished).drop(self.PARTITION_COLUMN)
+
+    def read_after(self, batch: int, marker: Marker) -> DataFrame:
+        """The rows of the batches after ``batch`` up to the marker's. No others are listed."""
+        return self._scan(marker.schema, self._folders_after(batch, marker))
+
+    def unused_folders(self) -> list[str]:
+        return [f"{self.location}/{self._folder(batch)}" for batch in self.marker().stopped]
+
+    def _point_catalog(self, marker: Marker, shown: int) -> None:
+        self._entry.add_partitions(self._folders_after(shown, marker))
+
+    def _folders_after(self, batch: int, marker: Marker) -> list[str]:
+        later = range(batch + 1, marker.batch + 1)
+        return [self._folder(number) for number in later if number not in marker.stopped]
 
-    def last_batch(self) -> DataFrame:
-        """The rows that the last write added."""
-        contents = self.contents()
-        return self.read([contents.version], contents)
+    def _folder(self, batch: int) -> str:
+        return f"{self.PARTITION_COLUMN}={batch}"
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

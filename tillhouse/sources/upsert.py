@@ -1,4 +1,10 @@
-"""Upserts with the meaning of SQL ``MERGE``: matched rows are replaced, others are inserted."""
+"""Upserts with the meaning of SQL ``MERGE``.
+
+Every matched stored row takes all values of its batch row, other batch rows are inserted, and
+other stored rows stay. A key with a null matches nothing. If several batch rows match one stored
+key, nothing is written and ``AmbiguousUpsertError`` is raised; ``newest_by`` avoids that by naming
+the columns that choose among them.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_null, named
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, split_by_keys
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.reshape import stack
+from tillhouse.sources.catalog import rewrite_table
 from tillhouse.sources.keyed import KeyedTable
-from tillhouse.sources.scratch import cached, materialize, temporary_folder
+from tillhouse.sources.scratch import cached, materialize
 from tillhouse.sources.tables import Progress
 
-OUTCOME = "outcome"
-
 
 class AmbiguousUpsertError(ValueError):
     """Several incoming rows match one stored row. ``conflicts`` lists all such keys."""
@@ -32,48 +37,61 @@ def upsert(
     *,
     newest_by: Sequence[str] | None = None,
     progress: Progress | None = None,
-    record_outcomes: bool = False,
 ) -> None:
     """Create the table from the first batch, and merge every later batch in on the table's keys.
 
-    A batch row takes the place of the stored rows with its key. Other stored rows stay. A key with
-    a null matches nothing, so only ``progress`` keeps a repeated batch from adding such rows twice.
-
-    If several batch rows match one stored key, nothing is written and ``AmbiguousUpsertError`` is
-    raised; ``newest_by`` avoids that by naming the columns that choose among them.
-    ``record_outcomes`` stores what ``read_outcomes`` needs.
+    Only ``progress`` keeps a repeated batch from adding its rows without a key twice.
     """
-    keys = table.keys
     if newest_by is not None:
-        batch = latest_per_key(batch, keys, newest_by)
-    if record_outcomes:
-        batch = batch.withColumn(OUTCOME, F.lit("inserted"))
-
-    def replace_matches(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        matched = materialize(_matched_keys(stored, incoming, keys), scratch)
-        if example := matched.where(F.col("_matches") > 1).select(*keys).first():
-            conflicts = ambiguous_keys(stored, incoming, keys)
-            raise AmbiguousUpsertError(table.name, example.asDict(), conflicts)
-        kept = look_up(stored, matched, keys, "left_anti")
-        if record_outcomes:
-            outcome = F.when(F.col("_matches").isNull(), "inserted").otherwise("updated")
-            incoming = look_up(incoming, matched, keys).withColumn(OUTCOME, outcome)
-            kept = kept.withColumn(OUTCOME, F.lit("kept"))
-        return stack([kept, incoming.drop("_matches")])
-
-    if table.contents().partitions:
-        with temporary_folder(table.spark) as scratch, cached(batch):
-            table.merge(batch, replace_matches, progress)
+        batch = latest_per_key(batch, table.keys, newest_by)
+    if table.marker().folders:
+        table.merge(batch, lambda *sides: _merged(table.name, *sides, table.keys), progress)
     else:
-        table.replace_partitions([], batch, progress)
+        table.replace(batch, progress)
+
+
+def upsert_with_outcomes(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """Upsert into a stored table, and return its rows with an ``outcome``, which is not stored.
+
+    That is ``updated``, ``inserted`` or ``kept``.
+    """
+    keys, before, batch = table.keys, table.read(), materialize(batch)
+    upsert(table, batch)
+    keyless = any_null(keys)
+
+    def marked(rows: DataFrame, outcome: str) -> DataFrame:
+        return rows.withColumn("outcome", F.lit(outcome))
 
+    sent = batch.where(~keyless).select(*keys)
+    matched, _ = split_by_keys(before.select(*keys), sent, keys, sent.count())
+    both = stack([marked(sent, "inserted"), marked(matched, "updated")])
+    outcomes = both.groupBy(*keys).agg(F.max("outcome").alias("outcome"))
+    stored = table.read()
+    keyed = look_up(stored.where(~keyless), outcomes, keys).fillna("kept", ["outcome"])
+    others = [marked(before.where(keyless), "kept"), marked(batch.where(keyless), "inserted")]
+    return stack([keyed, *others]).select(*map(named, stored.columns), "outcome")
 
-def read_outcomes(table: KeyedTable) -> DataFrame:
-    """The stored rows, each with the ``outcome`` of the last upsert: updated, inserted or kept."""
-    contents = table.contents()
-    rewritten = contents.changed_since(contents.version - 1)
-    untouched = table.read(contents.partitions.keys() - rewritten, contents)
-    return stack([table.read(rewritten, contents), untouched.withColumn(OUTCOME, F.lit("kept"))])
+
+def upsert_by_name(
+    name: str, batch: DataFrame, keys: Sequence[str], *, newest_by: Sequence[str] | None = None
+) -> None:
+    """Upsert into any file-based table of the catalog, or create one from the first batch.
+
+    The table keeps its columns, format and partitioning, and the batch must have those columns.
+    Nothing says where such a table keeps a key, so it is rewritten in full; for frequent small
+    batches use a ``KeyedTable``.
+    """
+    if not keys:
+        raise ValueError(f"{name} needs at least one key column to be merged into")
+    if newest_by is not None:
+        batch = latest_per_key(batch, keys, newest_by)
+    if not batch.sparkSession.catalog.tableExists(name):
+        batch.write.saveAsTable(name, "parquet")
+        return
+    stored = batch.sparkSession.table(name)
+    with cached(batch.select(*map(named, stored.columns)).to(stored.schema)) as incoming:
+        matched, others = split_by_keys(stored, incoming, keys, incoming.count())
+        rewrite_table(name, others.unionByName(_merged(name, matched, incoming, keys)))
 
 
 def ambiguous_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,14 +106,14 @@ def ambiguous_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def _matched_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys on both sides, with the number of batch rows that carry them in ``_matches``."""
-    sides = (rows.select(*keys, F.lit(n).alias("_new")) for n, rows in enumerate((stored, batch)))
-    return (
-        stack(sides)
-        .where(~any_null(keys))
-        .groupBy(*keys)
-        .agg(F.sum("_new").alias("_matches"), (F.min("_new") == 0).alias("_stored"))
-        .where(F.col("_stored") & (F.col("_matches") > 0))
-        .drop("_stored")
-    )
+def _merged(name: str, matched: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What takes the place of the stored rows whose keys, nulls included, are in the batch."""
+    keyless, targets = any_null(keys), matched.select(*keys)
+    counts = batch.where(~keyless).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    repeated = counts.where(F.col("_rows") > 1)
+    if not repeated.isEmpty() and (example := targets.join(repeated, list(keys), "semi").first()):
+        raise AmbiguousUpsertError(name, example.asDict(), ambiguous_keys(matched, batch, keys))
+    copies = targets.where(~keyless).groupBy(*keys).agg((F.count("*") - 1).alias("_further"))
+    further = look_up(batch, copies.where(F.col("_further") > 0), keys, "inner")
+    each = further.withColumn("_further", F.explode(F.sequence(F.lit(1), "_further")))
+    return stack([matched.where(keyless), batch, each.drop("_further")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 from functools import reduce
@@ -47,12 +47,13 @@ class ColumnPolicy:
 
     New columns are text, so a field that changes its type loses nothing. Whatever gets no column
     is kept as text in ``_rescued_data``, a JSON object: values that do not fit their declared type,
-    names that differ from a column only in case, and fields beyond ``max_columns``.
+    and JSON names that differ from a column only in case. A batch that would take the table beyond
+    ``max_columns``, as when a sender puts data into field names, fails and can be loaded again.
     """
 
     declared: str = ""
     new_fields: NewFields = NewFields.ADD
-    max_columns: int = 1000
+    max_columns: int = 10_000
 
     def declared_schema(self) -> StructType:
         """The declared columns, followed by those that the loader adds."""
@@ -67,26 +68,40 @@ class ColumnPolicy:
                 known.setdefault(field.name.lower(), field)
         if self.new_fields is NewFields.ADD or not known:
             for name in find_fields():
-                if name and name.lower() not in LOADER_COLUMNS and len(known) < self.max_columns:
+                if name and name.lower() not in LOADER_COLUMNS:
                     known.setdefault(name.lower(), StructField(name, StringType()))
+            self.within_limit(list(known))
         elif self.new_fields is NewFields.FAIL:
-            if unexpected := set(find_fields()) - {field.name for field in known.values()}:
+            if unexpected := {name for name in find_fields() if name.lower() not in known}:
                 raise UnexpectedFieldsError(f"The files hold new fields: {sorted(unexpected)}")
         return StructType(list(known.values()))
 
+    def within_limit(self, names: list[str]) -> list[str]:
+        """The names, or an error if there are more than ``max_columns``."""
+        if surplus := names[self.max_columns :]:
+            raise UnexpectedFieldsError(f"Over {self.max_columns} fields, such as {surplus[:20]}")
+        return names
+
     def fill(
-        self, columns: StructType, text_of: Callable[[str], Column], others: Column, corrupt: Column
+        self,
+        columns: StructType,
+        text_of: Callable[[str], Column],
+        others: Column,
+        corrupt: Column,
+        options: Mapping[str, str],
     ) -> list[Column]:
         """The values of ``columns`` and ``_rescued_data`` for a record.
 
         ``text_of`` gives a field's text by name, ``others`` is a map of the fields without a
-        column, and ``corrupt`` is the record itself where it could not be taken apart.
+        column, and ``corrupt`` is the record itself where it could not be taken apart. The reader's
+        ``options`` may give the formats of dates and times.
         """
         values, misfits = [], {CORRUPT: corrupt}
         for field in columns:
             value = text = text_of(field.name)
             if field.dataType != StringType():
-                value = from_text(text, field.dataType)
+                pattern = options.get(f"{field.dataType.typeName()}format")
+                value = from_text(text, field.dataType, pattern)
                 misfits[field.name] = F.when(value.isNull(), text)
             values.append(value.alias(field.name))
         pairs = (part for name, text in misfits.items() for part in (F.lit(name), text))

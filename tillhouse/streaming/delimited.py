@@ -1,134 +1,226 @@
-"""CSV and the like, from senders that add columns and change their order.
+"""CSV and the like, from senders that add columns, change their order and damage lines.
 
-Spark's CSV reader matches values to columns by position. So a batch is first skimmed as text, which
-costs little, for each file's header. Files with the same header are then read together.
+Files are read as lines, so any file is split among tasks and a broken line can swallow no other.
+Lines are joined only in a file whose quoting is sound throughout and encloses line breaks.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
+import re
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.columns import named
-from tillhouse.operators.reshape import no_rows, stack
+from tillhouse.functions.columns import once
+from tillhouse.operators.reshape import as_schema, no_rows, stack
+from tillhouse.sources import storage
 from tillhouse.sources.export import CSV_DIALECT
 from tillhouse.sources.lineage import lineage_columns
-from tillhouse.sources.storage import literal_path
 from tillhouse.streaming.columns import CORRUPT, ColumnPolicy
-from tillhouse.streaming.formats import FileFormat
+from tillhouse.streaming.formats import (
+    BINARY_FILE_FIELDS,
+    FILE_OPTIONS,
+    FileFormat,
+    decoded,
+    folded_options,
+)
+
+_HEADER_READERS = 8
 
 
 class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    split: bool
+    """What the start of a file says about it. Files of one layout are read together."""
+
+    names: tuple[str, ...]
+    header_line: str | None
+    encoding: str
+    line_end: str
 
 
 @dataclass(frozen=True)
 class Delimited(FileFormat):
-    """Files with a header line. Values are matched to columns by the header of their own file.
+    """Values are matched to columns by the header of their own file, whatever its case.
 
-    A large file is split among tasks, unless a quoted value in it spans lines: then no task could
-    tell where its first record starts. ``options`` are passed on to Spark's CSV reader.
+    ``options`` are those of Spark's CSV reader, and override ``separator``. With ``header`` false,
+    files have the declared columns in order. ``multiLine`` false declares that every line is a
+    record, which saves a pass over the files. A line with broken quoting becomes a row of nulls
+    with its text in ``_rescued_data``. Blank lines and repeats of the header are no rows.
     """
 
     separator: str = ","
     policy: ColumnPolicy = ColumnPolicy()
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def declared_schema(self) -> StructType:
         return self.policy.declared_schema()
 
     def open(self, reader: DataStreamReader, folder: str) -> DataFrame:
-        return reader.text(literal_path(folder)).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_start = 0 AS in_first_block",
-            "_metadata.file_block_length < _metadata.file_size AS in_large_file",
-            "value",
-        )
+        files = reader.load(storage.literal_path(folder), "binaryFile", BINARY_FILE_FIELDS)
+        return files.select("_metadata.file_path")
 
     def parse(self, batch: DataFrame, stored: StructType) -> DataFrame:
-        layouts = self._files_by_layout(batch)
+        spark, layouts = batch.sparkSession, {}
+        uris = sorted(uri for (uri,) in batch.collect())
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            for uri, layout in zip(uris, pool.map(partial(self._layout, spark), uris)):
+                if layout:
+                    layouts.setdefault(layout, []).append(uri)
         if not layouts:
-            return no_rows(batch.sparkSession, self.declared_schema())
-        names = [name for layout in layouts for name in layout.header]
+            return no_rows(spark, self.declared_schema())
+        names = [name for layout in layouts for name in layout.names]
         columns = self.policy.columns(stored, lambda: names)
         return stack(
-            self._read(batch.sparkSession, files, layout, columns)
+            self._rows(self._records(spark, files, layout), layout, columns)
             for layout, files in layouts.items()
         )
 
-    def _files_by_layout(self, lines: DataFrame) -> dict[_Layout, list[str]]:
-        """Fetch one short row per file; the stream bounds the files in a batch."""
-        headers, layouts = {}, {}
-        for uri, header_hash, split in sorted(self._skim(lines).collect()):
-            path = literal_path(unquote(uri))
-            if header_hash not in headers:
-                headers[header_hash] = self._header_of(lines.sparkSession, path)
-            layouts.setdefault(_Layout(headers[header_hash], split), []).append(path)
-        return layouts
-
-    def _skim(self, lines: DataFrame) -> DataFrame:
-        """Per file: a hash of its first line, and whether it should be split.
-
-        Keeping the line itself would make Spark sort all lines instead of hashing their paths.
-        """
-        line = F.col("value")
-        quote, separator = F.lit(self._quote), F.lit(self.separator)
-        quotes = F.octet_length(line) - F.octet_length(F.replace(line, quote))
-        # Splitting would also lose a record of tabs alone, which Spark takes for a blank line.
-        splittable = (quotes % 2 == 0) & (F.btrim(line, F.concat(separator, F.lit(" "))) != "")
-        position = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
-        return (
-            _without_blanks(lines)
-            .withColumn("position", position)
-            .groupBy("file_path")
-            .agg(
-                F.min_by(F.xxhash64(line), "position"),
-                F.every(F.col("in_large_file") & splittable),
-            )
+    @cached_property
+    def _settings(self) -> dict[str, str]:
+        given = folded_options(self.options)
+        defaults = {"header": "true", "quote": '"', "encoding": given.get("charset", "UTF-8")}
+        separator = given.get("sep", given.get("delimiter", self.separator)).replace("\\t", "\t")
+        return folded_options(CSV_DIALECT) | defaults | given | {"sep": separator}
+
+    def _layout(self, spark: SparkSession, uri: str, size: int = 4096) -> _Layout | None:
+        """Read as much of the file as holds its first line; None if it has none."""
+        settings, start = self._settings, storage.first_bytes(spark, unquote(uri), size)
+        encoding = settings["encoding"]
+        if encoding.upper() == "UTF-16":
+            encoding += "LE" if start.startswith(codecs.BOM_UTF16_LE) else "BE"
+        text = start.decode(encoding, "replace").removeprefix("﻿")
+        line_end = settings.get("linesep") or ("\r" if "\n" not in text and "\r" in text else "\n")
+        *lines, rest = text.split(line_end)
+        complete = [line.removesuffix("\r") for line in lines + [rest] * (len(start) < size)]
+        comment = settings.get("comment") or ()
+        first = next((x for x in complete if x.strip(" ") and not x.startswith(comment)), None)
+        if first is None or len(start) == size and text.endswith("\r"):
+            return self._layout(spark, uri, 16 * size) if len(start) == size else None
+        names = self._split(first)
+        if settings["header"] == "true":
+            return _Layout(_distinct(names), first, encoding, line_end)
+        declared = as_schema(self.policy.declared).names or [f"_c{n}" for n in range(len(names))]
+        return _Layout(tuple(declared), None, encoding, line_end)
+
+    def _split(self, line: str) -> list[str]:
+        """The names in a header. Python's reader needs a separator of one character."""
+        settings, unit = self._settings, "\x1f"
+        unified = [line.replace(settings["sep"], unit).replace("\r", "")]
+        (names,) = csv.reader(unified, delimiter=unit, quotechar=settings["quote"] or None)
+        trimmed = "true" in (settings[f"ignore{end}whitespace"] for end in ("leading", "trailing"))
+        return [name.replace(unit, settings["sep"]).strip(" " * trimmed) for name in names]
+
+    def _records(self, spark: SparkSession, files: list[str], layout: _Layout) -> DataFrame:
+        """The text of each record in ``value``, with its lineage."""
+        lines, lineage = _lines(spark, files, layout), list(lineage_columns())
+        one_per_line = self._settings.get("multiline") == "false"
+        if one_per_line or not (spanning := self._with_quoted_breaks(lines, layout)):
+            return lines
+        toggles = self._has_odd_quotes().cast("int")
+        in_order = Window.partitionBy("file_path").orderBy("position")
+        starts = ((F.sum(toggles).over(in_order) - toggles) % 2 == 0).cast("int")
+        pieces = F.sort_array(F.collect_list(F.struct("position", "value"))).getField("value")
+        joined = (
+            _in_order(_lines(spark, spanning, layout))
+            .withColumn("starts", starts)
+            .withColumn("record", F.sum("starts").over(in_order))
+            .groupBy(*lineage, "record")
+            .agg(F.array_join(pieces, layout.line_end).alias("value"))
         )
-
-    def _header_of(self, spark: SparkSession, path: str) -> tuple[str, ...]:
-        first_block = spark.read.text(path).where("_metadata.file_block_start = 0")
-        first_line = _without_blanks(first_block).first()["value"]
-        names = csv.reader([first_line], delimiter=self.separator, quotechar=self._quote)
-        return _distinct(next(names))
-
-    @property
-    def _quote(self) -> str:
-        return self.options.get("quote", '"')
-
-    def _read(
-        self, spark: SparkSession, files: list[str], layout: _Layout, columns: StructType
-    ) -> DataFrame:
-        schema = StructType([StructField(name, StringType()) for name in (*layout.header, CORRUPT)])
-        options = {**CSV_DIALECT, "multiLine": not layout.split, **self.options}
-        records = spark.read.options(**options).csv(
-            files, schema, self.separator, header=True, columnNameOfCorruptRecord=CORRUPT
+        plain = sorted(set(files) - set(spanning))
+        return stack([joined, _lines(spark, plain, layout)]) if plain else joined
+
+    def _with_quoted_breaks(self, lines: DataFrame, layout: _Layout) -> list[str]:
+        """The files in which some quote stays open over a line end, and all quoting is sound."""
+        if not self._settings["quote"]:
+            return []
+        line, quote, odd = F.col("value"), F.lit(self._settings["quote"]), self._has_odd_quotes()
+        suspects = [uri for (uri,) in lines.where(odd).select("file_path").distinct().collect()]
+        if not suspects:
+            return []
+        opened = F.concat(quote, line)
+        # A line is sound if it is once its open quotes are closed at either end.
+        quoted = _in_order(_lines(lines.sparkSession, suspects, layout)).select(
+            "file_path",
+            "position",
+            odd.cast("int").alias("odd"),
+            line.contains(quote).alias("has_quote"),
+            self._is_sound(F.when(odd, F.concat(line, quote)).otherwise(line)).alias("outside"),
+            self._is_sound(F.when(odd, opened).otherwise(F.concat(opened, quote))).alias("inside"),
         )
-        texts = {name: named(name) for name in layout.header}
-        others = [name for name in texts if name not in columns.names]
-        return records.select(
-            *self.policy.fill(
-                columns,
-                text_of=lambda name: texts.get(name, F.lit(None).cast("string")),
-                others=F.create_map(*(c for name in others for c in (F.lit(name), texts[name]))),
-                corrupt=F.col(CORRUPT),
-            ),
-            *(value.alias(name) for name, value in lineage_columns().items()),
+        so_far = F.sum("odd").over(Window.partitionBy("file_path").orderBy("position"))
+        starts_inside = (so_far - F.col("odd")) % 2 == 1
+        verdicts = (
+            quoted.where("has_quote")
+            .withColumn("sound", F.when(starts_inside, F.col("inside")).otherwise(F.col("outside")))
+            .groupBy("file_path")
+            .agg((F.every("sound") & (F.sum("odd") % 2 == 0)).alias("sound"))
+        )
+        return [uri for uri, _ in verdicts.where("sound").collect()]
+
+    def _has_odd_quotes(self) -> Column:
+        line, quote, escape = F.col("value"), self._settings["quote"], self._settings["escape"]
+        escaped = f"{re.escape(escape)}."
+        bare = line if escape in ("", quote) else F.regexp_replace(line, escaped, "")
+        quotes = F.length(bare) - F.length(F.replace(bare, F.lit(quote)))
+        return line.contains(quote) & (quotes % 2 == 1)
+
+    def _is_sound(self, record: Column) -> Column:
+        """Whether each value that opens with a quote ends with one."""
+        if not self._settings["quote"]:
+            return F.lit(True)
+        q, e, sep = (re.escape(self._settings[name]) for name in ("quote", "escape", "sep"))
+        escaped = f"{q}{q}" if e in ("", q) else f"{q}{q}|{e}."
+        value = f"(?:{q}(?:[^{q}{e}]++|{escaped})*+{q} *+|(?!{q})(?:(?!{sep}).)*+)"
+        pattern = rf"(?s)^{value}(?:{sep}{value})*+\r?\z"
+        return ~record.contains(self._settings["quote"]) | record.rlike(pattern)
+
+    def _rows(self, records: DataFrame, layout: _Layout, columns: StructType) -> DataFrame:
+        settings, line, parsed = self._settings, F.col("value"), F.col("parsed")
+        padded = line.endswith("\r") | line.startswith("﻿")
+        bare = F.when(padded, F.regexp_replace(line, "^﻿|\r\\z", "")).otherwise(line)
+        wanted = (F.trim(line) != "") & ~line.eqNullSafe(layout.header_line)
+        if comment := settings.get("comment"):
+            wanted &= ~line.startswith(comment)
+        schema = ", ".join(f"c{place} string" for place in range(len(layout.names) + 1))
+        options = {name: value for name, value in settings.items() if name not in FILE_OPTIONS}
+        fault = options["columnnameofcorruptrecord"] = f"c{len(layout.names)}"
+        values = F.when(self._is_sound(line), F.from_csv(line, schema, options))
+
+        texts = {name.lower(): parsed[f"c{place}"] for place, name in enumerate(layout.names)}
+        known = {name.lower() for name in columns.names}
+        others = [name for name in layout.names if name.lower() not in known]
+        filled = self.policy.fill(
+            columns,
+            text_of=lambda name: texts.get(name.lower(), F.lit(None).cast("string")),
+            others=F.create_map(*(c for n in others for c in (F.lit(n), texts[n.lower()]))),
+            corrupt=F.when(parsed.isNull(), line).otherwise(parsed[fault]),
+            options=settings,
         )
+        cleaned = records.withColumn("value", bare).where(wanted)
+        return cleaned.withColumn("parsed", once(values)).select(*filled, *lineage_columns())
+
+
+def _lines(spark: SparkSession, uris: Sequence[str], layout: _Layout) -> DataFrame:
+    paths = [storage.literal_path(unquote(uri)) for uri in uris]
+    raw = spark.read.option("encoding", layout.encoding).text(paths, lineSep=layout.line_end)
+    text = decoded(F.col("value"), layout.encoding)
+    block = F.col("_metadata.file_block_start")
+    return raw.withColumns({"value": text, "block": block, **lineage_columns()})
 
 
-def _without_blanks(lines: DataFrame) -> DataFrame:
-    return lines.where("trim(value) != ''")
+def _in_order(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` that orders the lines of a file, however it was split."""
+    return lines.withColumn("position", F.struct("block", F.monotonically_increasing_id()))
 
 
 def _distinct(header: Sequence[str]) -> tuple[str, ...]:

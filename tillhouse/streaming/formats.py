@@ -8,7 +8,8 @@ restart, and only new files are searched for one.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ from tillhouse.sources.lineage import DELIVERY_PREFIX, LINEAGE_SCHEMA, lineage_c
 from tillhouse.sources.storage import literal_path
 from tillhouse.streaming.columns import ColumnPolicy
 
+BINARY_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
+# Reader options that say how a file is cut into records, and not how a record is parsed.
+FILE_OPTIONS = ("charset", "encoding", "header", "linesep", "multiline")
+
 
 class FileFormat(ABC):
     """How the files of a feed become rows with lineage."""
@@ -30,9 +35,9 @@ class FileFormat(ABC):
     def declared_schema(self) -> StructType:
         """The columns that are known before any file has landed."""
 
+    @abstractmethod
     def open(self, reader: DataStreamReader, folder: str) -> DataFrame:
-        """The stream of the files below ``folder``, by default as lines of text."""
-        return reader.text(literal_path(folder)).withColumns(lineage_columns())
+        """The stream of the files below ``folder``."""
 
     def parse(self, batch: DataFrame, stored: StructType) -> DataFrame:
         """One batch of the stream as rows for a table that has the ``stored`` columns."""
@@ -41,11 +46,21 @@ class FileFormat(ABC):
 
 @dataclass(frozen=True)
 class TextLines(FileFormat):
-    """One row per line, unparsed, in the column ``value``."""
+    """One row per line, unparsed, in the column ``value``. ``options`` may name an encoding."""
+
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def declared_schema(self) -> StructType:
         return as_schema(f"value string, {LINEAGE_SCHEMA}")
 
+    def open(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        options, line = folded_options(self.options), F.col("value")
+        if "encoding" in options:
+            options.setdefault("linesep", "\n")
+            line = F.regexp_replace(decoded(line, options["encoding"]), "^\ufeff|\r\\z", "")
+        lines = reader.load(literal_path(folder), "text", **options)
+        return lines.withColumns({"value": line, **lineage_columns()})
+
 
 @dataclass(frozen=True)
 class BinaryFiles(FileFormat):
@@ -77,33 +92,52 @@ class BinaryFiles(FileFormat):
 
 @dataclass(frozen=True)
 class JsonLines(FileFormat):
-    """One row per JSON object, its top-level fields as columns. Blank lines are skipped."""
+    """One row per JSON object, its top-level fields as columns. Blank lines are skipped.
+
+    ``options`` are those of Spark's JSON reader. With ``multiLine``, each file is one object or
+    one array of objects, and is read whole.
+    """
 
     policy: ColumnPolicy = ColumnPolicy()
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def declared_schema(self) -> StructType:
         return self.policy.declared_schema()
 
+    def open(self, reader: DataStreamReader, folder: str) -> DataFrame:
+        return TextLines({**self.options, "wholetext": self._whole_files}).open(reader, folder)
+
     def parse(self, batch: DataFrame, stored: StructType) -> DataFrame:
-        lines = batch.where(F.trim("value") != "")
-        columns = self.policy.columns(stored, lambda: self._field_names(lines))
-        fields = F.col("fields")
+        value, fields = F.col("value"), F.col("fields")
+        options = {k: v for k, v in folded_options(self.options).items() if k not in FILE_OPTIONS}
+        records = batch.where(F.btrim(value, F.lit(" \r\n")) != "")
+        if self._whole_files:
+            elements = F.coalesce(F.from_json(value, "array<string>", options), F.array(value))
+            records = records.withColumn("value", F.explode(elements))
+        columns = self.policy.columns(stored, lambda: self._field_names(records, options))
         others = F.map_filter(fields, lambda name, _: ~name.isin(columns.names))
-        return lines.select("*", once(text_map(F.col("value"))).alias("fields")).select(
+        return records.select("*", once(text_map(value, options)).alias("fields")).select(
             *self.policy.fill(
                 columns,
                 text_of=fields.getItem,
                 others=F.coalesce(others, F.create_map()),
-                corrupt=F.when(fields.isNull(), F.col("value")),
+                corrupt=F.when(fields.isNull(), value),
+                options=options,
             ),
             *lineage_columns(),
         )
 
-    def _field_names(self, lines: DataFrame) -> list[str]:
-        """The batch's field names, the most used first, and no more than could become columns."""
-        names = lines.select(F.explode(F.json_object_keys("value")).alias("name"))
-        ranked = names.groupBy("name").count().orderBy(F.desc("count"), "name")
-        return [row["name"] for row in ranked.take(2 * self.policy.max_columns)]
+    @property
+    def _whole_files(self) -> bool:
+        return folded_options(self.options).get("multiline") == "true"
+
+    def _field_names(self, records: DataFrame, options: Mapping[str, str]) -> list[str]:
+        """The batch's field names, the most used first. Too many of them are an error."""
+        value = F.col("value")
+        keys = F.map_keys(text_map(value, options)) if options else F.json_object_keys(value)
+        counted = records.select(F.explode(keys).alias("name")).groupBy("name").count()
+        ranked = counted.orderBy(F.desc("count"), "name").take(self.policy.max_columns + 1)
+        return self.policy.within_limit([row["name"] for row in ranked])
 
 
 @dataclass(frozen=True)
@@ -112,10 +146,22 @@ class TypedFiles(FileFormat):
 
     format_name: str
     fields: str
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def declared_schema(self) -> StructType:
         return as_schema(f"{self.fields}, {LINEAGE_SCHEMA}")
 
     def open(self, reader: DataStreamReader, folder: str) -> DataFrame:
-        rows = reader.load(literal_path(folder), format=self.format_name, schema=self.fields)
+        rows = reader.load(literal_path(folder), self.format_name, self.fields, **self.options)
         return rows.withColumns(lineage_columns())
+
+
+def folded_options(options: Mapping[str, object]) -> dict[str, str]:
+    """Reader options as Spark sees them: their names, and true and false, in lower case."""
+    texts = {name.lower(): str(value) for name, value in options.items()}
+    return {n: v.lower() if v.lower() in ("true", "false") else v for n, v in texts.items()}
+
+
+def decoded(line: Column, encoding: str) -> Column:
+    """A line from Spark's text reader, which passes the file's bytes on as they are."""
+    return line if encoding.upper() == "UTF-8" else F.decode(line.cast("binary"), encoding)

@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.session import expect_small_files
 from tillhouse.sources import storage
 from tillhouse.sources.tables import AppendTable, Progress
-from tillhouse.streaming.formats import FileFormat
+from tillhouse.streaming.columns import ColumnPolicy
+from tillhouse.streaming.delimited import Delimited
+from tillhouse.streaming.formats import (
+    BINARY_FILE_FIELDS,
+    FileFormat,
+    JsonLines,
+    TextLines,
+    TypedFiles,
+    folded_options,
+)
 
 FILES_PER_BATCH = 50_000
 
@@ -30,6 +38,25 @@ _ANY_FILE_AGE = "36500d"
 _STARTING = threading.Lock()
 
 
+def file_format(
+    name: str, options: Mapping[str, object] | None = None, columns: str = ""
+) -> FileFormat:
+    """The format with this name in Spark, read with Spark's ``options`` for it.
+
+    ``columns`` declares columns as DDL. CSV and JSON need none and add any others as text.
+    """
+    options, policy = options or {}, ColumnPolicy(columns)
+    known = {
+        "csv": Delimited(policy=policy, options=options),
+        "json": JsonLines(policy, options),
+        "text": TextLines(options),
+        "binaryfile": TypedFiles(name, BINARY_FILE_FIELDS, options),
+    }
+    if name.lower() not in known and not columns:
+        raise ValueError(f"A stream of {name} files needs declared columns")
+    return known.get(name.lower(), TypedFiles(name, columns, options))
+
+
 @dataclass(frozen=True)
 class FileSource:
     """A folder in which files of one format land, at any depth."""
@@ -41,7 +68,8 @@ class FileSource:
 
     def open(self, spark: SparkSession) -> DataFrame:
         """The stream of new files, in the raw form that ``file_format.parse`` takes."""
-        expect_small_files(spark)
+        if "maxfileage" in folded_options(self.stream_options):
+            raise ValueError("maxFileAge would skip late files without a word")
         storage.make_folder(spark, self.folder)
         reader = spark.readStream.options(
             recursiveFileLookup=True,
@@ -82,14 +110,20 @@ def start_load(
     *,
     poll_every: str | None = None,
     extra_columns: Mapping[str, Column] | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Start appending new files to the table, with lineage, load time and ``extra_columns``."""
+    """Start appending new files to the table, with lineage, load time and ``extra_columns``.
+
+    ``after_batch`` is called once a batch is stored, and again if the batch is repeated.
+    """
     added = {"ingested_at": F.current_timestamp(), **(extra_columns or {})}
 
     def append(batch: DataFrame, progress: Progress) -> None:
-        stored = [column for column in table.contents().schema if column.name not in added]
+        stored = [column for column in table.marker().schema if column.name not in added]
         rows = source.file_format.parse(batch, StructType(stored))
         table.append(rows.withColumns(added), progress)
+        if after_batch:
+            after_batch()
 
     table.create(source.file_format.declared_schema())
     return for_each_batch(source.open(table.spark), checkpoint, append, poll_every)

@@ -65,7 +65,8 @@ def items(spark):
 
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 60])
 def test_hits_are_those_of_a_full_search_in_one_shard_or_several(spark, items, max_broadcast_bytes):
-    found = find_contamination(documents(spark, DOCS), items, 10, max_broadcast_bytes)
+    docs = documents(spark, DOCS)
+    found = find_contamination(docs, items, 10, max_broadcast_bytes, keep=docs.columns)
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), searched(DOCS, ITEMS))
 
 

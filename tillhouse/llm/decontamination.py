@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named
-from tillhouse.llm.texts import map_chunks, mixed, offsets_of, ranges, whole_text
+from tillhouse.llm.texts import map_chunks, mixed, offsets_of, packed, ranges, unpacked, whole_text
 from tillhouse.sources.scratch import materialize
 
 _FOLD = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
@@ -53,7 +53,7 @@ def find_contamination(
         F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")
     ).distinct()
     scanned = docs.select(
-        F.struct(*map(named, keep)).alias("kept"),
+        packed(keep),
         whole_text().cast("binary").alias("text"),
         F.array().cast("array<string>").alias("item_ids"),
         F.array().cast("array<struct<first: int, end: int>>").alias("hit_spans"),
@@ -62,7 +62,7 @@ def find_contamination(
     for shard in earlier:
         scanned = materialize(_scan(scanned, shard, window, ["kept", "text"]).drop("clean_text"))
     found = _scan(scanned, last, window, ["kept"])
-    return found.select("kept.*", *found.columns[1:])
+    return unpacked(found, *found.columns[1:])
 
 
 def decontaminate(
@@ -75,8 +75,8 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    packed = docs.select(F.struct(*map(named, docs.columns)).alias("row"), "text")
-    found = find_contamination(packed, benchmark, keep=["row"], **settings)
+    rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), "text")
+    found = find_contamination(rows, benchmark, keep=["row"], **settings)
     if remove == "documents":
         return found.where("n_hit = 0").select("row.*")
     cleaned = F.col("row").withField("text", F.coalesce("clean_text", "row.text"))

@@ -20,9 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named
 from tillhouse.llm.hidden_markov import HiddenMarkovModel, baum_welch
-from tillhouse.llm.texts import as_lists, chunks, map_chunks, map_texts, offsets_of, whole_text
+from tillhouse.llm.texts import (
+    as_lists,
+    chunks,
+    map_chunks,
+    map_texts,
+    offsets_of,
+    packed,
+    unpacked,
+    whole_text,
+)
 from tillhouse.operators.joins import look_up
 from tillhouse.sources.scratch import materialize
 
@@ -129,8 +137,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
         ]
 
     schema = "symbols binary, n_head long, head_log double, class_log double, tail array<binary>"
-    packed = docs.select(F.struct(*map(named, keep)).alias("kept"), "text")
-    rows = map_texts(packed, encoded, schema, ["kept"], _TEXT_BYTES_AT_ONCE)
+    texts = docs.select(packed(keep), "text")
+    rows = map_texts(texts, encoded, schema, ["kept"], _TEXT_BYTES_AT_ONCE)
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -166,8 +174,8 @@ def score(encoded: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel)
     tail_log = F.col("found_log") + (length - 1 - in_head) * unseen_log
     counts_log = F.col("head_log") + tail_log + math.log10(ends + _SMOOTHING)
     joined = scored.join(found, "row", "left").fillna(0, ["n_found", "found_log"])
-    return joined.select(
-        "kept.*",
+    return unpacked(
+        joined,
         "n_tokens",
         (in_head + F.col("n_found") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

@@ -15,10 +15,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import let, named, once
+from tillhouse.functions.columns import let, once
 from tillhouse.llm.boosting import BoostedTrees, fit_trees
 from tillhouse.llm.spans import contains_any, matches, redacted, running
-from tillhouse.llm.texts import spare_name, whole_text
+from tillhouse.llm.texts import packed, spare_name, unpacked, whole_text
 
 
 class Generator(NamedTuple):
@@ -146,9 +146,9 @@ def find_personal_data(
     they overlap. Of selected proposals, those are left out that add no character to the spans
     that start no later. A null text is empty, and repeated rows each get their row.
     """
-    spans = spare_name(docs, "spans")
-    listed = _sorted_by(F.col(spans), lambda span: [_rank(span), span.start])
-    return _with_spans(docs, model, spans).select(*map(named, keep), listed.alias("spans"))
+    found = _with_spans(docs.select(packed(keep), "text"), model, "spans")
+    listed = _sorted_by(F.col("spans"), lambda span: [_rank(span), span.start])
+    return unpacked(found, listed.alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import let, named, once
-from tillhouse.llm.texts import whole_text
+from tillhouse.llm.texts import packed, unpacked, whole_text
 from tillhouse.operators.joins import look_up, salted_join
 from tillhouse.sources.scratch import materialize, temporary_folder
 
@@ -110,8 +110,8 @@ def judge(
             F.lit([rule.name for rule in RULES]), lambda _, i: firsts[i] <= F.col("steps")[i]
         ),
     )
-    return joined.withColumn("failed_rules", failed).select(
-        "kept.*",
+    return unpacked(
+        joined.withColumn("failed_rules", failed),
         "n_words",
         "word_chars",
         "n_symbols",
@@ -125,10 +125,10 @@ def judge(
 
 def keep_good(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
     """The rows that ``judge`` keeps, unchanged and with all their columns, in one scan."""
-    packed = docs.select(
+    rows = docs.select(
         F.struct(*map(named, docs.columns)).alias("row"), "text", named(stratum).alias("stratum")
     )
-    return judge(packed, cutoffs, "stratum", ["row"]).where("kept").select("row.*")
+    return judge(rows, cutoffs, "stratum", ["row"]).where("kept").select("row.*")
 
 
 def binomial_tail(successes: Column, trials: Column, chance: float) -> Column:
@@ -148,7 +148,7 @@ def _measured(docs: DataFrame, stratum: str, keep: Sequence[str]) -> DataFrame:
     """The counts behind the rules. The stratum is wrapped in a struct, so that null joins too."""
     text, spaces = F.col("text"), F.lit(" \t\v\f\r")
     parts = docs.select(
-        F.struct(*map(named, keep)).alias("kept"),
+        packed(keep),
         F.struct(named(stratum).cast("string").alias("value")).alias("stratum"),
         whole_text().alias("text"),
     ).select(

@@ -43,6 +43,17 @@ def other_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [column for column in rows.columns if column.lower() not in taken]
 
 
+def packed(names: Sequence[str]) -> Column:
+    """The caller's columns in one struct ``kept``, where no working column can clash with them."""
+    return F.struct(*map(named, names)).alias("kept")
+
+
+def unpacked(rows: DataFrame, *results: Column | str) -> DataFrame:
+    """The ``packed`` columns, then the results. A result replaces a column of the same name."""
+    kept = other_columns(rows.select("kept.*"), rows.select(*results).columns)
+    return rows.select(*(F.col("kept")[name].alias(name) for name in kept), *results)
+
+
 def map_chunks(
     rows: DataFrame,
     inputs: Sequence[Column],

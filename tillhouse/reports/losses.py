@@ -11,11 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import once
+from tillhouse.functions.json_text import parse_object
 from tillhouse.functions.temporal import parse_day, parse_instant
 from tillhouse.functions.text import decode
-from tillhouse.operators.reshape import stack
+from tillhouse.operators.reshape import as_schema, stack
 from tillhouse.plans.layers import Layers
-from tillhouse.plans.orders import parse_lines
+from tillhouse.plans.orders import parse_lines, repaired_line
 from tillhouse.plans.silver import PAYMENT_STATUSES
 
 _ITEM_NUMBERS = ("price", "quantity")
@@ -62,21 +64,25 @@ def _cells(rows: DataFrame, table: str, converted: Mapping[str, Column]) -> Data
 
 
 def _order_cells(lines: DataFrame) -> DataFrame:
-    """Each line is parsed twice: with its numbers as text, and as Silver reads them."""
+    """Lines are parsed as for Silver, and only those with a null number once more, as text."""
 
     def items(number_type: str) -> str:
         return f"items array<struct<{', '.join(f'{n} {number_type}' for n in _ITEM_NUMBERS)}>>"
 
     def item_cells(name: str) -> Column:
         pairs = F.zip_with(
-            f"as_sent.items.{name}",
+            f"as_sent.{name}",
             f"order.items.{name}",
             lambda sent, converted: _cell("orders", name, sent, converted),
         )
         return F.coalesce(pairs, F.array())
 
-    as_sent = parse_lines(lines, f"transaction_timestamp string, {items('string')}")
-    both = parse_lines(as_sent.withColumnRenamed("order", "as_sent"), items("bigint"))
-    time = F.col("as_sent.transaction_timestamp")
+    typed, as_text = F.col("order.items"), as_schema(items("string"))
+    doubtful = F.exists(typed, lambda item: item.price.isNull() | item.quantity.isNull())
+    reparsed = parse_object(repaired_line(), as_text)["items"]
+    as_sent = F.when(doubtful, reparsed).otherwise(typed.cast(as_text["items"].dataType))
+    parsed = parse_lines(lines, f"transaction_timestamp string, {items('bigint')}")
+    both = parsed.withColumn("as_sent", once(as_sent))
+    time = F.col("order.transaction_timestamp")
     time_cell = _cell("orders", "transaction_timestamp", time, parse_instant(time))
     return both.select(F.inline(F.concat(F.array(time_cell), *map(item_cells, _ITEM_NUMBERS))))

@@ -39,7 +39,7 @@ def test_any_text_gets_the_ids_of_the_library(kind):
     own, library = Tokenizer(model), SentencePieceProcessor(model_proto=model)
 
     @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-    @given(st.one_of(st.text(), st.text("ab é\n", max_size=60), st.text(" =-", max_size=90)))
+    @given(st.one_of(st.text(), st.text("ab é\n", max_size=60), st.text(" =a.,", max_size=90)))
     def agree(text):
         ids = own.encode(text)
         assert ids.tolist() == library.encode(text)

@@ -34,10 +34,18 @@ from tillhouse.llm.texts import as_lists, map_chunks, map_texts
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 _SPACE = "▁"
+# Every path passes the places that no piece spans, so the search can be cut there. The first of
+# these patterns that cuts none of a model's pieces is used.
+_WORD_PATTERNS = (
+    r"▁*[^▁\n.,]++(?<=[a-z])|▁*[^▁\n]+|▁+|\n",
+    r"▁*[^▁\n]+|▁+|\n",
+    r".+",
+)
 _UNKNOWN_PENALTY = 10.0
 _MAX_MODEL_BYTES = 64 << 20
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED_WORD = 64
+_CACHED_WORDS = 500_000
+_CACHED_PAIRS = 300_000
+_LONGEST_CACHED_WORD = 24
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -87,7 +95,10 @@ class Tokenizer:
         pieces, kind = _parse_model(model)
         self.normalise = SentencePieceProcessor(model_proto=model).normalize
         self.adds_space = self.normalise("a").startswith(_SPACE)
-        self.ids = {text: id_ for id_, (text, _, role) in enumerate(pieces) if role == _NORMAL}
+        self.ids = {
+            text: _packed(id_) for id_, (text, _, role) in enumerate(pieces) if role == _NORMAL
+        }
+        self.letters = {text for text in self.ids if len(text) == 1}
         self.scores = {text: score for text, score, role in pieces if role == _NORMAL}
         self.unknown_id = [role for _, _, role in pieces].index(_UNKNOWN)
         self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
@@ -96,15 +107,14 @@ class Tokenizer:
             self.surfaces[id_][0]: id_ for id_, (_, _, role) in enumerate(pieces) if role == _BYTE
         }
         self.automaton = ahocorasick.Automaton()
-        for piece in self.scores.items():
-            self.automaton.add_word(piece[0], piece)
+        for piece, score in self.scores.items():
+            self.automaton.add_word(piece, (piece, len(piece), score))
         self.automaton.make_automaton()
-        # Every path passes the places that no piece spans, so the search can be cut there.
-        self.words = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n").findall
-        if any(len(self.words(piece)) > 1 for piece in self.scores):
-            self.words = lambda text: [text]
-        self.may_follow = lru_cache(_CACHED_WORDS)(self._stay_apart) if kind == _BPE else None
+        cuts = (re.compile(pattern, re.DOTALL).findall for pattern in _WORD_PATTERNS)
+        self.words = next(cut for cut in cuts if all(len(cut(piece)) == 1 for piece in self.ids))
+        self.may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart) if kind == _BPE else None
         self.known_words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text's pieces."""
@@ -123,34 +133,37 @@ class Tokenizer:
         return marked.replace(_SPACE, " ")
 
     def _encode_word(self, word: str) -> bytes:
-        ids = []
-        for piece in self._best_path(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids += [self.byte_ids.get(byte, self.unknown_id) for byte in piece.encode()]
-        packed = struct.pack(f"{len(ids)}i", *ids)
+        """Words pass through two generations of cache, so those still in use are never lost."""
+        ids = self.older_words.pop(word, None) or self._best_path(word)
         if len(self.known_words) >= _CACHED_WORDS:
+            self.older_words = self.known_words.copy()
             self.known_words.clear()
         if len(word) <= _LONGEST_CACHED_WORD:
-            self.known_words[word] = packed
-        return packed
-
-    def _best_path(self, word: str) -> list[str]:
-        found = self.automaton.iter(word)
-        strange = [(at, (c, self.unknown_score)) for at, c in enumerate(word) if c not in self.ids]
-        best, last = [0.0] + [-inf] * len(word), [""] * (len(word) + 1)
-        may_follow = self.may_follow
-        for at, (piece, score) in heapq.merge(found, strange) if strange else found:
-            start = at + 1 - len(piece)
-            score += best[start]
-            if score > best[at + 1] and (not may_follow or may_follow(last[start], piece)):
-                best[at + 1], last[at + 1] = score, piece
-        path, end = [], len(word)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+            self.known_words[word] = ids
+        return ids
+
+    def _best_path(self, word: str) -> bytes:
+        """The packed ids on the best path. Lists go by a prefix's last letter; -1 is the start."""
+        found, may_follow = self.automaton.iter(word), self.may_follow
+        if not self.letters.issuperset(word):
+            edges = ((at, (letter, 1, self.unknown_score)) for at, letter in enumerate(word))
+            found = heapq.merge(found, (edge for edge in edges if edge[1][0] not in self.letters))
+        best, last = [-inf] * len(word) + [0.0], [""] * (len(word) + 1)
+        settled = -1
+        for at, (piece, size, score) in found:
+            if at > settled and (total := best[at - size] + score) > best[at]:
+                if not may_follow:
+                    best[at], last[at] = total, piece
+                elif may_follow(last[at - size], piece):
+                    best[at], last[at], settled = total, piece, at
+        path, at = [], len(word) - 1
+        while piece := last[at]:
+            path.append(self.ids.get(piece) or self._spelled(piece))
+            at -= len(piece)
+        return b"".join(path[::-1])
+
+    def _spelled(self, letter: str) -> bytes:
+        return b"".join(_packed(self.byte_ids.get(b, self.unknown_id)) for b in letter.encode())
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the letters of two pieces, best score first, gives just those pieces."""
@@ -178,6 +191,10 @@ def _tokenizer(shared: Broadcast) -> Tokenizer:
     return shared.value["tokenizer"]
 
 
+def _packed(piece_id: int) -> bytes:
+    return struct.pack("i", piece_id)
+
+
 def _surface(text: str, role: int) -> bytes:
     if role == _BYTE:
         return bytes([int(text[1:-1], 16)])

@@ -15,7 +15,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -112,7 +112,8 @@ class Tokenizer:
         self.automaton.make_automaton()
         cuts = (re.compile(pattern, re.DOTALL).findall for pattern in _WORD_PATTERNS)
         self.words = next(cut for cut in cuts if all(len(cut(piece)) == 1 for piece in self.ids))
-        self.may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart) if kind == _BPE else None
+        stay_apart = partial(_stay_apart, self.scores)
+        self.may_follow = lru_cache(_CACHED_PAIRS)(stay_apart) if kind == _BPE else None
         self.known_words: dict[str, bytes] = {}
         self.older_words: dict[str, bytes] = {}
 
@@ -165,16 +166,17 @@ class Tokenizer:
     def _spelled(self, letter: str) -> bytes:
         return b"".join(_packed(self.byte_ids.get(b, self.unknown_id)) for b in letter.encode())
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the letters of two pieces, best score first, gives just those pieces."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            scores = [self.scores.get(a + b, -inf) for a, b in pairwise(symbols)]
-            if max(scores) == -inf:
-                break
-            at = scores.index(max(scores))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([left, right] if left else [right])
+
+def _stay_apart(merges: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the letters of two pieces, best score first, gives just those pieces."""
+    symbols = list(left + right)
+    while len(symbols) > 1:
+        scores = [merges.get(a + b, -inf) for a, b in pairwise(symbols)]
+        if max(scores) == -inf:
+            break
+        at = scores.index(max(scores))
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols == ([left, right] if left else [right])
 
 
 def _share(rows: DataFrame, model: bytes) -> Broadcast:

@@ -44,6 +44,11 @@ LAYOUTS = {
         f"<div class=x1>{LINKS}</div><div class=x2><div class=x3>{STORY % ''}</div>"
         f"<div class=x4>{LINKS}</div></div><div class=x5>© 2024 The Site</div>"
     ),
+    "unmarked neighbours": (
+        f"<div>This site stores data, as all do.</div><article>{STORY % ''}</article>"
+        f"<div>{f'<div><b>kim</b><p>{OTHER}</p></div>' * 6}</div>"
+    ),
+    "no container": f"<div id=mainnav>{LINKS}</div>{STORY % ''}<footer><p>{OTHER}</p></footer>",
     "table in a form": (
         f"<form><table><tr><td>{LINKS}<td>{STORY % ''}<tr><td class=footer>© Site</table></form>"
     ),

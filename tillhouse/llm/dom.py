@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from operator import add, sub
 
 # Elements that begin a new block of text.
 _BLOCKS = frozenset(
@@ -31,12 +32,13 @@ _ENDS = {
 }
 # Words in class, id and role attributes that suggest clutter, and those that suggest the article.
 _CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion "
-    "disclaimer foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo rail recommended related replies reply responses search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar "
-    "trending widget".split()
+    "ad ads alert aside complementary contentinfo copyright dialog discussion disclaimer foot gdpr "
+    "legal login masthead modal pager pagination rail recommended replies reply responses search "
+    "sharing side signup tags toolbar topbar trending".split()
+)
+_CLUTTER_STEMS = re.compile(
+    "advert|^adb|banner|breadcrumb|comment(?!ary)|consent|cookie|footer|menu|nav|newsletter|notice|"
+    "popup|promo|related|share|sidebar|social|sponsor|subscri|widget"
 )
 _CONTENT_WORDS = frozenset("article blog body content entry main post prose story text".split())
 _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -67,6 +69,7 @@ class Node:
     elements: int = 0
     clutter_words: int = 0
     content_words: int = 0
+    header_word: bool = False
     children: list[Node] = field(default_factory=list)
     index: int = 0
     chars: int = 0
@@ -109,6 +112,11 @@ def features(nodes: list[Node]) -> list[list[float]]:
         return []
     page = nodes[0]
     lineages = _lineages(nodes)
+    core = _core(nodes, lineages)
+    places, of_core = _places(nodes, core), lineages[core.index]
+    titles = (node for node in nodes if node.tag == "h1")
+    title = min(titles, key=lambda node: places[node.index][0], default=core)
+    title_up = places[title.index][0]
     rows = [
         [
             *_TAG_FLAGS[node.tag],
@@ -124,9 +132,14 @@ def features(nodes: list[Node]) -> list[list[float]]:
             node.leaves,
             node.landmarks,
             *lineage,
+            *map(sub, lineage, of_core),
             *place,
+            place[0] - title_up,
+            title_up,
+            node.index < title.index,
+            core.chars / page.chars,
         ]
-        for node, lineage, place in zip(nodes, lineages, _places(nodes, lineages))
+        for node, lineage, place in zip(nodes, lineages, places)
     ]
     for parent, siblings in [(page, [page]), *((node, node.children) for node in nodes)]:
         alike = Counter(node.tag for node in siblings) if siblings else None
@@ -144,29 +157,33 @@ def features(nodes: list[Node]) -> list[list[float]]:
 
 
 def _lineages(nodes: list[Node]) -> list[tuple[int, ...]]:
-    """Each node's depth, and how many on its path look like clutter, content and a header."""
-    lineages = [(0, 0, 0, 0)]
+    """Each node's depth, and how many on its path are clutter, content, headers and articles."""
+    lineages = [(0, 0, 0, 0, 0)]
     for node in nodes[1:]:
-        depth, clutter, content, header = lineages[node.parent.index]
         wraps_page = node.landmarks and 2 * node.chars > nodes[0].chars
         suspect = bool(node.clutter_words or node.tag in _CLUTTER_TAGS) and not wraps_page
         trusted = bool(node.content_words or node.tag in ("article", "main"))
-        lineages.append(
-            (depth + 1, clutter + suspect, content + trusted, header + (node.tag == "header"))
-        )
+        heads = node.header_word or node.tag == "header"
+        own = (1, suspect, trusted, heads, node.tag == "article")
+        lineages.append(tuple(map(add, lineages[node.parent.index], own)))
     return lineages
 
 
-def _places(nodes: list[Node], lineages: list[tuple[int, ...]]) -> list[tuple[int, int, int]]:
-    """The way from the core, the element with most prose of its own: steps up, aside and down."""
+def _core(nodes: list[Node], lineages: list[tuple[int, ...]]) -> Node:
+    """A first guess at the article: the element with the most trustworthy prose of its own."""
     prose = [0.0] * len(nodes)
-    for node, (_, clutter, content, _) in zip(nodes[1:], lineages[1:]):
+    for node, (_, clutter, content, *_) in zip(nodes[1:], lineages[1:]):
         if node.text:
             trust = (0.01 if clutter else 1) * (3 if content else 1)
             headed = node.parent.children[0].tag == "h1"
             prose[node.parent.index] += (node.chars - node.links) * trust * (3 if headed else 1)
+    return nodes[prose.index(max(prose))]
+
+
+def _places(nodes: list[Node], core: Node) -> list[tuple[int, int, int]]:
+    """The way from the core to each node: steps up, aside and down."""
     places: list = [None] * len(nodes)
-    node, up = nodes[prose.index(max(prose))], 0
+    node, up = core, 0
     places[node.index] = (0, 0, 0)
     while parent := node.parent:
         up, own = up + 1, parent.children.index(node)
@@ -206,7 +223,9 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(block)
             if attributes:
                 words = _attribute_words(attributes)
-                block.clutter_words = len(words & _CLUTTER_WORDS)
+                stemmed = set(filter(_CLUTTER_STEMS.search, words))
+                block.clutter_words = len(words & _CLUTTER_WORDS | stemmed)
+                block.header_word = "header" in words
                 block.content_words = len(words & _CONTENT_WORDS)
         elif tag == "br":
             self.handle_data(" ")

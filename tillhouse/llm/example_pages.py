@@ -14,7 +14,7 @@ _MARKUP = {
     "article": ("article", "post story entry article main-content post-content"),
     "body": ("div", "entry-content article-body text"),
     "main": ("main", "main content container"),
-    "header": ("header", "masthead topbar site-banner"),
+    "header": ("header", "header site-header masthead topbar"),
     "menu": ("nav", "menu navbar main-nav breadcrumbs pagination"),
     "sidebar": ("aside", "sidebar widget side-content related-posts"),
     "footer": ("footer", "footer site-footer legal"),
@@ -36,6 +36,8 @@ class _Page:
         self.chance = chance
         self.style = chance.choice(["elements", "elements", "classes", "classes", "both", "none"])
         self.main_text: list[str] = []
+        self.in_article = False
+        self.box = "td" if chance.random() < 0.1 else "div"
 
     def render(self) -> tuple[str, str]:
         middle = self.article() + self.some(0.4, self.comments, self.sidebar, self.notice)
@@ -55,8 +57,10 @@ class _Page:
     def article(self) -> str:
         heading = "h1" if self.maybe(0.85) else "h2"
         title = self.content(heading, 1, 14) if self.maybe(0.9) else ""
-        if self.maybe(0.2):
-            title = "<{0}>{1}</{0}>".format(self.chance.choice(["header", "div"]), title)
+        self.in_article = True
+        if self.maybe(0.25):
+            tag, name = self.chance.choice(["header", "div"]), "entry-header" * self.maybe(0.3)
+            title = f'<{tag} class="{name}">{title}</{tag}>'
         if self.maybe(0.2):
             body = "".join(
                 f"<section>{self.content('h2', 1, 8)}{self.flow()}</section>"
@@ -67,14 +71,15 @@ class _Page:
         if self.maybe(0.35):
             body = self.part("body", body)
         ending = self.some(0.12, self.menu, self.footer, self.comments)
-        return self.part("article", title + body + ending * (self.style != "none"))
+        article, self.in_article = title + body + ending * (self.style != "none"), False
+        return article if self.maybe(0.07) else self.part("article", article)
 
     def flow(self) -> str:
-        paragraph = "div" if self.maybe(0.12) else "p"
+        paragraph = self.chance.choice(["div", "span"]) if self.maybe(0.2) else "p"
         blocks = [self.content(paragraph, 30 if self.style == "none" else 1, 150)]
         for _ in range(self.chance.choice([0, 1, 2, 3, 5, 8, 12, 30])):
             blocks.append(self.insert() if self.maybe(0.3) else self.content(paragraph, 1, 200))
-        return "".join(blocks)
+        return "<hr>".join(blocks)
 
     def insert(self) -> str:
         few = range(self.chance.randint(2, 4))
@@ -140,9 +145,11 @@ class _Page:
 
     def part(self, name: str, inside: str) -> str:
         tag, classes = _MARKUP[name]
-        named = tag in ("div", "section") if self.style == "elements" else self.style != "none"
-        tag = tag if self.style in ("elements", "both") else "div"
-        return f'<{tag} class="{self.chance.choice(classes.split()) * named}">{inside}</{tag}>'
+        style = self.style if self.in_article or self.maybe(0.85) else "none"
+        named = tag in ("div", "section") if style == "elements" else style != "none"
+        tag = tag if style in ("elements", "both") else self.box
+        part = f'<{tag} class="{self.chance.choice(classes.split()) * named}">{inside}</{tag}>'
+        return f"<table><tr>{part}</table>" if tag == "td" else part
 
     def wrapped(self, inside: str) -> str:
         depth = self.chance.choice([0, 0, 0, 1, 1, 3])

@@ -91,4 +91,4 @@ def _fit(pages: Iterable[tuple[str, str]]) -> BoostedTrees:
             holds_text[node.parent.index] |= holds_text[node.index]
         rows += features(nodes)
         labels += holds_text
-    return fit_trees(np.array(rows, float), np.array(labels, float))
+    return fit_trees(np.array(rows, float), np.array(labels, float), trees=50, depth=6)

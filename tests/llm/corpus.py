@@ -28,7 +28,7 @@ ODD_ROWS = [
     (9000, None),
     (9001, ""),
     (9002, " \t\n\x0b\x0c\r"),
-    (9003, "Ärger İstanbul 😀 中文 nbsp\x00nul \x1cfs ls"),
+    (9003, "Ärger İstanbul 😀 中文\xa0nbsp\x00nul \x1cfs\u2028ls"),
     (9004, prose("repeated", 30)),
     (9004, prose("repeated", 30)),
     (9005, prose("one of two", 30)),

@@ -97,7 +97,7 @@ class Delimited(FileFormat):
         encoding = settings["encoding"]
         if encoding.upper() == "UTF-16":
             encoding += "LE" if start.startswith(codecs.BOM_UTF16_LE) else "BE"
-        text = start.decode(encoding, "replace").removeprefix("﻿")
+        text = start.decode(encoding, "replace").removeprefix("\ufeff")
         line_end = settings.get("linesep") or ("\r" if "\n" not in text and "\r" in text else "\n")
         *lines, rest = text.split(line_end)
         complete = [line.removesuffix("\r") for line in lines + [rest] * (len(start) < size)]
@@ -186,8 +186,8 @@ class Delimited(FileFormat):
 
     def _rows(self, records: DataFrame, layout: _Layout, columns: StructType) -> DataFrame:
         settings, line, parsed = self._settings, F.col("value"), F.col("parsed")
-        padded = line.endswith("\r") | line.startswith("﻿")
-        bare = F.when(padded, F.regexp_replace(line, "^﻿|\r\\z", "")).otherwise(line)
+        padded = line.endswith("\r") | line.startswith("\ufeff")
+        bare = F.when(padded, F.regexp_replace(line, "^\ufeff|\r\\z", "")).otherwise(line)
         wanted = (F.trim(line) != "") & ~line.eqNullSafe(layout.header_line)
         if comment := settings.get("comment"):
             wanted &= ~line.startswith(comment)

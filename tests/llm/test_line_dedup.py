@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from functools import cache
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -32,9 +33,7 @@ def normal_lines(text):
 
 @cache
 def fingerprint(line):
-    """The majority of the fingerprints that the line's distinct words have on their own."""
-    hashes = hash_lines(list(set(line.encode().split())))[1].flatten().to_pylist()
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    return hash_lines([line.encode()])[1][0][0].as_py() % 2**64
 
 
 @settings(deadline=None, database=None)
@@ -45,23 +44,32 @@ def test_edit_similarity_is_that_of_the_textbook_recurrence(start, middle, end):
         assert are_similar(a, b, 0.9) == (10 * levenshtein(a, b) <= max(len(a), len(b)))
 
 
-def test_a_fingerprint_is_the_majority_of_its_words_and_a_digest_minds_their_order():
+def test_a_fingerprint_follows_from_the_distinct_words_and_a_digest_minds_their_order():
     lines = ["a a b", "A, b a", "", "a b a!", *(" ".join(map(str, range(n))) for n in (255, 900))]
     texts = [b"", b"first", "\n".join(lines).encode()]
     numbers, fingerprints, digests = (lists[2].as_py() for lists in hash_lines(texts))
     assert numbers == [0, 1, 3, 4, 5] and digests[0] != digests[1] == digests[2]
     for number, bits in zip(numbers, fingerprints):
-        assert bits % 2**64 == fingerprint(normal_form(lines[number].encode()))
+        words = set(normal_form(lines[number].encode()).split())
+        assert bits % 2**64 == fingerprint(" ".join(words))
     assert hash_lines([b"", b"-"])[0].to_pylist() == [[], []]
 
 
+@pytest.mark.parametrize(("words", "found"), [(10, 0.2), (20, 0.7), (50, 0.95)])
+def test_a_typo_mostly_stays_in_range_and_another_line_never_does(words, found):
+    lines = [prose(number, words) for number in range(300)]
+    typos = [(fingerprint(line) ^ fingerprint(f"{line}x")).bit_count() for line in lines]
+    assert sum(distance <= 4 for distance in typos) > found * len(lines)
+    assert min((fingerprint(a) ^ fingerprint(b)).bit_count() for a, b in combinations(lines, 2)) > 9
+
+
 @pytest.mark.parametrize("slice_bytes", [2 << 20, 6 << 10])
 def test_a_crowd_of_variants_gives_the_groups_of_all_pairs(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(line_dedup, "_MAX_BROADCAST_KEYS", slice_bytes >> 10)
     chance, lines = random.Random(2), [prose("template", 60)]
     while len(lines) < 90:
         line, at = chance.choice(lines), chance.randrange(200)
-        lines.append(line[:at] + chance.choice(["x", "yy", "z q"]) + line[at + 1 :])
+        lines.append(line[:at] + chance.choice(["x", "yy", "z q", "wxyz"]) + line[at + 1 :])
     normal = [normal_form(line.encode()) for line in lines]
 
     def close(a, b):

@@ -1,20 +1,33 @@
-"""What makes two lines alike: their normal form, their SimHash and their edit distance."""
+"""What makes two lines alike: their normal form, their SimHash and their edit distance.
+
+A SimHash bit is the sign of the sum of the words' random votes. Here the votes have heavy tails
+(Li, "Sign stable random projections for large-scale learning", 2015). A changed word then flips
+bits in proportion to its share of the line, and not to the square root of that share as with votes
+of equal size, which would put most variants of a short line out of reach.
+"""
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 from math import inf
+from operator import imul
 
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.texts import as_lists, mixed, offsets_of, ranges, stretch_hashes
+from tillhouse.llm.texts import as_lists, mixed, offsets_of, ranges, runs_of_size, stretch_hashes
 
 _ASCII_MARKS = re.sub(rb"[^\n0-9a-z\x80-\xff]", b" ", bytes(range(256)))
 # Spaces and punctuation beyond ASCII: from Latin-1, General Punctuation and the CJK blocks.
 _OTHER_MARKS = re.compile("[\x85\xa0¡«·»¿\u2000-\u206f\u3000-\u3002！，：；？]")
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _ANCHOR = 12
+_WORDS_AT_ONCE = 2048
+
+# A word's 64 votes are the product of four of these rows, one for each byte of its hash. Their
+# signs are random, and their sizes spread evenly over 24 powers of two.
+_DRAWS = mixed(np.arange(4 * 256 * 64, dtype=np.uint64)).view(np.int64).reshape(4, 256, 64) / 2**63
+_VOTES = (np.sign(_DRAWS) * 2 ** (24 * np.abs(_DRAWS) - 12)).astype(np.float32)
 
 
 def normal_form(line: bytes) -> str:
@@ -55,18 +68,13 @@ def _simhashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     lines = np.arange(len(sizes) + 1, dtype=np.uint64) << half
     keys = np.sort(np.repeat(lines[:-1], sizes) | words >> half)
     keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
-    bounds = np.searchsorted(keys, lines)
-    hashes, sizes = mixed(keys << half), np.diff(bounds)
-    # Eight counts share a number, one byte each, so lines are summed in stretches of 255 words.
-    stretches = -(-sizes // 255)
-    firsts = np.repeat(bounds[:-1], stretches) + 255 * ranges(np.zeros_like(sizes), stretches)
-    sums = [
-        np.add.reduceat((hashes >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE, firsts)
-        for bit in range(8)
-    ]
-    counts = np.stack(sums, axis=1).view(np.uint8)
-    votes = np.add.reduceat(counts, offsets_of(stretches)[:-1], dtype=np.int64)
-    return np.packbits(2 * votes > sizes[:, None]).view(np.int64)
+    bounds, parts = np.searchsorted(keys, lines), keys.view(np.uint8).reshape(-1, 8).T
+    sums = np.empty((len(sizes), 64), np.float32)
+    for first, end in runs_of_size(np.diff(bounds), _WORDS_AT_ONCE):
+        rows = parts[:, bounds[first] : bounds[end]]
+        votes = reduce(imul, (table.take(row, axis=0) for table, row in zip(_VOTES, rows)))
+        sums[first:end] = np.add.reduceat(votes, bounds[first:end] - bounds[first])
+    return np.packbits(sums > 0).view(np.int64)
 
 
 def group_similar(

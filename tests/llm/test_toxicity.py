@@ -49,7 +49,7 @@ def test_a_score_is_the_noisy_or_of_the_sentences(spark, model):
 def test_odd_rows_and_missing_labels_give_scores(spark, model):
     docs = documents(spark, ODD_ROWS)
     scores = rows_of(score_toxicity(docs, model), "doc_id", "score")
-    assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
+    assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.5 for _, score in scores)
     assert [dict(scores)[doc_id] for doc_id in (9000, 9001, 9002)] == [0, 0, 0]
     assert rows_of(score_toxicity(docs.where("text IS NULL"), model)) == [(9000, 0, [])]
     untrained = fit_toxicity(docs.limit(0), frame_of(spark, LABELS, []))

@@ -56,10 +56,14 @@ class _Sentences:
     end: np.ndarray
     features: np.ndarray
 
-    def hazards(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
-        """``-log(1 - p)`` of each sentence and each text; in this form the noisy-or is a sum."""
-        log_odds = bias + np.add.reduceat(weights[self.features].sum(axis=0), self.first_word)
-        own = np.logaddexp(0, log_odds, dtype=float)
+    def hazards(self, weights: np.ndarray, bias: float, leak: bool) -> tuple[np.ndarray, ...]:
+        """``-log(1 - p)`` of each sentence and each text; in this form the noisy-or is a sum.
+
+        The ``leak`` is what a sentence without any evidence has. Training needs it for labels that
+        no word explains, but in a score it would make any text toxic that is long enough.
+        """
+        evidence = np.add.reduceat(weights[self.features].sum(axis=0), self.first_word, dtype=float)
+        own = np.logaddexp(0, bias + evidence) - (0 if leak else np.logaddexp(0, bias))
         return own, np.bincount(self.text, own, self.texts).astype(float)
 
 
@@ -114,7 +118,8 @@ def score_toxicity(
         weights = np.zeros(1 << _FEATURE_BITS, np.float32)
         weights[model.features] = model.weights
         sentences = _split(texts.to_pylist(), letters)
-        own, whole = (-np.expm1(-hazard) for hazard in sentences.hazards(weights, model.bias))
+        hazards = sentences.hazards(weights, model.bias, leak=False)
+        own, whole = (np.abs(np.expm1(-hazard)) for hazard in hazards)
         worst = np.zeros(len(texts))
         np.maximum.at(worst, sentences.text, own)
         bar = np.where(whole >= 0.5, np.minimum(worst, 0.5), 0.5)
@@ -180,7 +185,7 @@ def _train(texts: list[bytes], labels: np.ndarray, shares: np.ndarray) -> Toxici
     weights, bias = np.zeros(len(features)), _START_BIAS
     pulls, squares = np.zeros(len(features) + 1), np.ones(len(features) + 1)
     for step, (sentences, toxic, share) in enumerate(batches * _EPOCHS, 1):
-        own, whole = sentences.hazards(weights, bias)
+        own, whole = sentences.hazards(weights, bias, leak=True)
         by_text = share * np.where(toxic, 1 / np.expm1(whole.clip(1e-9, 50)), -1)
         by_sentence = by_text[sentences.text] * -np.expm1(-own)
         words = np.diff(sentences.first_word, append=sentences.features.shape[1])

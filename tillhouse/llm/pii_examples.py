@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import let, once
-from tillhouse.llm.pii import digits_of, passes_luhn
+from tillhouse.llm.pii import SpanModel, digits_of, fit_span_model, passes_luhn
 
 # In a format, # is a digit, ? a letter, ~ a hexadecimal digit, and a final ! the Luhn digit.
 # Formats that are personal unless the context says that they are something else:
@@ -44,6 +44,11 @@ _DENYING = "Order no. |invoice |ISBN |serial number: |version |tracking code |pa
 _ENDINGS = "|.|. ?????| ??? ?????|, ????|\n|;"
 
 
+def default_span_model(spark: SparkSession) -> SpanModel:
+    """The model of common formats and of the words that announce them in a few languages."""
+    return fit_span_model(example_sentences(spark))
+
+
 def example_sentences(spark: SparkSession, count: int = 8000, first: int = 0) -> DataFrame:
     """So many rows of ``text`` and ``spans``, numbered from ``first``; a number fixes its row."""
     cases = []

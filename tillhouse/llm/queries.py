@@ -16,7 +16,7 @@ from tillhouse.llm.html_extraction import extract_main_text
 from tillhouse.llm.language_model import score_corpus
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.near_duplicates import near_duplicate_groups
-from tillhouse.llm.pii_examples import example_sentences
+from tillhouse.llm.pii_examples import default_span_model
 from tillhouse.llm.secret_scan import BASE_DETECTORS, scan_secrets
 from tillhouse.llm.spans import listed
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
@@ -79,8 +79,8 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the spans of its personal data."""
-    model = pii.fit_span_model(example_sentences(spark))
-    found = pii.find_personal_data(read_table(spark, folder, "documents"), model)
+    docs = read_table(spark, folder, "documents")
+    found = pii.find_personal_data(docs, default_span_model(spark))
     kinds = [generator.kind for generator in pii.BASE_GENERATORS]
     return found.select("doc_id", *_span_digest(F.col("spans"), kinds))
 

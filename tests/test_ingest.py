@@ -202,3 +202,12 @@ def test_loaded_files_can_be_moved_away_but_none_can_be_skipped(spark, lakehouse
             load_new_files(files, table, lakehouse.checkpoint("feed"))
     assert "a" not in os.listdir(f"{inbox}/landed_on=2024-05-06")
     assert_rows(table.read().select("value"), zip("abc"))
+
+
+def test_a_load_leaves_the_settings_of_the_session_alone(spark, load, tmp_path):
+    put(tmp_path, "a.txt", "one\n")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0"}):
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        before = spark.conf.getAll
+        load(TextLines())
+        assert spark.conf.getAll == before

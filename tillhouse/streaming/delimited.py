@@ -36,6 +36,7 @@ from tillhouse.streaming.formats import (
 )
 
 _HEADER_READERS = 8
+_LONGEST_FIRST_LINE = 16 << 20
 
 
 class _Layout(NamedTuple):
@@ -93,6 +94,8 @@ class Delimited(FileFormat):
 
     def _layout(self, spark: SparkSession, uri: str, size: int = 4096) -> _Layout | None:
         """Read as much of the file as holds its first line; None if it has none."""
+        if size > _LONGEST_FIRST_LINE:
+            raise ValueError(f"{uri} has no line end in its first {_LONGEST_FIRST_LINE} bytes")
         settings, start = self._settings, storage.first_bytes(spark, unquote(uri), size)
         encoding = settings["encoding"]
         if encoding.upper() == "UTF-16":

@@ -57,6 +57,7 @@ def test_ownership_tells_copied_examples_from_live_credentials(spark):
     listed = findings.select("doc_id", F.inline("findings"))
     assert findings.count() == len(rows)
     assert set(rows_of(listed, "doc_id", "kind", "n_repositories", "n_owners", "verdict")) == {
+        *((n, "provider", 900, 3, "example") for n in range(900)),
         (1000, "provider", 2, 1, "live"),
         (1001, "provider", 2, 1, "live"),
         (1002, "assign", 1, 1, "weak"),

@@ -47,11 +47,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its secrets. Each document is a repository, and its source is the owner."""
+    """Per document: its base and its live secrets. It is a repository, owned by its source."""
     findings = F.col("findings")
+    reported = F.filter(findings, lambda one: one.base | (one.verdict == "live"))
     return scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
-        *_span_digest(findings, [detector.kind for detector in BASE_DETECTORS]),
+        *_span_digest(reported, [detector.kind for detector in BASE_DETECTORS]),
         _count(findings, "verdict", "live"),
         _count(findings, "verdict", "example"),
     )

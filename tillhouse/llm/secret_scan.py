@@ -40,7 +40,7 @@ BASE_DETECTORS = (
     Detector("access", r"AKIA[A-Z0-9]{16,}", ("AKIA",)),
     Detector("hex", r"[0-9a-f]{24,}"),
 )
-# Published token formats and random-looking strings, reported only if they seem to be live.
+# Published token formats and random-looking strings, reported only if they could be live.
 WIDER_DETECTORS = (
     Detector(
         "provider",
@@ -82,9 +82,9 @@ def scan_secrets(
     - ``live``: specific to its owners, random-looking and no placeholder;
     - ``weak``: neither.
 
-    Base findings are all listed and the others only if live. A null text is empty. Null owners
-    count as one owner and an owner's null repositories as one. Repeated rows each get their row,
-    and add no repository or owner.
+    Base findings are all listed, and the others if they look random and are no placeholders. A null
+    text is empty. Null owners count as one owner and an owner's null repositories as one. Repeated
+    rows each get their row, and add no repository or owner.
     """
     text = F.col("text")
     detectors = enumerate((*BASE_DETECTORS, *WIDER_DETECTORS))
@@ -104,7 +104,7 @@ def scan_secrets(
     )
     fields = ["kind", "end", "base", "secret_sha256", "n_repositories", "n_owners", "verdict"]
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", *fields)))
-    found = judged.where("base OR verdict = 'live'").groupBy("row").agg(ordered.alias("found"))
+    found = judged.where("base OR looks_live").groupBy("row").agg(ordered.alias("found"))
     findings = F.transform(F.coalesce("found", F.array()), lambda one: one.dropFields("rank"))
     return scanned.join(found, "row", "left").select("doc_id", findings.alias("findings"))
 

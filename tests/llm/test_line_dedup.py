@@ -37,7 +37,7 @@ def fingerprint(line):
 
 
 @settings(deadline=None, database=None)
-@given(st.text("ab😀", max_size=70), st.text("ab😀", max_size=9), st.text("ab😀", max_size=70))
+@given(*(st.text("ab 😀", max_size=size) for size in (70, 9, 70)))
 def test_edit_similarity_is_that_of_the_textbook_recurrence(start, middle, end):
     for a, b in ((start, end), (start + middle + end, start + end + middle)):
         assert edit_distance(a, b) == levenshtein(a, b)

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import re
 from functools import reduce
+from itertools import product
 from math import inf
 from operator import imul
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ from tillhouse.llm.texts import as_lists, mixed, offsets_of, ranges, runs_of_siz
 _ASCII_MARKS = re.sub(rb"[^\n0-9a-z\x80-\xff]", b" ", bytes(range(256)))
 # Spaces and punctuation beyond ASCII: from Latin-1, General Punctuation and the CJK blocks.
 _OTHER_MARKS = re.compile("[\x85\xa0¡«·»¿\u2000-\u206f\u3000-\u3002！，：；？]")
-_ANCHOR = 12
+# How many words to pass over in either line, in search of the place where they agree again.
+_SKIPS = sorted(product(range(4), repeat=2), key=sum)[1:]
 _WORDS_AT_ONCE = 2048
 
 # A word's 64 votes are the product of four of these rows, one for each byte of its hash. Their
@@ -104,17 +107,24 @@ def are_similar(a: str, b: str, similarity: float) -> bool:
 
 
 def _edits_at_most(a: str, b: str) -> int:
-    """A quick upper bound: align the texts at a piece they share near the middle, and recur."""
-    if a == b:
-        return 0
-    reach = abs(len(a) - len(b)) + 4 * _ANCHOR
-    for at in range(len(a) // 2, min(len(a) - _ANCHOR, 3 * len(a) // 4), _ANCHOR):
-        piece = a[at : at + _ANCHOR]
-        found = at if b.startswith(piece, at) else b.find(piece, max(at - reach, 0), at + reach)
-        if found >= 0:
-            before = _edits_at_most(a[:at], b[:found])
-            return before + _edits_at_most(a[at + _ANCHOR :], b[found + _ANCHOR :])
-    return max(len(a), len(b))
+    """A quick upper bound: align equal words greedily, and pay in full for what lies between."""
+    left, right = a.split(" "), b.split(" ")
+    edits = i = j = 0
+    while i < len(left) and j < len(right):
+        here = there = 1
+        if left[i] != right[j]:
+            surplus = len(left) - i - len(right) + j
+            for skip in (*_SKIPS, (max(surplus, 0), max(-surplus, 0))):
+                if left[i + skip[0] : i + skip[0] + 2] == right[j + skip[1] : j + skip[1] + 2]:
+                    here, there = skip
+                    break
+            edits += max(_letters(left[i : i + here]), _letters(right[j : j + there]))
+        i, j = i + here, j + there
+    return edits + _letters(left[i:] + right[j:])
+
+
+def _letters(words: list[str]) -> int:
+    return sum(map(len, words)) + len(words)
 
 
 def edit_distance(a: str, b: str, limit: float = inf) -> int:
@@ -122,6 +132,9 @@ def edit_distance(a: str, b: str, limit: float = inf) -> int:
 
     Once the distance is sure to exceed ``limit``, some smaller number that does is returned.
     """
+    for _ in ("start", "end"):
+        shared = len(commonprefix([a, b]))
+        a, b = a[shared:][::-1], b[shared:][::-1]
     b, a = sorted((a, b), key=len)
     points = np.frombuffer(a.encode("utf-32-le"), np.uint32)
     places = {

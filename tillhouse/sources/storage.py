@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it expects it."""
     location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_settings(spark.sparkContext)), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -80,8 +82,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def first_bytes(spark: SparkSession, path: str, size: int) -> bytes:
     """The start of a file, after decompressing it if its suffix calls for that."""
     file_system, location = hadoop_path(spark, path)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    codec = _codecs(spark.sparkContext).getCodec(location)
     stream = file_system.open(location)
     try:
         stream = codec.createInputStream(stream) if codec else stream
@@ -100,4 +101,21 @@ def put_in_place(spark: SparkSession, staged: str, path: str) -> None:
 
 
 def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+    return _class_in(spark.sparkContext, name)
+
+
+# Each of these look-ups is a call to the JVM, and a load would make thousands of them.
+@cache
+def _class_in(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
+@cache
+def _settings(context: SparkContext):
+    return context._jsc.hadoopConfiguration()
+
+
+@cache
+def _codecs(context: SparkContext):
+    factory = _class_in(context, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return factory(_settings(context))

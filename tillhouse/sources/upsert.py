@@ -57,19 +57,12 @@ def upsert_with_outcomes(table: KeyedTable, batch: DataFrame) -> DataFrame:
     """
     keys, before, batch = table.keys, table.read(), materialize(batch)
     upsert(table, batch)
-    keyless = any_null(keys)
-
-    def marked(rows: DataFrame, outcome: str) -> DataFrame:
-        return rows.withColumn("outcome", F.lit(outcome))
-
-    sent = batch.where(~keyless).select(*keys)
-    matched, _ = split_by_keys(before.select(*keys), sent, keys, sent.count())
-    both = stack([marked(sent, "inserted"), marked(matched, "updated")])
-    outcomes = both.groupBy(*keys).agg(F.max("outcome").alias("outcome"))
-    stored = table.read()
-    keyed = look_up(stored.where(~keyless), outcomes, keys).fillna("kept", ["outcome"])
-    others = [marked(before.where(keyless), "kept"), marked(batch.where(keyless), "inserted")]
-    return stack([keyed, *others]).select(*map(named, stored.columns), "outcome")
+    stored, keyless = table.read(), any_null(keys)
+    sides = stack(rows.withColumn("_side", F.lit(bit)) for bit, rows in ((1, before), (2, batch)))
+    per_key = sides.where(~keyless).groupBy(*keys).agg(F.bit_or("_side").alias("_side"))
+    rows = stack([look_up(stored.where(~keyless), per_key, keys), sides.where(keyless)])
+    outcome = F.element_at(F.lit(["kept", "inserted", "updated"]), F.col("_side"))
+    return rows.select(*map(named, stored.columns), outcome.alias("outcome"))
 
 
 def upsert_by_name(

@@ -12,7 +12,8 @@ import xxhash
 
 from tests.llm.corpus import ODD_ROWS, documents, least_reachable, prose
 from tests.support import assert_rows, frame_of, rows_of, settings
-from tillhouse.llm.hamming import close_groups, close_pairs
+from tillhouse.llm import hamming
+from tillhouse.llm.hamming import close_groups, close_pairs, pairs_in_buckets
 from tillhouse.llm.links import linked_groups
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tillhouse.llm.queries import simhash_components
@@ -60,6 +61,28 @@ def test_the_bit_sliced_comparison_finds_exactly_the_pairs_in_range(radius):
     ]
 
 
+@pytest.mark.parametrize("sizes", [[3000], [3000, 40, 1100, 1]])
+@pytest.mark.parametrize("radius", [2, 4])
+def test_a_task_splits_large_buckets_and_loses_no_pair(monkeypatch, sizes, radius):
+    def counting(members, ends, radius):
+        compared.append((ends - np.arange(len(ends)) - 1).sum())
+        return close_pairs(members, ends, radius)
+
+    chance, compared = random.Random(radius), []
+    monkeypatch.setattr(hamming, "close_pairs", counting)
+    scattered = [chance.getrandbits(51) - 2**63 for _ in range(1500)]
+    flips = [sum(1 << bit for bit in chance.sample(range(51), 1 + n % 6)) for n in range(1500)]
+    twins = [bits ^ flipped for bits, flipped in zip(scattered, flips)]
+    members = np.array(scattered + twins + clouds(sum(sizes) - 3000))
+    batches = pairs_in_buckets(members, np.array(sizes), radius)
+    found = {tuple(sorted(pair)) for batch in batches for pair in zip(*batch)}
+
+    bits, bucket = members.view(np.uint64), np.repeat(range(len(sizes)), sizes)
+    close = (np.bitwise_count(bits ^ bits[:, None]) <= radius) & (bucket == bucket[:, None])
+    assert found == set(zip(*np.triu(close, 1).nonzero()))
+    assert compared[0] < 3000**2 / 100
+
+
 @pytest.mark.parametrize("max_splits", [None, 0])
 def test_crowded_buckets_lose_no_pair(spark, tmp_path, max_splits):
     members = clouds(600)

@@ -3,8 +3,9 @@
 Cut the bits into ``radius + k`` blocks: two fingerprints within the radius agree on some ``k`` of
 them (Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). Spark
 shuffles the fingerprints into buckets by those blocks, and splits a crowded bucket by the same
-argument on its remaining bits. Within a bucket the comparison is bit-sliced, 64 distances at a
-time. What comes out is groups, never pairs, so the output is no larger than the input.
+argument on its remaining bits. A task splits its larger buckets once more, which costs no shuffle,
+and compares them bit-sliced, 64 distances at a time. What comes out is groups, never pairs, so the
+output is no larger than the input.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.links import unite
-from tillhouse.llm.texts import chunks, mixed, ranges, runs_of_size
+from tillhouse.llm.texts import chunks, mixed, offsets_of, ranges, runs_of_size
 from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize
 
@@ -28,6 +29,8 @@ _ALL = np.uint64(2**64 - 1)
 _BUCKET = ["bits", "mask"]
 _MEMBERS_AT_ONCE = 1 << 15
 _BLOCKS_AT_ONCE = 1 << 15
+# Up to this size, comparing a bucket as it is takes less time than splitting it.
+_COMPARED_WHOLE = 1024
 
 
 def close_groups(
@@ -91,7 +94,7 @@ def _compare(rows: DataFrame, radius: int) -> DataFrame:
             members = chunk.column(0).flatten().to_numpy()
             sizes = chunk.column(0).value_lengths().to_numpy()
             roots = np.arange(len(members))
-            for left, right in close_pairs(members, np.repeat(np.cumsum(sizes), sizes), radius):
+            for left, right in pairs_in_buckets(members, sizes, radius):
                 roots = unite(roots, left, right)
             cells = np.zeros(len(members), np.int64)
             np.add.at(cells, roots, mixed(members.view(np.uint64)).view(np.int64))
@@ -104,6 +107,35 @@ def _compare(rows: DataFrame, radius: int) -> DataFrame:
     return shared.mapInArrow(connect, "cell long, root long, fingerprint long")
 
 
+def pairs_in_buckets(
+    members: np.ndarray, sizes: np.ndarray, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the index pairs in range within buckets of these sizes. A pair may come twice."""
+    for places, parts in _finer_buckets(members, sizes, radius):
+        for left, right in close_pairs(members[places], np.repeat(np.cumsum(parts), parts), radius):
+            yield places[left], places[right]
+
+
+def _finer_buckets(
+    members: np.ndarray, sizes: np.ndarray, radius: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of members, bucket after bucket, with the sizes of those buckets.
+
+    A large bucket is split on the bits in which its members differ. A dense cloud is left whole,
+    since most of it would meet again in every part.
+    """
+    firsts, whole = offsets_of(sizes)[:-1], np.ones(len(sizes), bool)
+    for bucket in np.flatnonzero(sizes > _COMPARED_WHOLE):
+        own = members[firsts[bucket] : firsts[bucket] + sizes[bucket]].view(np.uint64)
+        blocks = _blocks(int(np.bitwise_or.reduce(own ^ own[0])), radius + 1)
+        keys = own & np.array(blocks, np.uint64)[:, None]
+        parts = np.concatenate([np.unique(key, return_counts=True)[1] for key in keys])
+        if 2 * (parts @ parts) < len(own) ** 2:
+            whole[bucket] = False
+            yield firsts[bucket] + keys.argsort().ravel(), parts
+    yield ranges(firsts[whole], sizes[whole]), sizes[whole]
+
+
 def close_pairs(
     members: np.ndarray, ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -34,6 +34,9 @@ from tillhouse.sources.scratch import materialize, temporary_folder
 
 _LINE = ["fingerprint", "digest"]
 _MAX_BROADCAST_KEYS = 3_000_000
+# Blocks have only 12 or 13 bits at the default radius, so all buckets grow with the corpus. With
+# this limit one level of them holds 260 million distinct lines, and two a thousand times as many.
+_BUCKET_LIMIT = 1 << 16
 # A short line counts as this many bytes of a slice, which bounds the number of lines in it too.
 _LEAST_LINE_BYTES = 1024
 
@@ -115,7 +118,9 @@ def _place() -> Column:
 def _candidates(distinct: DataFrame, radius: int, scratch: str) -> DataFrame:
     """The distinct lines that have another in range, as ``(cell, place, fingerprint)``."""
     fingerprints = materialize(distinct.groupBy("fingerprint").count(), scratch)
-    close = close_groups(fingerprints, radius, scratch, key_blocks=1, max_splits=2)
+    close = close_groups(
+        fingerprints, radius, scratch, key_blocks=1, bucket_limit=_BUCKET_LIMIT, max_splits=2
+    )
     equal = fingerprints.where("count > 1").select(F.xxhash64("fingerprint"), "fingerprint")
     cells = close.select("cell", "fingerprint").union(equal).distinct()
     places = distinct.select(F.col("first").alias("place"), "fingerprint")

@@ -100,13 +100,21 @@ def ambiguous_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 
 def _merged(name: str, matched: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What takes the place of the stored rows whose keys, nulls included, are in the batch."""
-    keyless, targets = any_null(keys), matched.select(*keys)
-    counts = batch.where(~keyless).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    repeated = counts.where(F.col("_rows") > 1)
-    if not repeated.isEmpty() and (example := targets.join(repeated, list(keys), "semi").first()):
-        raise AmbiguousUpsertError(name, example.asDict(), ambiguous_keys(matched, batch, keys))
-    copies = targets.where(~keyless).groupBy(*keys).agg((F.count("*") - 1).alias("_further"))
-    further = look_up(batch, copies.where(F.col("_further") > 0), keys, "inner")
-    each = further.withColumn("_further", F.explode(F.sequence(F.lit(1), "_further")))
-    return stack([matched.where(keyless), batch, each.drop("_further")])
+    """What takes the place of the stored rows whose keys, nulls included, are in the batch.
+
+    One aggregate over the keys alone finds those that match and repeat on either side. Usually
+    there are none, and the batch's rows need no join.
+    """
+    keyless, sides = any_null(keys), {"_stored": matched, "_incoming": batch}
+    tallied = (rows.where(~keyless).select(*keys, F.lit(1).alias(s)) for s, rows in sides.items())
+    counts = stack(tallied).groupBy(*keys).agg(*(F.count(side).alias(side) for side in sides))
+    repeated = counts.where("least(_stored, _incoming) > 0 AND greatest(_stored, _incoming) > 1")
+    worst, parts = repeated.orderBy(F.desc("_incoming")).first(), [matched.where(keyless), batch]
+    if worst is None:
+        return stack(parts)
+    if worst["_incoming"] > 1:
+        example = dict(zip(keys, worst))
+        raise AmbiguousUpsertError(name, example, ambiguous_keys(matched, batch, keys))
+    further = look_up(batch, repeated, keys, "inner")
+    each = further.withColumn("_stored", F.explode(F.sequence(F.lit(2), "_stored")))
+    return stack([*parts, each.drop(*sides)])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tests.support import assert_rows, item, order_line, put, rows_of
+import pyarrow.parquet as pq
+
+from tests.support import assert_rows, frame_of, item, order_line, put, rows_of, settings
 from tillhouse.plans import gold, live, running_sales
 from tillhouse.plans.refund_matches import refund_match_table
 from tillhouse.queries.dashboard import kpi_totals
@@ -44,6 +46,28 @@ def test_the_mart_equals_a_rebuilt_one_after_every_correction(lakehouse, monkeyp
     assert rewritten == ["month=-1", "month=202403"]
 
 
+def test_a_refresh_hands_its_span_of_utc_months_to_the_scan(spark, tmp_path):
+    times = ["2024-02-29 23:59:59Z", "2024-03-01 00:00:00Z", "2024-03-31 23:59:59.999999Z"]
+    rows = frame_of(spark, "id int, time string", enumerate([*times, "2024-04-01 00:00:00Z", None]))
+    typed = rows.selectExpr("id", "7L AS customer_id", "timestamp(time) AS transaction_timestamp")
+    typed.coalesce(1).write.parquet(f"{tmp_path}/items")
+    stored = pq.read_metadata(next(tmp_path.glob("items/*.parquet")))
+    assert stored.row_group(0).column(2).statistics.has_min_max
+
+    def items_in(*months):
+        groups = [(7, month) for month in months]
+        wanted = frame_of(spark, "customer_id long, transaction_month string", groups)
+        return running_sales.items_of_groups(spark.read.parquet(f"{tmp_path}/items"), wanted)
+
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert_rows(items_in("2024-03").select("id"), [(1,), (2,)])
+        assert_rows(items_in("2024-02", "2024-04", None).select("id"), [(0,), (3,), (4,)])
+        assert_rows(items_in(None).select("id"), [(4,)])
+        assert_rows(items_in(), [])
+    plan = items_in("2024-03")._jdf.queryExecution().sparkPlan().toString()
+    assert "GreaterThanOrEqual(transaction_timestamp" in plan
+
+
 def test_a_streamed_sale_reaches_bronze_and_the_reports_despite_a_stop(spark, lakehouse):
     put(local(lakehouse, "orders"), "a.json", order_line(1, item(1, 60)))
     live.start_sales_stream(lakehouse).awaitTermination()

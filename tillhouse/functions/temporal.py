@@ -43,6 +43,11 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The timestamp at which a date begins in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
+
+
 def utc_clock(instant: Column) -> Column:
     """The UTC time of day of a timestamp as ``HH:mm:ss``, fractions cut."""
     second = F.pmod(F.unix_seconds(instant), F.lit(_SECONDS_PER_DAY))

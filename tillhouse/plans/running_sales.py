@@ -1,14 +1,17 @@
 """Keeping the sales mart current from changes, where rebuilding it after each batch costs too much.
 
 The customers and months that a batch's items had before and have now are computed again from
-Silver, and only their months of the mart are rewritten. The mart notes the Silver batch that it
-shows. If it has missed one, as after a stop between the two writes, it is rebuilt first.
+Silver. Parquet's statistics skip the rows outside their span of months, and only their months of
+the mart are rewritten. The mart notes the Silver batch that it shows. If it has missed one, as
+after a stop between the two writes, it is rebuilt first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.functions.temporal import month_start, utc_midnight
 from tillhouse.operators.joins import split_by_keys
 from tillhouse.plans import gold
 from tillhouse.plans.lakehouse import Lakehouse
@@ -30,14 +33,25 @@ def align_sales_mart(lakehouse: Lakehouse) -> None:
         rebuild_sales_mart(lakehouse)
 
 
+def items_of_groups(order_items: DataFrame, groups: DataFrame) -> DataFrame:
+    """The items of these customers and months, through a filter on time that reaches the scan."""
+    month = month_start(F.col("transaction_month"))
+    span = F.unix_date(F.min(month)), F.unix_date(F.add_months(F.max(month), 1))
+    size, dated, *days = groups.agg(F.count("*"), F.count(month), *span).first()
+    start, end = (utc_midnight(F.date_from_unix_date(F.lit(day).cast("int"))) for day in days)
+    time = F.col("transaction_timestamp")
+    near = order_items.where((time >= start) & (time < end) | time.isNull() & F.lit(dated < size))
+    keyed = near.select("*", gold.transaction_month())
+    return split_by_keys(keyed, groups, gold.SALES_KEY, size)[0]
+
+
 def apply_orders(lakehouse: Lakehouse, lines: DataFrame, progress: Progress | None = None) -> None:
     """Upsert Bronze order lines into Silver, and bring the sales mart up to date."""
     align_sales_mart(lakehouse)
     rule, silver = SILVER["orders"], lakehouse.silver_table("orders")
 
     def recomputed(_stale: DataFrame, groups: DataFrame) -> DataFrame:
-        dated = lakehouse.silver("orders").select("*", gold.transaction_month())
-        return gold.sales_mart(split_by_keys(dated, groups, gold.SALES_KEY, groups.count())[0])
+        return gold.sales_mart(items_of_groups(lakehouse.silver("orders"), groups))
 
     with cached(rule.candidates(lines)) as versions:
         replaced = silver.rows_matching(versions)

@@ -17,6 +17,12 @@ _DEFAULTS = {
     # Spark would read 32 small files per task at most, and list each folder in a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Spark's default type for times has no statistics, so no filter on a time could skip rows.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+_LOCAL_DEFAULTS = {
+    # On one machine, starting a job to list some hundred folders takes longer than listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -27,4 +33,8 @@ def build_session(
     builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        for name, value in _LOCAL_DEFAULTS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+    return spark

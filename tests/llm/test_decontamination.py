@@ -7,14 +7,15 @@ from collections import defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import assert_rows, executed_plan, frame_of
+from tests.support import assert_matches_sql, assert_rows, connect, executed_plan, frame_of
 from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import decontaminate, find_contamination
-from tillhouse.llm.queries import benchmark_contamination
+from tillhouse.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 
 PASSAGE = prose("passage", 14)
 ITEMS = [
@@ -82,6 +83,14 @@ def test_the_report_equals_a_full_search_and_needs_no_shuffle(spark, sample, sam
     assert "Exchange" not in executed_plan(report)
 
 
+def test_the_report_equals_its_sql_on_the_sample_and_on_odd_rows(spark, sample, items, tmp_path):
+    for name, rows in (("documents", documents(spark, DOCS)), ("benchmark", items)):
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+    for folder in (sample, str(tmp_path)):
+        report = benchmark_contamination(spark, folder)
+        assert_matches_sql(report, connect(folder), BENCHMARK_CONTAMINATION_SQL)
+
+
 def test_spans_or_documents_are_removed_and_all_else_stays(spark, items):
     docs = documents(spark, DOCS)
     clean = [row for row in DOCS if row[0] not in (1, 3, 4)]

@@ -22,6 +22,35 @@ from tillhouse.llm.spans import listed
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tillhouse.sources.storage import literal_path
 
+# The result of ``benchmark_contamination`` stated a second time, in DuckDB's SQL.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS text_id, doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, is_item
+    FROM (SELECT false AS is_item, doc_id, NULL AS item_id, text FROM documents
+          UNION ALL SELECT true, NULL, item_id::VARCHAR, text FROM benchmark)
+), passages AS MATERIALIZED (
+    SELECT *, string_agg(word || ' ', '') OVER (
+        PARTITION BY text_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS passage
+    FROM (SELECT text_id, is_item, item_id, len(words) AS n_words, unnest(words) AS word,
+                 generate_subscripts(words, 1) AS place FROM texts)
+), hit_words AS (
+    SELECT doc.text_id, item.item_id,
+           unnest(range(doc.place, doc.place + least(item.n_words, 10))) AS place
+    FROM passages AS doc
+    JOIN passages AS item ON doc.word = item.word AND starts_with(doc.passage, item.passage)
+    WHERE NOT doc.is_item AND item.is_item AND item.place <= greatest(item.n_words - 9, 1)
+), hits AS (
+    SELECT text_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM hit_words GROUP BY text_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (text_id) WHERE NOT is_item
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""

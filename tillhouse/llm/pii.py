@@ -116,7 +116,8 @@ def fit_span_model(
 
     ``max_candidates`` proposals at most, chosen by hash, are collected. Those of three texts in
     four fit the trees. The others calibrate each kind's threshold, so that a proposal is selected
-    if isotonic regression gives its score a probability of ``min_probability`` or more.
+    if isotonic regression gives its score a probability of ``min_probability`` or more. A kind
+    without held-out proposals is never selected, and no proposals at all raise ``ValueError``.
     """
     text, one = F.col("text"), F.col("one")
     proposals = labelled.select(whole_text().alias("text"), "spans").select(

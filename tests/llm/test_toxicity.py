@@ -9,6 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import archive_folder, frame_of, rows_of
+from tillhouse.llm import toxicity
 from tillhouse.llm.queries import read_table, toxicity_scores
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -40,6 +41,14 @@ def test_document_labels_teach_it_to_locate_the_sentence(spark, model):
         assert (score >= 0.5) == bool(insults)
 
 
+@pytest.mark.parametrize("bound", [{"max_training_bytes": 100}, {"max_training_documents": 10}])
+def test_each_label_gets_half_of_either_bound_on_the_sample(spark, monkeypatch, bound):
+    monkeypatch.setattr(toxicity, "_train", lambda _, labels, shares: sorted(zip(labels, shares)))
+    docs = documents(spark, [(n, f"{n:010d}") for n in range(40)])
+    labels = frame_of(spark, LABELS, [(n, int(n < 10)) for n in range(40)])
+    assert fit_toxicity(docs, labels, **bound) == [(0, 6)] * 5 + [(1, 2)] * 5
+
+
 def test_a_score_is_the_noisy_or_of_the_sentences(spark, model):
     docs = documents(spark, enumerate(["bal dor", "ZWURG", "bal dor! ZWURG"]))
     scores = dict(rows_of(score_toxicity(docs, model), "doc_id", "score"))

@@ -28,7 +28,6 @@ from tillhouse.sources.scratch import materialize, temporary_folder
 
 _FEATURE_BITS = 22
 _STEM = 4
-_MAX_DOCUMENTS_PER_LABEL = 50_000
 _START_BIAS = -6.0
 _EPOCHS = 12
 _BATCHES = 16
@@ -68,14 +67,18 @@ class _Sentences:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_bytes: int = 32 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_bytes: int = 32 << 20,
+    max_training_documents: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the documents that have ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    A sample of whole texts is collected, chosen by their hash: half of ``max_training_bytes`` at
-    most for each label, and weighted back to the labels' true shares. Null labels are ignored, a
-    document with several is toxic if any says so, and copies of a text count once. Without toxic
-    examples nothing is found toxic.
+    A sample of whole texts is collected, chosen by their hash and weighted back to the labels' true
+    shares. Each label gets half of ``max_training_bytes`` and of ``max_training_documents`` at
+    most, and a text that is empty or over an eighth of those bytes is not drawn. Null labels are
+    ignored, a document with several is toxic if any says so, and copies of a text count once.
+    Without toxic examples nothing is found toxic.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
@@ -91,7 +94,9 @@ def fit_toxicity(
         labelled = materialize(labelled, scratch)
         totals = dict(labelled.groupBy("toxic").count().collect())
         clean, toxic = (
-            labelled.where(F.col("toxic") == label).orderBy("hash").limit(_MAX_DOCUMENTS_PER_LABEL)
+            labelled.where(F.col("toxic") == label)
+            .orderBy("hash")
+            .limit(max_training_documents // 2)
             for label in (0, 1)
         )
         filled = F.sum("size").over(Window.partitionBy("toxic").orderBy("hash"))

@@ -25,8 +25,13 @@ def whole_text(name: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """The id and the text's hash, which tell documents apart even if ids are null or repeat."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    """The id and the text's hash, which tell documents apart even if ids are null or repeat.
+
+    A null text has a null hash. That also gives the key the type of one read from Parquet. A join
+    of the two would otherwise cast it, and shuffle again the texts that are partitioned by it.
+    """
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64(whole_text()))
+    return F.struct(F.col("doc_id"), text_hash.alias("text_hash"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

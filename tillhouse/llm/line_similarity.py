@@ -61,6 +61,8 @@ def hash_lines(texts: list[bytes]) -> list[pa.ListArray]:
 
 
 def _folded(text: bytes) -> bytes:
+    if text.isascii():
+        return text.lower().translate(_ASCII_MARKS)
     spaced = _OTHER_MARKS.sub(" ", text.decode(errors="replace").casefold())
     return spaced.encode().translate(_ASCII_MARKS)
 

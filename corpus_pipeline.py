@@ -1,11 +1,14 @@
 """From raw documents to the token ids of a training corpus, in five stages.
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared
-checkpoint folder and read again, so a lost executor costs part of one stage at most.
+checkpoint folder and read again, so a lost executor costs part of one stage at most. That copy is
+removed once the next stage is written, so two are stored at a time.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from tillhouse.llm.decontamination import decontaminate
 from tillhouse.llm.line_dedup import drop_duplicate_lines
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.queries import read_table
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, temporary_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +58,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` of a corpus folder through all stages."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as copies:
+        for stage in earlier:
+            with copies.pop_all():
+                folder = copies.enter_context(temporary_folder(spark))
+                docs = materialize(stage(spark, docs, sf_dir), folder)
+        return materialize(last(spark, docs, sf_dir))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import frame_of, rows_of
+from tests.support import executed_plan, frame_of, rows_of, settings
 from tillhouse.sources.scratch import materialize
 
 
@@ -39,6 +43,35 @@ def test_each_stage_takes_effect_and_hands_on_the_same_columns(spark, tmp_path):
     assert docs.where("round_trip AND n_pieces = size(piece_ids) AND n_pieces > 0").count() == 8
 
 
+@pytest.mark.parametrize("stage", ["line_dedup", "simhash_near_dedup"])
+def test_removing_duplicates_shuffles_the_texts_once(spark, stage):
+    docs = materialize(documents(spark, [(n, prose(n % 3, 20)) for n in range(9)]))
+    left = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(left)
+    by_document = re.findall(r"Exchange hashpartitioning\((?:cast\()?document", plan)
+    assert len(by_document) == 2, "one for each side of the join"
+
+
+def test_a_stage_finds_one_stored_copy_and_only_the_result_is_left(spark, tmp_path, monkeypatch):
+    def stored_copies():
+        return len(list(tmp_path.glob("shared/**/_SUCCESS")))
+
+    def stage(spark, docs, folder):
+        found.append(stored_copies())
+        return docs.where(f"doc_id != {len(found)}")
+
+    docs, found = documents(spark, [(n, "text") for n in range(6)]), []
+    folder = write_corpus(spark, tmp_path, docs, [])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("stage", stage)] * 4)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/shared"}):
+            result = corpus_pipeline.run(spark, folder)
+    assert found == [0, 1, 1, 1] and stored_copies() == 1
+    assert sorted(rows_of(result, "doc_id")) == [(0,), (5,)]
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 6
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents(spark, []), []))
     assert result.collect() == [] and "piece_ids" in result.columns

@@ -79,7 +79,7 @@ def test_a_crowd_of_variants_gives_the_groups_of_all_pairs(spark, monkeypatch, s
         edits = edit_distance(normal[a], normal[b])
         return 100 * edits <= max(len(normal[a]), len(normal[b]))
 
-    first = least_reachable(range(90), lambda a, b: close(a, b) and similar(a, b))
+    first = least_reachable(range(90), similar)
     assert first != least_reachable(range(90), close) and 5 < len(set(first.values())) < 85
     docs = documents(spark, [(n, "\n".join(lines[3 * n : 3 * n + 3])) for n in range(30)])
     result = dedup_lines(docs, similarity=0.99, slice_bytes=slice_bytes)
@@ -87,6 +87,36 @@ def test_a_crowd_of_variants_gives_the_groups_of_all_pairs(spark, monkeypatch, s
     assert_rows(result.select("doc_id", "removed_lines"), expected)
 
 
+def assert_groups_of_all_pairs(spark, lines):
+    first = least_reachable(range(len(lines)), lambda a, b: are_similar(lines[a], lines[b], 0.8))
+    assert 1 < len(set(first.values())) < 0.7 * len(lines)
+    result = dedup_lines(documents(spark, enumerate(lines))).select("doc_id", "removed_lines")
+    assert_rows(result, [(n, [] if least == n else [0]) for n, least in first.items()])
+
+
+def test_short_unspaced_and_much_changed_lines_give_the_groups_of_all_pairs(spark):
+    # The lines and their damage are made up for the test.
+    chance, lines = random.Random(5), []
+    for number, size in enumerate([1, 2, 3, 5, 10, 15, 20, 50] * 8):
+        words = prose(number, size).split()
+        lines.append(" ".join(words))
+        for at in chance.sample(range(size), max(size // 5, 1)):
+            words[at] = prose((number, at), 1) if size > 3 else f"{words[at]}x"
+        lines.append(" ".join(words))
+    for size in [5, 10, 15, 20, 24, 25, 40, 41, 64, 65, 128, 129, 300] * 3:
+        letters = [chr(0x4E00 + chance.randrange(500)) for _ in range(size)]
+        lines.append("".join(letters))
+        for at in chance.sample(range(size), size // (5 if size < 25 else 10)):
+            letters[at] = chance.choice(["", "x"])
+        lines.append("".join(letters))
+    assert_groups_of_all_pairs(spark, lines)
+
+
+def test_a_gram_that_most_lines_share_loses_no_link(spark):
+    lines = [f"page number {number:04d} of many" for number in range(2500)]
+    assert_groups_of_all_pairs(spark, [*lines, "page number none", "one of many"])
+
+
 def test_case_and_punctuation_do_not_matter_and_odd_rows_stay(spark):
     long_line = dict(ODD_ROWS)[9006]
     rows = [

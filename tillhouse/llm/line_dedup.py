@@ -2,7 +2,8 @@
 
 1. Each line is normalised and reduced to a digest and a SimHash. Equal lines are merged by an
    aggregate, so a line that a third of the corpus shares goes on as one row.
-2. The distinct fingerprints are joined on pigeonhole blocks into cells of candidates.
+2. The distinct fingerprints are joined on pigeonhole blocks into cells of candidates. The
+   fingerprints of character grams add cells for the variants that a SimHash puts far apart.
 3. Only the candidates' text is fetched. Within a cell, a pair's edit similarity is verified only
    if the two are not connected yet.
 4. The verified links are closed into groups, and each group keeps its first occurrence.
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import let, named
 from tillhouse.llm.hamming import close_groups
+from tillhouse.llm.line_grams import gram_cells
 from tillhouse.llm.line_similarity import group_similar, hash_lines
 from tillhouse.llm.links import linked_groups
 from tillhouse.llm.texts import (
@@ -46,10 +48,11 @@ def duplicate_lines(
 ) -> DataFrame:
     """Each ``document`` that has lines to lose, with their sorted numbers in ``removed_lines``.
 
-    Two lines are linked if, without case, punctuation and extra spaces, their SimHashes differ in
-    ``radius`` bits at most and 1 - edit distance / greater length is ``similarity`` or more. Of
-    each connected group the occurrence with the least ``doc_id`` and line number stays; a null id
-    sorts first. Lines end at a line feed, and one without a letter or digit is never a duplicate.
+    Two candidates are linked if, without case, punctuation and extra spaces, 1 - edit distance /
+    greater length is ``similarity`` or more. Lines are candidates if their SimHashes differ in
+    ``radius`` bits at most or they share a gram; ``line_grams`` says which pairs can escape both.
+    Of each connected group the occurrence with the least ``doc_id`` and line number stays; a null
+    id sorts first. Lines end at a line feed, and one without a letter or digit is no duplicate.
     ``slice_bytes`` sizes what one task verifies at once and never changes the result.
     """
     keyed = docs.select(document_key().alias("document"), whole_text().alias("text"))
@@ -57,9 +60,11 @@ def duplicate_lines(
         lines = materialize(_hashed_lines(keyed), scratch)
         distinct = lines.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("n"))
         distinct = materialize(distinct, scratch)
-        candidates = materialize(_candidates(distinct, radius, scratch), scratch)
+        by_words = _word_candidates(distinct, radius, scratch)
+        by_grams = _gram_candidates(distinct, keyed, similarity, scratch)
+        candidates = materialize(by_words.union(by_grams), scratch)
         members = materialize(_with_text(candidates, keyed), scratch)
-        groups = linked_groups(_links(members, similarity, radius, slice_bytes, scratch))
+        groups = linked_groups(_links(members, similarity, slice_bytes, scratch))
 
         repeated = salted_join(lines, distinct.where("n > 1"), _LINE, "place", "inner")
         copies = repeated.where("place != first").select("place.*")
@@ -115,8 +120,8 @@ def _place() -> Column:
     return F.struct("document", "number").alias("place")
 
 
-def _candidates(distinct: DataFrame, radius: int, scratch: str) -> DataFrame:
-    """The distinct lines that have another in range, as ``(cell, place, fingerprint)``."""
+def _word_candidates(distinct: DataFrame, radius: int, scratch: str) -> DataFrame:
+    """The distinct lines that have another in range, as ``(cell, place)``."""
     fingerprints = materialize(distinct.groupBy("fingerprint").count(), scratch)
     close = close_groups(
         fingerprints, radius, scratch, key_blocks=1, bucket_limit=_BUCKET_LIMIT, max_splits=2
@@ -124,7 +129,15 @@ def _candidates(distinct: DataFrame, radius: int, scratch: str) -> DataFrame:
     equal = fingerprints.where("count > 1").select(F.xxhash64("fingerprint"), "fingerprint")
     cells = close.select("cell", "fingerprint").union(equal).distinct()
     places = distinct.select(F.col("first").alias("place"), "fingerprint")
-    return salted_join(places, cells, ["fingerprint"], "place", "inner")
+    return salted_join(places, cells, ["fingerprint"], "place", "inner").select("cell", "place")
+
+
+def _gram_candidates(
+    distinct: DataFrame, keyed: DataFrame, similarity: float, scratch: str
+) -> DataFrame:
+    """The distinct lines that share a character gram with another, as ``(cell, place)``."""
+    cells = gram_cells(keyed, similarity, scratch).distinct()
+    return cells.join(distinct, "digest").select("cell", F.col("first").alias("place"))
 
 
 def _with_text(candidates: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -143,9 +156,7 @@ def _with_text(candidates: DataFrame, keyed: DataFrame) -> DataFrame:
     return candidates.join(lines.select(_place(), F.col("line").cast("binary")), "place")
 
 
-def _links(
-    members: DataFrame, similarity: float, radius: int, slice_bytes: int, scratch: str
-) -> DataFrame:
+def _links(members: DataFrame, similarity: float, slice_bytes: int, scratch: str) -> DataFrame:
     """Edges ``(a, b)`` between places that connect all similar lines of each cell.
 
     A cell too large for one task is cut into slices that each get its first line as well. All
@@ -157,7 +168,7 @@ def _links(
     sizes = members.groupBy("cell").agg(needed.alias("slices"), F.min("place").alias("pivot"))
     sized = salted_join(members, sizes, ["cell"], "place")
     slices = F.when(F.col("place") == F.col("pivot"), _every("slices")).otherwise(_own("slices"))
-    first = _roots(sized.withColumn("slice", F.explode(slices)), ["slice"], similarity, radius)
+    first = _roots(sized.withColumn("slice", F.explode(slices)), ["slice"], similarity)
     roots = materialize(first, scratch)
 
     strayed = roots.where("slices > 1 AND root != pivot").select("cell", "place")
@@ -174,7 +185,7 @@ def _links(
         tiles = dealt(sized, _own("slices"), _every("parts")).unionByName(
             dealt(strays, _every("slices"), _own("parts"))
         )
-        roots = roots.union(_roots(tiles, ["slice", "part"], similarity, radius))
+        roots = roots.union(_roots(tiles, ["slice", "part"], similarity))
     return roots.select(F.col("place").alias("a"), F.col("root").alias("b"))
 
 
@@ -186,22 +197,18 @@ def _every(number: str) -> Column:
     return F.sequence(F.lit(0), F.col(number) - 1)
 
 
-def _roots(members: DataFrame, tile: list[str], similarity: float, radius: int) -> DataFrame:
+def _roots(members: DataFrame, tile: list[str], similarity: float) -> DataFrame:
     """For each line of each tile of a cell, the first place that it is connected to there."""
 
-    def verify(lines: pa.Array, fingerprints: pa.Array) -> list:
-        roots = [
-            group_similar(texts.as_py(), bits.values.to_numpy(), similarity, radius)
-            for texts, bits in zip(lines, fingerprints)
-        ]
-        return [roots]
+    def verify(lines: pa.Array) -> list:
+        return [[group_similar(texts.as_py(), similarity) for texts in lines]]
 
     cell = ["cell", "slices", "pivot"]
-    ordered = F.sort_array(F.collect_list(F.struct("place", "fingerprint", "line")))
+    ordered = F.sort_array(F.collect_list(F.struct("place", "line")))
     tiles = members.groupBy(*cell, *tile).agg(ordered.alias("members"))
     verified = map_chunks(
         tiles.withColumn("places", F.col("members.place")),
-        [F.col("members.line"), F.col("members.fingerprint")],
+        [F.col("members.line")],
         verify,
         "roots array<int>",
         [*cell, "places"],

@@ -9,7 +9,8 @@ of equal size, which would put most variants of a short line out of reach.
 from __future__ import annotations
 
 import re
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce
 from itertools import product
 from math import inf
 from operator import imul
@@ -17,6 +18,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.texts import as_lists, mixed, offsets_of, ranges, runs_of_size, stretch_hashes
 
@@ -26,6 +28,7 @@ _OTHER_MARKS = re.compile("[\x85\xa0¡«·»¿\u2000-\u206f\u3000-\u3002！，
 # How many words to pass over in either line, in search of the place where they agree again.
 _SKIPS = sorted(product(range(4), repeat=2), key=sum)[1:]
 _WORDS_AT_ONCE = 2048
+_LINES_AT_ONCE = 64
 
 # A word's 64 votes are the product of four of these rows, one for each byte of its hash. Their
 # signs are random, and their sizes spread evenly over 24 powers of two.
@@ -38,6 +41,17 @@ def normal_form(line: bytes) -> str:
     return b" ".join(_folded(line).split()).decode()
 
 
+def normal_lines(texts: list[bytes]) -> list[bytes]:
+    """The normal forms, in UTF-8, of all lines of the texts that have words."""
+    lines = (line for text in texts for line in _folded(text).split(b"\n"))
+    return [b" ".join(words) for line in lines if (words := line.split())]
+
+
+def digests_of(lines: list[bytes]) -> np.ndarray:
+    """A 64-bit digest of each normal form."""
+    return np.fromiter(map(xxh3_64_intdigest, lines), np.uint64).view(np.int64)
+
+
 def hash_lines(texts: list[bytes]) -> list[pa.ListArray]:
     """Per text, for its lines that have words: their numbers, SimHashes and digests.
 
@@ -52,8 +66,7 @@ def hash_lines(texts: list[bytes]) -> list[pa.ListArray]:
     sizes = np.diff(np.searchsorted(starts, breaks), prepend=0)
     lines, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
 
-    placed = mixed(words + ranges(np.zeros_like(sizes), sizes).astype(np.uint64))
-    digests = np.add.reduceat(placed, offsets_of(sizes)[:-1]).view(np.int64)
+    digests = digests_of(normal_lines(texts))
     first_lines = np.searchsorted(breaks, offsets_of([len(text) for text in folded]))
     per_text = np.diff(np.searchsorted(lines, first_lines))
     numbers = lines - np.repeat(first_lines[:-1], per_text)
@@ -82,37 +95,89 @@ def _simhashes(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0).view(np.int64)
 
 
-def group_similar(
-    lines: list[bytes], fingerprints: np.ndarray, similarity: float, radius: int
-) -> np.ndarray:
+def group_similar(lines: list[bytes], similarity: float) -> np.ndarray:
     """For each raw line, the index of the first one that a chain of similar lines leads to."""
     texts = list(map(normal_form, lines))
-    bits = fingerprints.view(np.uint64)
-    roots = np.arange(len(lines), dtype=np.int32)
-    for line in range(1, len(lines)):
-        others = np.flatnonzero(np.bitwise_count(bits[:line] ^ bits[line]) <= radius)
-        while len(others):
-            other, others = others[0], others[1:]
-            if are_similar(texts[line], texts[other], similarity):
-                least, greatest = sorted((roots[line], roots[other]))
-                roots[roots == greatest] = least
-                others = others[roots[others] != least]
-    return roots
+    if len(texts) == 2:
+        return np.array([0, not are_similar(*texts, similarity)], np.int32)
+    order = np.argsort(list(map(len, texts)), kind="stable").astype(np.int32)
+    texts, roots = [texts[line] for line in order], order.copy()
+    lengths = np.array(list(map(len, texts)))
+    needed = lengths - allowed_edits(lengths, similarity)
+
+    @cache
+    def block(number: int) -> Callable[[str], np.ndarray]:
+        return _common_letters(texts[number * _LINES_AT_ONCE : (number + 1) * _LINES_AT_ONCE])
+
+    def link(line: int, other: int) -> None:
+        least, greatest = sorted((roots[line], roots[other]))
+        roots[roots == greatest] = least
+
+    for line, first in enumerate(np.searchsorted(lengths, needed).tolist()):
+        if first >= line:
+            continue
+        # In a crowd of variants the line before settles it, and leaves no other to be compared.
+        in_crowd = line == 1 or roots[line - 1] == roots[line - 2]
+        if in_crowd and are_similar(texts[line], texts[line - 1], similarity):
+            link(line, line - 1)
+        apart = first + np.flatnonzero(roots[first:line] != roots[line])
+        while len(apart):
+            number = apart[0] // _LINES_AT_ONCE
+            others, apart = np.split(apart, [apart.searchsorted((number + 1) * _LINES_AT_ONCE)])
+            others = others[block(number)(texts[line])[others % _LINES_AT_ONCE] >= needed[line]]
+            for other in others:
+                unconnected = roots[other] != roots[line]
+                if unconnected and are_similar(texts[line], texts[other], similarity):
+                    link(line, other)
+            apart = apart[roots[apart] != roots[line]]
+    return roots[np.argsort(order)]
+
+
+def _common_letters(texts: list[str]) -> Callable[[str], np.ndarray]:
+    """A function from a line to the length of its longest common subsequence with each text.
+
+    Every other letter takes an edit, so this rules out only dissimilar lines. The texts lie side
+    by side in one bit vector (Crochemore et al., 2001), with gaps that stop the carries.
+    """
+    sizes = [len(text) // 8 + 1 for text in texts]
+    joined = "".join(text.ljust(8 * size, "\n") for text, size in zip(texts, sizes))
+    points, offsets = np.frombuffer(joined.encode("utf-32-le"), np.uint32), offsets_of(sizes)
+    used, places = _as_bits(points != ord("\n")), {}
+
+    def lengths(line: str) -> np.ndarray:
+        places.update({c: _as_bits(points == ord(c)) for c in set(line).difference(places)})
+        unmatched = used
+        for letter in line:
+            matched = unmatched & places[letter]
+            unmatched = ((unmatched + matched) | (unmatched ^ matched)) & used
+        bits = np.frombuffer((used ^ unmatched).to_bytes(offsets[-1], "little"), np.uint8)
+        return np.add.reduceat(np.bitwise_count(bits), offsets[:-1], dtype=np.int64)
+
+    return lengths
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+
+def allowed_edits(length: int | np.ndarray, similarity: float) -> float | np.ndarray:
+    """How many edits may lie between similar lines, the longer of which has this length."""
+    return np.floor((1 - similarity) * length + 1e-9)
 
 
 def are_similar(a: str, b: str, similarity: float) -> bool:
     """Whether 1 - edit distance / greater length is ``similarity`` or more."""
-    allowed = (1 - similarity) * max(len(a), len(b)) + 1e-9
+    allowed = int(allowed_edits(max(len(a), len(b)), similarity))
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _edits_at_most(a, b) <= allowed or edit_distance(a, b, allowed) <= allowed
+    return _edits_at_most(a, b, allowed) <= allowed or edit_distance(a, b, allowed) <= allowed
 
 
-def _edits_at_most(a: str, b: str) -> int:
+def _edits_at_most(a: str, b: str, limit: int) -> int:
     """A quick upper bound: align equal words greedily, and pay in full for what lies between."""
     left, right = a.split(" "), b.split(" ")
     edits = i = j = 0
-    while i < len(left) and j < len(right):
+    while i < len(left) and j < len(right) and edits <= limit:
         here = there = 1
         if left[i] != right[j]:
             surplus = len(left) - i - len(right) + j
@@ -139,10 +204,7 @@ def edit_distance(a: str, b: str, limit: float = inf) -> int:
         a, b = a[shared:][::-1], b[shared:][::-1]
     b, a = sorted((a, b), key=len)
     points = np.frombuffer(a.encode("utf-32-le"), np.uint32)
-    places = {
-        letter: int.from_bytes(np.packbits(points == ord(letter), bitorder="little"), "little")
-        for letter in set(a) & set(b)
-    }
+    places = {letter: _as_bits(points == ord(letter)) for letter in set(a) & set(b)}
     column = (1 << len(a)) - 1
     rises, falls = column, 0
     for done, letter in enumerate(b):

@@ -92,6 +92,19 @@ def test_unseen_sentences_are_right_without_python_or_a_shuffle(spark, model):
     assert right > 0.98 * len(rows) and sum(bool(row.truth) for row in rows) > 500
 
 
+def test_a_rare_kind_is_calibrated_beyond_the_sample_that_fits_the_trees(spark):
+    def labelled(kind, cue, values):
+        rows = [(cue + value, [(kind, len(cue), len(cue + value))]) for value in values]
+        fields = "text string, spans array<struct<kind: string, start: int, end: int>>"
+        return spark.createDataFrame(rows, fields)
+
+    common = labelled("phone", "call ", [f"555-{n:04d}" for n in range(400)])
+    rare = labelled("email", "write ", [f"kim{n} [at] example [dot] org" for n in range(80)])
+    rare = rare.where("xxhash64(text) > 0")
+    fitted = pii.fit_span_model(common.union(rare), max_candidates=50)
+    assert set(rows_of(pii.redact_personal_data(rare, fitted), "text")) == {("write [EMAIL]",)}
+
+
 def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
     rows = np.random.default_rng(0).normal(size=(1200, 3))
     labels = (rows[:, 0] > 0) != (rows[:, 1] > 0.5)

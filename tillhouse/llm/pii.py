@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import let, once
@@ -99,6 +99,8 @@ KINDS = tuple(_CUES)
 # Words that announce or follow a number that is about no person.
 _OTHER_CUES = "order|invoice|isbn|serial|version|build|ticket|tracking|part|sku|model|ref|total"
 _UNITS = "bytes|kg|km|ms|units|items|people|views|usd|eur|dollars"
+# Held-out scores are counted in bins, so many to each unit of log odds.
+_SCORE_BINS = 1024
 
 
 @dataclass(frozen=True)
@@ -114,10 +116,11 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn from rows of ``text`` and its true ``spans``, structs of kind, start and end.
 
-    ``max_candidates`` proposals at most, chosen by hash, are collected. Those of three texts in
-    four fit the trees. The others calibrate each kind's threshold, so that a proposal is selected
-    if isotonic regression gives its score a probability of ``min_probability`` or more. A kind
-    without held-out proposals is never selected, and no proposals at all raise ``ValueError``.
+    The proposals of three texts in four fit the trees; ``max_candidates`` of them at most, chosen
+    by hash, are collected. All proposals of the other texts calibrate each kind's threshold, so
+    that one is selected if isotonic regression gives its score a probability of ``min_probability``
+    or more. A kind without held-out proposals is never selected, and no proposals to fit on raise
+    ``ValueError``.
     """
     text, one = F.col("text"), F.col("one")
     proposals = labelled.select(whole_text().alias("text"), "spans").select(
@@ -126,16 +129,13 @@ def fit_span_model(
     true = F.exists(
         "spans", lambda s: (s.kind == one.kind) & (s.start == one.start) & (s.end == one.end)
     )
-    sample = proposals.select("hash", "one.*", true.eqNullSafe(True).alias("label"))
-    rows = sample.orderBy("hash", "start", "kind", "end").limit(max_candidates).collect()
-    features, labels, kinds, hashes = (
-        np.array([row[name] for row in rows]) for name in ("features", "label", "kind", "hash")
-    )
-    held_out = hashes % 4 == 0
-    trees = fit_trees(features[~held_out], labels[~held_out], trees=40, feature_share=0.8)
-    scores = trees.log_odds(features)
-    folds = (held_out & (kinds == kind) for kind in KINDS)
-    return SpanModel(trees, tuple(_threshold(scores[f], labels[f], min_probability) for f in folds))
+    judged = proposals.select("hash", "one.*", true.eqNullSafe(True).alias("label"))
+    held_out = F.col("hash") % 4 == 0
+    sample = judged.where(~held_out).orderBy("hash", "start", "kind", "end").limit(max_candidates)
+    rows = sample.collect()
+    features, labels = (np.array([row[name] for row in rows]) for name in ("features", "label"))
+    trees = fit_trees(features, labels, trees=40, feature_share=0.8)
+    return SpanModel(trees, _thresholds(judged.where(held_out), trees, min_probability))
 
 
 def find_personal_data(
@@ -220,14 +220,29 @@ def _features(match: Column) -> Column:
     return F.array(*(feature.cast("double") for feature in features))
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray, min_probability: float) -> float:
+def _thresholds(
+    held_out: DataFrame, trees: BoostedTrees, min_probability: float
+) -> tuple[float, ...]:
+    """Score every proposal in Spark. Only the counts per kind and bin of scores are collected."""
+    # Inside a lambda the trees are interpreted; they are too large for one generated method.
+    score = F.expr(f"transform(array(features), vector -> {trees.sql('vector')})")
+    scored = held_out.select("kind", "label", F.explode(score).alias("score"))
+    counted = scored.groupBy("kind", F.floor(F.col("score") * _SCORE_BINS)).agg(
+        F.min("score").alias("least"),
+        F.max("score").alias("greatest"),
+        (F.count_if("label") - min_probability * F.count("*")).alias("surplus"),
+    )
+    bins = sorted(counted.collect(), key=lambda one: -one.least)
+    return tuple(_threshold([one for one in bins if one.kind == kind]) for kind in KINDS)
+
+
+def _threshold(bins: Sequence[Row]) -> float:
     """Where the isotonic fit crosses the probability, halfway between the two nearest scores."""
-    values, group = np.unique(-scores, return_inverse=True)
-    surplus = np.cumsum(np.bincount(group, labels - min_probability))
-    if not len(values) or surplus.max() < 0:
+    surplus = np.cumsum([one.surplus for one in bins])
+    if not bins or surplus.max() < 0:
         return float("inf")
-    last = surplus.argmax()
-    return float(-values[last : last + 2].mean())
+    last, *lower = bins[surplus.argmax() :]
+    return (last.least + lower[0].greatest) / 2 if lower else last.least
 
 
 def _rank(span: Column) -> Column:

@@ -132,6 +132,21 @@ def test_a_large_csv_file_is_split_unless_that_would_damage_a_record(spark, load
     ]
 
 
+def test_quoted_line_breaks_are_joined_across_blocks_by_several_tasks(spark, load, tmp_path):
+    notes = {n: 'a "b"\n' * (n % 4) + "end" for n in range(1_500)} | {700: "long\n" * 3_000 + "."}
+    quoted = {n: note.replace('"', '""') for n, note in notes.items()}
+    put(tmp_path, "1.csv", "id,note\n" + "".join(f'{n},"{note}"\n' for n, note in quoted.items()))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_tasks):
+        typed, task = Delimited(",", ColumnPolicy("id int")), {"task": F.spark_partition_id()}
+        rows = load(typed, "id", "note", "task", extra_columns=task)
+    assert_rows(rows.select("id", "note"), notes.items())
+    assert len(set(rows_of(rows, "task"))) > 1
+
+
 def test_parquet_files_load_like_any_others(spark, load, tmp_path):
     spark.range(2, numPartitions=1).write.parquet(f"{tmp_path}/landed_on=2024-05-06")
     rows = load(TypedFiles("parquet", "id bigint"), "id", "landed_on")

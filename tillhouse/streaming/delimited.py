@@ -16,7 +16,7 @@ from functools import cached_property, partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -37,6 +37,7 @@ from tillhouse.streaming.formats import (
 
 _HEADER_READERS = 8
 _LONGEST_FIRST_LINE = 16 << 20
+_BLOCK = ["file_path", "block"]
 
 
 class _Layout(NamedTuple):
@@ -128,14 +129,17 @@ class Delimited(FileFormat):
         one_per_line = self._settings.get("multiline") == "false"
         if one_per_line or not (spanning := self._with_quoted_breaks(lines, layout)):
             return lines
-        toggles = self._has_odd_quotes().cast("int")
-        in_order = Window.partitionBy("file_path").orderBy("position")
-        starts = ((F.sum(toggles).over(in_order) - toggles) % 2 == 0).cast("int")
+        marked = _in_order(_lines(spark, spanning, layout), self._has_odd_quotes())
+        marked = marked.withColumn("flipped", _flipped())
+        blocks = _blocks(marked, F.count_if(~F.col("flipped")), F.count_if("flipped"), "starts")
+        blocks = blocks.select(*_BLOCK, "open", _in_earlier_blocks("starts").alias("earlier"))
+        # The files are read twice, and the counts hold only if both reads cut the same blocks.
+        earlier = F.coalesce("earlier", F.raise_error("A file was split anew while it was read"))
+        starts = F.count_if(F.col("flipped") == F.col("open")).over(_block_so_far())
         pieces = F.sort_array(F.collect_list(F.struct("position", "value"))).getField("value")
         joined = (
-            _in_order(_lines(spark, spanning, layout))
-            .withColumn("starts", starts)
-            .withColumn("record", F.sum("starts").over(in_order))
+            marked.join(F.broadcast(blocks), _BLOCK, "left")
+            .withColumn("record", earlier + starts)
             .groupBy(*lineage, "record")
             .agg(F.array_join(pieces, layout.line_end).alias("value"))
         )
@@ -152,22 +156,23 @@ class Delimited(FileFormat):
             return []
         opened = F.concat(quote, line)
         # A line is sound if it is once its open quotes are closed at either end.
-        quoted = _in_order(_lines(lines.sparkSession, suspects, layout)).select(
-            "file_path",
+        quoted = _in_order(_lines(lines.sparkSession, suspects, layout), odd).select(
+            *_BLOCK,
             "position",
-            odd.cast("int").alias("odd"),
+            "odd",
             line.contains(quote).alias("has_quote"),
             self._is_sound(F.when(odd, F.concat(line, quote)).otherwise(line)).alias("outside"),
             self._is_sound(F.when(odd, opened).otherwise(F.concat(opened, quote))).alias("inside"),
         )
-        so_far = F.sum("odd").over(Window.partitionBy("file_path").orderBy("position"))
-        starts_inside = (so_far - F.col("odd")) % 2 == 1
-        verdicts = (
-            quoted.where("has_quote")
-            .withColumn("sound", F.when(starts_inside, F.col("inside")).otherwise(F.col("outside")))
-            .groupBy("file_path")
-            .agg((F.every("sound") & (F.sum("odd") % 2 == 0)).alias("sound"))
+        flipped, inside, outside = F.col("flipped"), F.col("inside"), F.col("outside")
+        blocks = _blocks(
+            quoted.where("has_quote").withColumn("flipped", _flipped()),
+            F.every(F.when(flipped, inside).otherwise(outside)),
+            F.every(F.when(flipped, outside).otherwise(inside)),
+            "sound",
         )
+        sound = F.every("sound") & (F.sum("odd") % 2 == 0)
+        verdicts = blocks.groupBy("file_path").agg(sound.alias("sound"))
         return [uri for uri, _ in verdicts.where("sound").collect()]
 
     def _has_odd_quotes(self) -> Column:
@@ -217,13 +222,39 @@ def _lines(spark: SparkSession, uris: Sequence[str], layout: _Layout) -> DataFra
     paths = [storage.literal_path(unquote(uri)) for uri in uris]
     raw = spark.read.option("encoding", layout.encoding).text(paths, lineSep=layout.line_end)
     text = decoded(F.col("value"), layout.encoding)
-    block = F.col("_metadata.file_block_start")
+    block = F.struct("_metadata.file_block_start", "_metadata.file_block_length")
     return raw.withColumns({"value": text, "block": block, **lineage_columns()})
 
 
-def _in_order(lines: DataFrame) -> DataFrame:
-    """Add a ``position`` that orders the lines of a file, however it was split."""
-    return lines.withColumn("position", F.struct("block", F.monotonically_increasing_id()))
+def _in_order(lines: DataFrame, odd: Column) -> DataFrame:
+    """Add a ``position`` that orders a file's lines, and ``odd``: 1 for an odd number of quotes."""
+    position = F.struct("block", F.monotonically_increasing_id())
+    return lines.withColumns({"position": position, "odd": odd.cast("int")})
+
+
+def _block_so_far() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy("position")
+
+
+def _flipped() -> Column:
+    """Whether an odd number of quotes lies between the start of its block and the line."""
+    return (F.sum("odd").over(_block_so_far()) - F.col("odd")) % 2 == 1
+
+
+def _blocks(lines: DataFrame, if_closed: Column, if_open: Column, name: str) -> DataFrame:
+    """Per block: whether a quote is ``open`` at its start, and as ``name`` the fitting aggregate.
+
+    Each block is summed up for both cases, so only one row per block meets the rest of its file.
+    """
+    both = lines.groupBy(*_BLOCK).agg(
+        F.sum("odd").alias("odd"), if_closed.alias("if_closed"), if_open.alias("if_open")
+    )
+    fitting = F.when(F.col("open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    return both.withColumn("open", _in_earlier_blocks("odd") % 2 == 1).withColumn(name, fitting)
+
+
+def _in_earlier_blocks(name: str) -> Column:
+    return F.sum(name).over(Window.partitionBy("file_path").orderBy("block")) - F.col(name)
 
 
 def _distinct(header: Sequence[str]) -> tuple[str, ...]:

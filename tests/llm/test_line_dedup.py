@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, least_reachable, prose
 from tests.support import assert_rows, rows_of
-from tillhouse.llm import line_dedup
+from tillhouse.llm import line_dedup, line_similarity
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.line_similarity import are_similar, edit_distance, hash_lines, normal_form
 from tillhouse.llm.queries import deduplicated_lines
@@ -166,3 +166,18 @@ def test_cells_that_are_verified_in_several_passes_give_the_groups_of_all_pairs(
     monkeypatch.setattr(line_dedup, "_links", counted)
     assert_groups_of_all_pairs(spark, lines)
     assert len(fetched) == 2 and max(fetched) < 0.75 * sum(fetched)
+
+
+def test_unlike_short_lines_are_ruled_out_together_and_no_link_is_lost(monkeypatch):
+    # The lines and their damage are made up for the test.
+    chance, cells = random.Random(7), []
+    for size in [*range(1, 140)] * 4:
+        line = chance.choices("abcdeé字", k=size)
+        edited = [c if chance.random() < 0.85 else chance.choice(["", "x"]) for c in line]
+        cells.append(["".join(text).encode() for text in (line, edited, line[::-1]) if any(text)])
+    expected = [line_similarity.group_similar(lines, 0.8).tolist() for lines in cells]
+    assert line_similarity.group_cells(cells, 0.8) == expected
+    assert [0, 0, 2] in expected and [0, 1, 2] in expected
+    monkeypatch.delattr(line_similarity, "group_similar")
+    unlike = [[prose((n, k), 30)[:n].encode() for k in range(3)] for n in range(30, 128)]
+    assert line_similarity.group_cells(unlike, 0.8) == [[0, 1, 2]] * len(unlike)

@@ -43,6 +43,10 @@ class FileFormat(ABC):
         """One batch of the stream as rows for a table that has the ``stored`` columns."""
         return batch
 
+    def session_defaults(self) -> Mapping[str, str]:
+        """Settings that suit the stream. If there are any, it runs in a session of its own."""
+        return {}
+
 
 @dataclass(frozen=True)
 class TextLines(FileFormat):
@@ -89,6 +93,14 @@ class BinaryFiles(FileFormat):
         path = F.concat(F.lit(folder.rpartition("/")[2] + "/"), relative)
         return files.where(wanted).withColumn("path", path).select(*self.declared_schema().names)
 
+    def session_defaults(self) -> Mapping[str, str]:
+        return {
+            # Spark would start a task, and write a Parquet file, for every few images.
+            "spark.sql.files.openCostInBytes": "8k",
+            # Block locations are much of what a listing sends the driver, and no use for images.
+            "spark.sql.sources.ignoreDataLocality": "true",
+        }
+
 
 @dataclass(frozen=True)
 class JsonLines(FileFormat):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.session import with_defaults
 from tillhouse.sources import storage
 from tillhouse.sources.tables import AppendTable, Progress
 from tillhouse.streaming.columns import ColumnPolicy
@@ -71,7 +72,7 @@ class FileSource:
         if "maxfileage" in folded_options(self.stream_options):
             raise ValueError("maxFileAge would skip late files without a word")
         storage.make_folder(spark, self.folder)
-        reader = spark.readStream.options(
+        reader = with_defaults(spark, self.file_format.session_defaults()).readStream.options(
             recursiveFileLookup=True,
             maxFileAge=_ANY_FILE_AGE,
             maxFilesPerTrigger=self.files_per_batch,

@@ -15,17 +15,23 @@ from tillhouse.sources import storage
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import Marker, Progress, Table
 
-# Tasks that share the writing of one partition. Adaptive execution splits and joins them.
-_WRITERS_PER_PARTITION = 64
+# Each folder costs a file, a listing and a catalog call in every write. So beyond this many,
+# neighbouring ranges share one, as long as it then covers no more than so many ids.
+_ENOUGH_FOLDERS = 64
+_IDS_PER_FOLDER = 2**20
 _TEXT_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A partition column, and in SQL how its non-null integer value follows from the key."""
+    """A partition column, and in SQL how its non-null integer value follows from the key.
+
+    Up to ``max_span`` neighbouring values may share a folder, which is named by the least of them.
+    """
 
     column: str
     expression: str
+    max_span: int = 1
 
     @property
     def value(self) -> Column:
@@ -38,12 +44,13 @@ def id_ranges(key: str, width: int = 2**14, count: int = 4096) -> Partitioning:
 
     Ids are handed out over time, so a night's rows fall into few ranges, where hash buckets would
     all be touched; choose a ``width`` of some weeks' ids. The ranges wrap after ``count``, which
-    bounds the partitions even for scattered ids.
+    bounds the partitions even for scattered ids. Ranges that prove too narrow are joined.
     """
     name = quote_name(key)
     ranged = f"pmod(try_cast({name} AS BIGINT) div {width}, {count})"
     hashed = f"-1 - pmod(hash(string({name})), {_TEXT_BUCKETS})"
-    return Partitioning(f"{key}_range_{width}x{count}", f"int(nvl({ranged}, {hashed}))")
+    span = max(_IDS_PER_FOLDER // width, 1)
+    return Partitioning(f"{key}_range_{width}x{count}", f"int(nvl({ranged}, {hashed}))", span)
 
 
 class KeyedTable(Table):
@@ -66,7 +73,12 @@ class KeyedTable(Table):
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make ``rows`` the whole table."""
         marker = self.marker()
-        self._replace_folders(marker, marker.folders, self._laid_out(rows), progress)
+        if self.partitioning.max_span == 1:
+            self._replace_folders(marker, marker.folders, rows, 1, progress)
+            return
+        with cached(rows):
+            span = self._span_for(self._sizes(rows))
+            self._replace_folders(marker, marker.folders, rows, span, progress)
 
     def merge(
         self,
@@ -78,47 +90,66 @@ class KeyedTable(Table):
 
         Here null equals null. The other rows of the touched partitions are copied as they are, and
         other partitions are not read. A batch whose ``progress`` the table has made is skipped.
+        Only a batch that makes the table join its ranges rewrites all of it.
         """
         marker = self._created()
         if marker.has_reached(progress):
             self._publish(marker)
             return
         with cached(incoming):
-            touched, size = self._touched(marker, incoming)
-            stored = self._scan(marker.schema, touched)
-            matched, others = split_by_keys(stored, incoming, self.keys, size)
-            rows = stack([others, self._laid_out(resolve(matched, incoming))])
-            self._replace_folders(marker, touched, rows, progress)
+            sizes = self._sizes(incoming)
+            touched = self._touched(marker, sizes)
+            span = self._span_for([*sizes, *map(_value_of, marker.folders)], marker.span)
+            folders = touched if span == marker.span else marker.folders
+            stored = self._scan(marker.schema, folders)
+            matched, others = split_by_keys(stored, incoming, self.keys, sum(sizes.values()))
+            rows = stack([others, resolve(matched, incoming)])
+            self._replace_folders(marker, folders, rows, span, progress)
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose keys are in ``wanted``, read from their partitions alone."""
-        marker = self._created()
-        touched, size = self._touched(marker, wanted)
-        return split_by_keys(self._scan(marker.schema, touched), wanted, self.keys, size)[0]
+        marker, sizes = self._created(), self._sizes(wanted)
+        stored = self._scan(marker.schema, self._touched(marker, sizes))
+        return split_by_keys(stored, wanted, self.keys, sum(sizes.values()))[0]
+
+    def _sizes(self, rows: DataFrame) -> dict[int, int]:
+        """The number of rows for each value of the partitioning."""
+        return dict(rows.groupBy(self.partitioning.value).count().collect())
 
-    def _touched(self, marker: Marker, rows: DataFrame) -> tuple[list[str], int]:
-        """The folders that the keys of ``rows`` belong to, and the number of rows."""
+    def _touched(self, marker: Marker, values: Collection[int]) -> list[str]:
+        """The folders that these values of the partitioning belong to."""
         column = self.partitioning.column
         if any(f"/{column}=" not in name for name in marker.folders):
             raise ValueError(f"{self.name} is stored with another partitioning than {column}")
-        sizes = dict(rows.groupBy(self.partitioning.value).count().collect())
-        touched = [name for name in marker.folders if int(name.rpartition("=")[2]) in sizes]
-        return touched, sum(sizes.values())
+        wanted = {value - value % marker.span for value in values}
+        return [name for name in marker.folders if _value_of(name) in wanted]
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        writer = F.pmod(F.hash(named(self.keys[0])), F.lit(_WRITERS_PER_PARTITION))
-        placed = rows.withColumns({"_partition": self.partitioning.value, "_writer": writer})
-        return placed.hint("rebalance", "_partition", "_writer").drop("_partition", "_writer")
+    def _span_for(self, values: Collection[int], span: int = 1) -> int:
+        """How many values are to share a folder. It grows fourfold, so that it seldom changes."""
+        while len({value // span for value in values}) > _ENOUGH_FOLDERS:
+            if (factor := min(self.partitioning.max_span // span, 4)) < 2:
+                break
+            span *= factor
+        return span
 
     def _replace_folders(
-        self, before: Marker, folders: Collection[str], rows: DataFrame, progress: Progress | None
+        self,
+        before: Marker,
+        folders: Collection[str],
+        rows: DataFrame,
+        span: int,
+        progress: Progress | None,
     ) -> None:
+        """One task writes each folder. Adaptive execution splits those that are too large."""
+
         def save(marker: Marker) -> Marker:
             column, folder = self.partitioning.column, self._folder(marker.batch)
-            placed = rows.to(marker.schema).withColumn(column, self.partitioning.value)
-            placed.write.parquet(f"{self.location}/{folder}", partitionBy=column)
+            value = self.partitioning.value
+            placed = rows.to(marker.schema).withColumn(column, value - F.pmod(value, F.lit(span)))
+            balanced = placed.hint("rebalance", named(column))
+            balanced.write.parquet(f"{self.location}/{folder}", partitionBy=column)
             kept = sorted(set(marker.folders) - set(folders))
-            return replace(marker, folders=[*kept, *self._folders_in(folder)])
+            return replace(marker, folders=[*kept, *self._folders_in(folder)], span=span)
 
         self._write(before, rows.schema, save, progress)
 
@@ -129,3 +160,7 @@ class KeyedTable(Table):
     def _folders_in(self, batch_folder: str) -> list[str]:
         names = storage.names_in(self.spark, f"{self.location}/{batch_folder}")
         return [f"{batch_folder}/{name}" for name in names if "=" in name]
+
+
+def _value_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tillhouse.operators.reshape import as_schema, no_rows
+from tillhouse.session import list_in_few_tasks
 from tillhouse.sources import storage
 from tillhouse.sources.catalog import CatalogEntry
 
@@ -34,6 +35,7 @@ class Marker:
 
     ``progress`` takes effect in one step with the rows, so the two never disagree after a stop.
     A table that is replaced lists its ``folders``, and one that grows its ``stopped`` writes.
+    In a keyed table, ``span`` neighbouring ranges of ids share a folder.
     """
 
     batch: int = 0
@@ -41,6 +43,7 @@ class Marker:
     progress: Progress = field(default_factory=dict)
     folders: Sequence[str] = ()
     stopped: Sequence[int] = ()
+    span: int = 1
 
     def has_reached(self, progress: Progress | None) -> bool:
         """Whether a write with this progress would only repeat an earlier one."""
@@ -53,6 +56,7 @@ class Table(ABC):
     def __init__(
         self, spark: SparkSession, name: str, location: str, partition_column: str | None = None
     ):
+        list_in_few_tasks(spark)
         self.spark = spark
         self.name = name
         self.location = storage.qualified(spark, location)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from tests.support import assert_rows, put, settings
+from tillhouse.plans.lakehouse import Lakehouse
+from tillhouse.plans.live import start_bronze_stream
 from tillhouse.plans.nightly import load_bronze
 
 
@@ -20,3 +22,26 @@ def test_small_images_share_tasks_and_files_and_the_session_keeps_its_settings(s
     stored = lakehouse.bronze("memberships").select("path", "content")
     assert len(stored.inputFiles()) <= 3
     assert_rows(stored, [(f"memberships/{name}", content) for name, content in cards.items()])
+
+
+def test_no_job_sends_the_driver_a_list_of_the_images(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    lakehouse = Lakehouse(plain, "cards", str(tmp_path))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    # The images are made up for the test.
+    names = [f"shop{number}/{number}.png" for number in range(40)]
+    for name in names:
+        put(lakehouse.landing_folder("memberships"), name, b"card")
+
+    def jobs_of_a_load(group):
+        context.setLocalProperty("spark.jobGroup.id", group)
+        stream = start_bronze_stream(lakehouse, "memberships")
+        context.setLocalProperty("spark.jobGroup.id", None)
+        stream.awaitTermination()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return sum(len(tracker.getJobIdsForGroup(name)) for name in (group, stream.runId))
+
+    assert [jobs_of_a_load("new images"), jobs_of_a_load("no new images")] == [1, 0]
+    stored = lakehouse.bronze("memberships").select("path")
+    assert_rows(stored, [(f"memberships/{name}",) for name in names])

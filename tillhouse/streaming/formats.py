@@ -26,6 +26,8 @@ from tillhouse.streaming.columns import ColumnPolicy
 BINARY_FILE_FIELDS = "path string, modificationTime timestamp, length bigint, content binary"
 # Reader options that say how a file is cut into records, and not how a record is parsed.
 FILE_OPTIONS = ("charset", "encoding", "header", "linesep", "multiline")
+# Elsewhere, as in object stores, looking up a file is so slow that it has to be spread over tasks.
+_QUICK_TO_LIST = ("file:", "hdfs:")
 
 
 class FileFormat(ABC):
@@ -43,8 +45,8 @@ class FileFormat(ABC):
         """One batch of the stream as rows for a table that has the ``stored`` columns."""
         return batch
 
-    def session_defaults(self) -> Mapping[str, str]:
-        """Settings that suit the stream. If there are any, it runs in a session of its own."""
+    def session_defaults(self, folder: str) -> Mapping[str, str]:
+        """Settings that suit a stream of this folder. With any, it runs in its own session."""
         return {}
 
 
@@ -93,13 +95,18 @@ class BinaryFiles(FileFormat):
         path = F.concat(F.lit(folder.rpartition("/")[2] + "/"), relative)
         return files.where(wanted).withColumn("path", path).select(*self.declared_schema().names)
 
-    def session_defaults(self) -> Mapping[str, str]:
-        return {
+    def session_defaults(self, folder: str) -> Mapping[str, str]:
+        defaults = {
             # Spark would start a task, and write a Parquet file, for every few images.
             "spark.sql.files.openCostInBytes": "8k",
             # Block locations are much of what a listing sends the driver, and no use for images.
             "spark.sql.sources.ignoreDataLocality": "true",
         }
+        if folder.startswith(_QUICK_TO_LIST):
+            # The stream keeps its list of files on the driver. Listing jobs would send it a copy
+            # of that list twice per run, and each batch's part of it once more.
+            defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(2**31 - 1)
+        return defaults
 
 
 @dataclass(frozen=True)

@@ -72,12 +72,13 @@ class FileSource:
         if "maxfileage" in folded_options(self.stream_options):
             raise ValueError("maxFileAge would skip late files without a word")
         storage.make_folder(spark, self.folder)
-        reader = with_defaults(spark, self.file_format.session_defaults()).readStream.options(
+        folder = storage.qualified(spark, self.folder)
+        reader = with_defaults(spark, self.file_format.session_defaults(folder)).readStream.options(
             recursiveFileLookup=True,
             maxFileAge=_ANY_FILE_AGE,
             maxFilesPerTrigger=self.files_per_batch,
         ).options(**self.stream_options)
-        return self.file_format.open(reader, storage.qualified(spark, self.folder))
+        return self.file_format.open(reader, folder)
 
 
 def for_each_batch(

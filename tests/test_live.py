@@ -46,6 +46,22 @@ def test_the_mart_equals_a_rebuilt_one_after_every_correction(lakehouse, monkeyp
     assert rewritten == ["month=-1", "month=202403"]
 
 
+def test_only_batches_after_the_first_search_silver_for_their_groups(spark, lakehouse, monkeypatch):
+    searches, search = [], running_sales.items_of_groups
+
+    def noted(order_items, groups):
+        searches.append(rows_of(groups, "customer_id"))
+        return search(order_items, groups)
+
+    monkeypatch.setattr(running_sales, "items_of_groups", noted)
+    for number in (1, 2):
+        line = order_line(number, item(1, 10 * number), customer_id=number)
+        running_sales.apply_orders(lakehouse, frame_of(spark, "value string", [(line,)]))
+        totals = lakehouse.sales_mart().select("customer_id", "total_amount")
+        assert_rows(totals, [(1, 10), (2, 20)][:number])
+    assert searches == [[(2,)]]
+
+
 def test_a_refresh_hands_its_span_of_utc_months_to_the_scan(spark, tmp_path):
     times = ["2024-02-29 23:59:59Z", "2024-03-01 00:00:00Z", "2024-03-31 23:59:59.999999Z"]
     rows = frame_of(spark, "id int, time string", enumerate([*times, "2024-04-01 00:00:00Z", None]))

@@ -49,6 +49,11 @@ def apply_orders(lakehouse: Lakehouse, lines: DataFrame, progress: Progress | No
     """Upsert Bronze order lines into Silver, and bring the sales mart up to date."""
     align_sales_mart(lakehouse)
     rule, silver = SILVER["orders"], lakehouse.silver_table("orders")
+    if not silver.marker().folders:
+        # All groups of the first items are new, so they need not be held and searched for.
+        rule.upsert(silver, lines, progress)
+        rebuild_sales_mart(lakehouse)
+        return
 
     def recomputed(_stale: DataFrame, groups: DataFrame) -> DataFrame:
         return gold.sales_mart(items_of_groups(lakehouse.silver("orders"), groups))

@@ -73,9 +73,9 @@ class SilverRule:
     def store(self, table: KeyedTable, candidates: DataFrame, progress: Progress | None) -> None:
         """The same for rows that have been through ``candidates``."""
         if table.marker().folders:
-            table.merge(candidates, self._resolve, progress)
+            table.merge_versions(candidates, self._resolve, progress)
         else:
-            table.replace(self._current(candidates), progress)
+            table.merge_versions(candidates, lambda _none, rows: self._current(rows), progress)
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self.newest_by:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import named, quote_name
 from tillhouse.operators.joins import split_by_keys
-from tillhouse.operators.reshape import stack
+from tillhouse.operators.key_filter import split_rivals
+from tillhouse.operators.reshape import no_rows, stack
 from tillhouse.sources import storage
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import cached, temporary_folder
 from tillhouse.sources.tables import Marker, Progress, Table
 
 # Each folder costs a file, a listing and a catalog call in every write. So beyond this many,
@@ -98,20 +99,52 @@ class KeyedTable(Table):
             return
         with cached(incoming):
             sizes = self._sizes(incoming)
-            touched = self._touched(marker, sizes)
-            span = self._span_for([*sizes, *map(_value_of, marker.folders)], marker.span)
-            folders = touched if span == marker.span else marker.folders
+            folders, span = self._to_rewrite(marker, sizes)
             stored = self._scan(marker.schema, folders)
             matched, others = split_by_keys(stored, incoming, self.keys, sum(sizes.values()))
             rows = stack([others, resolve(matched, incoming)])
             self._replace_folders(marker, folders, rows, span, progress)
 
+    def merge_versions(
+        self,
+        incoming: DataFrame,
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
+        progress: Progress | None = None,
+    ) -> None:
+        """Like ``merge``, for a ``resolve`` that only chooses among the versions of each key.
+
+        A row that is alone with its key needs no choice, and is shuffled just once, to its folder.
+        ``resolve`` may get some of these too, and must return them. An absent table is created.
+        """
+        marker = self.marker()
+        if marker.has_reached(progress):
+            self._publish(marker)
+            return
+        with cached(incoming), temporary_folder(self.spark, self.location) as scratch:
+            folders, span = self._to_rewrite(marker, self._sizes(incoming))
+            absent = no_rows(incoming.sparkSession, incoming.schema)
+            stored = self._scan(marker.schema, folders) if marker.folders else absent
+            *rivals, settled = split_rivals(stored, incoming, self.keys, scratch)
+            rows = stack([settled, resolve(*rivals)])
+            self._replace_folders(marker, folders, rows, span, progress)
+
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose keys are in ``wanted``, read from their partitions alone."""
         marker, sizes = self._created(), self._sizes(wanted)
         stored = self._scan(marker.schema, self._touched(marker, sizes))
         return split_by_keys(stored, wanted, self.keys, sum(sizes.values()))[0]
 
+    def rows_near(self, wanted: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that the keys in ``wanted`` belong to."""
+        marker = self._created()
+        return self._scan(marker.schema, self._touched(marker, self._sizes(wanted)))
+
+    def _to_rewrite(self, marker: Marker, values: Collection[int]) -> tuple[Sequence[str], int]:
+        """The folders that a batch with these values replaces, and the span of the new ones."""
+        touched = self._touched(marker, values)
+        span = self._span_for([*values, *map(_value_of, marker.folders)], marker.span)
+        return touched if span == marker.span else marker.folders, span
+
     def _sizes(self, rows: DataFrame) -> dict[int, int]:
         """The number of rows for each value of the partitioning."""
         return dict(rows.groupBy(self.partitioning.value).count().collect())

@@ -99,9 +99,9 @@ class Lakehouse(Layers):
         keys, width = SILVER[feed].keys, self.range_widths.get(feed, RANGE_WIDTHS[feed])
         return self.keyed_table("silver", feed, keys, id_ranges(keys[0], width))
 
-    def sales_table(self) -> KeyedTable:
+    def sales_table(self, merged_by: Sequence[str] = SALES_KEY) -> KeyedTable:
         """The sales mart, partitioned by month so that a refresh can leave the other months."""
-        return self.keyed_table("gold", SALES_MART, SALES_KEY, _BY_MONTH)
+        return self.keyed_table("gold", SALES_MART, merged_by, _BY_MONTH)
 
     def gold_table(self, name: str) -> SnapshotTable:
         """A mart that is replaced in full."""

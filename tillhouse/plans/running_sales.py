@@ -19,6 +19,9 @@ from tillhouse.plans.silver import SILVER
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import Progress
 
+# Beyond so many items in a batch, finding their customers costs more than summing up whole months.
+_FEW_ITEMS = 500_000
+
 
 def rebuild_sales_mart(lakehouse: Lakehouse) -> None:
     """Replace the sales mart from stored Silver."""
@@ -34,7 +37,7 @@ def align_sales_mart(lakehouse: Lakehouse) -> None:
 
 
 def items_of_groups(order_items: DataFrame, groups: DataFrame) -> DataFrame:
-    """The items of these customers and months, through a filter on time that reaches the scan."""
+    """The items of these months, or customers and months. A filter on time reaches the scan."""
     month = month_start(F.col("transaction_month"))
     span = F.unix_date(F.min(month)), F.unix_date(F.add_months(F.max(month), 1))
     size, dated, *days = groups.agg(F.count("*"), F.count(month), *span).first()
@@ -42,7 +45,7 @@ def items_of_groups(order_items: DataFrame, groups: DataFrame) -> DataFrame:
     time = F.col("transaction_timestamp")
     near = order_items.where((time >= start) & (time < end) | time.isNull() & F.lit(dated < size))
     keyed = near.select("*", gold.transaction_month())
-    return split_by_keys(keyed, groups, gold.SALES_KEY, size)[0]
+    return split_by_keys(keyed, groups, groups.columns, size)[0]
 
 
 def apply_orders(lakehouse: Lakehouse, lines: DataFrame, progress: Progress | None = None) -> None:
@@ -59,8 +62,10 @@ def apply_orders(lakehouse: Lakehouse, lines: DataFrame, progress: Progress | No
         return gold.sales_mart(items_of_groups(lakehouse.silver("orders"), groups))
 
     with cached(rule.candidates(lines)) as versions:
-        replaced = silver.rows_matching(versions)
+        if versions.count() <= _FEW_ITEMS:
+            key, replaced = gold.SALES_KEY, silver.rows_matching(versions)
+        else:
+            key, replaced = ("transaction_month",), silver.rows_near(versions)
         rule.store(silver, versions, progress)
-        sold = gold.sold_items(replaced.unionByName(versions))
-        groups = sold.select(*gold.SALES_KEY).distinct()
-        lakehouse.sales_table().merge(groups, recomputed, {"silver": silver.marker().batch})
+        groups = gold.sold_items(replaced.unionByName(versions)).select(*key).distinct()
+        lakehouse.sales_table(key).merge(groups, recomputed, {"silver": silver.marker().batch})

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import look_up, split_by_keys
+from tillhouse.operators.joins import look_up
+from tillhouse.operators.key_filter import possible_matches
 from tillhouse.plans.lakehouse import Lakehouse
 from tillhouse.plans.silver import SILVER
 from tillhouse.sources.keyed import KeyedTable
@@ -60,12 +61,13 @@ def apply_billing(
     if feed == "refunds":
         affected = refunds.rows_matching(bronze)
     else:
-        affected, _ = split_by_keys(refunds.read(), bronze, payments.keys, bronze.count())
-    refund_match_table(lakehouse).merge(
-        affected,
-        lambda _stale, rows: match_refunds(rows, payments.rows_matching(rows)),
-        _silver_batches(lakehouse),
-    )
+        # A refund that is matched again without need gets the row that it had.
+        affected = possible_matches(refunds.read(), bronze, payments.keys)
+
+    def matched(_stale: DataFrame, rows: DataFrame) -> DataFrame:
+        return match_refunds(rows, possible_matches(payments.rows_near(rows), rows, payments.keys))
+
+    refund_match_table(lakehouse).merge(affected, matched, _silver_batches(lakehouse))
 
 
 def _silver_batches(lakehouse: Lakehouse) -> Progress:

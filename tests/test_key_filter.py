@@ -7,6 +7,14 @@ import pytest
 from tests.support import assert_rows, frame_of, rows_of
 from tillhouse.operators import key_filter
 from tillhouse.plans import silver
+from tillhouse.plans.archive import Archive
+from tillhouse.queries.rehearsal import NEW_YEAR
+from tillhouse.sources import keyed
+
+
+@pytest.fixture(autouse=True)
+def every_batch_is_large(monkeypatch):
+    monkeypatch.setattr(keyed, "_FEW_ROWS", 0)
 
 
 def profiles(spark, name, year, *ids):
@@ -43,3 +51,11 @@ def test_rivals_are_found_across_null_keys_and_key_types(spark, tmp_path):
     assert_rows(earlier, [(2, None), (None, None)])
     assert_rows(later, [*rows_of(earlier), (4, 4), (4, 4)])
     assert_rows(alone, [(1, 1), (3, 3), (3, 3), (1, 2)])
+
+
+@pytest.mark.parametrize("feed", silver.SILVER)
+def test_large_batches_that_overlap_give_the_rows_of_one_load(spark, lakehouse, odd_archive, feed):
+    archive, rule = Archive(spark, odd_archive), silver.SILVER[feed]
+    for deliveries in (archive.split_at(NEW_YEAR)[0], archive):
+        rule.upsert(lakehouse.silver_table(feed), deliveries.bronze(feed))
+    assert_rows(lakehouse.silver(feed), rows_of(rule.clean(archive.bronze(feed))))

@@ -21,6 +21,8 @@ from tillhouse.sources.tables import Marker, Progress, Table
 _ENOUGH_FOLDERS = 64
 _IDS_PER_FOLDER = 2**20
 _TEXT_BUCKETS = 16
+# For a batch of up to so many rows, the jobs that sort out rivals take longer than they save.
+_FEW_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ class KeyedTable(Table):
     ) -> None:
         """Like ``merge``, for a ``resolve`` that only chooses among the versions of each key.
 
-        A row that is alone with its key needs no choice, and is shuffled just once, to its folder.
+        In a large batch, a row that is alone with its key is shuffled just once, to its folder.
         ``resolve`` may get some of these too, and must return them. An absent table is created.
         """
         marker = self.marker()
@@ -121,11 +123,16 @@ class KeyedTable(Table):
             self._publish(marker)
             return
         with cached(incoming), temporary_folder(self.spark, self.location) as scratch:
-            folders, span = self._to_rewrite(marker, self._sizes(incoming))
+            sizes = self._sizes(incoming)
+            folders, span = self._to_rewrite(marker, sizes)
             absent = no_rows(incoming.sparkSession, incoming.schema)
             stored = self._scan(marker.schema, folders) if marker.folders else absent
-            *rivals, settled = split_rivals(stored, incoming, self.keys, scratch)
-            rows = stack([settled, resolve(*rivals)])
+            if (size := sum(sizes.values())) > _FEW_ROWS:
+                matched, rivals, settled = split_rivals(stored, incoming, self.keys, scratch)
+            else:
+                matched, settled = split_by_keys(stored, incoming, self.keys, size)
+                rivals = incoming
+            rows = stack([settled, resolve(matched, rivals)])
             self._replace_folders(marker, folders, rows, span, progress)
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:

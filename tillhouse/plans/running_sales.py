@@ -55,7 +55,8 @@ def apply_orders(lakehouse: Lakehouse, lines: DataFrame, progress: Progress | No
     if not silver.marker().folders:
         # All groups of the first items are new, so they need not be held and searched for.
         rule.upsert(silver, lines, progress)
-        rebuild_sales_mart(lakehouse)
+        totals, shown = gold.sales_mart(silver.read()), {"silver": silver.marker().batch}
+        lakehouse.sales_table().merge(totals, lambda _none, new: new, shown)
         return
 
     def recomputed(_stale: DataFrame, groups: DataFrame) -> DataFrame:

@@ -45,3 +45,12 @@ def test_no_job_sends_the_driver_a_list_of_the_images(spark, tmp_path):
     assert [jobs_of_a_load("new images"), jobs_of_a_load("no new images")] == [1, 0]
     stored = lakehouse.bronze("memberships").select("path")
     assert_rows(stored, [(f"memberships/{name}",) for name in names])
+
+
+def test_the_stream_of_images_caches_no_listing_and_other_readers_still_do(spark, lakehouse):
+    def caches_listings(session):
+        caches = spark._jvm.org.apache.spark.sql.execution.datasources.FileStatusCache
+        return "NoopCache" not in caches.getOrCreate(session._jsparkSession).getClass().getName()
+
+    assert not caches_listings(lakehouse.source("memberships").open(spark).sparkSession)
+    assert caches_listings(spark)

@@ -101,6 +101,8 @@ class BinaryFiles(FileFormat):
             "spark.sql.files.openCostInBytes": "8k",
             # Block locations are much of what a listing sends the driver, and no use for images.
             "spark.sql.sources.ignoreDataLocality": "true",
+            # A stream never reuses a listing, but the driver would weigh and keep each one.
+            "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
         }
         if folder.startswith(_QUICK_TO_LIST):
             # The stream keeps its list of files on the driver. Listing jobs would send it a copy

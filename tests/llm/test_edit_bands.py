@@ -49,3 +49,17 @@ def test_overlapping_cells_of_variants_share_their_comparisons(monkeypatch):
     monkeypatch.delattr(line_similarity, "are_similar")
     assert group_cells(cells, 0.8) == expected == [[0] * 19 + [19]] * 19
     assert len(compared) == len(set(compared)) < 2 * len(lines)
+
+
+def test_long_near_copies_are_settled_without_the_distance_matrix(monkeypatch):
+    # The texts and their damage are made up for the test.
+    chance, texts = random.Random(6), []
+    for size in range(60, 600, 20):
+        words = prose(size, size).split()
+        texts.append(" ".join(words))
+        for at in chance.sample(range(size), size // 30):
+            words[at] = chance.choice(["", "other", f"{words[at]} more"])
+        texts.append(" ".join(words))
+    laid_out, (left, right) = Texts(texts), np.arange(len(texts)).reshape(-1, 2).T
+    monkeypatch.delattr(Texts, "_in_band")
+    assert laid_out.within(left, right, laid_out.lengths[left] // 5).all()

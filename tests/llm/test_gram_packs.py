@@ -24,6 +24,12 @@ def test_packed_grams_take_under_15_bytes_and_come_back_with_equal_keys_together
     assert sorted(np.concatenate(buckets).tolist()) == sorted(2 * grams.tolist())
 
 
+def test_grams_of_very_long_lines_come_back_unchanged():
+    for size in (1, 255, 256, 65_535, 65_536, 2**24, 2**31 - 1):
+        rows = [(size << 17, 2**40 - 1, size, start, 2**16 - 1, False) for start in (-1, size - 1)]
+        assert np.concatenate(list(unpack([pack(np.array(rows, GRAM), 7)]))).tolist() == rows
+
+
 def test_a_shuffle_leaves_the_disk_once_its_rows_are_stored(spark):
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
 
